@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,3 +58,25 @@ def with_totals(summary: DataFrame, **totals: Column) -> DataFrame:
     """Add aggregates of a whole summary to each of its rows, computing the summary only once."""
     summary = materialize(summary)
     return attach(summary, summary.agg(*named(**totals)))
+
+
+def subtotals(
+    cells: DataFrame, grains: Mapping[str, Sequence[str]], **aggregates: Column
+) -> DataFrame:
+    """Aggregate pre-aggregated ``cells`` at several named grains, each a list of their columns.
+
+    A dimension that a ``grain`` leaves out is null there. Starting from cells rather than rows
+    keeps Spark from copying every row once per grain.
+    """
+    dimensions = list(dict.fromkeys(chain.from_iterable(grains.values())))
+    if len({frozenset(kept) for kept in grains.values()}) < len(grains):
+        raise ValueError("every grain needs its own set of dimensions")
+    label = F.lit(None)
+    for name, kept in grains.items():
+        left_out = sum(2**bit for bit, column in enumerate(dimensions[::-1]) if column not in kept)
+        label = F.when(F.grouping_id() == left_out, name).otherwise(label)
+    return (
+        cells.groupingSets([list(kept) for kept in grains.values()], *dimensions)
+        .agg(*named(grain=label, **aggregates))
+        .select("grain", *dimensions, *aggregates)
+    )

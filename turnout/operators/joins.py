@@ -74,3 +74,18 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataF
     one_salt = salted(rows, F.spark_partition_id() % ways)
     every_salt = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
     return one_salt.join(every_salt, [key, "_salt"], how).drop("_salt")
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal some row of ``keys`` in its columns; null equals null."""
+    return _match_keys(rows, keys, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal no row of ``keys`` in its columns; null equals null."""
+    return _match_keys(rows, keys, "left_anti")
+
+
+def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    same = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
+    return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), same, how)
