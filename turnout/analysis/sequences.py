@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from turnout.functions import extract
@@ -32,10 +32,17 @@ def _visits(raw: DataFrame) -> DataFrame:
     return raw.where(extract.has_patient() & F.isnotnull("appointment_day"))
 
 
+def _timeline(period: str) -> tuple[WindowSpec, WindowSpec]:
+    """A patient's periods in order, and all of them at once; the two share a shuffle and a sort."""
+    in_order = Window.partitionBy("patient_id").orderBy(period)
+    return in_order, in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def visit_gaps(raw: DataFrame) -> DataFrame:
     """Each patient's ``visits`` and ``gap_days``, the sum of whole days between consecutive ones.
 
-    Visits on one date are less than a day apart, so only steps between dates add to the sum.
+    Visits on one date are less than a day apart, so only steps between dates add to the sum. A
+    patient's first date, which alone has no gap, carries the totals.
     """
     days = (
         _visits(raw)
@@ -46,11 +53,14 @@ def visit_gaps(raw: DataFrame) -> DataFrame:
             )
         )
     )
-    previous = F.lag("last").over(Window.partitionBy("patient_id").orderBy("day"))
+    in_order, lifetime = _timeline("day")
     return (
-        days.withColumn("gap_days", elapsed_days(previous, "first"))
-        .groupBy("patient_id")
-        .agg(*named(visits=F.sum("visits"), gap_days=F.zeroifnull(F.sum("gap_days"))))
+        days.withColumn("gap", elapsed_days(F.lag("last").over(in_order), "first"))
+        .withColumns(
+            {"visits": F.sum("visits").over(lifetime), "gap_days": F.sum("gap").over(lifetime)}
+        )
+        .where(F.isnull("gap"))
+        .select("patient_id", "visits", F.zeroifnull("gap_days").alias("gap_days"))
     )
 
 
@@ -118,8 +128,7 @@ def visit_transitions(raw: DataFrame, gap_over_days: int = 20, min_visits: int =
     qualifying pair is the last visit of one period and the first of the patient's next.
     """
     period = F.floor(utc_day("appointment_day") / (gap_over_days + 1)).alias("period")
-    in_order = Window.partitionBy("patient_id").orderBy("period")
-    lifetime = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order, lifetime = _timeline("period")
     gap = elapsed_days("earlier.appointment_day", "later.appointment_day").cast("int")
     pairs = (
         _visits(raw)

@@ -28,7 +28,7 @@ class Buckets:
 
     def label_at(self, position: Column) -> Column:
         """The label of the bucket at a position."""
-        return F.element_at(F.lit(list(self.labels)), position)
+        return F.get(F.lit(list(self.labels)), position - 1)
 
     def label(self, value: Column) -> Column:
         """The label of the value's bucket."""

@@ -4,6 +4,10 @@ Spark's casts forgive too much for a loader: they trim blanks, accept ``NaN`` an
 a time without a zone in the session's zone. Each conversion here checks the form first.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +27,13 @@ def parse_text(text: Column, data_type: str) -> Column:
         with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
         value = F.coalesce(value, with_seconds.try_cast(data_type))
     return F.when(text.rlike(_FORMS[data_type]), value)
+
+
+def first_problem(problems: Mapping[str, Column]) -> Column:
+    """The first of the named problems that a row has, or null.
+
+    An array function also ends Spark's generated method here. A ``when`` chain would join the
+    conversions before it in one method that is too long for the JVM to compile.
+    """
+    found = F.array(*(F.when(applies, name) for name, applies in problems.items()))
+    return F.when(reduce(or_, problems.values()), F.array_compact(found)[0])

@@ -4,6 +4,8 @@ The clinic and lead-time summaries are split into additive totals and a final pr
 rebuild and a streaming refresh, which adds and retracts totals, therefore share one definition.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +27,11 @@ def scheduled_only(mart: DataFrame) -> DataFrame:
     return mart.where("NOT same_day_appointment")
 
 
-def totals(weight: Column | int = 1) -> list[Column]:
-    """The additive aggregates named in ``TOTALS``. A row of weight -1 retracts itself."""
-    weight, scheduled = F.lit(weight), ~F.col("same_day_appointment")
+@cache
+def totals(sign: str | None = None) -> tuple[Column, ...]:
+    """The additive aggregates named in ``TOTALS``. A row whose ``sign`` is -1 retracts itself."""
+    weight = F.col(sign) if sign else F.lit(1)
+    scheduled = ~F.col("same_day_appointment")
     hundredths = F.rint(F.col("lead_time_days") * 100).cast("bigint")
     amounts = (
         weight,
@@ -36,7 +40,7 @@ def totals(weight: Column | int = 1) -> list[Column]:
         F.when(scheduled, weight).otherwise(0),
         F.when(scheduled, weight * hundredths).otherwise(0),
     )
-    return [F.sum(amount).alias(name) for name, amount in zip(TOTALS, amounts, strict=True)]
+    return tuple(F.sum(amount).alias(name) for name, amount in zip(TOTALS, amounts, strict=True))
 
 
 def _known(count: Column) -> Column:
@@ -87,10 +91,10 @@ def no_show_by_lead_time(mart: DataFrame) -> DataFrame:
     return present_lead_times(lead_time_totals(mart))
 
 
-def lead_time_totals(mart: DataFrame, weight: Column | int = 1) -> DataFrame:
+def lead_time_totals(mart: DataFrame, sign: str | None = None) -> DataFrame:
     """Totals per lead-time bucket and reminder."""
     bucket = LEAD_BUCKETS.numbered().label(F.col("lead_time_days")).alias("lead_time_bucket")
-    return scheduled_only(mart).groupBy(bucket, "sms_sent").agg(*totals(weight))
+    return scheduled_only(mart).groupBy(bucket, "sms_sent").agg(*totals(sign))
 
 
 def present_lead_times(bucket_totals: DataFrame) -> DataFrame:

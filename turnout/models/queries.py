@@ -41,6 +41,11 @@ def reminder_balancing_weights(
     return balance.weigh(appointments)
 
 
+def reminder_weighted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-show rates with and without a reminder, raw and after balancing the two sides."""
+    return balancing.fit_balance(balancing.eligible(clean_appointments(spark, data_dir))).rates()
+
+
 def no_show_risk_scores(
     spark: SparkSession,
     data_dir: str,
@@ -56,3 +61,11 @@ def no_show_risk_scores(
         release.replace(RISK_SCORES, scores)
         release.replace(RISK_QUALITY, risk.held_out_quality(release.table(RISK_SCORES)))
     return release.table(RISK_SCORES).drop("baseline")
+
+
+def risk_model_quality(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """How well the risk model and its baseline predict the outcomes after the cut-off."""
+    scores = risk.score_appointments(clean_appointments(spark, data_dir), cutoff)
+    return risk.held_out_quality(scores)

@@ -24,6 +24,7 @@ from turnout.models.logistic import (
 )
 from turnout.operators.frames import named
 from turnout.operators.joins import lookup
+from turnout.operators.latest import one_per_key
 from turnout.schemas import CONDITIONS
 from turnout.session import materialize
 
@@ -59,11 +60,8 @@ def score_appointments(mart: DataFrame, cutoff: datetime) -> DataFrame:
     """
     booking = ("same_day_appointment", "lead_time_days", "sms_sent", "age", *CONDITIONS)
     is_past = (F.col("appointment_at") < instant(cutoff)).alias("is_past")
-    appointments = materialize(
-        mart.select("appointment_id", "no_show", is_past, *GROUPS, *booking).dropDuplicates(
-            ["appointment_id"]
-        )
-    )
+    needed = mart.select("appointment_id", "no_show", is_past, *GROUPS, *booking)
+    appointments = materialize(one_per_key(needed, "appointment_id"))
     past = appointments.where("is_past AND no_show IS NOT NULL")
     cells = count_cells(past, _terms())
     log_odds = _booking_log_odds(cells)

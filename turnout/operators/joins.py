@@ -13,8 +13,8 @@ MAX_HOT_KEYS = 1024
 _BYTES_PER_FIELD = 8
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table is within the broadcast limit. This scans it once."""
+def fits_broadcast(table: DataFrame, copies: int = 1) -> bool:
+    """Measure, in one scan, whether so many copies of a table are within the broadcast limit."""
     size = F.lit(_BYTES_PER_FIELD * (len(table.columns) + 1))
     for field in table.schema:
         if isinstance(field.dataType, StringType | BinaryType):
@@ -22,7 +22,7 @@ def fits_broadcast(table: DataFrame) -> bool:
         elif not isinstance(field.dataType, AtomicType):
             size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
     measured = table.agg(F.sum(size)).first()[0] or 0
-    return measured <= settings.BROADCAST_BYTES.of(table.sparkSession)
+    return measured * copies <= settings.BROADCAST_BYTES.of(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -48,10 +48,10 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    return _salted_join(rows, table, key, how)
+    return salted_join(rows, table, key, how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     """Shuffle join in which each hot key, the null key included, goes to several tasks.
 
     The salt is the row's input partition. Unlike a random number it is the same when a task is
@@ -78,14 +78,5 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataF
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of ``keys`` in its columns; null equals null."""
-    return _match_keys(rows, keys, "left_semi")
-
-
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal no row of ``keys`` in its columns; null equals null."""
-    return _match_keys(rows, keys, "left_anti")
-
-
-def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     same = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
-    return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), same, how)
+    return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), same, "left_semi")

@@ -1,4 +1,4 @@
-"""The newest row of every key."""
+"""Reducing a table to one row per key."""
 
 from collections.abc import Sequence
 
@@ -15,3 +15,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     values = [name for name in rows.columns if name not in keys]
     latest = F.max_by(F.struct(*values), F.struct(*order)).alias("_latest")
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
+
+
+def one_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """One of the copies of each key's row. Packing the row is cheaper than ``dropDuplicates``."""
+    any_copy = F.any_value(F.struct(*rows.drop(key).columns)).alias("_copy")
+    return rows.groupBy(key).agg(any_copy).select(key, "_copy.*").select(*rows.columns)

@@ -1,19 +1,21 @@
-"""Bringing stored tables in line with a revision, without rebuilding them.
+"""Bringing stored tables in line with a batch of changes, without rebuilding them.
 
-Each step takes the release being prepared and the revision. Steps are independent of each other,
-so a job runs those that it needs side by side and publishes them together.
+The mart and each of its summaries can be built once from the stored versions, and refreshed from
+then on. What a refresh writes grows with the batch and not with the history. The tables do not
+depend on each other, so they are refreshed side by side and published together.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.functions.identifiers import repaired_id
 from turnout.marts import names, summaries
 from turnout.operators.frames import stack
-from turnout.operators.joins import broadcast_if_small, lookup, with_keys
-from turnout.plans.versions import VERSIONS, Revision, live_mart, seed_versions
+from turnout.plans.versions import VERSIONS, Revision, extract_versions, live_mart
 from turnout.session import concurrently, materialize
 from turnout.sources.warehouse import Release, Warehouse
 
@@ -21,104 +23,127 @@ CLINIC_PATIENTS = "clinic_patients"
 CLINIC_TOTALS = "clinic_totals"
 LEAD_TIME_TOTALS = "lead_time_totals"
 
-Step = Callable[[Release, Revision], None]
+_BUILT = "maintained_tables"
 
 
-def start_from_extract(
-    warehouse: Warehouse, raw: DataFrame, *starters: Callable[[Release, DataFrame], None]
-) -> None:
-    """Store a full extract as the first versions, and let ``starters`` summarise its mart.
+def start_from_extract(warehouse: Warehouse, raw: DataFrame, tables: Sequence[str] = ()) -> None:
+    """Store a full extract as the first versions, and build ``tables`` from them.
 
     A warehouse that already holds versions is left as it is.
     """
     with warehouse.release() as release:
-        if VERSIONS in release:
-            return
-        seed_versions(release, raw)
-        mart = live_mart(release.table(VERSIONS))
-        concurrently(warehouse.spark, *(partial(start, release, mart) for start in starters))
+        if VERSIONS not in release:
+            release.replace(VERSIONS, extract_versions(raw))
+            concurrently(release.spark, *_builds(release, tables))
 
 
-def apply_changes(warehouse: Warehouse, changes: DataFrame, steps: Sequence[Step] = ()) -> None:
-    """Merge changes into the stored versions, run ``steps``, and publish it all as one release."""
+def apply_changes(warehouse: Warehouse, changes: DataFrame, tables: Sequence[str] = ()) -> None:
+    """Merge changes into the stored versions and the derived tables, as one release."""
     with warehouse.release() as release:
-        revision = Revision(release, changes)
-        if not revision.changes_nothing:
-            run_steps(release, revision, [merge_versions, *steps])
+        apply_revision(release, Revision.of(changes, release), tables)
 
 
-def run_steps(release: Release, revision: Revision, steps: Sequence[Step]) -> None:
-    """Run maintenance steps side by side."""
-    concurrently(release.spark, *(partial(step, release, revision) for step in steps))
+def apply_revision(release: Release, revision: Revision, tables: Sequence[str] = ()) -> None:
+    """Store the new versions, build those of ``tables`` that are new, and refresh the others.
 
+    A table that was built once is refreshed from then on, whether or not it is named again, so
+    that none can fall behind the versions.
+    """
+    refreshes = []
+    if VERSIONS not in release or not revision.pairs.isEmpty():
+        release.merge(VERSIONS, revision.after(), revision.appointment_ids())
+        built = release.notes.get(_BUILT, ())
+        refreshes = [partial(_DERIVED[name].refresh, release, revision) for name in built]
+    concurrently(release.spark, *refreshes, *_builds(release, tables))
+
+
+def _builds(release: Release, tables: Sequence[str]) -> list[Callable[[], None]]:
+    built = release.notes.setdefault(_BUILT, [])
+    new = [name for name in tables if name not in built]
+    if not new:
+        return []
+    built.extend(new)
+    mart = live_mart(release.table(VERSIONS))
+    return [partial(_DERIVED[name].build, release, mart) for name in new]
 
-def merge_versions(release: Release, revision: Revision) -> None:
-    """Store the new versions in place of the old."""
-    release.merge(VERSIONS, revision.after, revision.appointment_ids)
 
+def _build_mart(release: Release, mart: DataFrame) -> None:
+    """Store the mart."""
+    release.replace(names.MART, mart)
 
-def merge_mart(release: Release, revision: Revision) -> None:
-    """Insert, update and remove mart rows. A version that is cancelled or invalid removes its row."""
-    release.merge(names.MART, live_mart(revision.after), revision.appointment_ids)
 
+def _refresh_mart(release: Release, revision: Revision) -> None:
+    """Insert, update and remove mart rows. A cancelled or invalid version removes its row."""
+    release.merge(names.MART, live_mart(revision.after()), revision.appointment_ids())
 
-def start_patients(release: Release, mart: DataFrame) -> None:
+
+def _build_patients(release: Release, mart: DataFrame) -> None:
     """Store the patient summary. ``refreshed`` will mark the rows recomputed since."""
     summary = summaries.patient_summary(mart).withColumn("refreshed", F.lit(False))
     release.replace(names.PATIENT_SUMMARY, summary)
 
 
-def refresh_patients(release: Release, revision: Revision) -> None:
+def _refresh_patients(release: Release, revision: Revision) -> None:
     """Recompute the affected patients from all their appointments, and drop any left with none.
 
     Latest attributes and first and last visits cannot be retracted, so they are recomputed.
     """
-    affected = lookup(live_mart(revision.all_after), revision.patient_ids, "patient_id", "left_semi")
-    recomputed = summaries.patient_summary(affected).withColumn("refreshed", F.lit(True))
-    release.merge(names.PATIENT_SUMMARY, recomputed, broadcast_if_small(revision.patient_ids))
+    patient_id = repaired_id(F.col("patient_id"))
+    affected = release.table(VERSIONS, lambda rows: revision.of_affected_patients(rows, patient_id))
+    recomputed = summaries.patient_summary(live_mart(affected)).withColumn("refreshed", F.lit(True))
+    release.merge(names.PATIENT_SUMMARY, recomputed, revision.patient_ids())
 
 
-def start_clinics(release: Release, mart: DataFrame) -> None:
+def _build_clinics(release: Release, mart: DataFrame) -> None:
     """Store the clinic summary and the counts from which it is maintained."""
     per_patient = materialize(mart.groupBy("clinic_name", "patient_id").agg(*summaries.totals()))
-    release.replace_all(
-        {
-            CLINIC_PATIENTS: _bookings(per_patient, "appointments"),
-            CLINIC_TOTALS: summaries.roll_up_clinics(per_patient),
-        }
+    concurrently(
+        release.spark,
+        lambda: release.replace(CLINIC_PATIENTS, _bookings(per_patient, "appointments")),
+        lambda: _add_to_clinics(release, summaries.roll_up_clinics(per_patient)),
     )
-    release.replace(names.CLINIC_SUMMARY, summaries.present_clinics(release.table(CLINIC_TOTALS)))
 
 
-def refresh_clinics(release: Release, revision: Revision) -> None:
+def _refresh_clinics(release: Release, revision: Revision) -> None:
     """Add new rows to the clinic totals and retract the rows that they replace.
 
     Distinct patients do not add up, so each patient's bookings per clinic are stored. A clinic
     gains a patient when that count leaves zero, and loses one when it returns there.
     """
-    patient_ids = broadcast_if_small(revision.patient_ids)
     pair = ("clinic_name", "patient_id")
-    deltas = revision.signed_mart_rows.groupBy(*pair).agg(*summaries.totals(F.col("sign")))
-    stored = release.table_or_empty(CLINIC_PATIENTS, _bookings(deltas, "appointments"))
-    pairs = materialize(_add_up([deltas, with_keys(stored, patient_ids)], pair))
-
+    deltas = revision.signed_mart_rows().groupBy(*pair).agg(*summaries.totals("sign"))
+    stored = release.table(
+        CLINIC_PATIENTS, lambda rows: revision.of_affected_patients(rows, F.col("patient_id"))
+    )
+    pairs = materialize(_add_up([deltas, stored], pair))
     before, after = F.col("bookings"), F.col("bookings") + F.col("appointments")
     gained = F.when(F.isnotnull("patient_id"), (after > 0).cast("int") - (before > 0).cast("int"))
+    bookings = _bookings(pairs, "bookings + appointments")
     clinic_deltas = pairs.select("clinic_name", gained.alias("patients"), *summaries.TOTALS)
     concurrently(
         release.spark,
-        lambda: release.merge(CLINIC_PATIENTS, _bookings(pairs, "bookings + appointments"), patient_ids),
-        lambda: release.replace(
-            names.CLINIC_SUMMARY,
-            summaries.present_clinics(_accumulate(release, CLINIC_TOTALS, clinic_deltas, pair[:1])),
-        ),
+        lambda: release.merge(CLINIC_PATIENTS, bookings, revision.patient_ids()),
+        lambda: _add_to_clinics(release, clinic_deltas),
     )
 
 
-def refresh_lead_times(release: Release, revision: Revision) -> None:
+def _build_lead_times(release: Release, mart: DataFrame) -> None:
+    """Store the lead-time report and the totals from which it is maintained."""
+    _add_to_lead_times(release, summaries.lead_time_totals(mart))
+
+
+def _refresh_lead_times(release: Release, revision: Revision) -> None:
     """Add new rows to the lead-time totals and retract the rows that they replace."""
-    deltas = summaries.lead_time_totals(revision.signed_mart_rows, F.col("sign"))
-    totals = _accumulate(release, LEAD_TIME_TOTALS, deltas, ("lead_time_bucket", "sms_sent"))
+    _add_to_lead_times(release, summaries.lead_time_totals(revision.signed_mart_rows(), "sign"))
+
+
+def _add_to_clinics(release: Release, deltas: DataFrame) -> None:
+    totals = _accumulate(release, CLINIC_TOTALS, deltas, ["clinic_name"])
+    release.replace(names.CLINIC_SUMMARY, summaries.present_clinics(totals))
+
+
+def _add_to_lead_times(release: Release, deltas: DataFrame) -> None:
+    totals = _accumulate(release, LEAD_TIME_TOTALS, deltas, ["lead_time_bucket", "sms_sent"])
     release.replace(names.LEAD_TIME_REPORT, summaries.present_lead_times(totals))
 
 
@@ -135,6 +160,19 @@ def _add_up(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
 
 def _accumulate(release: Release, name: str, deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add deltas to a table of totals, dropping the groups that have no appointments left."""
-    totals = _add_up([release.table_or_empty(name, deltas), deltas], keys)
-    release.replace(name, totals.where("appointments > 0"))
+    parts = [release.table(name), deltas] if name in release else [deltas]
+    release.replace(name, _add_up(parts, keys).where("appointments > 0"))
     return release.table(name)
+
+
+class _Derived(NamedTuple):
+    build: Callable[[Release, DataFrame], None]
+    refresh: Callable[[Release, Revision], None]
+
+
+_DERIVED = {
+    names.MART: _Derived(_build_mart, _refresh_mart),
+    names.PATIENT_SUMMARY: _Derived(_build_patients, _refresh_patients),
+    names.CLINIC_SUMMARY: _Derived(_build_clinics, _refresh_clinics),
+    names.LEAD_TIME_REPORT: _Derived(_build_lead_times, _refresh_lead_times),
+}

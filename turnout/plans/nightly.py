@@ -39,36 +39,36 @@ class Run(NamedTuple):
     clinics: int = 0
 
 
-def run_nightly(run_date: date, delivery: DataFrame, zone: RawZone, warehouse: Warehouse) -> Run:
-    """Land a delivery, and publish the marts if the source is fresh and its rows pass the tests.
-
-    A ``stale`` or ``blocked`` run leaves the marts untouched; its loads wait in the zone for the
-    next run. The marts and the run's record are published together, so a stopped run can simply
-    be started again, and a finished one is repeated only if new loads have arrived for it.
+def run_nightly(
+    run_date: date,
+    feed: DataFrame,
+    zone: RawZone,
+    warehouse: Warehouse,
+    last_load: date | None = None,
+) -> Run:
+    """Land new loads, and publish the marts if the source is fresh and its rows pass the tests.
+
+    The run sees the loads up to ``last_load``, by default its own date. If it is ``stale`` or
+    ``blocked`` the marts stay untouched, and its loads wait in the zone for the next run. The
+    marts and the run's record are published together, so a stopped run can simply be started
+    again, and a finished one is redone only if more loads have arrived for it.
     """
-    zone.land(delivery)
-    loads = zone.loads()
+    last_load = last_load or run_date
+    zone.land(feed.where(F.col("load_date") <= last_load))
+    loads = {day: load for day, load in zone.loads().items() if day <= last_load}
     with warehouse.release() as release:
-        earlier = _recorded_run(release, run_date)
-        if earlier and release.notes["loads_seen"] == len(loads):
-            return earlier
-        if _is_stale(run_date, loads):
-            status, failing_rows = "stale", None
-        else:
-            failing_rows = _test_and_publish(release, zone, list(loads))
-            status = "blocked" if failing_rows else "published"
-        run = Run(run_date, status, failing_rows, **release.notes.get("published_sizes", {}))
-        record = literal_rows(release.spark, [run], _RUN_SCHEMA)
-        release.merge(RUNS, record, record.select("run_date"))
-        release.notes["loads_seen"] = len(loads)
-    return run
-
-
-def _recorded_run(release: Release, run_date: date) -> Run | None:
-    if RUNS not in release:
-        return None
-    record = release.table(RUNS).where(F.col("run_date") == run_date).first()
-    return record and Run(*record)
+        runs, loads_seen = (release.notes.setdefault(note, {}) for note in ("runs", "loads_seen"))
+        if loads_seen.get(str(run_date)) != len(loads):
+            if _is_stale(run_date, loads):
+                outcome = {"status": "stale", "failing_rows": None}
+            else:
+                failing = _test_and_publish(release, zone, list(loads))
+                outcome = {"status": "blocked" if failing else "published", "failing_rows": failing}
+            runs[str(run_date)] = outcome | release.notes.get("published_sizes", {})
+            loads_seen[str(run_date)] = len(loads)
+            log = (Run(date.fromisoformat(day), **run) for day, run in runs.items())
+            release.replace(RUNS, literal_rows(release.spark, log, _RUN_SCHEMA).coalesce(1))
+    return Run(run_date, **runs[str(run_date)])
 
 
 def _is_stale(run_date: date, loads: dict[date, Load]) -> bool:
@@ -83,20 +83,23 @@ def _test_and_publish(release: Release, zone: RawZone, days: list[date]) -> int:
     Nothing is published while a version fails, so only new versions need testing.
     """
     merged = set(release.notes.get("merged_loads", ()))
-    revision = Revision(release, zone.read(day for day in days if str(day) not in merged))
-    flagged = layers.flag(layers.stage(live(revision.after)))
+    revision = Revision.of(zone.read(day for day in days if str(day) not in merged), release)
+    flagged = layers.flag(layers.stage(live(revision.after())))
     failing = null_cells(flagged, EXPECTATIONS[names.FLAGGED].filled)
     if failing_rows := failing.select("appointment_id").distinct().count():
         return failing_rows
 
-    maintenance.run_steps(release, revision, [maintenance.merge_versions, maintenance.merge_mart])
+    maintenance.apply_revision(release, revision, [names.MART])
+    # The mart is read all day, so it is published as plain files.
+    release.fold_patches(names.MART)
     mart, current = release.table(names.MART), live(release.table(VERSIONS))
     reconcile(current, layers.flag(layers.stage(current)), mart)
     tables = define_summaries(mart)
     if names.DATE_SPINE not in release:
         tables[names.DATE_SPINE] = DEFAULT_CALENDAR.spine(release.spark)
     release.replace_all(tables)
-    release.notes.update(merged_loads=[str(day) for day in days], published_sizes=_sizes(release))
+    release.notes["merged_loads"] = sorted(merged | set(map(str, days)))
+    release.notes["published_sizes"] = _sizes(release)
     return 0
 
 

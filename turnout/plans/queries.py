@@ -113,9 +113,9 @@ def nightly_refresh(
     """Run the production job for several nights, the last seeing every load; returns the run log."""
     root = output_folder(spark, output)
     zone, warehouse = RawZone(spark, f"{root}/raw_zone"), Warehouse(spark, f"{root}/marts")
-    deliveries = _deliveries(tables.changes(spark, data_dir), nights[:-1])
-    for night, delivery in zip(nights, deliveries, strict=True):
-        nightly.run_nightly(night, delivery, zone, warehouse)
+    feed = tables.changes(spark, data_dir)
+    for night, last_load in zip(nights, (*nights[:-1], date.max), strict=True):
+        nightly.run_nightly(night, feed, zone, warehouse, last_load)
     return warehouse.table(nightly.RUNS)
 
 
@@ -154,8 +154,8 @@ def refresh_affected_patients(
     """Update the stored patient summary by recomputing only the patients that the feed touches."""
     warehouse = Warehouse(spark, output)
     raw, changes = tables.appointments(spark, data_dir), tables.changes(spark, data_dir)
-    maintenance.start_from_extract(warehouse, raw, maintenance.start_patients)
-    maintenance.apply_changes(warehouse, changes, [maintenance.refresh_patients])
+    maintenance.start_from_extract(warehouse, raw, [names.PATIENT_SUMMARY])
+    maintenance.apply_changes(warehouse, changes, [names.PATIENT_SUMMARY])
     return warehouse.table(names.PATIENT_SUMMARY)
 
 

@@ -5,7 +5,7 @@ A version is the 14 source columns, uncleaned, with ``updated_at``, ``change_id`
 that arrives late from bringing an appointment back.
 """
 
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from turnout import schemas
 from turnout.functions.identifiers import repaired_id
 from turnout.marts import layers
 from turnout.operators.frames import named, stack
-from turnout.operators.joins import broadcast_if_small, with_keys, without_keys
-from turnout.operators.latest import latest_per_key
+from turnout.operators.joins import fits_broadcast, salted_join
+from turnout.operators.latest import latest_per_key, one_per_key
 from turnout.session import materialize
 from turnout.sources.warehouse import Release
 
@@ -29,6 +29,16 @@ def current_versions(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes.select(*VERSION_COLUMNS), ["appointment_id"], VERSION_ORDER)
 
 
+def extract_versions(raw: DataFrame) -> DataFrame:
+    """A full extract as versions, one per appointment, which are older than any change."""
+    unstamped = named(
+        updated_at=F.lit(None).cast("timestamp"),
+        change_id=F.lit(None).cast("bigint"),
+        is_deleted=False,
+    )
+    return one_per_key(raw.select(*schemas.APPOINTMENTS), "appointment_id").select("*", *unstamped)
+
+
 def live(versions: DataFrame) -> DataFrame:
     """The versions that are not cancelled. A message may leave the flag out."""
     return versions.where("is_deleted IS NOT TRUE")
@@ -39,75 +49,68 @@ def live_mart(versions: DataFrame) -> DataFrame:
     return layers.to_mart(live(versions), keep=["updated_at"])
 
 
-def seed_versions(release: Release, raw: DataFrame) -> None:
-    """Start from a full extract, one row per appointment. Any change is newer than these rows."""
-    unstamped = named(
-        updated_at=F.lit(None).cast("timestamp"),
-        change_id=F.lit(None).cast("bigint"),
-        is_deleted=False,
-    )
-    once = raw.dropDuplicates(["appointment_id"])
-    release.replace(VERSIONS, once.select(*schemas.APPOINTMENTS, *unstamped))
-
-
+@dataclass(frozen=True)
 class Revision:
-    """What a batch of changes does to the stored versions: which it replaces, and with what.
+    """What a batch of changes does to the stored versions.
 
-    A change that is not newer than the stored version takes no part, so a batch that is replayed
-    gives an empty revision.
+    ``pairs`` has a row for each appointment that gets a new version: the struct ``after``, and the
+    struct ``before`` that it replaces, if any. ``is_small`` says that its keys were measured and
+    may be broadcast, which lets the stored tables be searched without shuffling them.
     """
 
-    def __init__(self, release: Release, changes: DataFrame) -> None:
-        newest = materialize(current_versions(changes))
-        self._all_before = release.table_or_empty(VERSIONS, newest)
-        stored = with_keys(self._all_before, broadcast_if_small(newest.select("appointment_id")))
-
-        def packed(versions: DataFrame, side: str) -> DataFrame:
-            return versions.select("appointment_id", F.struct(*VERSION_COLUMNS).alias(side))
+    pairs: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, changes: DataFrame, release: Release) -> "Revision":
+        """Compare changes with the stored versions. A replayed batch gives no pairs."""
+        newest = materialize(_packed(current_versions(changes), "after"))
+        # The largest key table, the patients, has up to two rows for each appointment.
+        is_small = fits_broadcast(newest.select("appointment_id"), copies=2)
+        if VERSIONS not in release:
+            nothing = F.lit(None).cast(newest.schema["after"].dataType)
+            return cls(newest.withColumn("before", nothing), is_small)
+        ids = cls(newest, is_small).appointment_ids()
+        stored = release.table(VERSIONS, lambda rows: rows.join(ids, "appointment_id", "left_semi"))
+        pairs = newest.join(_packed(stored, "before"), "appointment_id", "left")
+        return cls(materialize(pairs.where(_order("after") > _order("before"))), is_small)
 
-        def order(side: str) -> Column:
-            return F.struct(*(f"{side}.{name}" for name in VERSION_ORDER))
-
-        self._pairs = materialize(
-            packed(newest, "after")
-            .join(packed(stored, "before"), "appointment_id", "left")
-            .where(order("after") > order("before"))
-        )
-        self._is_first = VERSIONS not in release
-
-    @cached_property
-    def changes_nothing(self) -> bool:
-        """Whether there is nothing to store. The first revision always creates the tables."""
-        return not self._is_first and self._pairs.isEmpty()
+    def after(self) -> DataFrame:
+        """The new versions."""
+        return self.pairs.select("after.*")
 
-    @cached_property
     def appointment_ids(self) -> DataFrame:
-        """The appointments whose current version changes."""
-        return broadcast_if_small(self._pairs.select("appointment_id"))
+        """The appointments that get a new version."""
+        return self._sized(self.pairs.select("appointment_id"))
 
-    @cached_property
     def patient_ids(self) -> DataFrame:
         """The repaired numbers of the patients whom those appointments leave or join."""
-        both = self._pairs.select(F.explode(F.array("before.patient_id", "after.patient_id")))
-        return materialize(
-            both.select(repaired_id(F.col("col")).alias("patient_id")).dropna().distinct()
-        )
-
-    @property
-    def after(self) -> DataFrame:
-        """The new versions."""
-        return self._pairs.select("after.*")
+        both = self.pairs.selectExpr("explode(array(before.patient_id, after.patient_id)) AS number")
+        repaired = both.select(repaired_id(F.col("number")).alias("patient_id"))
+        return self._sized(repaired.dropna().distinct())
 
-    @property
-    def all_after(self) -> DataFrame:
-        """Every appointment's current version once the revision is applied."""
-        return without_keys(self._all_before, self.appointment_ids).unionByName(self.after)
+    def of_affected_patients(self, rows: DataFrame, patient_id: Column) -> DataFrame:
+        """Those of ``rows`` whose repaired ``patient_id`` is one of these patients."""
+        keyed, patients = rows.withColumn("_patient", patient_id), self.patient_ids().toDF("_patient")
+        if self.is_small:
+            return keyed.join(patients, "_patient", "left_semi").drop("_patient")
+        return salted_join(keyed, patients, "_patient", "left_semi").drop("_patient")
 
-    @cached_property
     def signed_mart_rows(self) -> DataFrame:
-        """The mart rows that appear, with ``sign`` 1, and those that disappear, with ``sign`` -1."""
+        """The mart rows that appear, with ``sign`` 1, and that disappear, with ``sign`` -1."""
         signed = stack(
-            self._pairs.select(f"{side}.*", F.lit(sign).alias("sign"))
+            self.pairs.select(f"{side}.*", F.lit(sign).alias("sign"))
             for side, sign in (("after", 1), ("before", -1))
         )
         return layers.to_mart(live(signed), keep=["sign"])
+
+    def _sized(self, keys: DataFrame) -> DataFrame:
+        return F.broadcast(keys) if self.is_small else keys
+
+
+def _packed(versions: DataFrame, side: str) -> DataFrame:
+    return versions.select("appointment_id", F.struct("*").alias(side))
+
+
+def _order(side: str) -> Column:
+    return F.struct(*(f"{side}.{name}" for name in VERSION_ORDER))

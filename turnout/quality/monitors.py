@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from turnout.functions.exact import wide
 from turnout.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, elapsed_micros, utc_date
 from turnout.operators.frames import named
+from turnout.quality.gates import judge_loads, mark_violations
+from turnout.session import materialize
 
 # A day's load is checked at 06:00 UTC the next morning.
 CHECK_DELAY = timedelta(days=1, hours=6)
@@ -55,6 +57,27 @@ def load_volume_anomaly(days: DataFrame, trailing_days: int = 7, ratio: float =
     return days.select("load_date", "row_count", *named(trailing_avg=trailing, anomalous=anomalous))
 
 
+def health_board(changes: DataFrame) -> DataFrame:
+    """The three checks on the feed side by side for every day, and whether all are content."""
+    days = materialize(daily_loads(changes))
+    freshness = source_freshness(days).selectExpr("load_date", "status AS freshness")
+    verdicts = judge_loads(mark_violations(changes)).selectExpr("load_date", "status AS gate")
+    return (
+        load_volume_anomaly(days)
+        .join(freshness, "load_date")
+        .join(verdicts, "load_date", "left")
+        .fillna("no load", "gate")
+        .selectExpr(
+            "load_date",
+            "row_count",
+            "freshness",
+            "anomalous AS low_volume",
+            "gate",
+            "freshness = 'pass' AND NOT anomalous AND gate = 'passed' AS healthy",
+        )
+    )
+
+
 def weekly_rate_drift(mart: DataFrame, max_points: int = 3) -> DataFrame:
     """Flag the weeks whose no-show rate is over ``max_points`` away from the week before."""
     visit_date = utc_date("appointment_at")

@@ -7,7 +7,7 @@ from turnout.marts.relations import clean_appointments, define_relations
 from turnout.operators.frames import attach
 from turnout.profiling import anomalies, volumes
 from turnout.quality import findings, gates, monitors, reconciliation
-from turnout.quality.schema_tests import run_tests
+from turnout.quality.schema_tests import run_tests, violations
 from turnout.sources import tables
 from turnout.sources.warehouse import Warehouse
 
@@ -23,6 +23,11 @@ def schema_tests(spark: SparkSession, data_dir: str, output: str | None = None)
         return run_tests(release, {**defined, **stored})
 
 
+def schema_test_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated keys and the rows with nulls that make schema tests fail, to follow them up."""
+    return violations(define_relations(tables.appointments(spark, data_dir)))
+
+
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six anomaly counts of the raw extract, each flagged when it is not zero."""
     raw = tables.appointments(spark, data_dir)
@@ -45,6 +50,11 @@ def load_volume_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.load_volume_anomaly(monitors.daily_loads(tables.changes(spark, data_dir)))
 
 
+def load_health_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per day for whoever is on call: freshness, volume and the verdict of the gate."""
+    return monitors.health_board(tables.changes(spark, data_dir))
+
+
 def weekly_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks in which the overall no-show rate moves by more than three points."""
     return monitors.weekly_rate_drift(clean_appointments(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from turnout.errors import ReconciliationError
 from turnout.functions import extract
 from turnout.marts.calendar import DEFAULT_CALENDAR, Calendar
-from turnout.operators.frames import aggregate_rows, attach, named
+from turnout.operators.frames import aggregate_rows, attach
 from turnout.session import materialize
 
 
@@ -33,15 +33,12 @@ def reconcile(
     raw: DataFrame, flagged: DataFrame, mart: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """The fates of the raw rows, after checking that the later layers agree with them."""
-    report = materialize(fates(raw, calendar))
-    kept = F.sum(F.when(F.col("fate") == "kept", F.col("row_count")))
-    counts = attach(
-        report.agg(*named(raw=F.sum("row_count"), kept=kept)),
-        flagged.agg(F.count("*").alias("flagged")),
-        mart.agg(F.count("*").alias("mart")),
-    ).first()
-    if counts.raw != counts.flagged:
-        raise ReconciliationError(f"{counts.raw} raw rows became {counts.flagged} flagged rows")
-    if counts.kept != counts.mart:
-        raise ReconciliationError(f"{counts.kept} rows are clean but the mart holds {counts.mart}")
-    return report
+    layers = (flagged.agg(F.count("*").alias("flagged")), mart.agg(F.count("*").alias("mart")))
+    report = materialize(attach(fates(raw, calendar), *layers))
+    by_fate = {row.fate: row for row in report.collect()}
+    total, kept = sum(row.row_count for row in by_fate.values()), by_fate["kept"]
+    if total != kept.flagged:
+        raise ReconciliationError(f"{total} raw rows became {kept.flagged} flagged rows")
+    if kept.row_count != kept.mart:
+        raise ReconciliationError(f"{kept.row_count} rows are clean but the mart holds {kept.mart}")
+    return report.drop("flagged", "mart")

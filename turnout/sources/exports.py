@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnout import schemas
-from turnout.functions.parsing import parse_text
+from turnout.functions.parsing import first_problem, parse_text
 from turnout.operators.frames import named
 from turnout.operators.joins import broadcast_if_small, lookup
 from turnout.session import materialize
@@ -138,13 +138,14 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         {name: parse_text(F.col(f"{name}_text"), kind) for name, kind in schemas.APPOINTMENTS.items()}
     )
     line = F.col("line_text")
-    reason = (
-        F.when(line == "", "blank line")
-        .when(line.contains('"') & ~line.rlike(_RECORD), "malformed quoting")
-        .when(_field_count(line) != F.col("header_columns"), "wrong number of fields")
-        .when(F.lower("appointment_id_text") == EXPECTED_NAMES[0], "repeated header")
-    )
-    for name, export_name in schemas.EXPORT_NAMES.items():
-        unconverted = F.expr(f"{name}_text IS NOT NULL AND {name} IS NULL")
-        reason = reason.when(unconverted, f"invalid {export_name}")
-    return typed.select(*lines.columns, *schemas.APPOINTMENTS, reason.alias("reason"))
+    problems = {
+        "blank line": line == "",
+        "malformed quoting": line.contains('"') & ~line.rlike(_RECORD),
+        "wrong number of fields": _field_count(line) != F.col("header_columns"),
+        "repeated header": F.lower("appointment_id_text") == EXPECTED_NAMES[0],
+        **{
+            f"invalid {export_name}": F.expr(f"{name}_text IS NOT NULL AND {name} IS NULL")
+            for name, export_name in schemas.EXPORT_NAMES.items()
+        },
+    }
+    return typed.select(*lines.columns, *schemas.APPOINTMENTS, first_problem(problems).alias("reason"))

@@ -1,52 +1,72 @@
 """Bus messages, whose payload is one JSON object with an appointment's whole state."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout import schemas
-from turnout.functions.parsing import parse_text
+from turnout.functions.parsing import first_problem, parse_text
 
 PAYLOAD_COLUMNS = {**schemas.APPOINTMENTS, **schemas.CHANGE_STAMPS}
 REQUIRED_COLUMNS = ("appointment_id", "updated_at")
 
 _FIELDS = {name: schemas.EXPORT_NAMES.get(name, name) for name in PAYLOAD_COLUMNS}
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's JSON parser is strict about integers and booleans. It would take a number for a text,
+# "NaN" for a number and a time without a zone, so those are read in a form that can be checked.
+_READ_AS = {"string": "variant", "double": "variant", "timestamp": "string"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add the 17 typed payload columns, and a ``reason`` that is null for a valid message.
 
-    Fields are read as variants, which remember their JSON type. Reading them straight into the
-    column types would quietly accept a number for a name, or ``"NaN"`` for a number.
-    """
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Add the 17 typed payload columns, and a ``reason`` that is null for a valid message."""
+    fields = {_FIELDS[name]: _READ_AS.get(kind, kind) for name, kind in PAYLOAD_COLUMNS.items()}
     # Spark stops after the first JSON value. Parsing the payload as the first of two array
     # elements makes it read to the end, so that trailing text is noticed.
-    pair = F.from_json(
-        F.concat(F.lit("["), "payload", F.lit(",{}]")),
-        f"array<struct<{schemas.ddl(dict.fromkeys(_FIELDS.values(), 'variant'))}>>",
-        _STRICT_JSON,
+    wrapped = F.from_json(
+        F.concat(F.lit('{"pair":['), "payload", F.lit(",{}]}")),
+        f"pair array<struct<{schemas.ddl(fields)}>>, unparsed string",
+        _OPTIONS,
     )
-    parsed = (
-        messages.withColumn("_pair", pair)
-        .selectExpr(*messages.columns, "if(array_size(_pair) = 2, _pair[0], NULL) AS _object")
+    return (
+        messages.withColumn("_wrapped", wrapped)
         .selectExpr(
-            "*", *(f"schema_of_variant(_object.{field}) AS _{name}" for name, field in _FIELDS.items())
+            *messages.columns,
+            "if(array_size(_wrapped.pair) = 2, _wrapped.pair[0], NULL) AS _object",
+            "_wrapped.unparsed IS NOT NULL AS _mistyped",
         )
         .withColumns({name: _typed(name) for name in PAYLOAD_COLUMNS})
+        .select(*messages.columns, *PAYLOAD_COLUMNS, _reason())
     )
-    reason = F.when(F.isnull("_object"), "not a complete JSON object")
-    for name, field in _FIELDS.items():
-        reason = reason.when(F.expr(f"_{name} != 'VOID' AND {name} IS NULL"), f"invalid {field}")
-    for name in REQUIRED_COLUMNS:
-        reason = reason.when(F.isnull(name), f"missing {_FIELDS[name]}")
-    return parsed.select(*messages.columns, *PAYLOAD_COLUMNS, reason.alias("reason"))
 
 
+@cache
 def _typed(name: str) -> Column:
-    """A payload field as its column's type, or null if its JSON type or value does not fit."""
-    data_type, json_type = PAYLOAD_COLUMNS[name], F.col(f"_{name}")
-    value = F.col(f"_object.{_FIELDS[name]}")
-    if data_type in ("string", "timestamp"):
-        return F.when(json_type == "STRING", parse_text(value.cast("string"), data_type))
-    fitting = {"boolean": "BOOLEAN", "double": "BIGINT|DECIMAL|DOUBLE"}.get(data_type, "BIGINT")
-    return F.when(json_type.rlike(f"^({fitting})"), value.try_cast(data_type))
+    """A payload field as its column's type, or null if it does not fit."""
+    data_type, value = PAYLOAD_COLUMNS[name], F.col(f"_object.{_FIELDS[name]}")
+    if data_type == "timestamp":
+        return parse_text(value, data_type)
+    if data_type == "string":
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast(data_type))
+    if data_type == "double":
+        return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(data_type))
+    return value
+
+
+@cache
+def _reason() -> Column:
+    problems = {
+        "not a complete JSON object": F.isnull("_object"),
+        "invalid integer or boolean": F.col("_mistyped"),
+    }
+    for name, data_type in PAYLOAD_COLUMNS.items():
+        if data_type in _READ_AS:
+            given = f"string(_object.{_FIELDS[name]}) IS NOT NULL"
+            problems[f"invalid {_FIELDS[name]}"] = F.expr(f"{name} IS NULL AND {given}")
+    problems |= {f"missing {_FIELDS[name]}": F.isnull(name) for name in REQUIRED_COLUMNS}
+    return first_problem(problems).alias("reason")

@@ -3,12 +3,17 @@
 Plain Parquet cannot be updated in place, and overwriting a folder leaves it half empty if the job
 stops. So a job only ever adds files, and ends by publishing a release: one small document that
 lists the files of every table. Readers see the last release, whatever happened after it.
+
+Edits are scattered over all of a table's files, so rewriting those files for every batch would
+rewrite the table. A merge therefore stores just a patch, which reads apply with an anti-join, and
+patches are folded into the files once they have added up.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +22,28 @@ from pyspark.sql.types import StructType
 
 from turnout import settings
 from turnout.errors import StorageError
-from turnout.operators.joins import with_keys, without_keys
+from turnout.operators.frames import stack
+from turnout.operators.joins import with_keys
 from turnout.session import concurrently, output_folder
 from turnout.sources.files import Journal, Location
 
+# Patches are folded in once there are this many, or they reach this share of the table's bytes.
+MAX_PATCHES = 48
+MAX_PATCH_SHARE = 0.5
+
+RowFilter = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class _Table:
+    """A table's schema, its files with their sizes, and the patches not yet folded into them."""
+
+    schema: dict
+    files: dict[str, int]
+    patch_files: dict[str, int] = field(default_factory=dict)
+    patch_key: list[str] = field(default_factory=list)
+    patches: int = 0
+
 
 class Release:
     """The tables of a warehouse at one moment, plus ``notes`` such as a high-water mark."""
@@ -29,7 +52,7 @@ class Release:
         self.spark = root.spark
         self.notes: dict = deepcopy(document.get("notes", {}))
         self._root = root
-        self._tables: dict[str, dict] = dict(document.get("tables", {}))
+        self._tables = {name: _Table(**entry) for name, entry in document.get("tables", {}).items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -37,74 +60,109 @@ class Release:
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self._tables))
 
-    def files(self, name: str) -> list[str]:
-        """Full paths of a table's Parquet files."""
-        return [f"{self._root.path}/{file}" for file in self._entry(name)["files"]]
-
-    def table(self, name: str) -> DataFrame:
-        """A stored table."""
-        return self._read(name, self._entry(name)["files"])
+    def document(self) -> dict:
+        """What is published."""
+        tables = {name: asdict(table) for name, table in self._tables.items()}
+        return {"tables": tables, "notes": self.notes}
 
-    def table_or_empty(self, name: str, like: DataFrame) -> DataFrame:
-        """A stored table, or no rows with the columns of ``like`` before its first write."""
-        return self.table(name) if name in self else like.limit(0)
+    def table(self, name: str, narrow: RowFilter | None = None) -> DataFrame:
+        """A stored table. ``narrow`` drops unwanted rows early, before patches are applied."""
+        table = self._entry(name)
+        return self._rows(table, table.files, narrow)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(name, rows, kept={})
+        self._tables[name] = _Table(rows.schema.jsonValue(), self._write(name, rows))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several independent tables at the same time."""
         concurrently(self.spark, *(partial(self.replace, *table) for table in tables.items()))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to the table."""
-        self._write(name, rows, kept=self._entry(name)["files"] if name in self else {})
+        """Add ``rows`` to a table, creating it if need be."""
+        if name not in self:
+            self.replace(name, rows)
+            return
+        self.fold_patches(name)
+        table = self._entry(name)
+        self._tables[name] = replace(table, files=table.files | self._write(name, rows))
 
     def merge(self, name: str, rows: DataFrame, changed_keys: DataFrame) -> None:
-        """Remove the stored rows whose key is in ``changed_keys``, and add ``rows``.
-
-        Only files that hold a changed key are rewritten, along with any small ones.
-        """
+        """Remove the stored rows whose key is in ``changed_keys``, and add ``rows``."""
         if name not in self:
             self.replace(name, rows)
             return
-        files = self._entry(name)["files"]
+        if self._entry(name).patch_key != changed_keys.columns:
+            self.fold_patches(name)
+        table = self._entry(name)
+        number = table.patches + 1
+        patch = stack(
+            [rows.withColumn("_added", F.lit(number)), changed_keys.withColumn("_removed", F.lit(number))]
+        )
+        patch_files = table.patch_files | self._write(name, patch)
+        self._tables[name] = replace(
+            table, patch_files=patch_files, patch_key=changed_keys.columns, patches=number
+        )
+        tolerated = max(
+            MAX_PATCH_SHARE * sum(table.files.values()), settings.SMALL_FILE_BYTES.of(self.spark)
+        )
+        if number >= MAX_PATCHES or sum(patch_files.values()) > tolerated:
+            self.fold_patches(name)
+
+    def fold_patches(self, name: str) -> None:
+        """Make a table plain Parquet again, rewriting only the patched files and small ones."""
+        table = self._entry(name)
+        if not table.patches:
+            return
         small = settings.SMALL_FILE_BYTES.of(self.spark)
-        large = [file for file, size in files.items() if size >= small]
-        kept = {file: files[file] for file in self._untouched(name, large, changed_keys)}
-        survivors = without_keys(self._read(name, files.keys() - kept.keys()), changed_keys)
-        self._write(name, survivors.unionByName(rows), kept)
+        kept = self._unpatched(table, {f: size for f, size in table.files.items() if size >= small})
+        rewritten = self._write(name, self._rows(table, table.files.keys() - kept.keys()))
+        self._tables[name] = _Table(table.schema, kept | rewritten)
 
-    def document(self) -> dict:
-        """What is published."""
-        return {"tables": self._tables, "notes": self.notes}
-
-    def _entry(self, name: str) -> dict:
+    def _entry(self, name: str) -> _Table:
         if name not in self:
             raise StorageError(f"{self._root.path} holds no table {name}")
         return self._tables[name]
 
-    def _read(self, name: str, files: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(self._entry(name)["schema"])
-        paths = [f"{self._root.path}/{file}" for file in sorted(files)]
+    def _read(self, schema: StructType, files: Iterable[str]) -> DataFrame:
+        paths = (f"{self._root.path}/{file}" for file in sorted(files))
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _untouched(self, name: str, files: list[str], keys: DataFrame) -> list[str]:
-        """The files that hold none of the keys, found by scanning only the key columns."""
+    def _patches(self, table: _Table) -> tuple[DataFrame, DataFrame]:
+        """The rows that patches add and the keys that they remove, with the patch's number."""
+        schema = StructType.fromJson(table.schema).add("_added", "integer").add("_removed", "integer")
+        both = self._read(schema, table.patch_files)
+        removed = both.where("_removed > 0").select(*table.patch_key, "_removed")
+        return both.where("_added > 0").drop("_removed"), removed
+
+    def _rows(self, table: _Table, files: Iterable[str], narrow: RowFilter | None = None) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+        narrow = narrow or (lambda rows: rows)
+        stored = self._read(schema, files)
+        if not table.patches:
+            return narrow(stored)
+        added, removed = self._patches(table)
+        written = narrow(stored.withColumn("_added", F.lit(0)).unionByName(added))
+        same_key = " AND ".join(f"written.{name} <=> removed.{name}" for name in table.patch_key)
+        superseded = F.expr(f"{same_key} AND _removed > _added")
+        current = written.alias("written").join(removed.alias("removed"), superseded, "left_anti")
+        return current.select(*schema.names)
+
+    def _unpatched(self, table: _Table, files: dict[str, int]) -> dict[str, int]:
+        """The files that hold no patched key, found by scanning only the key columns."""
         if not files:
-            return []
-        located = self._read(name, files).select(*keys.columns, "_metadata.file_name")
-        holding = with_keys(located, keys).select("file_name").distinct()
-        touched = {row.file_name for row in holding.collect()}
-        return [file for file in files if file.rpartition("/")[2] not in touched]
-
-    def _write(self, name: str, rows: DataFrame, kept: dict[str, int]) -> None:
+            return {}
+        keys = self._read(StructType.fromJson(table.schema), files)
+        keys = keys.select(*table.patch_key, "_metadata.file_name")
+        holding = with_keys(keys, self._patches(table)[1].drop("_removed"))
+        patched = {row.file_name for row in holding.select("file_name").distinct().collect()}
+        return {file: size for file, size in files.items() if file.rpartition("/")[2] not in patched}
+
+    def _write(self, name: str, rows: DataFrame) -> dict[str, int]:
         folder = f"{name}/{uuid.uuid4().hex}"
         target = self._root / folder
         rows.write.parquet(target.path)
-        added = {f"{folder}/{file}": size for file, size in target.sizes(".parquet").items()}
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "files": {**kept, **added}}
+        return {f"{folder}/{file}": size for file, size in target.sizes(".parquet").items()}
 
 
 class Warehouse:
@@ -128,7 +186,7 @@ class Warehouse:
         """Change tables, and publish them together if the block ends without an error."""
         number, document = self._journal.latest()
         draft = Release(self.root, document)
-        unchanged = Release(self.root, document).document()
+        unchanged = deepcopy(draft.document())
         yield draft
         if draft.document() != unchanged:
             self._journal.write(number + 1, draft.document())

@@ -2,21 +2,16 @@
 
 from pyspark.sql import DataFrame
 
+from turnout.marts import names
 from turnout.plans import maintenance
 from turnout.sources.warehouse import Warehouse
 
 
 def refresh_marts(warehouse: Warehouse, changes: DataFrame) -> None:
     """Merge a batch into the mart, and move the three summaries in step with it."""
-    steps = (
-        maintenance.merge_mart,
-        maintenance.refresh_patients,
-        maintenance.refresh_clinics,
-        maintenance.refresh_lead_times,
-    )
-    maintenance.apply_changes(warehouse, changes, steps)
+    maintenance.apply_changes(warehouse, changes, [names.MART, *names.SUMMARIES])
 
 
 def refresh_clinic_summary(warehouse: Warehouse, changes: DataFrame) -> None:
     """Keep only the clinic summary current, retracting what edits and cancellations replace."""
-    maintenance.apply_changes(warehouse, changes, [maintenance.refresh_clinics])
+    maintenance.apply_changes(warehouse, changes, [names.CLINIC_SUMMARY])

@@ -13,15 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from turnout import schemas
+from turnout.sources.files import Location
 from turnout.sources.warehouse import Warehouse
 
 BatchFunction = Callable[[Warehouse, DataFrame], None]
 
+FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
 
 def read_inbox(
-    spark: SparkSession, folder: str, columns: Mapping[str, str], files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    columns: Mapping[str, str],
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The Parquet files arriving in a folder, as a stream whose batches are limited in size."""
     reader = spark.readStream.schema(schemas.ddl(columns))
@@ -29,17 +34,23 @@ def read_inbox(
 
 
 def consume(
-    stream: DataFrame, warehouse: Warehouse, apply_batch: BatchFunction, every: str | None = None
+    stream: DataFrame,
+    warehouse: Warehouse,
+    apply_batch: BatchFunction,
+    every: str | None = None,
+    progress: str | None = None,
 ) -> StreamingQuery:
     """Start applying a stream's batches to a warehouse, resuming where an earlier run stopped.
 
     With ``every``, such as ``"15 minutes"``, the query keeps running. Without, it ends once it
-    has caught up with what had arrived.
+    has caught up with what had arrived. Its ``progress`` is kept in the warehouse by default.
     """
+    progress = progress or (_job_folder(warehouse, apply_batch) / "progress").path
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(lambda batch, _: apply_batch(warehouse, batch))
-        .option("checkpointLocation", f"{warehouse.root.path}/_streams/{apply_batch.__name__}/progress")
+        .outputMode("update")
+        .option("checkpointLocation", progress)
         .trigger(**trigger)
         .start()
     )
@@ -53,8 +64,8 @@ def replay(
     The last batch's files arrive only after the consumer has stopped, and are taken up by a
     restart from its checkpoint, so every backfill also exercises recovery.
     """
-    folder = warehouse.root / f"_streams/{apply_batch.__name__}"
-    inbox, waiting = folder / "inbox", folder / f"waiting-{uuid.uuid4().hex}"
+    folder = _job_folder(warehouse, apply_batch) / f"replay-{uuid.uuid4().hex}"
+    inbox, waiting, progress = folder / "inbox", folder / "waiting", folder / "progress"
     rows_per_batch = max(1, math.ceil(table.count() / batches))
     table.write.option("maxRecordsPerFile", rows_per_batch).parquet(waiting.path)
     files = list(waiting.sizes(".parquet"))
@@ -64,4 +75,8 @@ def replay(
         for name in arrivals:
             (waiting / name).move_to(inbox / name)
         stream = read_inbox(warehouse.spark, inbox.path, dict(table.dtypes), files_per_batch)
-        consume(stream, warehouse, apply_batch).awaitTermination()
+        consume(stream, warehouse, apply_batch, progress=progress.path).awaitTermination()
+
+
+def _job_folder(warehouse: Warehouse, apply_batch: BatchFunction) -> Location:
+    return warehouse.root / f"_streams/{apply_batch.__name__}"

@@ -1,80 +1,71 @@
 """Batch functions for the message bus, which may deliver a message late and more than once.
 
-No delay is too long, so no watermark can expire the ids already seen. They are kept in a table
-instead of Spark's state store, where they would grow in executor memory without limit.
+No delay is too long for them, so no watermark can expire the ids already seen. Those are kept in a
+table instead of Spark's state store, where they would grow on the executors without limit.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.marts import names
 from turnout.operators.frames import named
 from turnout.operators.joins import broadcast_if_small, with_keys
+from turnout.operators.latest import one_per_key
 from turnout.plans import maintenance
 from turnout.session import concurrently, materialize
 from turnout.sources.messages import PAYLOAD_COLUMNS, parse_messages
 from turnout.sources.warehouse import Release, Warehouse
+from turnout.streaming.windows import WINDOW_COUNTS, WINDOW_KEY, count_per_window
 
 ARCHIVE = "message_archive"
 RAW_MESSAGES = "raw_messages"
 INVALID_MESSAGES = "invalid_messages"
 COUNTED_MESSAGES = "counted_messages"
-WINDOW_COUNTS = "window_counts"
 
-WINDOW = "15 minutes"
 
-
-def _unseen(release: Release, table: str, deliveries: DataFrame) -> DataFrame | None:
-    """Each delivered message that ``table`` does not hold yet, once; None if there is none.
+def _unseen(release: Release, table: str, deliveries: DataFrame) -> DataFrame:
+    """Each delivered message that ``table`` does not hold yet, once.
 
     Message ids are sequence numbers, so Parquet statistics skip the stored files that lie outside
     the batch's range of ids.
     """
-    distinct = deliveries.dropDuplicates(["message_id"])
+    distinct = one_per_key(deliveries, "message_id")
     if table not in release:
-        return materialize(distinct)
+        return distinct
     lowest, highest = deliveries.agg(F.min("message_id"), F.max("message_id")).first()
     nearby = release.table(table).where(F.col("message_id").between(lowest, highest))
-    unseen = materialize(distinct.join(nearby, "message_id", "left_anti"))
-    return None if unseen.isEmpty() else unseen
+    return distinct.join(nearby, "message_id", "left_anti")
 
 
 def ingest(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Archive each new message unchanged, and file it in the typed raw table or as invalid."""
     with warehouse.release() as release:
-        messages = _unseen(release, ARCHIVE, deliveries)
-        if messages is None:
+        parsed = materialize(parse_messages(_unseen(release, ARCHIVE, deliveries)))
+        if ARCHIVE in release and parsed.isEmpty():
             return
-        parsed = materialize(parse_messages(messages))
         valid = parsed.where("reason IS NULL").select("message_id", "event_type", *PAYLOAD_COLUMNS)
-        invalid = parsed.where("reason IS NOT NULL").select(*messages.columns, "reason")
+        invalid = parsed.where("reason IS NOT NULL").select(*deliveries.columns, "reason")
         concurrently(
             warehouse.spark,
-            lambda: release.append(ARCHIVE, messages),
+            lambda: release.append(ARCHIVE, parsed.select(*deliveries.columns)),
             lambda: release.append(RAW_MESSAGES, valid),
             lambda: release.append(INVALID_MESSAGES, invalid),
         )
 
 
 def count_windows(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Add new messages to the counts of their 15-minute window and event type, however old it is."""
+    """Add new messages to the counts of their window and event type, however old that window is."""
     with warehouse.release() as release:
-        messages = _unseen(release, COUNTED_MESSAGES, deliveries.drop("payload"))
-        if messages is None:
-            return
-        window = F.window("published_at", WINDOW)
-        key = ("window_start", "window_end", "event_type")
-        added = materialize(
-            messages.groupBy(*named(window_start=window.start, window_end=window.end), "event_type").agg(
-                *named(messages=F.count("*"), last_published_at=F.max("published_at"))
-            )
-        )
-        touched = broadcast_if_small(added.select(*key))
-        counts = (
-            with_keys(release.table_or_empty(WINDOW_COUNTS, added), touched)
-            .unionByName(added)
-            .groupBy(*key)
-            .agg(*named(messages=F.sum("messages"), last_published_at=F.max("last_published_at")))
-        )
+        messages = materialize(_unseen(release, COUNTED_MESSAGES, deliveries.drop("payload")))
+        counts = materialize(count_per_window(messages))
+        touched = counts.select(*WINDOW_KEY)
+        if WINDOW_COUNTS in release:
+            if counts.isEmpty():
+                return
+            sized = broadcast_if_small(touched)
+            totals = named(messages=F.sum("messages"), last_published_at=F.max("last_published_at"))
+            stored = release.table(WINDOW_COUNTS, lambda rows: with_keys(rows, sized))
+            counts = stored.unionByName(counts).groupBy(*WINDOW_KEY).agg(*totals)
         concurrently(
             warehouse.spark,
             lambda: release.append(COUNTED_MESSAGES, messages.select("message_id")),
@@ -83,7 +74,8 @@ def count_windows(warehouse: Warehouse, deliveries: DataFrame) -> None:
 
 
 def report_lead_times(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Treat valid messages as changes, ordered by message id on equal times, and keep the report."""
-    valid = materialize(parse_messages(deliveries).drop("payload")).where("reason IS NULL")
-    changes = valid.withColumnRenamed("message_id", "change_id")
-    maintenance.apply_changes(warehouse, changes, [maintenance.refresh_lead_times])
+    """Apply valid messages as changes, the higher id winning at equal times, to the report."""
+    # Materializing keeps the filter from being pushed down, which would parse each payload again.
+    parsed = materialize(parse_messages(deliveries).select("message_id", *PAYLOAD_COLUMNS, "reason"))
+    changes = parsed.where("reason IS NULL").withColumnRenamed("message_id", "change_id")
+    maintenance.apply_changes(warehouse, changes, [names.LEAD_TIME_REPORT])

@@ -6,7 +6,7 @@ from turnout.marts import names
 from turnout.plans import maintenance
 from turnout.sources import tables
 from turnout.sources.warehouse import Warehouse
-from turnout.streaming import changes, messages
+from turnout.streaming import changes, messages, windows
 from turnout.streaming.consumers import replay
 
 
@@ -25,7 +25,7 @@ def stream_window_counts(
     """Count distinct messages per 15-minute window and event type as they arrive."""
     warehouse = Warehouse(spark, output)
     replay(tables.messages(spark, data_dir).drop("payload"), warehouse, messages.count_windows)
-    return warehouse.table(messages.WINDOW_COUNTS)
+    return warehouse.table(windows.WINDOW_COUNTS)
 
 
 def stream_lead_time_report(
@@ -50,6 +50,6 @@ def stream_clinic_summary(
     """Start the clinic summary from the full extract, and keep it current as changes stream in."""
     warehouse = Warehouse(spark, output)
     raw = tables.appointments(spark, data_dir)
-    maintenance.start_from_extract(warehouse, raw, maintenance.start_clinics)
+    maintenance.start_from_extract(warehouse, raw, [names.CLINIC_SUMMARY])
     replay(tables.changes(spark, data_dir), warehouse, changes.refresh_clinic_summary)
     return warehouse.table(names.CLINIC_SUMMARY)
