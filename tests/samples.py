@@ -65,6 +65,12 @@ def change(change_id: int, appointment_id: int, updated: str, **values) -> dict:
     return appointment(appointment_id, **{**defaults, **values})
 
 
+def line(appointment_id: int = 1, clinic: str = "North", age: str = "40") -> str:
+    """The default appointment as a line of an export, with fields as they are written."""
+    times = "2024-05-30T19:00:00-05:00,2024-06-10T00:00:00Z"
+    return f"{appointment_id},1E2,F,{times},{age},{clinic},0,0,0,0,0,0,No"
+
+
 def payload(version: Mapping, **fields) -> str:
     """A change as the message bus publishes it, with any JSON fields replaced."""
     names = (*schemas.APPOINTMENTS, *schemas.CHANGE_STAMPS)
@@ -106,7 +112,7 @@ class _Awkward:
     """Draws rows that crowd onto boundaries, with nulls, copies and one key holding a third."""
 
     PATIENTS = (12.5, 125.0, 12345678.5, -4.25, 0.00005, 1e19, float("nan"), None)
-    CLINICS = ("South", "South ", "south", "", "Café", "Café", 'A, "B"', "😀", "￮", None)
+    CLINICS = ("South", "South ", "south", "", "Café", "Cafe\u0301", 'A, "B"', "\U0001f600", "\uffee", None)
     FAR_VISITS = ("2014-12-31 23:59:59", "2015-01-01", "2030-01-01 23:59:59", "2030-01-02")
     LEAD_DAYS = (0, 0, 1, 3, 7, 14, 30, 60, 90, 180, -5)
     # 432 and 1296 seconds are exactly 0.005 and 0.015 of a day.

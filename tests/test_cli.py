@@ -1,7 +1,6 @@
 """The command line, end to end over real files."""
 
-from tests.samples import HEADER, change, write_folder, write_table
-from tests.test_sources import line
+from tests.samples import HEADER, change, line, write_folder, write_table
 from turnout import schemas
 from turnout.catalog import QUERIES
 from turnout.cli import main
@@ -42,5 +41,6 @@ def test_a_stale_night_exits_with_an_error(spark, tmp_path, capsys):
 def test_a_stream_catches_up_with_its_inbox(warehouse, tmp_path):
     (inbox := tmp_path / "inbox").mkdir()
     write_table(inbox / "0.parquet", [change(1, 1, "2026-01-01")], schemas.CHANGES)
-    assert main(["stream", "clinics", "--inbox", str(inbox), "--warehouse", warehouse.root.path]) == 0
+    locations = ["--inbox", str(inbox), "--warehouse", warehouse.root.path]
+    assert main(["stream", "clinics", *locations]) == 0
     assert warehouse.table("clinic_summary").first().clinic_name == "North"

@@ -139,7 +139,8 @@ def test_no_prior_is_likelier_than_the_fitted_one(spark, data_dir):
     assert all(likelihood(m, s) <= best + 1e-9 for m in rates for s in strengths)
     for _, appointments, no_shows, smoothed_rate, prior_rate in clinics:
         assert prior_rate == pytest.approx(rate)
-        assert smoothed_rate == pytest.approx((no_shows + rate * strength) / (appointments + strength))
+        expected = (no_shows + rate * strength) / (appointments + strength)
+        assert smoothed_rate == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("outcome, rate", [("No", 0.0), ("Yes", 1.0)])

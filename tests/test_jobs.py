@@ -39,7 +39,9 @@ def test_schema_tests_look_at_the_stored_tables(spark, empty_dir, warehouse):
     assert violations.collect() == [(names.MART, "appointment_id", "unique", "1", 3)]
 
 
-@pytest.mark.parametrize("job, size", [(queries.profile_report, 10), (queries.deep_dive_report, 27)])
+@pytest.mark.parametrize(
+    "job, size", [(queries.profile_report, 10), (queries.deep_dive_report, 27)]
+)
 def test_each_stored_finding_equals_its_definition(spark, awkward_dir, warehouse, job, size):
     job(spark, awkward_dir, warehouse.root.path)
     findings = set(warehouse.current()) - {reports.HEADLINES}
@@ -103,7 +105,8 @@ def test_maintained_tables_equal_a_rebuild_in_any_batch_order(
 ):
     spark = request.getfixturevalue(session)
     warehouse, feed = Warehouse(spark, str(tmp_path)), tables.changes(spark, awkward_dir)
-    maintenance.start_from_extract(warehouse, tables.appointments(spark, awkward_dir), names.SUMMARIES)
+    raw = tables.appointments(spark, awkward_dir)
+    maintenance.start_from_extract(warehouse, raw, names.SUMMARIES)
     maintenance.apply_changes(warehouse, feed.where("load_date >= '2026-01-25'"), [names.MART])
     maintenance.apply_changes(warehouse, feed.where("load_date < '2026-02-05'"))
     published = warehouse.current()

@@ -22,7 +22,7 @@ def test_a_renamed_source_column_fails_at_staging(spark):
 
 
 def test_outcomes_ignore_case_but_not_white_space(spark):
-    outcomes = ["Yes", "yES", "no", "No ", "Unknown", "yeſ", None]
+    outcomes = ["Yes", "yES", "no", "No ", "Unknown", "ye\u017f", None]
     raw = frame(spark, (appointment(n, no_show=text) for n, text in enumerate(outcomes)))
     staged = keyed(layers.stage(raw), "appointment_id", "no_show")
     assert [staged[n] for n in range(7)] == [True, True, False, None, None, None, None]
@@ -103,7 +103,8 @@ def test_lead_time_report_leaves_out_walk_ins(spark):
     mart = mart_of(
         spark, *(appointment(n, scheduled_day=at(f"2024-{t}")) for n, t in enumerate(bookings))
     )
-    assert keyed(summaries.no_show_by_lead_time(mart), "lead_time_bucket", "avg_lead_time_days") == {
+    report = summaries.no_show_by_lead_time(mart)
+    assert keyed(report, "lead_time_bucket", "avg_lead_time_days") == {
         "1. Same day": 0.0,
         "2. 1–7 days": 7.0,
         "3. 8–30 days": 7.0,

@@ -59,7 +59,8 @@ def test_histogram_agrees_with_numpy(spark):
     series = {"spread": [random.Random(n).randrange(-40, 89) for n in range(300)], "flat": [5] * 3}
     rows = [{"series": name, "value": value} for name in series for value in series[name]]
     values = frame(spark, rows, {"series": "string", "value": "bigint"})
-    bins = records(histogram(values, {"spread": 16, "flat": 4, "absent": 3}).orderBy("series", "bin"))
+    sizes = {"spread": 16, "flat": 4, "absent": 3}
+    bins = records(histogram(values, sizes).orderBy("series", "bin"))
     assert {row["series"] for row in bins} == set(series)
     for name, found in groupby(bins, lambda row: row["series"]):
         found = list(found)

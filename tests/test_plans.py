@@ -8,7 +8,9 @@ import pytest
 from tests.support import plan_of
 from turnout.catalog import QUERIES
 
-REPORTS = [name for name, query in QUERIES.items() if "output" not in inspect.signature(query).parameters]
+REPORTS = [
+    name for name, query in QUERIES.items() if "output" not in inspect.signature(query).parameters
+]
 
 
 @pytest.mark.parametrize("name", REPORTS)

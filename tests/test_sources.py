@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tests.samples import HEADER, appointment, change, frame, message, payload
+from tests.samples import HEADER, appointment, change, frame, line, message, payload
 from tests.support import assert_same_rows, keyed, records
 from turnout import schemas
 from turnout.plans import full_refresh
@@ -15,11 +15,6 @@ from turnout.sources.messages import parse_messages
 from turnout.sources.raw_zone import RawZone
 
 
-def line(appointment_id: int = 1, clinic: str = "North", age: str = "40") -> str:
-    times = "2024-05-30T19:00:00-05:00,2024-06-10T00:00:00Z"
-    return f"{appointment_id},1E2,F,{times},{age},{clinic},0,0,0,0,0,0,No"
-
-
 def export_lines(spark, *files: list[str]):
     rows = (
         {"file_id": file_id, "line_no": number, "line_text": text}
@@ -84,7 +79,7 @@ def test_loading_again_replaces_the_table(spark, warehouse):
 
 def test_lines_of_real_files_are_numbered_across_splits(spark, tmp_path):
     lines = [HEADER, *map(line, range(200)), "", line(200)]
-    (tmp_path / "split.csv").write_bytes(("﻿" + "\r\n".join(lines)).encode())
+    (tmp_path / "split.csv").write_bytes(("\ufeff" + "\r\n".join(lines)).encode())
     (tmp_path / "whole.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 2000)

@@ -66,9 +66,10 @@ def test_a_batch_that_fails_after_publishing_is_not_ingested_twice(bus, warehous
 
 
 def test_only_the_watermarked_counts_lose_very_late_messages(bus, warehouse):
+    redelivered = event(2, "2026-03-09 10:15")
     batches = [
-        [event(1, "2026-03-01 10:00"), event(2, "2026-03-09 10:15")],
-        [event(2, "2026-03-09 10:15"), event(3, "2026-03-01 10:14:59"), event(4, "2026-03-09 10:16")],
+        [event(1, "2026-03-01 10:00"), redelivered],
+        [redelivered, event(3, "2026-03-01 10:14:59"), event(4, "2026-03-09 10:16")],
     ]
     watermarked = windows.count_within_delay(bus.stream, "1 day")
     for batch in batches:

@@ -41,6 +41,8 @@ def test_a_reader_keeps_its_release_while_the_table_is_replaced(spark, warehouse
     warehouse.replace("table", pairs(spark, {2: 2}))
     assert earlier.collect() == [(1, 1)]
     assert warehouse.table("table").collect() == [(2, 2)]
+    unused = [row.path for row in warehouse.unused_files().collect()]
+    assert spark.read.parquet(*unused).collect() == [(1, 1)]
 
 
 def test_the_slower_of_two_writers_is_refused(spark, warehouse):
@@ -60,7 +62,8 @@ def test_merges_behave_like_a_dictionary(request, session, tmp_path):
     warehouse = Warehouse(request.getfixturevalue(session), str(tmp_path))
     draw, model = random.Random(6), {}
     for step in range(5):
-        changes = {key: draw.choice([step, step, None]) for key in draw.sample([None, *range(7)], 5)}
+        keys = draw.sample([None, *range(7)], 5)
+        changes = {key: draw.choice([step, step, None]) for key in keys}
         merge(warehouse, changes)
         model = {key: value for key, value in (model | changes).items() if value is not None}
         assert warehouse.table("table").count() == len(model)

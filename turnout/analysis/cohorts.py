@@ -46,7 +46,8 @@ def cohort_comparison(raw: DataFrame, qualifies: Column) -> DataFrame:
     per_patient = raw.groupBy(without_nan("patient_id").alias("patient")).agg(
         F.bool_or(qualifies & extract.has_patient()).eqNullSafe(True).alias("member"),
         F.count("*").alias("appointments"),
-        *(F.struct(*named(total=F.sum(name), known=F.count(name))).alias(name) for name in CONDITIONS),
+        *(F.sum(name).alias(f"{name}_total") for name in CONDITIONS),
+        *(F.count(name).alias(f"{name}_known") for name in CONDITIONS),
     )
     member = F.col("member")
     sides = {"cohort": member, "rest": ~member}
@@ -58,7 +59,7 @@ def cohort_comparison(raw: DataFrame, qualifies: Column) -> DataFrame:
 
     def sums(name: str) -> dict[str, Column]:
         return {
-            f"{side}_{part}": F.sum(F.when(on_side, F.col(f"{name}.{part}")))
+            f"{side}_{part}": F.sum(F.when(on_side, F.col(f"{name}_{part}")))
             for side, on_side in sides.items()
             for part in ("total", "known")
         }

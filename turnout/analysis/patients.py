@@ -30,17 +30,14 @@ def patient_records(raw: DataFrame, order: str = "appointment_id") -> DataFrame:
     Tables have no row order, so ``order`` says what comes first. The burden is the number of
     flags that are set; disability is not part of it.
     """
-    position = F.col(order)
-    first_known = {
-        name: F.min_by(name, F.when(F.isnotnull(name), position)) for name in ("clinic", *CONDITIONS)
-    }
-    burden = reduce(add, (F.col(flag).eqNullSafe(1).cast("int") for flag in FLAGS))
-    return (
-        raw.where(extract.has_patient())
-        .groupBy("patient_id")
-        .agg(*named(**first_known, appointments=F.count("*"), no_shows=F.count_if(extract.missed())))
-        .withColumn("burden", burden)
+    first_known = (
+        F.min_by(name, F.when(F.isnotnull(name), F.col(order))).alias(name)
+        for name in ("clinic", *CONDITIONS)
     )
+    counts = named(appointments=F.count("*"), no_shows=F.count_if(extract.missed()))
+    burden = reduce(add, (F.col(flag).eqNullSafe(1).cast("int") for flag in FLAGS))
+    records = raw.where(extract.has_patient()).groupBy("patient_id").agg(*first_known, *counts)
+    return records.withColumn("burden", burden)
 
 
 def _prevalence(flag: str) -> Column:

@@ -222,12 +222,11 @@ def long_lead_tail(raw: DataFrame) -> DataFrame:
 
 def negative_lead_by_clinic(raw: DataFrame) -> DataFrame:
     """Each clinic's share of negative leads, against the unweighted mean over clinics."""
+    negative = F.count_if(extract.has_negative_lead())
     counts = (
         raw.where(F.isnotnull("clinic"))
         .groupBy("clinic")
-        .agg(
-            *named(appointments=F.count("*"), negative_leads=F.count_if(extract.has_negative_lead()))
-        )
+        .agg(*named(appointments=F.count("*"), negative_leads=negative))
     )
     tenths = half_even(F.col("negative_leads") * 1000, "appointments")
     return with_totals(

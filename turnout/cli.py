@@ -60,7 +60,7 @@ def _run(arguments: argparse.Namespace) -> None:
     query, options = QUERIES[arguments.query], {}
     if arguments.output:
         if "output" not in inspect.signature(query).parameters:
-            raise TurnoutError(f"{arguments.query} publishes no tables; keep its result with --save")
+            raise TurnoutError(f"{arguments.query} publishes no tables; use --save instead")
         options["output"] = arguments.output
     result = query(_spark(), arguments.data, **options)
     if arguments.save:
@@ -73,14 +73,15 @@ def _load_csv(arguments: argparse.Namespace) -> None:
     """Load CSV exports, rebuild the marts and test them."""
     lines = exports.read_export_files(_spark(), arguments.exports)
     report = full_refresh.exports_to_marts(lines, Warehouse(_spark(), arguments.warehouse))
-    report.orderBy("lead_time_bucket", "sms_sent").show(truncate=False)
+    report.show(truncate=False)
 
 
 def _nightly(arguments: argparse.Namespace) -> int:
     """Land new loads and publish the marts; exits with 1 if the run is stale or blocked."""
     spark = _spark()
     zone, warehouse = RawZone(spark, arguments.zone), Warehouse(spark, arguments.warehouse)
-    run = nightly.run_nightly(arguments.date, tables.changes(spark, arguments.data), zone, warehouse)
+    feed = tables.changes(spark, arguments.data)
+    run = nightly.run_nightly(arguments.date, feed, zone, warehouse)
     print(", ".join(f"{name}={value}" for name, value in run._asdict().items()))
     return int(run.status != "published")
 

@@ -30,7 +30,8 @@ def stratified_sms_effect(mart: DataFrame) -> DataFrame:
     for side, on_side in {"sms": F.col("sms_sent"), "no_sms": ~F.col("sms_sent")}.items():
         appointments = F.sum(F.when(on_side, F.col("appointments")).otherwise(0))
         counts[f"{side}_appointments"] = appointments
-        rates[f"{side}_rate"] = F.try_divide(F.sum(F.when(on_side, F.col("no_shows"))), appointments)
+        no_shows = F.sum(F.when(on_side, F.col("no_shows")))
+        rates[f"{side}_rate"] = F.try_divide(no_shows, appointments)
     return (
         cells.withColumns({name: F.col(name).cast("string") for name in strata})
         .unpivot(["sms_sent", "appointments", "no_shows"], list(strata), "stratifier", "stratum")

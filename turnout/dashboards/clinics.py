@@ -101,4 +101,5 @@ def risk_profile(mart: DataFrame) -> DataFrame:
             *named(avg_risk_score=flags / patients, flags=flags),
         )
     )
-    return rank_descending(clinics, sortable_fraction("flags", "patients"), "risk_rank").drop("flags")
+    score = sortable_fraction("flags", "patients")
+    return rank_descending(clinics, score, "risk_rank").drop("flags")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.dashboards.measures import dimension
-from turnout.functions.sketches import QUANTILE_ACCURACY, distinct_sketch, estimate_distinct
+from turnout.functions import sketches
 from turnout.marts.summaries import scheduled_only
 from turnout.operators.frames import named, subtotals
 from turnout.operators.quantiles import QUARTILES
@@ -20,25 +20,24 @@ LEAD_QUANTILES = {**QUARTILES, "q90": 0.9}
 
 def distinct_patients(mart: DataFrame) -> DataFrame:
     """Estimated distinct patients per clinic and quarter; subtotals merge the same sketches."""
-    cells = mart.groupBy("clinic_name", dimension("quarter_start")).agg(
-        *named(appointments=F.count("*"), patients=distinct_sketch("patient_id"))
+    cells = mart.groupBy("clinic_name", dimension("quarter_start"), sketches.shard()).agg(
+        *named(appointments=F.count("*"), patients=sketches.distinct_sketch("patient_id"))
     )
     return subtotals(
         cells,
         PATIENT_GRAINS,
         appointments=F.sum("appointments"),
-        approx_patients=estimate_distinct(F.hll_union_agg("patients")),
+        approx_patients=sketches.estimate_distinct("patients"),
     )
 
 
 def lead_quantiles(mart: DataFrame) -> DataFrame:
     """Estimated quartiles and 90th percentile of every clinic's lead time, without walk-ins."""
-    leads = F.percentile_approx("lead_time_days", list(LEAD_QUANTILES.values()), QUANTILE_ACCURACY)
+    quantiles = sketches.estimate_quantiles("leads", LEAD_QUANTILES)
     return (
         scheduled_only(mart)
+        .groupBy("clinic_name", sketches.shard())
+        .agg(*named(appointments=F.count("*"), leads=sketches.quantile_sketch("lead_time_days")))
         .groupBy("clinic_name")
-        .agg(
-            F.count("*").alias("appointments"),
-            *(leads[index].alias(name) for index, name in enumerate(LEAD_QUANTILES)),
-        )
+        .agg(*named(appointments=F.sum("appointments"), **quantiles))
     )

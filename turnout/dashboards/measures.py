@@ -46,7 +46,7 @@ STANDARD_GRAINS = {
 
 def dimension(name: str) -> Column:
     """A mart column or derived dimension, by name."""
-    return F.expr(DERIVED_DIMENSIONS[name]).alias(name) if name in DERIVED_DIMENSIONS else F.col(name)
+    return F.expr(DERIVED_DIMENSIONS.get(name, name)).alias(name)
 
 
 def serve(

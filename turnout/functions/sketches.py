@@ -1,4 +1,6 @@
-"""Fixed-size summaries for fast estimates."""
+"""Fixed-size summaries for fast estimates. They can be merged, and so built in several levels."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,19 +8,40 @@ from pyspark.sql import functions as F
 # 2^14 registers give a standard error of 0.8%; small groups are stored sparsely, nearly exactly.
 _LOG2_REGISTERS = 14
 
-# Estimated quantiles are off by at most this fraction's inverse of the rows: 0.1%.
-QUANTILE_ACCURACY = 1000
+# A quantile's rank is typically off by 0.1% of the rows; groups up to this size are exact.
+_QUANTILE_SKETCH_SIZE = 1000
+
+_TASKS_PER_SHARD = 512
+
+
+def shard() -> Column:
+    """An extra grouping key for the first level, so that no task merges every task's sketch."""
+    return F.floor(F.spark_partition_id() / _TASKS_PER_SHARD).alias("shard")
 
 
 def distinct_sketch(value: Column | str) -> Column:
-    """Aggregate non-null whole numbers or texts into a HyperLogLog sketch, which can be merged."""
+    """Aggregate non-null whole numbers or texts into a HyperLogLog sketch."""
     return F.hll_sketch_agg(value, _LOG2_REGISTERS)
 
 
-def estimate_distinct(sketch: Column) -> Column:
-    """The sketch's distinct count.
+def estimate_distinct(sketches: str) -> Column:
+    """Aggregate such sketches into their joint distinct count.
 
     A sketch that was never merged estimates from the order in which its values came. Merging it
     with itself makes the estimate depend on the set of values alone.
     """
-    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
+
+def quantile_sketch(value: Column | str) -> Column:
+    """Aggregate non-null doubles into a KLL sketch, which keeps a random subset of them."""
+    return F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE)
+
+
+def estimate_quantiles(sketches: str, fractions: Mapping[str, float]) -> dict[str, Column]:
+    """Aggregate such sketches into named quantiles: values that occur, or null if none does."""
+    merged = F.kll_merge_agg_double(sketches, _QUANTILE_SKETCH_SIZE)
+    values = F.kll_sketch_get_quantile_double(merged, F.lit(list(fractions.values())))
+    values = F.when(F.kll_sketch_get_n_double(merged) > 0, values)
+    return {name: values[index] for index, name in enumerate(fractions)}

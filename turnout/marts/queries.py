@@ -55,4 +55,4 @@ def no_show_by_lead_time(
     """Publish the report on whether reminders lower no-shows once lead time is held constant."""
     report = summaries.no_show_by_lead_time(clean_appointments(spark, data_dir))
     stored = Warehouse(spark, output).replace(names.LEAD_TIME_REPORT, report)
-    return stored.orderBy("lead_time_bucket", F.asc_nulls_last("sms_sent"))
+    return summaries.in_report_order(stored)

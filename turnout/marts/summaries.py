@@ -16,7 +16,9 @@ from turnout.functions.times import utc_date
 from turnout.operators.frames import named
 
 # Lead-time ranges in days, as the dashboards label them.
-LEAD_BUCKETS = Buckets((0, 7, 30, 60), ("Same day", "1–7 days", "8–30 days", "31–60 days", "60+ days"))
+LEAD_BUCKETS = Buckets(
+    (0, 7, 30, 60), ("Same day", "1–7 days", "8–30 days", "31–60 days", "60+ days")
+)
 
 PATIENT_ATTRIBUTES = ("gender", "age", *schemas.CONDITIONS)
 TOTALS = ("appointments", "outcomes", "no_shows", "scheduled", "scheduled_lead_hundredths")
@@ -112,6 +114,11 @@ def present_lead_times(bucket_totals: DataFrame) -> DataFrame:
     )
 
 
+def in_report_order(report: DataFrame) -> DataFrame:
+    """The lead-time report by bucket and reminder. Its at most 15 rows need no range shuffle."""
+    return report.coalesce(1).orderBy("lead_time_bucket", F.asc_nulls_last("sms_sent"))
+
+
 def patient_summary(mart: DataFrame) -> DataFrame:
     """Each patient's attributes at their latest visit, with lifetime appointment statistics.
 

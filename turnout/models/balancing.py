@@ -13,7 +13,7 @@ from itertools import combinations_with_replacement
 from operator import add
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from turnout.functions.buckets import clip
@@ -21,8 +21,6 @@ from turnout.models.logistic import count_cells, flag_indicators
 from turnout.operators.frames import named
 from turnout.session import concurrently
 
-SIDES = (False, True)
-
 # A slight penalty keeps the weights finite when a side cannot be balanced exactly.
 _RIDGE = 1e-3
 _TOLERANCE = 1e-4
@@ -82,7 +80,7 @@ class Balance:
         distances = self._sides().agg(F.array(*entries).alias("entries"))
         return distances.select("sms_sent", F.inline("entries"))
 
-    def _sides(self):
+    def _sides(self) -> GroupedData:
         return self.cells.withColumn("weight", self.weight).groupBy("sms_sent")
 
 

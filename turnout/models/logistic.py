@@ -57,8 +57,8 @@ def odds_ratios(mart: DataFrame) -> DataFrame:
     }
     cells = count_cells(scheduled_only(mart).dropna(subset=["no_show", "sms_sent"]), terms)
     coefficients = fit_logistic(cells) or dict.fromkeys((INTERCEPT, *terms))
-    fitted = literal_rows(mart.sparkSession, coefficients.items(), "term string, coefficient double")
+    fitted = literal_rows(mart.sparkSession, coefficients.items(), "term string, log_ratio double")
     return attach(
-        fitted.select("term", F.exp("coefficient").alias("odds_ratio")),
+        fitted.select("term", F.exp("log_ratio").alias("odds_ratio")),
         cells.agg(F.zeroifnull(F.sum("appointments")).alias("training_rows")),
     )

@@ -28,10 +28,10 @@ from turnout.operators.latest import one_per_key
 from turnout.schemas import CONDITIONS
 from turnout.session import materialize
 
-GROUPS = ("clinic_name", "patient_id")
-
+_TRAINING = "is_past AND no_show IS NOT NULL"
 _PENALTY = 1e-4
 _MAX_LOG_ODDS = 20
+_MAX_EFFECT_VARIANCE = 4.0
 _SCORE_DECIMALS = 5
 
 
@@ -60,16 +60,13 @@ def score_appointments(mart: DataFrame, cutoff: datetime) -> DataFrame:
     """
     booking = ("same_day_appointment", "lead_time_days", "sms_sent", "age", *CONDITIONS)
     is_past = (F.col("appointment_at") < instant(cutoff)).alias("is_past")
-    needed = mart.select("appointment_id", "no_show", is_past, *GROUPS, *booking)
+    groups = ("clinic_name", "patient_id")
+    needed = mart.select("appointment_id", "no_show", is_past, *groups, *booking)
     appointments = materialize(one_per_key(needed, "appointment_id"))
-    past = appointments.where("is_past AND no_show IS NOT NULL")
-    cells = count_cells(past, _terms())
-    log_odds = _booking_log_odds(cells)
-    past = past.withColumn("log_odds", log_odds)
-    future = appointments.where("NOT is_past").withColumn("log_odds", log_odds)
-    for group in GROUPS:
-        effects = _group_effects(past, group)
-        past, future = (_add_effect(rows, effects, group) for rows in (past, future))
+    cells = count_cells(appointments.where(_TRAINING), _terms())
+    scored = appointments.withColumn("log_odds", _booking_log_odds(cells))
+    scored = _add_effect(scored, _group_effects(scored, "clinic_name"))
+    future = _add_effect(scored.where("NOT is_past"), _group_effects(scored, "patient_id"))
 
     two_populations = cells.groupBy((F.col("walk_in") == 1).alias("same_day_appointment")).agg(
         (F.sum("no_shows") / F.sum("appointments")).alias("baseline")
@@ -82,14 +79,15 @@ def score_appointments(mart: DataFrame, cutoff: datetime) -> DataFrame:
 def _booking_log_odds(cells: DataFrame) -> Column:
     coefficients = fit_logistic(cells, _PENALTY)
     if coefficients is None:
-        visits, missed = (n or 0 for n in cells.agg(F.sum("appointments"), F.sum("no_shows")).first())
+        counts = cells.agg(F.sum("appointments"), F.sum("no_shows")).first()
+        visits, missed = (count or 0 for count in counts)
         return F.lit(math.log((missed + 1) / (visits - missed + 1)))
     # Rounding hides the order of floating-point sums, so that a rerun gives the same scores.
     terms = {INTERCEPT: F.lit(1), **_terms()}
     return reduce(add, (term * round(coefficients[name], 6) for name, term in terms.items()))
 
 
-def _group_effects(past: DataFrame, group: str) -> DataFrame:
+def _group_effects(scored: DataFrame, group: str) -> DataFrame:
     """One Newton step of a random intercept per group, its variance estimated by moments."""
     chance = _probability()
 
@@ -97,7 +95,7 @@ def _group_effects(past: DataFrame, group: str) -> DataFrame:
         return F.sum(F.rint(value * 10**6).cast("bigint")) / 10**6
 
     evidence = materialize(
-        past.where(F.isnotnull(group))
+        scored.where(f"{_TRAINING} AND {group} IS NOT NULL")
         .groupBy(group)
         .agg(
             reproducible_sum(F.col("no_show").cast("int") - chance).alias("surplus"),
@@ -108,13 +106,15 @@ def _group_effects(past: DataFrame, group: str) -> DataFrame:
     # Chance alone makes the squared surplus equal the information; real differences add to it.
     # The weights keep one huge group from deciding the variance for all.
     weight = (1 + information / 4) ** -2
-    excess = F.try_divide(F.sum(weight * (surplus**2 - information)), F.sum(weight * information**2))
-    variance = round(min(max(evidence.agg(excess).first()[0] or 0.0, 0.0), 4.0), 6)
-    return evidence.select(group, (surplus * variance / (1 + information * variance)).alias("effect"))
+    excess = F.sum(weight * (surplus**2 - information))
+    estimate = evidence.agg(F.try_divide(excess, F.sum(weight * information**2))).first()[0]
+    variance = round(min(max(estimate or 0.0, 0.0), _MAX_EFFECT_VARIANCE), 6)
+    effect = surplus * variance / (1 + information * variance)
+    return evidence.select(group, effect.alias("effect"))
 
 
-def _add_effect(rows: DataFrame, effects: DataFrame, group: str) -> DataFrame:
-    shifted = F.col("log_odds") + F.zeroifnull("effect")
+def _add_effect(rows: DataFrame, effects: DataFrame) -> DataFrame:
+    group, shifted = effects.columns[0], F.col("log_odds") + F.zeroifnull("effect")
     return lookup(rows, effects, group).withColumn("log_odds", shifted).drop("effect")
 
 

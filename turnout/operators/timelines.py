@@ -89,11 +89,11 @@ def build_versions(
     versions = _number_runs(ordinary, [key])
     if slices.keys:
         hot = one_per_instant(saves.where(slices.is_hot(key)))
-        runs = _number_runs(hot.withColumn("slice", slices.first(key, "valid_from")), [key, "slice"])
-        versions = versions.unionByName(_join_slices(materialize(runs), key))
-    return versions.select(
-        key, "version", "valid_from", "valid_to", F.isnull("valid_to").alias("is_current"), "state.*"
-    )
+        sliced = hot.withColumn("slice", slices.first(key, "valid_from"))
+        runs = materialize(_number_runs(sliced, [key, "slice"]))
+        versions = versions.unionByName(_join_slices(runs, key))
+    is_current = F.isnull("valid_to").alias("is_current")
+    return versions.select(key, "version", "valid_from", "valid_to", is_current, "state.*")
 
 
 def _number_runs(saves: DataFrame, partition: Sequence[str]) -> DataFrame:
@@ -135,7 +135,7 @@ def _join_slices(runs: DataFrame, key: str) -> DataFrame:
                 first_end=F.min("valid_to"),
             )
         )
-        .withColumn("continues", F.col("first_state").eqNullSafe(F.lag("last_state").over(in_order)))
+        .withColumn("continues", F.equal_null("first_state", F.lag("last_state").over(in_order)))
         .select(
             key,
             "slice",
@@ -168,7 +168,7 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, name:
     starts = versions.withColumn("_at", F.col("valid_from"))
     slices = TimeSlices.of(probes.select(key, "_at").union(starts.select(key, "_at")), key, "_at")
 
-    # Rows that can match nothing, and rows of one crowded instant, are dealt out by input partition.
+    # Rows that can match nothing, or share a crowded instant, are dealt out by input partition.
     first, last = slices.first(key, "_at"), slices.last(key, "_at")
     origin = F.spark_partition_id()
     probe_slice = F.when(F.isnull(key) | F.isnull("_at"), origin).otherwise(

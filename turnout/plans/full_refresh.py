@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout import schemas
-from turnout.marts import layers, names
+from turnout.marts import layers, names, summaries
 from turnout.marts.calendar import DEFAULT_CALENDAR, Calendar
 from turnout.marts.relations import define_summaries, define_views
 from turnout.operators.frames import named, stack
@@ -69,7 +69,7 @@ def rebuild_marts(
 
 
 def describe_relations(relations: dict[str, DataFrame]) -> DataFrame:
-    """Each relation's size, with control totals of the appointments and no-shows it accounts for."""
+    """Each relation's size, with the appointments and no-shows that it accounts for."""
 
     def describe(name: str, rows: DataFrame) -> DataFrame:
         controls = {}
@@ -94,4 +94,4 @@ def exports_to_marts(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         log.warning(
             "%s.%s fails %s %d times", test.relation, test.column_name, test.test, test.failures
         )
-    return relations[names.LEAD_TIME_REPORT]
+    return summaries.in_report_order(relations[names.LEAD_TIME_REPORT])

@@ -60,10 +60,9 @@ def classify_changes(changes: DataFrame) -> DataFrame:
     """Creations, updates and cancellations in every load, and how many came a day or more late."""
     kind = F.when(F.col("is_deleted"), "cancel").when(F.expr("created_at = updated_at"), "create")
     late = utc_date("updated_at") < F.col("load_date")
+    judged = named(kind=kind.otherwise("update"), late=late)
     return (
-        changes.select(
-            "change_id", "appointment_id", "load_date", *named(kind=kind.otherwise("update"), late=late)
-        )
+        changes.select("change_id", "appointment_id", "load_date", *judged)
         .distinct()
         .groupBy("load_date", "kind")
         .agg(

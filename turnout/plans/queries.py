@@ -55,7 +55,8 @@ def load_raw_extract(spark: SparkSession, data_dir: str, output: str | None = No
 def build_marts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the two views and five tables from the raw table; returns their control totals."""
     raw = tables.appointments(spark, data_dir)
-    return full_refresh.describe_relations(full_refresh.rebuild_marts(raw, Warehouse(spark, output)))
+    relations = full_refresh.rebuild_marts(raw, Warehouse(spark, output))
+    return full_refresh.describe_relations(relations)
 
 
 def extract_to_marts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -110,7 +111,7 @@ def replay_raw_zone(
 def nightly_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, nights: Sequence[date] = NIGHTS
 ) -> DataFrame:
-    """Run the production job for several nights, the last seeing every load; returns the run log."""
+    """Run the production job for several nights, the last seeing every load; returns the log."""
     root = output_folder(spark, output)
     zone, warehouse = RawZone(spark, f"{root}/raw_zone"), Warehouse(spark, f"{root}/marts")
     feed = tables.changes(spark, data_dir)

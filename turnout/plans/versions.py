@@ -85,13 +85,14 @@ class Revision:
 
     def patient_ids(self) -> DataFrame:
         """The repaired numbers of the patients whom those appointments leave or join."""
-        both = self.pairs.selectExpr("explode(array(before.patient_id, after.patient_id)) AS number")
-        repaired = both.select(repaired_id(F.col("number")).alias("patient_id"))
+        both = self.pairs.selectExpr("explode(array(before.patient_id, after.patient_id)) AS id")
+        repaired = both.select(repaired_id(F.col("id")).alias("patient_id"))
         return self._sized(repaired.dropna().distinct())
 
     def of_affected_patients(self, rows: DataFrame, patient_id: Column) -> DataFrame:
         """Those of ``rows`` whose repaired ``patient_id`` is one of these patients."""
-        keyed, patients = rows.withColumn("_patient", patient_id), self.patient_ids().toDF("_patient")
+        keyed = rows.withColumn("_patient", patient_id)
+        patients = self.patient_ids().toDF("_patient")
         if self.is_small:
             return keyed.join(patients, "_patient", "left_semi").drop("_patient")
         return salted_join(keyed, patients, "_patient", "left_semi").drop("_patient")

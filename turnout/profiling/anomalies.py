@@ -56,9 +56,9 @@ def id_integrality(raw: DataFrame) -> DataFrame:
 
 def fractional_id_rows(raw: DataFrame) -> DataFrame:
     """The rows whose patient number is not whole, with the columns that help to identify them."""
-    return raw.where(is_fractional(F.col("patient_id"))).select(
-        "appointment_id", "patient_id", "gender", "scheduled_day", "appointment_day", "age", "clinic"
-    )
+    clues = ("gender", "scheduled_day", "appointment_day", "age", "clinic")
+    fractional = raw.where(is_fractional(F.col("patient_id")))
+    return fractional.select("appointment_id", "patient_id", *clues)
 
 
 def id_repair_collisions(raw: DataFrame) -> DataFrame:

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, TimestampType
 
 from turnout.functions.identifiers import without_nan
-from turnout.functions.sketches import QUANTILE_ACCURACY, distinct_sketch, estimate_distinct
+from turnout.functions.sketches import (
+    distinct_sketch,
+    estimate_distinct,
+    estimate_quantiles,
+    quantile_sketch,
+    shard,
+)
 from turnout.operators.frames import aggregate_rows, fill_categories, literal_rows, named, stack
 from turnout.operators.quantiles import QUARTILES, describe
 
@@ -113,18 +119,22 @@ def _number_profile(rows: DataFrame, times: Sequence[str]) -> DataFrame:
 
 def approximate_profile(rows: DataFrame) -> DataFrame:
     """Estimated distinct counts and quartiles of numeric and time columns, in a single pass."""
-    outputs = []
+    sketches, outputs = {}, []
     for name, data_type in rows.dtypes:
         number = without_nan(F.col(name).cast("double"))
         # Hashing the stored value keeps apart 64-bit ids that are equal as doubles.
-        identity = F.when(number.isNotNull(), F.xxhash64(number if data_type == "double" else name))
-        quartiles = F.percentile_approx(number, list(QUARTILES.values()), QUANTILE_ACCURACY)
+        identity = F.when(number.isNotNull(), F.xxhash64(name))
+        sketches |= {
+            f"{name}_count": F.count(number),
+            f"{name}_distinct": distinct_sketch(identity),
+            f"{name}_values": quantile_sketch(number),
+        }
         outputs.append(
             {
                 "column_name": name,
-                "value_count": F.count(number),
-                "approx_distinct": estimate_distinct(distinct_sketch(identity)),
-                **{label: quartiles[index] for index, label in enumerate(QUARTILES)},
+                "value_count": F.zeroifnull(F.sum(f"{name}_count")),
+                "approx_distinct": estimate_distinct(f"{name}_distinct"),
+                **estimate_quantiles(f"{name}_values", QUARTILES),
             }
         )
-    return aggregate_rows(rows, outputs)
+    return aggregate_rows(rows.groupBy(shard()).agg(*named(**sketches)), outputs)

@@ -44,7 +44,8 @@ def distribution_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visits_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many patients have each number of appointments, with 20 and more in one bin."""
-    return volumes.visits_histogram(volumes.visits_per_patient(tables.appointments(spark, data_dir)))
+    visits = volumes.visits_per_patient(tables.appointments(spark, data_dir))
+    return volumes.visits_histogram(visits)
 
 
 def clinic_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

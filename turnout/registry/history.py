@@ -21,7 +21,7 @@ def patient_history(registry: DataFrame) -> DataFrame:
 
 
 def _by_patient_id(history: DataFrame) -> DataFrame:
-    """The history keyed like the mart. A number written another way, such as ``007``, is not one."""
+    """The history keyed like the mart. A number written as ``007`` matches no patient."""
     number = F.col("patient_no").try_cast("bigint")
     return history.where(number.cast("string") == F.col("patient_no")).select(
         number.alias("patient_id"), *history.drop("patient_no").columns
@@ -55,7 +55,8 @@ def backfill_audit(mart: DataFrame, history: DataFrame) -> DataFrame:
     profile = F.struct(*CONDITIONS)
     versions = _by_patient_id(history)
     # A patient with a single version has never changed, and needs no current profile.
-    current = versions.where("is_current AND version > 1").select("patient_id", profile.alias("now"))
+    changed = versions.where("is_current AND version > 1")
+    current = changed.select("patient_id", profile.alias("now"))
     periods = versions.select("patient_id", "valid_from", "valid_to", profile.alias("then"))
     bookings = mart.select("clinic_name", "patient_id", "scheduled_at", profile.alias("own"))
     joined = join_as_of(

@@ -25,6 +25,7 @@ def session_builder(app_name: str = "turnout") -> SparkSession.Builder:
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         }
     )

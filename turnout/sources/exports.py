@@ -54,10 +54,10 @@ def _field_count(line: Column) -> Column:
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
-def _split(lines: DataFrame, text: str, width: int) -> DataFrame:
-    """Add ``fields``: the first ``width`` CSV fields of a text column, empty ones as null."""
+def _split(lines: DataFrame, width: int) -> DataFrame:
+    """Add ``fields``: the first ``width`` CSV fields of each line, empty ones as null."""
     names = [f"field_{index}" for index in range(width)]
-    record = F.from_csv(text, schemas.ddl(dict.fromkeys(names, "string")), _CSV_OPTIONS)
+    record = F.from_csv("line_text", schemas.ddl(dict.fromkeys(names, "string")), _CSV_OPTIONS)
     return lines.withColumn("_record", record).select(
         *lines.columns, F.array("_record.*").alias("fields")
     )
@@ -73,16 +73,10 @@ def inspect_headers(lines: DataFrame) -> DataFrame:
     A file is ``accepted`` if it has each expected name exactly once. ``positions`` then says
     where each declared column is.
     """
-    header = F.any_value(F.when(F.expr("line_no = 1 AND line_text != ''"), F.col("line_text")), True)
-    files = materialize(
-        lines.groupBy("file_id").agg(
-            *named(
-                header=header,
-                header_columns=F.zeroifnull(_field_count(header)),
-                data_lines=F.count_if(F.col("line_no") > 1),
-            )
-        )
-    )
+    counts = lines.groupBy("file_id").agg(F.count_if(F.col("line_no") > 1).alias("data_lines"))
+    headers = lines.where("line_no = 1 AND line_text != ''").select("file_id", "line_text")
+    width = F.zeroifnull(_field_count(F.col("line_text")))
+    files = materialize(counts.join(headers, "file_id", "left").withColumn("header_columns", width))
     fields = F.slice("fields", 1, F.col("header_columns"))
     names, expected = F.col("names"), F.lit(EXPECTED_NAMES)
 
@@ -93,7 +87,7 @@ def inspect_headers(lines: DataFrame) -> DataFrame:
         return F.size(names) - F.size(F.array_remove(names, name)) == 1
 
     return (
-        _split(files, "header", _widest(files))
+        _split(files, _widest(files))
         .withColumn("names", F.transform(fields, lambda name: F.lower(F.coalesce(name, F.lit("")))))
         .select(
             "file_id",
@@ -121,31 +115,36 @@ def refused_files(headers: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The data lines of accepted files with the 14 typed columns, and a ``reason`` if rejected."""
-    layouts = materialize(headers.where("accepted").select("file_id", "header_columns", "positions"))
-    records = _split(
-        lookup(lines.where("line_no > 1"), layouts, "file_id", "inner"), "line_text", _widest(layouts)
-    )
-    texts = records.selectExpr(
-        *lines.columns,
-        "header_columns",
-        *(
-            f"get(fields, int(positions[{index}]) - 1) AS {name}_text"
-            for index, name in enumerate(schemas.APPOINTMENTS)
-        ),
+    """The data lines of accepted files with the 14 typed columns, and a ``reason`` if rejected.
+
+    ``headers`` is the materialized result of :func:`inspect_headers`.
+    """
+    layouts = headers.where("accepted").select("file_id", "header_columns", "positions")
+    data = lookup(lines.where("line_no > 1"), layouts, "file_id", "inner")
+    texts = (
+        f"get(fields, int(positions[{index}]) - 1) AS {name}_text"
+        for index, name in enumerate(schemas.APPOINTMENTS)
     )
-    typed = texts.withColumns(
-        {name: parse_text(F.col(f"{name}_text"), kind) for name, kind in schemas.APPOINTMENTS.items()}
+    values = {
+        name: parse_text(F.col(f"{name}_text"), data_type)
+        for name, data_type in schemas.APPOINTMENTS.items()
+    }
+    return (
+        _split(data, _widest(layouts))
+        .selectExpr(*lines.columns, "header_columns", *texts)
+        .withColumns(values)
+        .select(*lines.columns, *values, _reason())
     )
+
+
+def _reason() -> Column:
     line = F.col("line_text")
     problems = {
         "blank line": line == "",
         "malformed quoting": line.contains('"') & ~line.rlike(_RECORD),
         "wrong number of fields": _field_count(line) != F.col("header_columns"),
         "repeated header": F.lower("appointment_id_text") == EXPECTED_NAMES[0],
-        **{
-            f"invalid {export_name}": F.expr(f"{name}_text IS NOT NULL AND {name} IS NULL")
-            for name, export_name in schemas.EXPORT_NAMES.items()
-        },
     }
-    return typed.select(*lines.columns, *schemas.APPOINTMENTS, first_problem(problems).alias("reason"))
+    for name, export_name in schemas.EXPORT_NAMES.items():
+        problems[f"invalid {export_name}"] = F.expr(f"{name} IS NULL AND {name}_text IS NOT NULL")
+    return first_problem(problems).alias("reason")

@@ -54,7 +54,8 @@ def _typed(name: str) -> Column:
     if data_type == "string":
         return F.when(F.schema_of_variant(value) == "STRING", value.cast(data_type))
     if data_type == "double":
-        return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(data_type))
+        convertible_but_no_number = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+        return F.when(~convertible_but_no_number, value.try_cast(data_type))
     return value
 
 

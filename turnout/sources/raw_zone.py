@@ -2,6 +2,7 @@
 
 Marts can always be rebuilt from it without asking the source again. A load is written out of
 sight and then renamed into place, so it is either wholly landed or absent, and never touched again.
+Like Spark's streaming checkpoints, this needs a file system whose renames are atomic.
 """
 
 import uuid
@@ -49,7 +50,8 @@ class RawZone:
         new_rows.write.partitionBy("load_date").parquet(incoming.path)
         added = _dates_in(incoming)
         for day in added:
-            (incoming / f"{_PARTITION_PREFIX}{day}").move_to(self.root / f"{_PARTITION_PREFIX}{day}")
+            folder = f"{_PARTITION_PREFIX}{day}"
+            (incoming / folder).move_to(self.root / folder)
         self._record([*landed, *added])
         return added
 

@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from turnout import settings
 from turnout.errors import StorageError
-from turnout.operators.frames import stack
+from turnout.operators.frames import literal_rows, stack
 from turnout.operators.joins import with_keys
 from turnout.session import concurrently, output_folder
 from turnout.sources.files import Journal, Location
@@ -34,6 +35,10 @@ MAX_PATCH_SHARE = 0.5
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
+def _all(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class _Table:
     """A table's schema, its files with their sizes, and the patches not yet folded into them."""
@@ -44,6 +49,9 @@ class _Table:
     patch_key: list[str] = field(default_factory=list)
     patches: int = 0
 
+    def struct(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
 
 class Release:
     """The tables of a warehouse at one moment, plus ``notes`` such as a high-water mark."""
@@ -65,7 +73,7 @@ class Release:
         tables = {name: asdict(table) for name, table in self._tables.items()}
         return {"tables": tables, "notes": self.notes}
 
-    def table(self, name: str, narrow: RowFilter | None = None) -> DataFrame:
+    def table(self, name: str, narrow: RowFilter = _all) -> DataFrame:
         """A stored table. ``narrow`` drops unwanted rows early, before patches are applied."""
         table = self._entry(name)
         return self._rows(table, table.files, narrow)
@@ -96,9 +104,8 @@ class Release:
             self.fold_patches(name)
         table = self._entry(name)
         number = table.patches + 1
-        patch = stack(
-            [rows.withColumn("_added", F.lit(number)), changed_keys.withColumn("_removed", F.lit(number))]
-        )
+        added = rows.withColumn("_added", F.lit(number))
+        patch = stack([added, changed_keys.withColumn("_removed", F.lit(number))])
         patch_files = table.patch_files | self._write(name, patch)
         self._tables[name] = replace(
             table, patch_files=patch_files, patch_key=changed_keys.columns, patches=number
@@ -115,7 +122,8 @@ class Release:
         if not table.patches:
             return
         small = settings.SMALL_FILE_BYTES.of(self.spark)
-        kept = self._unpatched(table, {f: size for f, size in table.files.items() if size >= small})
+        large = {file: size for file, size in table.files.items() if size >= small}
+        kept = self._unpatched(table, large)
         rewritten = self._write(name, self._rows(table, table.files.keys() - kept.keys()))
         self._tables[name] = _Table(table.schema, kept | rewritten)
 
@@ -130,15 +138,13 @@ class Release:
 
     def _patches(self, table: _Table) -> tuple[DataFrame, DataFrame]:
         """The rows that patches add and the keys that they remove, with the patch's number."""
-        schema = StructType.fromJson(table.schema).add("_added", "integer").add("_removed", "integer")
+        schema = table.struct().add("_added", "integer").add("_removed", "integer")
         both = self._read(schema, table.patch_files)
         removed = both.where("_removed > 0").select(*table.patch_key, "_removed")
         return both.where("_added > 0").drop("_removed"), removed
 
-    def _rows(self, table: _Table, files: Iterable[str], narrow: RowFilter | None = None) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        narrow = narrow or (lambda rows: rows)
-        stored = self._read(schema, files)
+    def _rows(self, table: _Table, files: Iterable[str], narrow: RowFilter = _all) -> DataFrame:
+        stored = self._read(table.struct(), files)
         if not table.patches:
             return narrow(stored)
         added, removed = self._patches(table)
@@ -146,17 +152,16 @@ class Release:
         same_key = " AND ".join(f"written.{name} <=> removed.{name}" for name in table.patch_key)
         superseded = F.expr(f"{same_key} AND _removed > _added")
         current = written.alias("written").join(removed.alias("removed"), superseded, "left_anti")
-        return current.select(*schema.names)
+        return current.select(*stored.columns)
 
     def _unpatched(self, table: _Table, files: dict[str, int]) -> dict[str, int]:
         """The files that hold no patched key, found by scanning only the key columns."""
         if not files:
             return {}
-        keys = self._read(StructType.fromJson(table.schema), files)
-        keys = keys.select(*table.patch_key, "_metadata.file_name")
+        keys = self._read(table.struct(), files).select(*table.patch_key, "_metadata.file_name")
         holding = with_keys(keys, self._patches(table)[1].drop("_removed"))
         patched = {row.file_name for row in holding.select("file_name").distinct().collect()}
-        return {file: size for file, size in files.items() if file.rpartition("/")[2] not in patched}
+        return {file: size for file, size in files.items() if basename(file) not in patched}
 
     def _write(self, name: str, rows: DataFrame) -> dict[str, int]:
         folder = f"{name}/{uuid.uuid4().hex}"
@@ -202,3 +207,18 @@ class Warehouse:
         release = self.current()
         for name in release:
             release.table(name).createOrReplaceTempView(name)
+
+    def unused_files(self) -> DataFrame:
+        """The ``path`` and ``modificationTime`` of table files that the last release omits.
+
+        They come from earlier releases and from stopped or still running jobs, so a retention job
+        should remove them only when no job is running and no reader holds an older release.
+        """
+        tables = self.current().document()["tables"]
+        used = (file for table in tables.values() for file in table["files"] | table["patch_files"])
+        found = self.spark.read.format("binaryFile").load(
+            [f"{self.root.path}/{name}" for name in tables], recursiveFileLookup=True
+        )
+        found = found.select("path", "modificationTime", "_metadata.file_name")
+        listed = literal_rows(self.spark, ([basename(file)] for file in used), "file_name string")
+        return found.join(listed, "file_name", "left_anti").drop("file_name")

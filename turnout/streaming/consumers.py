@@ -57,7 +57,10 @@ def consume(
 
 
 def replay(
-    table: DataFrame, warehouse: Warehouse, apply_batch: BatchFunction, batches: int = REPLAY_BATCHES
+    table: DataFrame,
+    warehouse: Warehouse,
+    apply_batch: BatchFunction,
+    batches: int = REPLAY_BATCHES,
 ) -> None:
     """Backfill from a stored table by streaming all of it through an inbox, in several batches.
 

@@ -27,14 +27,16 @@ def _unseen(release: Release, table: str, deliveries: DataFrame) -> DataFrame:
     """Each delivered message that ``table`` does not hold yet, once.
 
     Message ids are sequence numbers, so Parquet statistics skip the stored files that lie outside
-    the batch's range of ids.
+    the batch's range of ids. The rest are searched without a shuffle if the batch is small.
     """
     distinct = one_per_key(deliveries, "message_id")
     if table not in release:
         return distinct
-    lowest, highest = deliveries.agg(F.min("message_id"), F.max("message_id")).first()
+    ids = materialize(deliveries.select("message_id").distinct())
+    lowest, highest = ids.agg(F.min("message_id"), F.max("message_id")).first()
     nearby = release.table(table).where(F.col("message_id").between(lowest, highest))
-    return distinct.join(nearby, "message_id", "left_anti")
+    seen = nearby.join(broadcast_if_small(ids), "message_id", "left_semi")
+    return distinct.join(seen, "message_id", "left_anti")
 
 
 def ingest(warehouse: Warehouse, deliveries: DataFrame) -> None:
@@ -75,7 +77,7 @@ def count_windows(warehouse: Warehouse, deliveries: DataFrame) -> None:
 
 def report_lead_times(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Apply valid messages as changes, the higher id winning at equal times, to the report."""
+    parsed = parse_messages(deliveries).drop("payload").withColumnRenamed("message_id", "change_id")
     # Materializing keeps the filter from being pushed down, which would parse each payload again.
-    parsed = materialize(parse_messages(deliveries).select("message_id", *PAYLOAD_COLUMNS, "reason"))
-    changes = parsed.where("reason IS NULL").withColumnRenamed("message_id", "change_id")
+    changes = materialize(parsed).where("reason IS NULL")
     maintenance.apply_changes(warehouse, changes, [names.LEAD_TIME_REPORT])
