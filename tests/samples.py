@@ -112,7 +112,9 @@ class _Awkward:
     """Draws rows that crowd onto boundaries, with nulls, copies and one key holding a third."""
 
     PATIENTS = (12.5, 125.0, 12345678.5, -4.25, 0.00005, 1e19, float("nan"), None)
-    CLINICS = ("South", "South ", "south", "", "Café", "Cafe\u0301", 'A, "B"', "\U0001f600", "\uffee", None)
+    # Two forms of one accent, and two names that sort differently by code point than in UTF-16.
+    UNICODE_NAMES = ("Café", "Cafe\u0301", "\U0001f600", "\uffee")
+    CLINICS = ("South", "South ", "south", "", 'A, "B"', *UNICODE_NAMES, None)
     FAR_VISITS = ("2014-12-31 23:59:59", "2015-01-01", "2030-01-01 23:59:59", "2030-01-02")
     LEAD_DAYS = (0, 0, 1, 3, 7, 14, 30, 60, 90, 180, -5)
     # 432 and 1296 seconds are exactly 0.005 and 0.015 of a day.

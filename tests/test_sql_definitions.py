@@ -1,21 +1,40 @@
 """Every query that has a SQL definition returns what that definition returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, defined_result
 from turnout.catalog import QUERIES
 from turnout.definitions import has_sql
 
-pytestmark = pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
+# The session and the data folder of each case. Awkward data gets the plans for large tables.
+CASES = {
+    "ordinary": ("spark", "small_dir"),
+    "awkward": ("strained", "awkward_dir"),
+    "empty": ("spark", "empty_dir"),
+}
 
 
-def test_on_ordinary_data(spark, small_dir, name):
-    assert_same_rows(QUERIES[name](spark, small_dir), defined_result(name, small_dir))
+@pytest.fixture(scope="module", params=CASES)
+def case(request):
+    """A data folder and the selected queries' results. They mostly wait, so several run at once."""
+    spark, data_dir = map(request.getfixturevalue, CASES[request.param])
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and item.callspec.params["case"] == request.param
+    ]
 
+    def run(name: str):
+        return QUERIES[name](spark, data_dir).toArrow()
 
-def test_on_awkward_data_with_the_plans_for_large_tables(strained, awkward_dir, name):
-    assert_same_rows(QUERIES[name](strained, awkward_dir), defined_result(name, awkward_dir))
+    pool = ThreadPoolExecutor(4)
+    yield data_dir, {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(QUERIES[name](spark, empty_dir), defined_result(name, empty_dir))
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
+def test_query_equals_its_definition(case, name):
+    data_dir, results = case
+    assert_same_rows(results[name].result(), defined_result(name, data_dir))

@@ -6,7 +6,6 @@ in ``keep``, such as ``updated_at``, ride along unchanged.
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from turnout.functions.identifiers import repaired_id
 from turnout.functions.times import elapsed_micros, hundredths_of_day, utc_date, utc_day
 from turnout.marts.calendar import DEFAULT_CALENDAR, Calendar, calendar_attributes
 from turnout.operators.frames import named
+from turnout.session import built_once
 
 
 def stage(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -57,10 +57,7 @@ def to_mart(
     return keep_clean(flag(stage(raw, keep), keep), calendar, keep)
 
 
-# The column lists are built once, because streaming jobs apply them to every batch.
-
-
-@cache
+@built_once
 def _staged_columns() -> tuple[Column | str, ...]:
     outcome = F.lower("no_show")
     return (
@@ -77,7 +74,7 @@ def _staged_columns() -> tuple[Column | str, ...]:
     )
 
 
-@cache
+@built_once
 def _flagged_columns() -> tuple[Column | str, ...]:
     lead = hundredths_of_day(elapsed_micros("scheduled_at", "appointment_at"), half_up)
     booking_day, visit_day = utc_day("scheduled_at"), utc_day("appointment_at")
@@ -99,7 +96,7 @@ def _flagged_columns() -> tuple[Column | str, ...]:
     )
 
 
-@cache
+@built_once
 def _mart_columns() -> tuple[Column | str, ...]:
     return (
         "appointment_id",

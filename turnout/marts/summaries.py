@@ -2,10 +2,9 @@
 
 The clinic and lead-time summaries are split into additive totals and a final projection. A full
 rebuild and a streaming refresh, which adds and retracts totals, therefore share one definition.
+Rates and means have one decimal, halves up, and an unknown outcome stays in the denominator.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from turnout.functions.buckets import Buckets
 from turnout.functions.exact import half_up, percent
 from turnout.functions.times import utc_date
 from turnout.operators.frames import named
+from turnout.session import built_once
 
 # Lead-time ranges in days, as the dashboards label them.
 LEAD_BUCKETS = Buckets(
@@ -29,7 +29,7 @@ def scheduled_only(mart: DataFrame) -> DataFrame:
     return mart.where("NOT same_day_appointment")
 
 
-@cache
+@built_once
 def totals(sign: str | None = None) -> tuple[Column, ...]:
     """The additive aggregates named in ``TOTALS``. A row whose ``sign`` is -1 retracts itself."""
     weight = F.col(sign) if sign else F.lit(1)
@@ -45,13 +45,22 @@ def totals(sign: str | None = None) -> tuple[Column, ...]:
     return tuple(F.sum(amount).alias(name) for name, amount in zip(TOTALS, amounts, strict=True))
 
 
-def _known(count: Column) -> Column:
-    """A count of outcomes, which is null rather than 0 where no outcome is known at all."""
-    return F.when(F.col("outcomes") > 0, count)
-
-
-def _mean_lead() -> Column:
-    return half_up("scheduled_lead_hundredths", F.col("scheduled") * 10) / 10
+@built_once
+def _figures(*names: str) -> tuple[Column, ...]:
+    """Reported figures from totals. Where no outcome is known at all, counts are null, not 0."""
+    outcomes = F.col("outcomes")
+    no_shows = F.when(outcomes > 0, F.col("no_shows"))
+    mean_lead = half_up("scheduled_lead_hundredths", F.col("scheduled") * 10) / 10
+    figures = {
+        "total_appointments": F.col("appointments"),
+        "total_patients": F.col("patients"),
+        "no_show_count": no_shows,
+        "no_show_rate_pct": percent(no_shows, "appointments", half_up),
+        "utilization_rate_pct": percent(outcomes - no_shows, "appointments", half_up),
+        "avg_scheduled_lead_time_days": mean_lead,
+        "avg_lead_time_days": mean_lead,
+    }
+    return tuple(figures[name].alias(name) for name in names)
 
 
 def clinic_summary(mart: DataFrame) -> DataFrame:
@@ -69,19 +78,15 @@ def roll_up_clinics(per_patient: DataFrame) -> DataFrame:
 
 def present_clinics(clinic_totals: DataFrame) -> DataFrame:
     """The clinic summary from its totals. Utilization is attended over booked appointments."""
-    no_shows = _known(F.col("no_shows"))
-    attended = _known(F.col("outcomes") - F.col("no_shows"))
-    return clinic_totals.select(
-        "clinic_name",
-        *named(
-            total_appointments=F.col("appointments"),
-            total_patients=F.col("patients"),
-            no_show_count=no_shows,
-            no_show_rate_pct=percent(no_shows, "appointments", half_up),
-            utilization_rate_pct=percent(attended, "appointments", half_up),
-            avg_scheduled_lead_time_days=_mean_lead(),
-        ),
+    figures = _figures(
+        "total_appointments",
+        "total_patients",
+        "no_show_count",
+        "no_show_rate_pct",
+        "utilization_rate_pct",
+        "avg_scheduled_lead_time_days",
     )
+    return clinic_totals.select("clinic_name", *figures)
 
 
 def no_show_by_lead_time(mart: DataFrame) -> DataFrame:
@@ -101,17 +106,10 @@ def lead_time_totals(mart: DataFrame, sign: str | None = None) -> DataFrame:
 
 def present_lead_times(bucket_totals: DataFrame) -> DataFrame:
     """The lead-time report from its totals."""
-    no_shows = _known(F.col("no_shows"))
-    return bucket_totals.select(
-        "lead_time_bucket",
-        "sms_sent",
-        *named(
-            total_appointments=F.col("appointments"),
-            no_show_count=no_shows,
-            no_show_rate_pct=percent(no_shows, "appointments", half_up),
-            avg_lead_time_days=_mean_lead(),
-        ),
+    figures = _figures(
+        "total_appointments", "no_show_count", "no_show_rate_pct", "avg_lead_time_days"
     )
+    return bucket_totals.select("lead_time_bucket", "sms_sent", *figures)
 
 
 def in_report_order(report: DataFrame) -> DataFrame:

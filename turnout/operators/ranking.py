@@ -23,18 +23,20 @@ def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame
     return rows.orderBy(*order).limit(count).select(position.alias("position"), "*")
 
 
+def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort all rows. The input partition breaks ties, so that even copies go to several tasks."""
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.orderBy(*order, "_origin").drop("_origin")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in an order; rows that tie get consecutive numbers.
 
     Rows are range-partitioned and counted within their partition, and each partition then starts
-    where the earlier ones end. The input partition breaks ties, so even copies are spread.
+    where the earlier ones end.
     """
-    placed = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .sortWithinPartitions(*order)
-        .withColumn("_place", F.monotonically_increasing_id())
-    ).withColumn("_range", F.shiftright("_place", _COUNTER_BITS))
+    counted = sort_evenly(rows, order).withColumn("_place", F.monotonically_increasing_id())
+    placed = materialize(counted).withColumn("_range", F.shiftright("_place", _COUNTER_BITS))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         placed.groupBy("_range")

@@ -10,7 +10,7 @@ from turnout.functions.identifiers import is_fractional, repaired_id, whole_id,
 from turnout.functions.times import is_utc_midnight
 from turnout.operators.frames import aggregate_rows, attach, named
 from turnout.operators.joins import lookup
-from turnout.operators.ranking import top
+from turnout.operators.ranking import sort_evenly, top
 from turnout.schemas import CONDITIONS
 from turnout.session import materialize
 
@@ -119,7 +119,7 @@ def negative_lead_rows(raw: DataFrame) -> DataFrame:
         F.when(earlier_date, "earlier_date").otherwise("not_midnight").alias("kind"),
     )
     # A sort samples its input first; materializing the few matches spares a second full scan.
-    return materialize(rows).orderBy("lead_hours", "appointment_id")
+    return sort_evenly(materialize(rows), ["lead_hours", "appointment_id"])
 
 
 def age_outlier_rows(raw: DataFrame, oldest: int = 100) -> DataFrame:

@@ -1,12 +1,13 @@
-"""The Spark session and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, its shared folder for intermediate results, and how work is submitted."""
 
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.errors import StorageError
@@ -59,8 +60,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has too few splits, ahead of costly work per row.
+
+    A large table has splits enough, and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together, so that one's tail overlaps another's start."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
+    """Reuse the columns that a function builds, for as long as the Spark context lives.
+
+    Every column operation is a call into the JVM, which adds up when a job runs batch after batch.
+    """
+    cached = lru_cache(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: cached(SparkContext.getOrCreate(), *arguments))

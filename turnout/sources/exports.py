@@ -13,7 +13,7 @@ from turnout import schemas
 from turnout.functions.parsing import first_problem, parse_text
 from turnout.operators.frames import named
 from turnout.operators.joins import broadcast_if_small, lookup
-from turnout.session import materialize
+from turnout.session import built_once, materialize, spread
 
 EXPECTED_NAMES = [name.lower() for name in schemas.EXPORT_NAMES.values()]
 
@@ -120,7 +120,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     ``headers`` is the materialized result of :func:`inspect_headers`.
     """
     layouts = headers.where("accepted").select("file_id", "header_columns", "positions")
-    data = lookup(lines.where("line_no > 1"), layouts, "file_id", "inner")
+    data = lookup(spread(lines.where("line_no > 1")), layouts, "file_id", "inner")
     texts = (
         f"get(fields, int(positions[{index}]) - 1) AS {name}_text"
         for index, name in enumerate(schemas.APPOINTMENTS)
@@ -137,6 +137,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+@built_once
 def _reason() -> Column:
     line = F.col("line_text")
     problems = {

@@ -1,12 +1,11 @@
 """Bus messages, whose payload is one JSON object with an appointment's whole state."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout import schemas
 from turnout.functions.parsing import first_problem, parse_text
+from turnout.session import built_once
 
 PAYLOAD_COLUMNS = {**schemas.APPOINTMENTS, **schemas.CHANGE_STAMPS}
 REQUIRED_COLUMNS = ("appointment_id", "updated_at")
@@ -45,7 +44,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _typed(name: str) -> Column:
     """A payload field as its column's type, or null if it does not fit."""
     data_type, value = PAYLOAD_COLUMNS[name], F.col(f"_object.{_FIELDS[name]}")
@@ -59,7 +58,7 @@ def _typed(name: str) -> Column:
     return value
 
 
-@cache
+@built_once
 def _reason() -> Column:
     problems = {
         "not a complete JSON object": F.isnull("_object"),

@@ -19,6 +19,7 @@ from turnout.session import output_folder
 from turnout.sources.files import Journal, Location
 
 _PARTITION_PREFIX = "load_date="
+_CHANGES_PER_RUN = 50_000
 
 
 class Load(NamedTuple):
@@ -45,9 +46,11 @@ class RawZone:
         rows = schemas.conform(delivery, schemas.CHANGES, "the change feed")
         landed = _dates_in(self.root)
         incoming = self.root / f"_incoming/{uuid.uuid4().hex}"
-        # Rebalancing gives a small load one file and splits a large one over many tasks.
-        new_rows = rows.where(~F.col("load_date").isin(landed)).hint("rebalance", "load_date")
-        new_rows.write.partitionBy("load_date").parquet(incoming.path)
+        new_rows = rows.where(~F.col("load_date").isin(landed))
+        # Runs of sequence numbers give a small load one file, and a large one many tasks.
+        run = F.floor(F.col("change_id") / _CHANGES_PER_RUN)
+        balanced = new_rows.withColumn("run", run).hint("rebalance", "load_date", "run").drop("run")
+        balanced.write.partitionBy("load_date").parquet(incoming.path)
         added = _dates_in(incoming)
         for day in added:
             folder = f"{_PARTITION_PREFIX}{day}"

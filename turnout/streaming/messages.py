@@ -12,7 +12,7 @@ from turnout.operators.frames import named
 from turnout.operators.joins import broadcast_if_small, with_keys
 from turnout.operators.latest import one_per_key
 from turnout.plans import maintenance
-from turnout.session import concurrently, materialize
+from turnout.session import concurrently, materialize, spread
 from turnout.sources.messages import PAYLOAD_COLUMNS, parse_messages
 from turnout.sources.warehouse import Release, Warehouse
 from turnout.streaming.windows import WINDOW_COUNTS, WINDOW_KEY, count_per_window
@@ -77,7 +77,7 @@ def count_windows(warehouse: Warehouse, deliveries: DataFrame) -> None:
 
 def report_lead_times(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Apply valid messages as changes, the higher id winning at equal times, to the report."""
-    parsed = parse_messages(deliveries).drop("payload").withColumnRenamed("message_id", "change_id")
+    parsed = parse_messages(spread(deliveries.selectExpr("message_id AS change_id", "payload")))
     # Materializing keeps the filter from being pushed down, which would parse each payload again.
-    changes = materialize(parsed).where("reason IS NULL")
+    changes = materialize(parsed.drop("payload")).where("reason IS NULL")
     maintenance.apply_changes(warehouse, changes, [names.LEAD_TIME_REPORT])
