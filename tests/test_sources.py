@@ -48,6 +48,7 @@ def test_rejected_lines_and_refused_files_are_kept_with_reasons(spark, warehouse
         "": "blank line",
         HEADER: "repeated header",
         line() + ",": "wrong number of fields",
+        "," * 30_000: "wrong number of fields",
         line(clinic='"open'): "malformed quoting",
         line(clinic='"closed"early'): "malformed quoting",
         line(age="forty"): "invalid Age",
@@ -71,6 +72,15 @@ def test_rejected_lines_and_refused_files_are_kept_with_reasons(spark, warehouse
     assert keyed(shape, "column_name", "data_type") == schemas.APPOINTMENTS
 
 
+def test_headers_may_be_quoted_but_are_not_trimmed(spark):
+    quoted = ",".join(f'"{name}"' for name in HEADER.split(","))
+    lines = export_lines(spark, [quoted + ',"A, ""b""",""'], [HEADER.replace(",Age", ", Age")])
+    assert sorted(exports.inspect_headers(lines).drop("positions").collect()) == [
+        (0, 16, "", ',a, "b"', True, 0),
+        (1, 14, "age", " age", False, 0),
+    ]
+
+
 def test_loading_again_replaces_the_table(spark, warehouse):
     for appointment_id in (1, 2):
         full_refresh.load_exports(export_lines(spark, [HEADER, line(appointment_id)]), warehouse)

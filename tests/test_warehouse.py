@@ -57,6 +57,12 @@ def test_an_unknown_table_is_named(warehouse):
         warehouse.table("absent")
 
 
+def test_rows_of_another_shape_are_refused(spark, warehouse):
+    warehouse.replace("table", spark.range(1).toDF("key"))
+    with pytest.raises(StorageError, match="cannot take"):
+        merge(warehouse, {1: 1})
+
+
 @pytest.mark.parametrize("session", ["spark", "strained"])
 def test_merges_behave_like_a_dictionary(request, session, tmp_path):
     warehouse = Warehouse(request.getfixturevalue(session), str(tmp_path))

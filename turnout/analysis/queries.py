@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.analysis import cohorts, drift, patients, rates, sequences
-from turnout.profiling.volumes import clinic_volumes
+from turnout.profiling.volumes import clinic_volumes, visits_per_patient
 from turnout.sources import tables
 
 
@@ -130,7 +130,8 @@ def visit_count_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def busiest_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole numbered visit history of the patient with the most appointments."""
-    return sequences.busiest_patient_history(tables.appointments(spark, data_dir))
+    raw = tables.appointments(spark, data_dir)
+    return sequences.busiest_patient_history(raw, visits_per_patient(raw))
 
 
 def two_visit_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ from turnout.functions.exact import rounded_ratio
 from turnout.functions.times import elapsed_days, utc_day
 from turnout.operators.frames import named
 from turnout.operators.ranking import number_rows
-from turnout.profiling.volumes import visits_per_patient
 from turnout.schemas import CONDITIONS
 
 # Outcomes of the earlier and the later visit of a pair, by the name of the pattern.
@@ -79,9 +78,9 @@ def visit_count_intervals(raw: DataFrame) -> DataFrame:
     )
 
 
-def busiest_patient_history(raw: DataFrame) -> DataFrame:
-    """All rows of the patient with the most, numbered in visit order; the lowest id wins a tie."""
-    ranked = visits_per_patient(raw).orderBy(F.desc("visits"), "patient_id")
+def busiest_patient_history(raw: DataFrame, visits: DataFrame) -> DataFrame:
+    """All rows of the patient with the most ``visits``, in order; the lowest id wins a tie."""
+    ranked = visits.orderBy(F.desc("visits"), "patient_id")
     busiest = [row.patient_id for row in ranked.take(1)]
     order = [F.asc_nulls_last("appointment_day"), "appointment_id"]
     return number_rows(raw.where(F.col("patient_id").isin(busiest)), order, "visit_no")

@@ -84,13 +84,14 @@ def run_deep_dive(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     records, transitions = _materialize_all(
         patients.patient_records(raw), sequences.visit_transitions(raw)
     )
+    visits = records.selectExpr("patient_id", "appointments AS visits")
     two_visits, clinics = sequences.two_visit_changes(raw), volumes.clinic_volumes(raw)
     reports = {
         "table_profile": lambda: columns.table_profile(raw),
-        "patient_id_integrality": lambda: anomalies.id_integrality(raw),
+        "patient_id_integrality": lambda: anomalies.id_integrality(raw, visits),
         "id_repair_collisions": lambda: anomalies.id_repair_collisions(raw),
         "visit_count_intervals": lambda: sequences.visit_count_intervals(raw),
-        "busiest_patient_history": lambda: sequences.busiest_patient_history(raw),
+        "busiest_patient_history": lambda: sequences.busiest_patient_history(raw, visits),
         "attribute_change_summary": lambda: drift.attribute_change_summary(two_visits, transitions),
         "change_by_gap_bucket": lambda: drift.change_by_gap_bucket(transitions),
         "transition_gap_histogram": lambda: drift.gap_histogram(transitions),

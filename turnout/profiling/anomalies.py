@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions import extract
-from turnout.functions.identifiers import is_fractional, repaired_id, whole_id, without_nan
+from turnout.functions.identifiers import is_fractional, repaired_id, whole_id
 from turnout.functions.times import is_utc_midnight
 from turnout.operators.frames import aggregate_rows, attach, named
 from turnout.operators.joins import lookup
@@ -34,24 +34,24 @@ def anomaly_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def id_integrality(raw: DataFrame) -> DataFrame:
+def id_integrality(raw: DataFrame, visits: DataFrame) -> DataFrame:
     """One row that says whether patient numbers can be stored as integers without loss."""
-    per_id = raw.groupBy(without_nan("patient_id").alias("id")).count()
-
-    def rows_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
-
-    total, fractional = rows_where(F.lit(True)), rows_where(is_fractional(F.col("id")))
-    return per_id.agg(
+    is_odd = is_fractional(F.col("patient_id"))
+    per_table = visits.agg(
         *named(
-            total_rows=total,
-            missing_rows=rows_where(F.isnull("id")),
-            fractional_rows=fractional,
-            fractional_share=F.try_divide(fractional, total),
-            safe_to_cast=fractional == 0,
-            distinct_ids=F.count("id"),
+            numbered_rows=F.zeroifnull(F.sum("visits")),
+            fractional_rows=F.zeroifnull(F.sum(F.when(is_odd, F.col("visits")))),
+            distinct_ids=F.count("*"),
         )
     )
+    return attach(per_table, raw.agg(F.count("*").alias("total_rows"))).selectExpr(
+        "total_rows",
+        "total_rows - numbered_rows AS missing_rows",
+        "fractional_rows",
+        "try_divide(fractional_rows, total_rows) AS fractional_share",
+        "fractional_rows = 0 AS safe_to_cast",
+        "distinct_ids",
+    )
 
 
 def fractional_id_rows(raw: DataFrame) -> DataFrame:
@@ -64,14 +64,11 @@ def fractional_id_rows(raw: DataFrame) -> DataFrame:
 def id_repair_collisions(raw: DataFrame) -> DataFrame:
     """Rows with a fractional patient number, and how many rows already carry its repaired form."""
     stored = F.col("patient_id")
-    # A number and the fractional numbers that repair to it meet in one group.
-    collisions = materialize(
-        raw.groupBy(repaired_id(stored).alias("repaired_id"))
-        .agg(*named(matches=F.count(whole_id(stored)), repaired=F.bool_or(is_fractional(stored))))
-        .where("repaired AND matches > 0")
-        .drop("repaired")
-    )
-    rows = fractional_id_rows(raw).withColumn("repaired_id", repaired_id(stored))
+    rows = materialize(fractional_id_rows(raw).withColumn("repaired_id", repaired_id(stored)))
+    # Only the rows that collide are counted, so the table as a whole is scanned but not shuffled.
+    whole_ids = raw.select(whole_id(stored).alias("repaired_id"))
+    colliding = lookup(whole_ids, rows.select("repaired_id").distinct(), "repaired_id", "left_semi")
+    collisions = materialize(colliding.groupBy("repaired_id").agg(F.count("*").alias("matches")))
     matched = lookup(rows, collisions, "repaired_id")
     return matched.select(*rows.columns, F.zeroifnull("matches").alias("matches"))
 

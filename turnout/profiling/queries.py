@@ -62,7 +62,8 @@ def clinic_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_id_integrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether patient numbers can be stored as integers, and how many are fractional or missing."""
-    return anomalies.id_integrality(tables.appointments(spark, data_dir))
+    raw = tables.appointments(spark, data_dir)
+    return anomalies.id_integrality(raw, volumes.visits_per_patient(raw))
 
 
 def id_repair_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,13 @@ from turnout import schemas
 from turnout.functions.parsing import first_problem, parse_text
 from turnout.operators.frames import named
 from turnout.operators.joins import broadcast_if_small, lookup
-from turnout.session import built_once, materialize, spread
+from turnout.session import materialize, spread
 
 EXPECTED_NAMES = [name.lower() for name in schemas.EXPORT_NAMES.values()]
 
 _CSV_OPTIONS = {"quote": '"', "escape": '"'}
-_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_QUOTED = '(?:"[^"]*+")++'
+_FIELD = f'(?:{_QUOTED}|[^",]*+)'
 _RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 
@@ -49,24 +50,6 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _field_count(line: Column) -> Column:
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, '"[^"]*"', "")).otherwise(line)
-    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
-
-
-def _split(lines: DataFrame, width: int) -> DataFrame:
-    """Add ``fields``: the first ``width`` CSV fields of each line, empty ones as null."""
-    names = [f"field_{index}" for index in range(width)]
-    record = F.from_csv("line_text", schemas.ddl(dict.fromkeys(names, "string")), _CSV_OPTIONS)
-    return lines.withColumn("_record", record).select(
-        *lines.columns, F.array("_record.*").alias("fields")
-    )
-
-
-def _widest(files: DataFrame) -> int:
-    return files.agg(F.max("header_columns")).first()[0] or 1
-
-
 def inspect_headers(lines: DataFrame) -> DataFrame:
     """One row per file: how its header differs from the 14 expected names, ignoring case.
 
@@ -75,9 +58,6 @@ def inspect_headers(lines: DataFrame) -> DataFrame:
     """
     counts = lines.groupBy("file_id").agg(F.count_if(F.col("line_no") > 1).alias("data_lines"))
     headers = lines.where("line_no = 1 AND line_text != ''").select("file_id", "line_text")
-    width = F.zeroifnull(_field_count(F.col("line_text")))
-    files = materialize(counts.join(headers, "file_id", "left").withColumn("header_columns", width))
-    fields = F.slice("fields", 1, F.col("header_columns"))
     names, expected = F.col("names"), F.lit(EXPECTED_NAMES)
 
     def listed(first: Column, second: Column) -> Column:
@@ -87,11 +67,11 @@ def inspect_headers(lines: DataFrame) -> DataFrame:
         return F.size(names) - F.size(F.array_remove(names, name)) == 1
 
     return (
-        _split(files, _widest(files))
-        .withColumn("names", F.transform(fields, lambda name: F.lower(F.coalesce(name, F.lit("")))))
+        counts.join(headers, "file_id", "left")
+        .withColumn("names", F.coalesce(_header_names(F.lower("line_text")), F.array()))
         .select(
             "file_id",
-            "header_columns",
+            F.size(names).alias("header_columns"),
             listed(expected, names).alias("missing_columns"),
             listed(names, expected).alias("unexpected_columns"),
             F.forall(expected, occurs_once).alias("accepted"),
@@ -101,6 +81,12 @@ def inspect_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _header_names(header: Column) -> Column:
+    """A header's fields. Spark's CSV parser would need to be told first how many there are."""
+    fields = F.regexp_extract_all(F.concat(header, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*),"), 1)
+    return F.transform(fields, lambda field: F.regexp_replace(field, '^"|"(")|"$', "$1"))
+
+
 def refused_files(headers: DataFrame) -> DataFrame:
     """The files that cannot be loaded, each with the reason."""
     missing = F.col("missing_columns")
@@ -120,7 +106,12 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     ``headers`` is the materialized result of :func:`inspect_headers`.
     """
     layouts = headers.where("accepted").select("file_id", "header_columns", "positions")
-    data = lookup(spread(lines.where("line_no > 1")), layouts, "file_id", "inner")
+    widest = layouts.agg(F.max("header_columns")).first()[0] or 1
+    record = F.from_csv(
+        F.when(F.isnull("damage"), F.col("line_text")),
+        ", ".join(f"field_{index} string" for index in range(widest)),
+        _CSV_OPTIONS,
+    )
     texts = (
         f"get(fields, int(positions[{index}]) - 1) AS {name}_text"
         for index, name in enumerate(schemas.APPOINTMENTS)
@@ -130,22 +121,32 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         for name, data_type in schemas.APPOINTMENTS.items()
     }
     return (
-        _split(data, _widest(layouts))
-        .selectExpr(*lines.columns, "header_columns", *texts)
+        lookup(spread(lines.where("line_no > 1")), layouts, "file_id", "inner")
+        .withColumn("damage", _line_problem())
+        .withColumn("record", record)
+        .select(*lines.columns, "damage", "positions", F.array("record.*").alias("fields"))
+        .selectExpr(*lines.columns, "damage", *texts)
         .withColumns(values)
-        .select(*lines.columns, *values, _reason())
+        .select(*lines.columns, *values, F.coalesce("damage", _value_problem()).alias("reason"))
     )
 
 
-@built_once
-def _reason() -> Column:
+def _line_problem() -> Column:
     line = F.col("line_text")
-    problems = {
-        "blank line": line == "",
-        "malformed quoting": line.contains('"') & ~line.rlike(_RECORD),
-        "wrong number of fields": _field_count(line) != F.col("header_columns"),
-        "repeated header": F.lower("appointment_id_text") == EXPECTED_NAMES[0],
-    }
+    has_quotes = line.contains('"')
+    unquoted = F.when(has_quotes, F.regexp_replace(line, _QUOTED, "")).otherwise(line)
+    commas = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(",")))
+    return first_problem(
+        {
+            "blank line": line == "",
+            "malformed quoting": has_quotes & ~line.rlike(_RECORD),
+            "wrong number of fields": commas + 1 != F.col("header_columns"),
+        }
+    )
+
+
+def _value_problem() -> Column:
+    problems = {"repeated header": F.lower("appointment_id_text") == EXPECTED_NAMES[0]}
     for name, export_name in schemas.EXPORT_NAMES.items():
         problems[f"invalid {export_name}"] = F.expr(f"{name} IS NULL AND {name}_text IS NOT NULL")
-    return first_problem(problems).alias("reason")
+    return first_problem(problems)

@@ -92,7 +92,7 @@ class Release:
             self.replace(name, rows)
             return
         self.fold_patches(name)
-        table = self._entry(name)
+        table = self._entry_for(name, rows)
         self._tables[name] = replace(table, files=table.files | self._write(name, rows))
 
     def merge(self, name: str, rows: DataFrame, changed_keys: DataFrame) -> None:
@@ -102,7 +102,7 @@ class Release:
             return
         if self._entry(name).patch_key != changed_keys.columns:
             self.fold_patches(name)
-        table = self._entry(name)
+        table = self._entry_for(name, rows)
         number = table.patches + 1
         added = rows.withColumn("_added", F.lit(number))
         patch = stack([added, changed_keys.withColumn("_removed", F.lit(number))])
@@ -132,6 +132,13 @@ class Release:
             raise StorageError(f"{self._root.path} holds no table {name}")
         return self._tables[name]
 
+    def _entry_for(self, name: str, rows: DataFrame) -> _Table:
+        table = self._entry(name)
+        stored, given = table.struct().simpleString(), rows.schema.simpleString()
+        if stored != given:
+            raise StorageError(f"{name} holds {stored} and cannot take {given}")
+        return table
+
     def _read(self, schema: StructType, files: Iterable[str]) -> DataFrame:
         paths = (f"{self._root.path}/{file}" for file in sorted(files))
         return self.spark.read.schema(schema).parquet(*paths)
