@@ -1,6 +1,6 @@
 """The command line, end to end over real files."""
 
-from tests.samples import HEADER, change, line, write_folder, write_table
+from tests.samples import HEADER, change, line, message, write_folder, write_table
 from turnout import schemas
 from turnout.catalog import QUERIES
 from turnout.cli import main
@@ -44,3 +44,12 @@ def test_a_stream_catches_up_with_its_inbox(warehouse, tmp_path):
     locations = ["--inbox", str(inbox), "--warehouse", warehouse.root.path]
     assert main(["stream", "clinics", *locations]) == 0
     assert warehouse.table("clinic_summary").first().clinic_name == "North"
+
+
+def test_only_window_counts_take_a_watermark(warehouse, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    write_table(inbox / "0.parquet", [message(1, None)] * 2, schemas.MESSAGES)
+    options = ["--inbox", str(inbox), "--warehouse", warehouse.root.path, "--max-delay", "1 day"]
+    assert main(["stream", "ingest", *options]) == 1
+    assert main(["stream", "windows", *options]) == 0
+    assert warehouse.table("recent_window_counts").first().messages == 1

@@ -171,6 +171,21 @@ def test_as_of_join_equals_a_range_join_even_with_gaps(strained):
     )
 
 
+@pytest.mark.parametrize("seconds", ["id", "1000"])
+def test_as_of_join_spreads_a_hot_key_even_at_one_instant(wide, seconds):
+    events = wide.range(0, 4000, numPartitions=32).selectExpr(
+        "if(id % 2 = 0, 7, id) AS key", f"timestamp_seconds({seconds}) AS at"
+    )
+    versions = wide.range(40).selectExpr(
+        "7L AS key",
+        "timestamp_seconds(id * 100) AS valid_from",
+        "timestamp_seconds(id * 100 + 100) AS valid_to",
+    )
+    joined = join_as_of(events, versions, "key", "at", "then")
+    assert joined.where("then.valid_from <= at AND at < then.valid_to").count() == 2001
+    assert largest_share(joined) < 0.15
+
+
 def test_subtotals_tell_a_missing_value_from_an_omitted_dimension(spark):
     rows = [{"clinic": None, "n": 1}, {"clinic": "North", "n": 2}]
     cells = frame(spark, rows, {"clinic": "string", "n": "bigint"})

@@ -9,6 +9,7 @@ from tests.samples import HEADER, appointment, change, frame, line, message, pay
 from tests.support import assert_same_rows, keyed, records
 from turnout import schemas
 from turnout.plans import full_refresh
+from turnout.session import materialize
 from turnout.sources import exports
 from turnout.sources.files import Location
 from turnout.sources.messages import parse_messages
@@ -148,6 +149,14 @@ def test_a_landed_load_is_never_changed_or_added_again(spark, tmp_path):
     assert [load.row_count for load in zone.loads().values()] == [2, 2, 2]
 
 
+def test_a_load_of_copies_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    copies = materialize(feed(session, *[1] * 2000).repartition(8))
+    RawZone(session, str(tmp_path)).land(copies)
+    assert len(list(tmp_path.glob("load_date=2026-01-01/*.parquet"))) > 1
+
+
 def test_a_delivery_that_stops_halfway_is_completed_by_the_next(spark, tmp_path, monkeypatch):
     zone, move = RawZone(spark, str(tmp_path)), Location.move_to
 

@@ -41,8 +41,7 @@ def test_a_reader_keeps_its_release_while_the_table_is_replaced(spark, warehouse
     warehouse.replace("table", pairs(spark, {2: 2}))
     assert earlier.collect() == [(1, 1)]
     assert warehouse.table("table").collect() == [(2, 2)]
-    unused = [row.path for row in warehouse.unused_files().collect()]
-    assert spark.read.parquet(*unused).collect() == [(1, 1)]
+    assert spark.read.parquet(*warehouse.current().unused_files()).collect() == [(1, 1)]
 
 
 def test_the_slower_of_two_writers_is_refused(spark, warehouse):

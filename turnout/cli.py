@@ -16,7 +16,7 @@ from turnout.session import session_builder
 from turnout.sources import exports, tables
 from turnout.sources.raw_zone import RawZone
 from turnout.sources.warehouse import Warehouse
-from turnout.streaming import changes, consumers, messages
+from turnout.streaming import changes, consumers, messages, windows
 
 # Each streaming job, with the columns of the files that it reads.
 STREAMS = {
@@ -90,6 +90,11 @@ def _stream(arguments: argparse.Namespace) -> None:
     """Apply the Parquet files that arrive in an inbox folder."""
     columns, apply_batch = STREAMS[arguments.job]
     stream = consumers.read_inbox(_spark(), arguments.inbox, columns, arguments.files_per_batch)
+    if arguments.max_delay:
+        if arguments.job != "windows":
+            raise TurnoutError("only the windows job can be given a maximum delay")
+        stream = windows.count_within_delay(stream, arguments.max_delay)
+        apply_batch = windows.store_counts
     warehouse = Warehouse(_spark(), arguments.warehouse)
     consumers.consume(stream, warehouse, apply_batch, arguments.every).awaitTermination()
 
@@ -128,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "inbox", "warehouse")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help='keep running at this interval, such as "15 minutes"')
+    stream.add_argument("--max-delay", help='bound the state by a watermark, such as "3 days"')
     stream.add_argument("--files-per-batch", type=int, default=consumers.FILES_PER_BATCH)
 
     sql = command("sql", _sql, "warehouse")

@@ -17,6 +17,9 @@ from turnout.operators.joins import hot_keys
 from turnout.operators.latest import latest_per_key
 from turnout.session import materialize
 
+_MAX_SLICES = 8192
+_DRAWS_PER_SLICE = 100
+
 
 @dataclass(frozen=True)
 class TimeSlices:
@@ -36,11 +39,13 @@ class TimeSlices:
         if not counts:
             return cls()
         needed = math.ceil(sum(counts.values()) / settings.HOT_KEY_ROWS.of(spark))
-        slices = min(needed, 4 * settings.shuffle_partitions(spark))
-        fractions = [number / slices for number in range(1, slices)]
-        cuts = F.percentile_approx(F.unix_micros(time), fractions, 10 * slices)
-        hot_events = events.where(F.col(key).isin(*counts))
-        return cls(tuple(counts), tuple(hot_events.agg(cuts).first()[0]))
+        slices = min(needed, 4 * settings.shuffle_partitions(spark), _MAX_SLICES)
+        # As in Spark's range partitioning, a few drawn times place the cuts. Any cuts are correct.
+        share = min(1.0, _DRAWS_PER_SLICE * slices / sum(counts.values()))
+        drawn = events.where(F.col(key).isin(*counts)).sample(share, seed=0)
+        fractions = ", ".join(f"{number} / {slices}" for number in range(1, slices))
+        cuts = F.expr(f"percentile(unix_micros({time}), array({fractions}))")
+        return cls(tuple(counts), tuple(sorted(map(int, drawn.agg(cuts).first()[0]))))
 
     def is_hot(self, key: str) -> Column:
         """Whether the row's key is sliced."""
@@ -57,7 +62,7 @@ class TimeSlices:
     def _count_cuts(self, key: str, passed: Callable[[Column], Column]) -> Column:
         if not self.keys:
             return F.lit(0)
-        cuts = F.lit(list(self.cuts))
+        cuts = F.expr(f"array({', '.join(map(str, self.cuts))})")
         strides = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
 
         def bisect(count: Column, stride: Column) -> Column:

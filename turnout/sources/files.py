@@ -25,6 +25,10 @@ class Location:
         """Whether anything is stored here."""
         return self._system.exists(self._hadoop_path)
 
+    def total_size(self) -> int:
+        """The bytes of everything stored here."""
+        return self._system.getContentSummary(self._hadoop_path).getLength()
+
     def sizes(self, suffix: str = "") -> dict[str, int]:
         """Name and size in bytes of this folder's entries, sorted by name."""
         entries = ((status.getPath().getName(), status) for status in self._list(suffix))

@@ -1,8 +1,8 @@
 """A folder of Parquet tables that change together, or not at all.
 
 Plain Parquet cannot be updated in place, and overwriting a folder leaves it half empty if the job
-stops. So a job only ever adds files, and ends by publishing a release: one small document that
-lists the files of every table. Readers see the last release, whatever happened after it.
+stops. So every write goes to a new folder, and a job ends by publishing a release: one small
+document that lists the folders of every table. Readers see the last release, whatever came after.
 
 Edits are scattered over all of a table's files, so rewriting those files for every batch would
 rewrite the table. A merge therefore stores just a patch, which reads apply with an anti-join, and
@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from posixpath import basename
 
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from turnout import settings
 from turnout.errors import StorageError
-from turnout.operators.frames import literal_rows, stack
+from turnout.operators.frames import stack
 from turnout.operators.joins import with_keys
 from turnout.session import concurrently, output_folder
 from turnout.sources.files import Journal, Location
@@ -33,32 +33,36 @@ MAX_PATCHES = 48
 MAX_PATCH_SHARE = 0.5
 
 RowFilter = Callable[[DataFrame], DataFrame]
+Sizes = dict[str, int]
 
 
 def _all(rows: DataFrame) -> DataFrame:
     return rows
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Table:
-    """A table's schema, its files with their sizes, and the patches not yet folded into them."""
+    """A table's folders or single files, and its pending patches, each with its size in bytes."""
 
     schema: dict
-    files: dict[str, int]
-    patch_files: dict[str, int] = field(default_factory=dict)
+    parts: Sizes
+    patches: Sizes = field(default_factory=dict)
     patch_key: list[str] = field(default_factory=list)
-    patches: int = 0
 
     def struct(self) -> StructType:
         return StructType.fromJson(self.schema)
 
 
 class Release:
-    """The tables of a warehouse at one moment, plus ``notes`` such as a high-water mark."""
+    """The tables of a warehouse at one moment, plus ``notes`` such as a high-water mark.
+
+    Different tables may be changed from different threads.
+    """
 
     def __init__(self, root: Location, document: dict) -> None:
+        document = deepcopy(document)
         self.spark = root.spark
-        self.notes: dict = deepcopy(document.get("notes", {}))
+        self.notes: dict = document.get("notes", {})
         self._root = root
         self._tables = {name: _Table(**entry) for name, entry in document.get("tables", {}).items()}
 
@@ -71,12 +75,12 @@ class Release:
     def document(self) -> dict:
         """What is published."""
         tables = {name: asdict(table) for name, table in self._tables.items()}
-        return {"tables": tables, "notes": self.notes}
+        return {"tables": tables, "notes": deepcopy(self.notes)}
 
     def table(self, name: str, narrow: RowFilter = _all) -> DataFrame:
         """A stored table. ``narrow`` drops unwanted rows early, before patches are applied."""
         table = self._entry(name)
-        return self._rows(table, table.files, narrow)
+        return self._rows(table, table.parts, narrow)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -92,28 +96,24 @@ class Release:
             self.replace(name, rows)
             return
         self.fold_patches(name)
-        table = self._entry_for(name, rows)
-        self._tables[name] = replace(table, files=table.files | self._write(name, rows))
+        self._entry(name, taking=rows).parts |= self._write(name, rows)
 
     def merge(self, name: str, rows: DataFrame, changed_keys: DataFrame) -> None:
         """Remove the stored rows whose key is in ``changed_keys``, and add ``rows``."""
         if name not in self:
             self.replace(name, rows)
             return
-        if self._entry(name).patch_key != changed_keys.columns:
+        table = self._entry(name, taking=rows)
+        if table.patch_key != changed_keys.columns:
             self.fold_patches(name)
-        table = self._entry_for(name, rows)
-        number = table.patches + 1
-        added = rows.withColumn("_added", F.lit(number))
-        patch = stack([added, changed_keys.withColumn("_removed", F.lit(number))])
-        patch_files = table.patch_files | self._write(name, patch)
-        self._tables[name] = replace(
-            table, patch_files=patch_files, patch_key=changed_keys.columns, patches=number
-        )
+            table.patch_key = changed_keys.columns
+        number = F.lit(len(table.patches) + 1)
+        patch = [rows.withColumn("_added", number), changed_keys.withColumn("_removed", number)]
+        table.patches |= self._write(name, stack(patch))
         tolerated = max(
-            MAX_PATCH_SHARE * sum(table.files.values()), settings.SMALL_FILE_BYTES.of(self.spark)
+            MAX_PATCH_SHARE * sum(table.parts.values()), settings.SMALL_FILE_BYTES.of(self.spark)
         )
-        if number >= MAX_PATCHES or sum(patch_files.values()) > tolerated:
+        if len(table.patches) >= MAX_PATCHES or sum(table.patches.values()) > tolerated:
             self.fold_patches(name)
 
     def fold_patches(self, name: str) -> None:
@@ -121,37 +121,58 @@ class Release:
         table = self._entry(name)
         if not table.patches:
             return
-        small = settings.SMALL_FILE_BYTES.of(self.spark)
-        large = {file: size for file, size in table.files.items() if size >= small}
-        kept = self._unpatched(table, large)
-        rewritten = self._write(name, self._rows(table, table.files.keys() - kept.keys()))
-        self._tables[name] = _Table(table.schema, kept | rewritten)
+        files, small = self._files(table.parts), settings.SMALL_FILE_BYTES.of(self.spark)
+        kept = self._unpatched(table, {file: size for file, size in files.items() if size >= small})
+        table.parts = kept | self._write(name, self._rows(table, files.keys() - kept.keys()))
+        table.patches = {}
+
+    def unused_files(self) -> Iterator[str]:
+        """Paths of the files in these tables' folders that this release does not use.
+
+        They come from earlier releases and from stopped or still running jobs, so a retention job
+        should remove them only when no job is running and no reader holds an older release.
+        """
+        for name, table in self._tables.items():
+            written = {f"{name}/{folder}": 0 for folder in (self._root / name).sizes()}
+            unused = self._files(written).keys() - self._files(table.parts | table.patches).keys()
+            yield from self._paths(unused)
 
-    def _entry(self, name: str) -> _Table:
+    def _entry(self, name: str, taking: DataFrame | None = None) -> _Table:
         if name not in self:
             raise StorageError(f"{self._root.path} holds no table {name}")
+        columns = self._tables[name].struct().simpleString()
+        if taking is not None and (given := taking.schema.simpleString()) != columns:
+            raise StorageError(f"{name} holds {columns} and cannot take {given}")
         return self._tables[name]
 
-    def _entry_for(self, name: str, rows: DataFrame) -> _Table:
-        table = self._entry(name)
-        stored, given = table.struct().simpleString(), rows.schema.simpleString()
-        if stored != given:
-            raise StorageError(f"{name} holds {stored} and cannot take {given}")
-        return table
+    def _paths(self, parts: Iterable[str]) -> list[str]:
+        return [f"{self._root.path}/{part}" for part in sorted(parts)]
+
+    def _files(self, parts: Sizes) -> Sizes:
+        files = {part: size for part, size in parts.items() if part.endswith(".parquet")}
+        for folder in parts.keys() - files.keys():
+            listed = (self._root / folder).sizes(".parquet")
+            files |= {f"{folder}/{name}": size for name, size in listed.items()}
+        return files
 
-    def _read(self, schema: StructType, files: Iterable[str]) -> DataFrame:
-        paths = (f"{self._root.path}/{file}" for file in sorted(files))
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _write(self, name: str, rows: DataFrame) -> Sizes:
+        folder = f"{name}/{uuid.uuid4().hex}"
+        target = self._root / folder
+        rows.write.parquet(target.path)
+        return {folder: target.total_size()}
+
+    def _read(self, schema: StructType, parts: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*self._paths(parts))
 
     def _patches(self, table: _Table) -> tuple[DataFrame, DataFrame]:
         """The rows that patches add and the keys that they remove, with the patch's number."""
         schema = table.struct().add("_added", "integer").add("_removed", "integer")
-        both = self._read(schema, table.patch_files)
+        both = self._read(schema, table.patches)
         removed = both.where("_removed > 0").select(*table.patch_key, "_removed")
         return both.where("_added > 0").drop("_removed"), removed
 
-    def _rows(self, table: _Table, files: Iterable[str], narrow: RowFilter = _all) -> DataFrame:
-        stored = self._read(table.struct(), files)
+    def _rows(self, table: _Table, parts: Iterable[str], narrow: RowFilter = _all) -> DataFrame:
+        stored = self._read(table.struct(), parts)
         if not table.patches:
             return narrow(stored)
         added, removed = self._patches(table)
@@ -161,7 +182,7 @@ class Release:
         current = written.alias("written").join(removed.alias("removed"), superseded, "left_anti")
         return current.select(*stored.columns)
 
-    def _unpatched(self, table: _Table, files: dict[str, int]) -> dict[str, int]:
+    def _unpatched(self, table: _Table, files: Sizes) -> Sizes:
         """The files that hold no patched key, found by scanning only the key columns."""
         if not files:
             return {}
@@ -170,12 +191,6 @@ class Release:
         patched = {row.file_name for row in holding.select("file_name").distinct().collect()}
         return {file: size for file, size in files.items() if basename(file) not in patched}
 
-    def _write(self, name: str, rows: DataFrame) -> dict[str, int]:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        target = self._root / folder
-        rows.write.parquet(target.path)
-        return {f"{folder}/{file}": size for file, size in target.sizes(".parquet").items()}
-
 
 class Warehouse:
     """The releases under one folder, which defaults to a new one. One job writes at a time."""
@@ -198,7 +213,7 @@ class Warehouse:
         """Change tables, and publish them together if the block ends without an error."""
         number, document = self._journal.latest()
         draft = Release(self.root, document)
-        unchanged = deepcopy(draft.document())
+        unchanged = draft.document()
         yield draft
         if draft.document() != unchanged:
             self._journal.write(number + 1, draft.document())
@@ -214,18 +229,3 @@ class Warehouse:
         release = self.current()
         for name in release:
             release.table(name).createOrReplaceTempView(name)
-
-    def unused_files(self) -> DataFrame:
-        """The ``path`` and ``modificationTime`` of table files that the last release omits.
-
-        They come from earlier releases and from stopped or still running jobs, so a retention job
-        should remove them only when no job is running and no reader holds an older release.
-        """
-        tables = self.current().document()["tables"]
-        used = (file for table in tables.values() for file in table["files"] | table["patch_files"])
-        found = self.spark.read.format("binaryFile").load(
-            [f"{self.root.path}/{name}" for name in tables], recursiveFileLookup=True
-        )
-        found = found.select("path", "modificationTime", "_metadata.file_name")
-        listed = literal_rows(self.spark, ([basename(file)] for file in used), "file_name string")
-        return found.join(listed, "file_name", "left_anti").drop("file_name")
