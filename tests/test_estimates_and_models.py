@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,6 +144,14 @@ def test_no_prior_is_likelier_than_the_fitted_one(spark, data_dir):
         assert smoothed_rate == pytest.approx(expected)
 
 
+def test_a_known_prior_is_recovered_from_many_large_clinics(spark):
+    draw = np.random.default_rng(7)
+    sizes = draw.integers(10**6, 11 * 10**5, 5000)
+    missed = draw.binomial(sizes, draw.beta(0.2 * 60, 0.8 * 60, len(sizes)))
+    clinics = spark.createDataFrame(pa.table({"appointments": sizes, "no_shows": missed}))
+    assert smoothing.fit_prior(clinics) == pytest.approx((0.2, 60), rel=0.05)
+
+
 @pytest.mark.parametrize("outcome, rate", [("No", 0.0), ("Yes", 1.0)])
 def test_a_single_outcome_needs_no_smoothing(spark, outcome, rate):
     mart = layers.to_mart(frame(spark, [appointment(1, no_show=outcome)]))

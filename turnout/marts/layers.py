@@ -57,10 +57,14 @@ def to_mart(
     return keep_clean(flag(stage(raw, keep), keep), calendar, keep)
 
 
+def _columns(*columns: Column | str) -> tuple[Column, ...]:
+    return tuple(F.col(column) if isinstance(column, str) else column for column in columns)
+
+
 @built_once
-def _staged_columns() -> tuple[Column | str, ...]:
+def _staged_columns() -> tuple[Column, ...]:
     outcome = F.lower("no_show")
-    return (
+    return _columns(
         "appointment_id",
         "patient_id",
         F.col("clinic").alias("clinic_name"),
@@ -75,10 +79,10 @@ def _staged_columns() -> tuple[Column | str, ...]:
 
 
 @built_once
-def _flagged_columns() -> tuple[Column | str, ...]:
+def _flagged_columns() -> tuple[Column, ...]:
     lead = hundredths_of_day(elapsed_micros("scheduled_at", "appointment_at"), half_up)
     booking_day, visit_day = utc_day("scheduled_at"), utc_day("appointment_at")
-    return (
+    return _columns(
         "appointment_id",
         repaired_id(F.col("patient_id")).alias("patient_id"),
         "clinic_name",
@@ -97,8 +101,8 @@ def _flagged_columns() -> tuple[Column | str, ...]:
 
 
 @built_once
-def _mart_columns() -> tuple[Column | str, ...]:
-    return (
+def _mart_columns() -> tuple[Column, ...]:
+    return _columns(
         "appointment_id",
         "no_show",
         (~F.col("no_show")).alias("is_utilized"),

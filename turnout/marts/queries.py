@@ -36,6 +36,11 @@ def appointments_mart(spark: SparkSession, data_dir: str, output: str | None = N
     return Warehouse(spark, output).replace(names.MART, clean_appointments(spark, data_dir))
 
 
+def latest_patient_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's attributes at their latest visit, for when statistics are not needed."""
+    return summaries.latest_patient_attributes(clean_appointments(spark, data_dir))
+
+
 def patient_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish one row per patient: latest attributes and lifetime appointment statistics."""
     summary = summaries.patient_summary(clean_appointments(spark, data_dir))

@@ -13,6 +13,7 @@ from turnout.functions.buckets import Buckets
 from turnout.functions.exact import half_up, percent
 from turnout.functions.times import utc_date
 from turnout.operators.frames import named
+from turnout.operators.latest import latest_per_key
 from turnout.session import built_once
 
 # Lead-time ranges in days, as the dashboards label them.
@@ -117,43 +118,53 @@ def in_report_order(report: DataFrame) -> DataFrame:
     return report.coalesce(1).orderBy("lead_time_bucket", F.asc_nulls_last("sms_sent"))
 
 
+def latest_patient_attributes(mart: DataFrame) -> DataFrame:
+    """Each patient's attributes, all from their latest visit; the higher id wins a tie."""
+    order = ("appointment_at", "appointment_id")
+    visits = mart.where("patient_id IS NOT NULL").select("patient_id", *order, *PATIENT_ATTRIBUTES)
+    return latest_per_key(visits, ["patient_id"], order).drop(*order)
+
+
 def patient_summary(mart: DataFrame) -> DataFrame:
     """Each patient's attributes at their latest visit, with lifetime appointment statistics.
 
     Aggregating by patient and clinic first counts distinct clinics without gathering a set per
     patient, and reduces a placeholder patient within every task before anything is shuffled.
     """
-    per_clinic = (
-        mart.where(F.isnotnull("patient_id"))
+    per_clinic, per_patient, shown = _patient_columns()
+    return (
+        mart.where("patient_id IS NOT NULL")
         .groupBy("patient_id", "clinic_name")
-        .agg(
-            *named(
-                latest=F.max(F.struct("appointment_at", "appointment_id", *PATIENT_ATTRIBUTES)),
-                earliest=F.min("appointment_at"),
-                appointments=F.count("*"),
-                no_shows=F.sum(F.col("no_show").cast("int")),
-                reminders=F.sum(F.col("sms_sent").cast("int")),
-            )
-        )
+        .agg(*per_clinic)
+        .groupBy("patient_id")
+        .agg(*per_patient)
+        .select("patient_id", *shown)
+    )
+
+
+@built_once
+def _patient_columns() -> tuple[list[Column], list[Column], list[Column]]:
+    per_clinic = named(
+        latest=F.max(F.struct("appointment_at", "appointment_id", *PATIENT_ATTRIBUTES)),
+        earliest=F.min("appointment_at"),
+        appointments=F.count("*"),
+        no_shows=F.sum(F.col("no_show").cast("int")),
+        reminders=F.sum(F.col("sms_sent").cast("int")),
     )
-    per_patient = per_clinic.groupBy("patient_id").agg(
-        *named(
-            latest=F.max("latest"),
-            earliest=F.min("earliest"),
-            total_appointments=F.sum("appointments"),
-            no_show_count=F.sum("no_shows"),
-            sms_count=F.sum("reminders"),
-            clinics_visited=F.count("clinic_name"),
-        )
+    per_patient = named(
+        latest=F.max("latest"),
+        earliest=F.min("earliest"),
+        **{name: F.sum(name) for name in ("appointments", "no_shows", "reminders")},
+        clinics=F.count("clinic_name"),
     )
-    return per_patient.select(
-        "patient_id",
-        *(f"latest.{name}" for name in PATIENT_ATTRIBUTES),
-        "total_appointments",
-        "no_show_count",
-        percent("no_show_count", "total_appointments", half_up).alias("no_show_rate_pct"),
-        "sms_count",
-        "clinics_visited",
-        utc_date("earliest").alias("first_appointment_at"),
-        utc_date("latest.appointment_at").alias("last_appointment_at"),
+    shown = named(
+        **{name: F.col(f"latest.{name}") for name in PATIENT_ATTRIBUTES},
+        total_appointments=F.col("appointments"),
+        no_show_count=F.col("no_shows"),
+        no_show_rate_pct=percent("no_shows", "appointments", half_up),
+        sms_count=F.col("reminders"),
+        clinics_visited=F.col("clinics"),
+        first_appointment_at=utc_date("earliest"),
+        last_appointment_at=utc_date("latest.appointment_at"),
     )
+    return per_clinic, per_patient, shown

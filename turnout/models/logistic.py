@@ -40,9 +40,10 @@ def fit_logistic(cells: DataFrame, penalty: float = 0.0) -> dict[str, float] | N
     examples = VectorAssembler(inputCols=terms, outputCol="features").transform(
         cells.selectExpr("*", "no_shows / appointments AS label")
     )
-    model = GeneralizedLinearRegression(
+    regression = GeneralizedLinearRegression(
         family="binomial", weightCol="appointments", regParam=penalty, tol=1e-7
-    ).fit(examples)
+    )
+    model = regression.fit(examples)
     return {INTERCEPT: model.intercept, **dict(zip(terms, map(float, model.coefficients)))}
 
 

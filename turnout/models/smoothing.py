@@ -20,6 +20,8 @@ from turnout.session import materialize
 
 STRENGTHS = (1.0, 1000.0)
 
+_SIZE_RESOLUTION = 10_000
+
 
 class Prior(NamedTuple):
     """A beta distribution, by its mean and the sum of its two shape parameters."""
@@ -42,15 +44,16 @@ def fit_prior(clinics: DataFrame) -> Prior:
     """The maximum-likelihood prior of clinics' ``appointments`` and ``no_shows``.
 
     The likelihood depends only on how many clinics have each count of no-shows, of attended
-    visits and of appointments, so only those tallies leave Spark. Distinct counts that add up to
-    at most N rows number at most sqrt(2N), and in practice a few hundred.
+    visits and of appointments, so only those tallies leave Spark. Counts within 0.01% of each
+    other are pooled at their mean. That is exact below 10,000, changes nothing visible above, and
+    bounds the tallies for any number of clinics; in practice there are a few hundred.
     """
     tallies = (
         clinics.selectExpr("no_shows", "appointments - no_shows AS attended", "appointments")
         .unpivot([], None, "kind", "size")
         .where("size > 0")
-        .groupBy("kind", "size")
-        .count()
+        .groupBy("kind", F.floor(F.log("size") * _SIZE_RESOLUTION))
+        .agg(*named(size=F.avg("size"), count=F.count("*")))
         .toArrow()
     )
     kind, size, count = (tallies[name].to_numpy() for name in ("kind", "size", "count"))

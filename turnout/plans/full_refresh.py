@@ -9,7 +9,7 @@ from turnout import schemas
 from turnout.marts import layers, names, summaries
 from turnout.marts.calendar import DEFAULT_CALENDAR, Calendar
 from turnout.marts.relations import define_summaries, define_views
-from turnout.operators.frames import named, stack
+from turnout.operators.frames import fill_categories, named, stack
 from turnout.profiling.columns import table_shape
 from turnout.quality.schema_tests import run_tests
 from turnout.session import materialize
@@ -24,6 +24,17 @@ REFUSED_FILES = "refused_files"
 log = logging.getLogger(__name__)
 
 
+def preview_load(lines: DataFrame) -> DataFrame:
+    """How many lines of each export would load and how many would be lost; nothing is published."""
+    headers = materialize(exports.inspect_headers(lines))
+    loadable = F.count_if(F.isnull("reason")).alias("loadable_lines")
+    per_file = exports.parse_lines(lines, headers).groupBy("file_id").agg(loadable)
+    files = headers.select("file_id", "accepted", "data_lines")
+    return fill_categories(per_file, files, ["loadable_lines"]).selectExpr(
+        "*", "data_lines - loadable_lines AS lost_lines"
+    )
+
+
 def load_exports(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the raw table with the valid records of CSV exports, and return it.
 

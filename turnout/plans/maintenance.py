@@ -40,7 +40,13 @@ def start_from_extract(warehouse: Warehouse, raw: DataFrame, tables: Sequence[st
 def apply_changes(warehouse: Warehouse, changes: DataFrame, tables: Sequence[str] = ()) -> None:
     """Merge changes into the stored versions and the derived tables, as one release."""
     with warehouse.release() as release:
-        apply_revision(release, Revision.of(changes, release), tables)
+        apply_revision(release, revise(release, changes), tables)
+
+
+def revise(release: Release, changes: DataFrame) -> Revision:
+    """What changes would do, with as much of the old versions as the built tables need."""
+    recall = {column for name in release.notes.get(_BUILT, ()) for column in _DERIVED[name].recall}
+    return Revision.of(changes, release, recall)
 
 
 def apply_revision(release: Release, revision: Revision, tables: Sequence[str] = ()) -> None:
@@ -166,13 +172,21 @@ def _accumulate(release: Release, name: str, deltas: DataFrame, keys: Sequence[s
 
 
 class _Derived(NamedTuple):
+    """How to build and refresh a table, and which columns of old versions a refresh looks at."""
+
     build: Callable[[Release, DataFrame], None]
     refresh: Callable[[Release, Revision], None]
+    recall: tuple[str, ...] = ()
 
 
+_COUNTED = ("scheduled_day", "appointment_day", "age", "no_show")
 _DERIVED = {
     names.MART: _Derived(_build_mart, _refresh_mart),
-    names.PATIENT_SUMMARY: _Derived(_build_patients, _refresh_patients),
-    names.CLINIC_SUMMARY: _Derived(_build_clinics, _refresh_clinics),
-    names.LEAD_TIME_REPORT: _Derived(_build_lead_times, _refresh_lead_times),
+    names.PATIENT_SUMMARY: _Derived(_build_patients, _refresh_patients, ("patient_id",)),
+    names.CLINIC_SUMMARY: _Derived(
+        _build_clinics, _refresh_clinics, ("clinic", "patient_id", *_COUNTED)
+    ),
+    names.LEAD_TIME_REPORT: _Derived(
+        _build_lead_times, _refresh_lead_times, ("sms_reminder", *_COUNTED)
+    ),
 }

@@ -12,7 +12,7 @@ from turnout.marts.calendar import DEFAULT_CALENDAR
 from turnout.marts.relations import define_summaries
 from turnout.operators.frames import attach, literal_rows, named
 from turnout.plans import maintenance
-from turnout.plans.versions import VERSIONS, Revision, current_versions, live
+from turnout.plans.versions import VERSIONS, current_versions, live
 from turnout.quality.monitors import CHECK_DELAY, ERROR_AFTER_HOURS
 from turnout.quality.reconciliation import reconcile
 from turnout.quality.schema_tests import EXPECTATIONS, null_cells
@@ -83,7 +83,8 @@ def _test_and_publish(release: Release, zone: RawZone, days: list[date]) -> int:
     Nothing is published while a version fails, so only new versions need testing.
     """
     merged = set(release.notes.get("merged_loads", ()))
-    revision = Revision.of(zone.read(day for day in days if str(day) not in merged), release)
+    waiting = zone.read(day for day in days if str(day) not in merged)
+    revision = maintenance.revise(release, waiting)
     flagged = layers.flag(layers.stage(live(revision.after())))
     failing = null_cells(flagged, EXPECTATIONS[names.FLAGGED].filled)
     if failing_rows := failing.select("appointment_id").distinct().count():

@@ -47,6 +47,11 @@ def extract_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.inspect_headers(tables.export_lines(spark, data_dir)).drop("positions")
 
 
+def export_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the CSV load: the lines of each file that would load, and that would be lost."""
+    return full_refresh.preview_load(tables.export_lines(spark, data_dir))
+
+
 def load_raw_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the CSV exports into the typed raw table, replacing what an earlier load left."""
     return full_refresh.load_exports(tables.export_lines(spark, data_dir), Warehouse(spark, output))

@@ -5,6 +5,7 @@ A version is the 14 source columns, uncleaned, with ``updated_at``, ``change_id`
 that arrives late from bringing an appointment back.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -62,8 +63,12 @@ class Revision:
     is_small: bool
 
     @classmethod
-    def of(cls, changes: DataFrame, release: Release) -> "Revision":
-        """Compare changes with the stored versions. A replayed batch gives no pairs."""
+    def of(cls, changes: DataFrame, release: Release, recall: Collection[str]) -> "Revision":
+        """Compare changes with the stored versions. A replayed batch gives no pairs.
+
+        This scans the whole history, so of its source columns only those in ``recall`` are read.
+        The others are null in ``before``.
+        """
         newest = materialize(_packed(current_versions(changes), "after"))
         # The largest key table, the patients, has up to two rows for each appointment.
         is_small = fits_broadcast(newest.select("appointment_id"), copies=2)
@@ -72,7 +77,12 @@ class Revision:
             return cls(newest.withColumn("before", nothing), is_small)
         ids = cls(newest, is_small).appointment_ids()
         stored = release.table(VERSIONS, lambda rows: rows.join(ids, "appointment_id", "left_semi"))
-        pairs = newest.join(_packed(stored, "before"), "appointment_id", "left")
+        unread = {
+            name: F.expr(f"CAST(NULL AS {data_type})")
+            for name, data_type in schemas.APPOINTMENTS.items()
+            if name not in ("appointment_id", *recall)
+        }
+        pairs = newest.join(_packed(stored.withColumns(unread), "before"), "appointment_id", "left")
         return cls(materialize(pairs.where(_order("after") > _order("before"))), is_small)
 
     def after(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.marts import names
-from turnout.operators.frames import fill_categories, literal_rows, named, stack
+from turnout.operators.frames import fill_categories, literal_rows, stack
 from turnout.sources.warehouse import Release
 
 RESULTS = "schema_test_results"
@@ -43,8 +43,9 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
 
 def null_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every one of ``columns`` in which it is null, named in ``column_name``."""
-    nulls = F.array(*(F.when(F.isnull(name), name) for name in columns))
-    return rows.select("*", F.explode(nulls).alias("column_name")).dropna(subset="column_name")
+    nulls = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in columns)
+    incomplete = rows.where(" OR ".join(f"{name} IS NULL" for name in columns))
+    return incomplete.selectExpr("*", f"explode(array_compact(array({nulls}))) AS column_name")
 
 
 def violations(
@@ -53,20 +54,13 @@ def violations(
     """One row per failure: a repeated key, or a row with a null, which its ``key`` identifies."""
     parts = []
     for relation, (key, filled) in expectations.items():
-        rows = relations[relation]
-        found = {
-            "unique": repeated_values(rows, key).withColumn("column_name", F.lit(key)),
-            "not_null": null_cells(rows, [key, *filled]).withColumn("row_count", F.lit(1)),
-        }
+        rows, origin, key_text = relations[relation], f"'{relation}'", f"string({key})"
+        repeats, nulls = repeated_values(rows, key), null_cells(rows, [key, *filled])
         parts += [
-            failing.select(
-                *named(relation=relation, test=test, key=F.col(key).cast("string")),
-                "column_name",
-                "row_count",
-            )
-            for test, failing in found.items()
+            repeats.selectExpr(origin, f"'{key}'", "'unique'", key_text, "row_count"),
+            nulls.selectExpr(origin, "column_name", "'not_null'", key_text, "1L"),
         ]
-    return stack(parts).select(*_TEST_COLUMNS, "key", "row_count")
+    return stack(part.toDF(*_TEST_COLUMNS, "key", "row_count") for part in parts)
 
 
 def results(found: DataFrame, expectations: Mapping[str, Expectation] = EXPECTATIONS) -> DataFrame:
