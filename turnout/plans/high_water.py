@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from turnout.functions.times import utc_date
 from turnout.marts import names
 from turnout.operators.frames import named
-from turnout.operators.joins import broadcast_if_small
 from turnout.plans.versions import VERSION_ORDER, current_versions, live_mart
 from turnout.session import materialize
 from turnout.sources.warehouse import Warehouse
@@ -27,8 +26,7 @@ def merge_above_mark(warehouse: Warehouse, changes: DataFrame) -> None:
         new_mark = accepted.agg(F.unix_micros(F.max("updated_at"))).first()[0]
         if new_mark is None and names.MART in release:
             return
-        changed_ids = broadcast_if_small(accepted.select("appointment_id"))
-        release.merge(names.MART, live_mart(accepted), changed_ids)
+        release.merge(names.MART, live_mart(accepted), accepted.select("appointment_id"))
         release.notes[MARK] = new_mark
 
 

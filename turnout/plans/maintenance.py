@@ -97,7 +97,7 @@ def _refresh_patients(release: Release, revision: Revision) -> None:
     patient_id = repaired_id(F.col("patient_id"))
     affected = release.table(VERSIONS, lambda rows: revision.of_affected_patients(rows, patient_id))
     recomputed = summaries.patient_summary(live_mart(affected)).withColumn("refreshed", F.lit(True))
-    release.merge(names.PATIENT_SUMMARY, recomputed, revision.patient_ids())
+    release.merge(names.PATIENT_SUMMARY, recomputed, revision.patients)
 
 
 def _build_clinics(release: Release, mart: DataFrame) -> None:
@@ -128,7 +128,7 @@ def _refresh_clinics(release: Release, revision: Revision) -> None:
     clinic_deltas = pairs.select("clinic_name", gained.alias("patients"), *summaries.TOTALS)
     concurrently(
         release.spark,
-        lambda: release.merge(CLINIC_PATIENTS, bookings, revision.patient_ids()),
+        lambda: release.merge(CLINIC_PATIENTS, bookings, revision.patients),
         lambda: _add_to_clinics(release, clinic_deltas),
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from turnout import schemas
 from turnout.functions.identifiers import repaired_id
 from turnout.marts import layers
-from turnout.operators.frames import named, stack
+from turnout.operators.frames import named
 from turnout.operators.joins import fits_broadcast, salted_join
 from turnout.operators.latest import latest_per_key, one_per_key
 from turnout.session import materialize
@@ -55,35 +55,34 @@ class Revision:
     """What a batch of changes does to the stored versions.
 
     ``pairs`` has a row for each appointment that gets a new version: the struct ``after``, and the
-    struct ``before`` that it replaces, if any. ``is_small`` says that its keys were measured and
-    may be broadcast, which lets the stored tables be searched without shuffling them.
+    struct ``before`` that it replaces, if any. ``patients`` holds the repaired numbers of those
+    whom these appointments leave or join. ``is_small`` says that both kinds of key were measured
+    and may be broadcast, which lets the stored tables be searched without shuffling them.
     """
 
     pairs: DataFrame
     is_small: bool
+    patients: DataFrame | None = None
 
     @classmethod
     def of(cls, changes: DataFrame, release: Release, recall: Collection[str]) -> "Revision":
         """Compare changes with the stored versions. A replayed batch gives no pairs.
 
         This scans the whole history, so of its source columns only those in ``recall`` are read.
-        The others are null in ``before``.
+        The others are null in ``before``, and there are no ``patients`` without ``patient_id``.
         """
         newest = materialize(_packed(current_versions(changes), "after"))
-        # The largest key table, the patients, has up to two rows for each appointment.
-        is_small = fits_broadcast(newest.select("appointment_id"), copies=2)
         if VERSIONS not in release:
             nothing = F.lit(None).cast(newest.schema["after"].dataType)
-            return cls(newest.withColumn("before", nothing), is_small)
-        ids = cls(newest, is_small).appointment_ids()
+            return cls(newest.withColumn("before", nothing), is_small=False)
+        ids = newest.select("appointment_id")
+        # There are up to two patients for each appointment.
+        is_small = fits_broadcast(ids, copies=2)
+        ids = F.broadcast(ids) if is_small else ids
         stored = release.table(VERSIONS, lambda rows: rows.join(ids, "appointment_id", "left_semi"))
-        unread = {
-            name: F.expr(f"CAST(NULL AS {data_type})")
-            for name, data_type in schemas.APPOINTMENTS.items()
-            if name not in ("appointment_id", *recall)
-        }
-        pairs = newest.join(_packed(stored.withColumns(unread), "before"), "appointment_id", "left")
-        return cls(materialize(pairs.where(_order("after") > _order("before"))), is_small)
+        compared = newest.join(_packed(_only(stored, recall), "before"), "appointment_id", "left")
+        pairs = materialize(compared.where(_order("after") > _order("before")))
+        return cls(pairs, is_small, _patients(pairs) if "patient_id" in recall else None)
 
     def after(self) -> DataFrame:
         """The new versions."""
@@ -91,32 +90,29 @@ class Revision:
 
     def appointment_ids(self) -> DataFrame:
         """The appointments that get a new version."""
-        return self._sized(self.pairs.select("appointment_id"))
-
-    def patient_ids(self) -> DataFrame:
-        """The repaired numbers of the patients whom those appointments leave or join."""
-        both = self.pairs.selectExpr("explode(array(before.patient_id, after.patient_id)) AS id")
-        repaired = both.select(repaired_id(F.col("id")).alias("patient_id"))
-        return self._sized(repaired.dropna().distinct())
+        return self.pairs.select("appointment_id")
 
     def of_affected_patients(self, rows: DataFrame, patient_id: Column) -> DataFrame:
-        """Those of ``rows`` whose repaired ``patient_id`` is one of these patients."""
-        keyed = rows.withColumn("_patient", patient_id)
-        patients = self.patient_ids().toDF("_patient")
+        """Those of ``rows`` whose repaired ``patient_id`` is among the ``patients``."""
+        keyed, patients = rows.withColumn("_patient", patient_id), self.patients.toDF("_patient")
         if self.is_small:
-            return keyed.join(patients, "_patient", "left_semi").drop("_patient")
+            return keyed.join(F.broadcast(patients), "_patient", "left_semi").drop("_patient")
         return salted_join(keyed, patients, "_patient", "left_semi").drop("_patient")
 
     def signed_mart_rows(self) -> DataFrame:
         """The mart rows that appear, with ``sign`` 1, and that disappear, with ``sign`` -1."""
-        signed = stack(
-            self.pairs.select(f"{side}.*", F.lit(sign).alias("sign"))
-            for side, sign in (("after", 1), ("before", -1))
-        )
-        return layers.to_mart(live(signed), keep=["sign"])
+        signed = self.pairs.selectExpr("stack(2, 1, after, -1, before) AS (sign, version)")
+        return layers.to_mart(live(signed.select("version.*", "sign")), keep=["sign"])
 
-    def _sized(self, keys: DataFrame) -> DataFrame:
-        return F.broadcast(keys) if self.is_small else keys
+
+def _only(versions: DataFrame, recall: Collection[str]) -> DataFrame:
+    return versions.withColumns(
+        {
+            name: F.expr(f"CAST(NULL AS {data_type})")
+            for name, data_type in schemas.APPOINTMENTS.items()
+            if name not in ("appointment_id", *recall)
+        }
+    )
 
 
 def _packed(versions: DataFrame, side: str) -> DataFrame:
@@ -125,3 +121,9 @@ def _packed(versions: DataFrame, side: str) -> DataFrame:
 
 def _order(side: str) -> Column:
     return F.struct(*(f"{side}.{name}" for name in VERSION_ORDER))
+
+
+def _patients(pairs: DataFrame) -> DataFrame:
+    both = pairs.selectExpr("explode(array(before.patient_id, after.patient_id)) AS number")
+    repaired = both.select(repaired_id(F.col("number")).alias("patient_id"))
+    return materialize(repaired.dropna().distinct())

@@ -21,6 +21,8 @@ BatchFunction = Callable[[Warehouse, DataFrame], None]
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
+_MIN_ROWS_PER_FILE = 10_000
+
 
 def read_inbox(
     spark: SparkSession,
@@ -69,16 +71,24 @@ def replay(
     """
     folder = _job_folder(warehouse, apply_batch) / f"replay-{uuid.uuid4().hex}"
     inbox, waiting, progress = folder / "inbox", folder / "waiting", folder / "progress"
-    rows_per_batch = max(1, math.ceil(table.count() / batches))
-    table.write.option("maxRecordsPerFile", rows_per_batch).parquet(waiting.path)
-    files = list(waiting.sizes(".parquet"))
-    files_per_batch = math.ceil(len(files) / batches)
-    last_batch = (len(files) - 1) // files_per_batch * files_per_batch
-    for arrivals in filter(None, (files[:last_batch], files[last_batch:])):
+    files = _write_files(table, waiting, batches)
+    per_batch = max(1, len(files) // batches)
+    early, late = files[: per_batch * (batches - 1)], files[per_batch * (batches - 1) :]
+    for arrivals, limit in ((early, per_batch), (late, len(late))):
         for name in arrivals:
             (waiting / name).move_to(inbox / name)
-        stream = read_inbox(warehouse.spark, inbox.path, dict(table.dtypes), files_per_batch)
-        consume(stream, warehouse, apply_batch, progress=progress.path).awaitTermination()
+        if arrivals:
+            stream = read_inbox(warehouse.spark, inbox.path, dict(table.dtypes), limit)
+            consume(stream, warehouse, apply_batch, progress=progress.path).awaitTermination()
+
+
+def _write_files(table: DataFrame, folder: Location, batches: int) -> list[str]:
+    """Write a table in enough files for all batches, and for all cores if it is large."""
+    rows_per_batch = max(1, math.ceil(table.count() / batches))
+    rows_per_core = rows_per_batch // table.sparkSession.sparkContext.defaultParallelism
+    rows_per_file = min(rows_per_batch, max(rows_per_core, _MIN_ROWS_PER_FILE))
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
+    return list(folder.sizes(".parquet"))
 
 
 def _job_folder(warehouse: Warehouse, apply_batch: BatchFunction) -> Location:
