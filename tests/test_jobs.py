@@ -136,6 +136,8 @@ def test_nights_publish_block_go_stale_and_recover(spark, warehouse, tmp_path, m
 
     assert night(1) == ("published", 0, 1, 1, 1, 1)
     assert night(2) == ("blocked", 1, 1, 1, 1, 1)
+    blocking = warehouse.table(nightly.BLOCKING_ROWS)
+    assert keyed(blocking, "appointment_id", "clinic_name") == {2: None}
     assert night(3) == ("stale", None, 1, 1, 1, 1)
     with monkeypatch.context() as patched, pytest.raises(ReconciliationError):
         patched.setattr(nightly, "reconcile", stop)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import statistics
 from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
@@ -55,6 +56,12 @@ def test_quartiles_are_exact_however_many_passes_they_take(spark, cells):
             assert found[name] == pytest.approx(np.nanquantile(values, fraction), rel=3e-16, abs=0)
 
 
+def test_the_deviation_of_large_close_values_keeps_its_digits(spark):
+    ids = spark.range(20_000).selectExpr("1000000000000000 + id * id % 1009 AS id")
+    exact = statistics.stdev(number * number % 1009 for number in range(20_000))
+    assert describe(ids).first().stddev == pytest.approx(exact, rel=1e-12)
+
+
 def test_histogram_agrees_with_numpy(spark):
     series = {"spread": [random.Random(n).randrange(-40, 89) for n in range(300)], "flat": [5] * 3}
     rows = [{"series": name, "value": value} for name in series for value in series[name]]

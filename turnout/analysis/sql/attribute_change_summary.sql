@@ -4,7 +4,8 @@ WITH compared AS (
     SELECT 'long_gap' AS study, * FROM ${visit_transitions}
 )
 SELECT study, pattern, count(patient_id) AS pairs, count(*) FILTER (any_change) AS changed,
-       pairs - changed AS unchanged, round_even(1000 * changed / nullif(pairs, 0), 0) / 10 AS changed_pct,
+       pairs - changed AS unchanged,
+       round_even(1000 * changed / nullif(pairs, 0), 0) / 10 AS changed_pct,
        if(study = 'two_visits', count(nullif(diff_age, 0)), NULL) AS age_changes,
        count(nullif(diff_low_income, 0)) AS low_income_changes,
        count(nullif(diff_hypertension, 0)) AS hypertension_changes,

@@ -12,7 +12,8 @@ SELECT patient_id, appointment_id, appointment_day,
            AS diff_substance_use_disorder,
        disability::BIGINT - lag(disability) OVER in_order AS diff_disability,
        coalesce(diff_low_income <> 0 OR diff_hypertension <> 0 OR diff_diabetes <> 0
-                OR diff_substance_use_disorder <> 0 OR diff_disability <> 0, false) AS condition_changed
+                OR diff_substance_use_disorder <> 0 OR diff_disability <> 0, false)
+                    AS condition_changed
 FROM appointments_raw
 WHERE NOT isnan(patient_id) AND appointment_day IS NOT NULL
 WINDOW in_order AS (PARTITION BY patient_id ORDER BY appointment_day, appointment_id)

@@ -1,7 +1,9 @@
 WITH cohort AS (FROM ${newborn_cohort_visits}), tenths AS (
     SELECT attribute,
-           round_even(1000 * sum(value) FILTER (member) / count(value) FILTER (member), 0) AS inside,
-           round_even(1000 * sum(value) FILTER (NOT member) / count(value) FILTER (NOT member), 0) AS rest
+           round_even(1000 * sum(value) FILTER (member) / count(value) FILTER (member), 0)
+               AS inside,
+           round_even(1000 * sum(value) FILTER (NOT member) / count(value) FILTER (NOT member), 0)
+               AS rest
     FROM (
         SELECT *, true AS member FROM cohort
         UNION ALL

@@ -1,2 +1,3 @@
 FROM appointments_raw
-WHERE patient_id IN (SELECT patient_id FROM appointments_raw WHERE age = 0 AND NOT isnan(patient_id))
+WHERE patient_id IN (SELECT patient_id FROM appointments_raw
+    WHERE age = 0 AND NOT isnan(patient_id))

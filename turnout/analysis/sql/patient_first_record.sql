@@ -1,5 +1,6 @@
 SELECT *,
-       len([flag FOR flag IN [low_income, hypertension, diabetes, substance_use_disorder] IF flag = 1])::INT
+       len([flag FOR flag IN [low_income, hypertension, diabetes, substance_use_disorder]
+           IF flag = 1])::INT
            AS burden
 FROM (
     SELECT patient_id,

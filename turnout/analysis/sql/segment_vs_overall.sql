@@ -1,5 +1,6 @@
 WITH raw AS (FROM ${raw_with_leads}), segments AS (
-    SELECT 'negative_lead' AS segment, count(*) AS appointments, count(*) FILTER (missed) AS no_shows
+    SELECT 'negative_lead' AS segment, count(*) AS appointments,
+           count(*) FILTER (missed) AS no_shows
     FROM raw WHERE lead_micros < 0
     UNION ALL
     SELECT 'newborn_low_income', count(*), count(*) FILTER (missed)

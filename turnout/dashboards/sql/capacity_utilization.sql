@@ -1,7 +1,8 @@
 WITH supply AS (
     SELECT clinic AS clinic_name, date_trunc('month', session_date)::DATE AS month_start,
            sum(slots)::BIGINT AS slots
-    FROM (SELECT DISTINCT ON (session_id) * FROM clinic_capacity ORDER BY session_id, reported_at DESC)
+    FROM (SELECT DISTINCT ON (session_id) * FROM clinic_capacity ORDER BY session_id,
+        reported_at DESC)
     WHERE clinic IS NOT NULL AND session_date IS NOT NULL AND slots >= 0
     GROUP BY ALL
 ), demand AS (

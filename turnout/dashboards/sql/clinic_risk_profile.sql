@@ -10,7 +10,8 @@ WITH counts AS (
 )
 SELECT clinic_name, patients,
        flagged[1] / patients AS low_income_share, flagged[2] / patients AS hypertension_share,
-       flagged[3] / patients AS diabetes_share, flagged[4] / patients AS substance_use_disorder_share,
+       flagged[3] / patients AS diabetes_share,
+       flagged[4] / patients AS substance_use_disorder_share,
        list_sum(flagged) / patients AS avg_risk_score,
        (rank() OVER (ORDER BY avg_risk_score DESC))::INT AS risk_rank
 FROM counts

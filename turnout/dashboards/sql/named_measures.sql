@@ -1,4 +1,5 @@
-SELECT ['clinic_month', 'clinic', 'month', 'total'][grouping(clinic_name, month_start) + 1] AS grain,
+SELECT ['clinic_month', 'clinic', 'month', 'total'][grouping(clinic_name, month_start) + 1]
+    AS grain,
        clinic_name, month_start,
        count(*) AS finance_appointments,
        avg((no_show IS TRUE)::INT) AS finance_no_show_rate,

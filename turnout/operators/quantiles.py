@@ -9,6 +9,7 @@ pass is a scan that shuffles only cell counts, and shrinks the range tens of tho
 import math
 import sys
 from collections.abc import Sequence
+from statistics import median_low
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -63,7 +64,7 @@ def describe(rows: DataFrame, cells: int = CELLS) -> DataFrame:
     """
     names = rows.columns
     numbers = rows.select(*(without_nan(F.col(name).cast("double")).alias(name) for name in names))
-    moments = materialize(aggregate_rows(numbers, map(_moments, names)))
+    moments = materialize(aggregate_rows(numbers, map(_moments, names, _typical_values(numbers))))
     searches = [
         _Search(column.column_name, position, column.min_value, column.max_value, 0, count)
         for column in moments.collect()
@@ -87,13 +88,27 @@ def describe(rows: DataFrame, cells: int = CELLS) -> DataFrame:
     )
 
 
-def _moments(name: str) -> dict[str, object]:
+def _typical_values(numbers: DataFrame) -> list[float]:
+    """Some ordinary value of each column.
+
+    A deviation is the same from any origin. Measuring from a nearby one keeps the digits that
+    large, close values such as ids and times would lose in the running mean.
+    """
+    glimpse = numbers.head(100)
+    finite = (
+        [row[name] for row in glimpse if row[name] is not None and math.isfinite(row[name])]
+        for name in numbers.columns
+    )
+    return [median_low(values or [0.0]) for values in finite]
+
+
+def _moments(name: str, origin: float) -> dict[str, object]:
     return {
         "column_name": name,
         "row_count": F.count("*"),
         "value_count": F.count(name),
         "mean": F.avg(name),
-        "stddev": F.stddev_samp(name),
+        "stddev": F.stddev_samp(F.col(name) - origin),
         "min_value": F.min(name),
         "max_value": F.max(name),
     }

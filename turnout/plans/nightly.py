@@ -15,11 +15,12 @@ from turnout.plans import maintenance
 from turnout.plans.versions import VERSIONS, current_versions, live
 from turnout.quality.monitors import CHECK_DELAY, ERROR_AFTER_HOURS
 from turnout.quality.reconciliation import reconcile
-from turnout.quality.schema_tests import EXPECTATIONS, null_cells
+from turnout.quality.schema_tests import EXPECTATIONS, incomplete_rows
 from turnout.sources.raw_zone import Load, RawZone
 from turnout.sources.warehouse import Release, Warehouse
 
 RUNS = "nightly_runs"
+BLOCKING_ROWS = "blocking_rows"
 
 _RUN_SCHEMA = (
     "run_date date, status string, failing_rows bigint, "
@@ -80,14 +81,15 @@ def _is_stale(run_date: date, loads: dict[date, Load]) -> bool:
 def _test_and_publish(release: Release, zone: RawZone, days: list[date]) -> int:
     """Merge the waiting loads unless any current version fails; returns how many fail.
 
-    Nothing is published while a version fails, so only new versions need testing.
+    Nothing is merged while a version fails, so only new versions need testing. Those that fail
+    are stored, so that the source can be asked to correct them.
     """
     merged = set(release.notes.get("merged_loads", ()))
     waiting = zone.read(day for day in days if str(day) not in merged)
     revision = maintenance.revise(release, waiting)
     flagged = layers.flag(layers.stage(live(revision.after())))
-    failing = null_cells(flagged, EXPECTATIONS[names.FLAGGED].filled)
-    if failing_rows := failing.select("appointment_id").distinct().count():
+    release.replace(BLOCKING_ROWS, incomplete_rows(flagged, EXPECTATIONS[names.FLAGGED].filled))
+    if failing_rows := release.table(BLOCKING_ROWS).count():
         return failing_rows
 
     maintenance.apply_revision(release, revision, [names.MART])

@@ -22,7 +22,8 @@ WITH nights AS (
     WHERE patient_id IS NULL OR clinic_name IS NULL OR sms_sent IS NULL OR no_show IS NULL
     GROUP BY ALL
 ), sizes AS (
-    SELECT appointment_id AS published, count(*) AS mart_rows, count(*) FILTER (no_show) AS no_shows,
+    SELECT appointment_id AS published, count(*) AS mart_rows,
+           count(*) FILTER (no_show) AS no_shows,
            count(DISTINCT patient_id) AS patients, count(DISTINCT [clinic_name]) AS clinics
     FROM ${appointments_mart}
     GROUP BY ALL

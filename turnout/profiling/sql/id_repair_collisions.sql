@@ -1,6 +1,7 @@
 WITH fractional AS (
     SELECT appointment_id, patient_id, gender, scheduled_day, appointment_day, age, clinic,
-           try_cast(replace(split_part(patient_id::VARCHAR, 'e', 1), '.', '') AS BIGINT) AS repaired_id
+           try_cast(replace(split_part(patient_id::VARCHAR, 'e', 1), '.', '') AS BIGINT)
+               AS repaired_id
     FROM appointments_raw
     WHERE isfinite(patient_id) AND patient_id <> floor(patient_id)
 )

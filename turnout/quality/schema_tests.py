@@ -41,10 +41,15 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return counts.where("row_count > 1")
 
 
+def incomplete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows with a null in any of ``columns``."""
+    return rows.where(" OR ".join(f"{name} IS NULL" for name in columns))
+
+
 def null_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every one of ``columns`` in which it is null, named in ``column_name``."""
     nulls = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in columns)
-    incomplete = rows.where(" OR ".join(f"{name} IS NULL" for name in columns))
+    incomplete = incomplete_rows(rows, columns)
     return incomplete.selectExpr("*", f"explode(array_compact(array({nulls}))) AS column_name")
 
 

@@ -12,7 +12,8 @@ WITH tested AS (
     FROM ${appointments_mart}
     UNION ALL SELECT 'date_spine', 'full_date', full_date::VARCHAR, [] FROM ${date_spine}
     UNION ALL SELECT 'clinic_summary', 'clinic_name', clinic_name, [] FROM ${clinic_summary}
-    UNION ALL SELECT 'patient_summary', 'patient_id', patient_id::VARCHAR, [] FROM ${patient_summary}
+    UNION ALL SELECT 'patient_summary', 'patient_id', patient_id::VARCHAR, []
+        FROM ${patient_summary}
 )
 SELECT relation, key_column AS column_name, 'unique' AS test, key, count(*) AS row_count
 FROM tested

@@ -6,7 +6,8 @@ WITH cells AS (
     SELECT 'flagged_appointments', *
     FROM (SELECT COLUMNS('_id$|clinic_name|sms_sent|no_show')::VARCHAR FROM ${flagged_appointments})
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'appointments_mart', 'appointment_id', appointment_id::VARCHAR FROM ${appointments_mart}
+    UNION ALL SELECT 'appointments_mart', 'appointment_id', appointment_id::VARCHAR
+        FROM ${appointments_mart}
     UNION ALL SELECT 'date_spine', 'full_date', full_date::VARCHAR FROM ${date_spine}
     UNION ALL SELECT 'clinic_summary', 'clinic_name', clinic_name FROM ${clinic_summary}
     UNION ALL SELECT 'patient_summary', 'patient_id', patient_id::VARCHAR FROM ${patient_summary}
@@ -14,7 +15,8 @@ WITH cells AS (
     SELECT *, count(*) AS copies FROM cells GROUP BY ALL
 ), tests AS (
     SELECT *, unnest(['unique', 'not_null']) AS test
-    FROM (VALUES ('stage_appointments', 'appointment_id'), ('flagged_appointments', 'appointment_id'),
+    FROM (VALUES ('stage_appointments', 'appointment_id'),
+                 ('flagged_appointments', 'appointment_id'),
                  ('appointments_mart', 'appointment_id'), ('date_spine', 'full_date'),
                  ('clinic_summary', 'clinic_name'), ('patient_summary', 'patient_id')
          ) AS keys(relation, column_name)
