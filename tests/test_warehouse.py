@@ -88,6 +88,15 @@ def test_a_merge_rewrites_nothing_and_folding_only_the_patched_file(strained, tm
     assert keyed(warehouse.table("table"), "key", "value") == expected
 
 
+def test_many_small_additions_are_combined(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("turnout.sources.warehouse.MAX_PIECES", 3)
+    for key in range(4):
+        with warehouse.release() as release:
+            release.append("table", pairs(spark, {key: key}))
+    assert sorted(warehouse.table("table").collect()) == [(key, key) for key in range(4)]
+    assert len(warehouse.table("table").inputFiles()) == 2
+
+
 def test_rows_appended_after_a_removal_stay(spark, warehouse):
     merge(warehouse, {1: 1})
     merge(warehouse, {1: None})

@@ -34,8 +34,9 @@ def histogram(
         *named(
             least=least,
             span=greatest - least,
-            start=least / unit,
-            stop=greatest / unit,
+            start=least.cast("double"),
+            stop=greatest.cast("double"),
+            unit=unit,
             bins=_per_series(bins),
         )
     )
@@ -55,6 +56,7 @@ def fraction_histogram(values: DataFrame, bins: Mapping[str, int]) -> DataFrame:
             greatest=greatest,
             start=least.part / least.whole,
             stop=greatest.part / greatest.whole,
+            unit=1,
             bins=_per_series(bins),
         )
     )
@@ -79,7 +81,7 @@ def _tally(placed: DataFrame, offset: Column, span: Column, count: Column) -> Da
         quotient(F.try_multiply(offset, bins), span), quotient(wide(offset) * bins, span)
     )
     index = F.when(span == 0, quotient(bins, 2)).otherwise(F.least(full_bins, bins - 1))
-    extent = ("series", "start", "stop", "bins")
+    extent = ("series", "start", "stop", "unit", "bins")
     counts = (
         placed.groupBy(*extent, (index + 1).cast("int").alias("bin"))
         .agg(count.alias("count"))
@@ -87,12 +89,13 @@ def _tally(placed: DataFrame, offset: Column, span: Column, count: Column) -> Da
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
         .withColumn("bin", F.explode(F.sequence(F.lit(1), bins)))
     )
-    margin = F.when(F.col("start") == F.col("stop"), 0.5).otherwise(0.0)
+    unit = F.col("unit").cast("double")
+    margin = F.when(F.col("start") == F.col("stop"), unit / 2).otherwise(0.0)
     start, stop = F.col("start") - margin, F.col("stop") + margin
 
     def edge(number: Column) -> Column:
-        between = (start * (bins - number) + stop * number) / bins
-        return F.when(number == 0, start).when(number == bins, stop).otherwise(between)
+        inner = (start * (bins - number) + stop * number) / (bins * unit)
+        return F.when(number == 0, start / unit).when(number == bins, stop / unit).otherwise(inner)
 
     return counts.select(
         "series",

@@ -25,7 +25,7 @@ BROADCAST_BYTES = Limit("spark.turnout.broadcastBytes", 32 * MEBIBYTE)
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.turnout.hotKeyRows", 50_000)
 
-# Files below this size are rewritten whenever patches are folded, which keeps their number down.
+# Stored files below this size are combined from time to time, which keeps their number down.
 SMALL_FILE_BYTES = Limit("spark.turnout.smallFileBytes", 8 * MEBIBYTE)
 
 

@@ -28,8 +28,10 @@ from turnout.operators.joins import with_keys
 from turnout.session import concurrently, output_folder
 from turnout.sources.files import Journal, Location
 
-# Patches are folded in once there are this many, or they reach this share of the table's bytes.
-MAX_PATCHES = 48
+# Patches and small additions are combined once there are this many.
+MAX_PIECES = 48
+
+# Patches are also folded in once they reach this share of the table's bytes.
 MAX_PATCH_SHARE = 0.5
 
 RowFilter = Callable[[DataFrame], DataFrame]
@@ -91,12 +93,16 @@ class Release:
         concurrently(self.spark, *(partial(self.replace, *table) for table in tables.items()))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table, creating it if need be."""
+        """Add ``rows`` to a table, creating it if need be. Many small additions are combined."""
         if name not in self:
             self.replace(name, rows)
             return
         self.fold_patches(name)
-        self._entry(name, taking=rows).parts |= self._write(name, rows)
+        table = self._entry(name, taking=rows)
+        table.parts |= self._write(name, rows)
+        large = self._large(table.parts)
+        if len(small := table.parts.keys() - large.keys()) >= MAX_PIECES:
+            table.parts = large | self._write(name, self._rows(table, small).hint("rebalance"))
 
     def merge(self, name: str, rows: DataFrame, changed_keys: DataFrame) -> None:
         """Remove the stored rows whose key is in ``changed_keys``, and add ``rows``."""
@@ -113,7 +119,7 @@ class Release:
         tolerated = max(
             MAX_PATCH_SHARE * sum(table.parts.values()), settings.SMALL_FILE_BYTES.of(self.spark)
         )
-        if len(table.patches) >= MAX_PATCHES or sum(table.patches.values()) > tolerated:
+        if len(table.patches) >= MAX_PIECES or sum(table.patches.values()) > tolerated:
             self.fold_patches(name)
 
     def fold_patches(self, name: str) -> None:
@@ -121,8 +127,8 @@ class Release:
         table = self._entry(name)
         if not table.patches:
             return
-        files, small = self._files(table.parts), settings.SMALL_FILE_BYTES.of(self.spark)
-        kept = self._unpatched(table, {file: size for file, size in files.items() if size >= small})
+        files = self._files(table.parts)
+        kept = self._unpatched(table, self._large(files))
         table.parts = kept | self._write(name, self._rows(table, files.keys() - kept.keys()))
         table.patches = {}
 
@@ -148,6 +154,10 @@ class Release:
     def _paths(self, parts: Iterable[str]) -> list[str]:
         return [f"{self._root.path}/{part}" for part in sorted(parts)]
 
+    def _large(self, parts: Sizes) -> Sizes:
+        limit = settings.SMALL_FILE_BYTES.of(self.spark)
+        return {part: size for part, size in parts.items() if size >= limit}
+
     def _files(self, parts: Sizes) -> Sizes:
         files = {part: size for part, size in parts.items() if part.endswith(".parquet")}
         for folder in parts.keys() - files.keys():
