@@ -191,6 +191,14 @@ def test_weights_stay_usable_when_the_sides_do_not_overlap(spark, reminded_from)
     assert weights.groupby("sms_sent").weight.sum().to_numpy() == pytest.approx(len(rows))
 
 
+def test_one_impossible_covariate_does_not_unbalance_the_others(spark, small_dir):
+    never_reminded = F.expr("sms_sent AND hypertension != 1")
+    mart = clean_appointments(spark, small_dir).withColumn("sms_sent", never_reminded)
+    report = balancing.fit_balance(balancing.eligible(mart)).report()
+    unbalanced = report.where("abs(after) > 0.01").select("sms_sent", "covariate")
+    assert unbalanced.collect() == [(True, "hypertension")]
+
+
 def test_risk_beats_the_baseline_on_held_out_visits(spark, medium_dir, warehouse):
     mart = mart_in_pandas(medium_dir).drop_duplicates("appointment_id")
     later = mart.appointment_at >= queries.TRAINING_CUTOFF

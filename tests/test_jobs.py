@@ -53,10 +53,10 @@ def test_each_stored_finding_equals_its_definition(spark, awkward_dir, warehouse
 def test_reconciliation_notices_a_lost_row(spark):
     raw = frame(spark, [appointment(1), appointment(2), appointment(3, age=-1)])
     flagged, mart = layers.flag(layers.stage(raw)), layers.to_mart(raw)
-    with pytest.raises(ReconciliationError, match="2 rows are clean but the mart holds 1"):
-        reconciliation.reconcile(raw, flagged, mart.limit(1))
-    with pytest.raises(ReconciliationError, match="3 raw rows became 2"):
-        reconciliation.reconcile(raw, flagged.limit(2), mart)
+    with pytest.raises(ReconciliationError, match="expected 2 mart rows, found 1"):
+        reconciliation.reconcile(raw, mart.limit(1), flagged)
+    with pytest.raises(ReconciliationError, match="expected 3 flagged rows, found 2"):
+        reconciliation.reconcile(raw, mart, flagged.limit(2))
 
 
 def test_one_bad_row_blocks_its_whole_load(spark, warehouse):

@@ -8,15 +8,15 @@ for the inverse chance of being on that side, and never see the outcome.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations_with_replacement
-from operator import add
+from operator import add, mul
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from turnout.functions.buckets import clip
 from turnout.models.logistic import count_cells, flag_indicators
 from turnout.operators.frames import named
 from turnout.session import concurrently
@@ -84,79 +84,78 @@ class Balance:
         return self.cells.withColumn("weight", self.weight).groupBy("sms_sent")
 
 
+class _Moments(NamedTuple):
+    mass: float
+    means: np.ndarray
+    covariance: np.ndarray
+
+
 def fit_balance(appointments: DataFrame) -> Balance:
     """Fit the weights of both sides of the eligible appointments."""
-    names = list(covariates())
-    cells = count_cells(appointments, {name: F.col(name) for name in ("sms_sent", *names)})
-    overall = _Moments(cells, [F.col(name) for name in names]).under(np.zeros(len(names)))
+    values = {name: F.col(name) for name in covariates()}
+    cells = count_cells(appointments, {"sms_sent": F.col("sms_sent"), **values})
+    overall = _measure(cells, list(values.values()))
     if overall is None:
-        return Balance(cells, {name: F.col(name) for name in names}, F.lit(1.0))
-    total, means, covariance = overall
-    deviations = np.sqrt(np.maximum(np.diag(covariance), 1e-9))
+        return Balance(cells, values, F.lit(1.0))
+    deviations = np.sqrt(np.maximum(np.diag(overall.covariance), 1e-9))
     standardized = {
-        name: (F.col(name) - float(mean)) / float(deviation)
-        for name, mean, deviation in zip(names, means, deviations, strict=True)
+        name: (values[name] - float(mean)) / float(deviation)
+        for name, mean, deviation in zip(values, overall.means, deviations, strict=True)
     }
-
-    def side_weight(side: bool) -> Column:
-        values = list(standardized.values())
-        tilt, mass = _solve(_Moments(cells.where(F.col("sms_sent") == side), values), len(values))
-        return _tilted(values, tilt) * (total / mass)
-
+    sides = (cells.where("NOT sms_sent"), cells.where("sms_sent"))
     unreminded, reminded = concurrently(
-        cells.sparkSession, lambda: side_weight(False), lambda: side_weight(True)
+        cells.sparkSession, *(partial(_fit_side, side, [*standardized.values()]) for side in sides)
     )
-    return Balance(cells, standardized, F.when(F.col("sms_sent"), reminded).otherwise(unreminded))
+    share = F.when(F.col("sms_sent"), reminded).otherwise(unreminded)
+    return Balance(cells, standardized, share * overall.mass)
 
 
-def _tilted(values: list[Column], tilt: np.ndarray) -> Column:
-    # One array literal keeps the generated code the same from step to step.
-    factors = F.lit(tilt.tolist())
-    exponent = reduce(add, (value * factors[index] for index, value in enumerate(values)))
-    return F.exp(clip(exponent, -_MAX_LOG_WEIGHT, _MAX_LOG_WEIGHT))
-
-
-class _Moments:
-    """Weighted mass, means and covariance of some values over cells, as one Spark aggregate."""
-
-    def __init__(self, cells: DataFrame, values: list[Column]) -> None:
-        names = [f"x{index}" for index in range(len(values))]
-        self._values = [F.col(name) for name in names]
-        self._cells = cells.select("appointments", *named(**dict(zip(names, values, strict=True))))
-        products = combinations_with_replacement(["1", *names], 2)
-        self._sums = F.expr(f"array({', '.join(f'sum(mass * {a} * {b})' for a, b in products)})")
-
-    def under(self, tilt: np.ndarray) -> tuple[float, np.ndarray, np.ndarray] | None:
-        """The moments under the weights of a tilt; None if there are no cells."""
-        mass = F.col("appointments") * _tilted(self._values, tilt)
-        sums = self._cells.withColumn("mass", mass).agg(self._sums).first()[0]
-        if sums[0] is None:
-            return None
-        raw = np.zeros((len(tilt) + 1, len(tilt) + 1))
-        raw[np.triu_indices_from(raw)] = np.divide(sums, sums[0])
-        raw += np.triu(raw, 1).T
-        means = raw[0, 1:]
-        return sums[0], means, raw[1:, 1:] - np.outer(means, means)
-
-
-def _solve(moments: _Moments, size: int) -> tuple[np.ndarray, float]:
-    """The tilt that centres the standardized covariates, and the side's mass under it.
-
-    This is Newton's method on the convex logarithm of the mass, halving any step that raises it.
+def _fit_side(cells: DataFrame, values: list[Column]) -> Column:
+    """Weights that sum to 1 over a side's rows and bring the means of ``values`` to 0.
+
+    This is Newton's method on the convex logarithm of the weights' sum, halving any step that
+    raises it. Measuring from the side's own means lets a covariate that never varies on this side,
+    and so cannot be balanced, leave the weights alone.
     """
-    tilt, step, mass, lowest = np.zeros(size), np.zeros(size), 1.0, np.inf
+    moments = _measure(cells, values)
+    if moments is None:
+        return F.lit(1.0)
+    offset = moments.means
+    centred = [value - float(mean) for value, mean in zip(values, offset, strict=True)]
+    tilt, gradient, lowest, length = np.zeros(len(values)), offset, np.log(moments.mass), 1.0
     for _ in range(_MAX_STEPS):
-        trial = tilt + step
-        measured = moments.under(trial)
-        if measured is None:
-            break
-        objective = np.log(measured[0]) + _RIDGE / 2 * trial @ trial
-        if objective > lowest:
-            step = step / 2
-            continue
-        tilt, lowest, (mass, means, covariance) = trial, objective, measured
-        gradient = means + _RIDGE * tilt
         if np.abs(gradient).max() < _TOLERANCE:
             break
-        step = -np.linalg.solve(covariance + _RIDGE * np.eye(size), gradient)
-    return tilt, mass
+        curvature = moments.covariance + _RIDGE * np.eye(len(values))
+        trial = tilt - length * np.linalg.solve(curvature, gradient)
+        tried = _measure(cells, centred, trial)
+        objective = np.log(tried.mass) + trial @ (offset + _RIDGE / 2 * trial)
+        if objective > lowest:
+            length /= 2
+        else:
+            tilt, moments, lowest, length = trial, tried, objective, 1.0
+            gradient = moments.means + offset + _RIDGE * tilt
+    return _tilted(centred, tilt) / moments.mass
+
+
+def _tilted(values: list[Column], tilt: np.ndarray) -> Column:
+    exponent = reduce(add, map(mul, values, tilt.tolist()))
+    return F.exp(F.greatest(F.least(exponent, F.lit(_MAX_LOG_WEIGHT)), F.lit(-_MAX_LOG_WEIGHT)))
+
+
+def _measure(
+    cells: DataFrame, values: list[Column], tilt: np.ndarray | None = None
+) -> _Moments | None:
+    """The moments of ``values`` under a tilt's weights, in one aggregate; None without cells."""
+    mass = F.col("appointments") * (1.0 if tilt is None else _tilted(values, tilt))
+    columns = {f"x{index}": value for index, value in enumerate(values)}
+    products = combinations_with_replacement(["1", *columns], 2)
+    weighted = cells.select(*named(mass=mass, **columns))
+    sums = weighted.selectExpr(*(f"sum(mass * {a} * {b})" for a, b in products)).first()
+    if sums[0] is None:
+        return None
+    raw = np.zeros((len(values) + 1, len(values) + 1))
+    raw[np.triu_indices_from(raw)] = np.array(list(sums)) / sums[0]
+    raw += np.triu(raw, 1).T
+    means = raw[0, 1:]
+    return _Moments(sums[0], means, raw[1:, 1:] - np.outer(means, means))

@@ -95,8 +95,8 @@ def _test_and_publish(release: Release, zone: RawZone, days: list[date]) -> int:
     maintenance.apply_revision(release, revision, [names.MART])
     # The mart is read all day, so it is published as plain files.
     release.fold_patches(names.MART)
-    mart, current = release.table(names.MART), live(release.table(VERSIONS))
-    reconcile(current, layers.flag(layers.stage(current)), mart)
+    mart = release.table(names.MART)
+    reconcile(live(release.table(VERSIONS)), mart)
     tables = define_summaries(mart)
     if names.DATE_SPINE not in release:
         tables[names.DATE_SPINE] = DEFAULT_CALENDAR.spine(release.spark)

@@ -69,4 +69,4 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each raw row is or is not in the mart; fails if the layers' row counts disagree."""
     raw = tables.appointments(spark, data_dir)
     flagged = layers.flag(layers.stage(raw))
-    return reconciliation.reconcile(raw, flagged, layers.keep_clean(flagged))
+    return reconciliation.reconcile(raw, layers.keep_clean(flagged), flagged)

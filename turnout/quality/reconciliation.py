@@ -30,15 +30,19 @@ def fates(raw: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
 
 
 def reconcile(
-    raw: DataFrame, flagged: DataFrame, mart: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
+    raw: DataFrame,
+    mart: DataFrame,
+    flagged: DataFrame | None = None,
+    calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """The fates of the raw rows, after checking that the later layers agree with them."""
-    layers = (flagged.agg(F.count("*").alias("flagged")), mart.agg(F.count("*").alias("mart")))
-    report = materialize(attach(fates(raw, calendar), *layers))
+    layers = {"mart": mart} if flagged is None else {"flagged": flagged, "mart": mart}
+    sizes = (rows.agg(F.count("*").alias(name)) for name, rows in layers.items())
+    report = materialize(attach(fates(raw, calendar), *sizes))
     by_fate = {row.fate: row for row in report.collect()}
-    total, kept = sum(row.row_count for row in by_fate.values()), by_fate["kept"]
-    if total != kept.flagged:
-        raise ReconciliationError(f"{total} raw rows became {kept.flagged} flagged rows")
-    if kept.row_count != kept.mart:
-        raise ReconciliationError(f"{kept.row_count} rows are clean but the mart holds {kept.mart}")
-    return report.drop("flagged", "mart")
+    kept = by_fate["kept"]
+    expected = {"flagged": sum(row.row_count for row in by_fate.values()), "mart": kept.row_count}
+    for name in layers:
+        if kept[name] != expected[name]:
+            raise ReconciliationError(f"expected {expected[name]} {name} rows, found {kept[name]}")
+    return report.drop(*layers)
