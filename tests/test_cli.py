@@ -1,6 +1,6 @@
 """The command line, end to end over real files."""
 
-from tests.samples import HEADER, change, line, message, write_folder, write_table
+from tests.samples import HEADER, appointment, change, line, message, write_folder, write_table
 from turnout import schemas
 from turnout.catalog import QUERIES
 from turnout.cli import main
@@ -25,25 +25,31 @@ def test_csv_files_become_marts_that_sql_can_read(spark, tmp_path, capsys):
     (exports / "a.csv").write_text("\n".join([HEADER, line(1), line(2, age="-1")]))
     backwards = (",".join(reversed(text.split(","))) for text in (HEADER, line(3)))
     (exports / "b.csv").write_text("\n".join(backwards))
+    assert main(["check-csv", "--exports", str(exports)]) == 0
+    assert "b.csv" in capsys.readouterr().out
     assert main(["load-csv", "--exports", str(exports), "--warehouse", warehouse]) == 0
     statement = "SELECT clinic_name || '=' || total_appointments FROM clinic_summary"
     assert main(["sql", "--warehouse", warehouse, statement]) == 0
     assert "North=2" in capsys.readouterr().out
 
 
-def test_a_stale_night_exits_with_an_error(spark, tmp_path, capsys):
+def test_a_stale_night_fails_but_still_lands_its_loads(warehouse, tmp_path, capsys):
     data = write_folder(tmp_path, appointment_changes=[change(1, 1, "2026-01-01")])
     locations = ["--data", data, "--zone", f"{data}/zone", "--warehouse", f"{data}/warehouse"]
     assert main(["nightly", "2026-01-09", *locations]) == 1
     assert "status=stale" in capsys.readouterr().out
+    assert main(["rebuild", "--zone", f"{data}/zone", "--warehouse", warehouse.root.path]) == 0
+    assert main(["rebuild", "--zone", f"{data}/typo", "--warehouse", warehouse.root.path]) == 1
+    assert warehouse.table("appointments_mart").count() == 1
 
 
-def test_a_stream_catches_up_with_its_inbox(warehouse, tmp_path):
+def test_a_stream_starts_from_the_extract_and_catches_up(warehouse, tmp_path):
     (inbox := tmp_path / "inbox").mkdir()
     write_table(inbox / "0.parquet", [change(1, 1, "2026-01-01")], schemas.CHANGES)
     locations = ["--inbox", str(inbox), "--warehouse", warehouse.root.path]
-    assert main(["stream", "clinics", *locations]) == 0
-    assert warehouse.table("clinic_summary").first().clinic_name == "North"
+    data = write_folder(tmp_path, appointments_raw=[appointment(1, clinic="South"), appointment(2)])
+    assert main(["stream", "clinics", *locations, "--start-from", data]) == 0
+    assert [row[:2] for row in warehouse.table("clinic_summary").collect()] == [("North", 2)]
 
 
 def test_only_window_counts_take_a_watermark(warehouse, tmp_path):

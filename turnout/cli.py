@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from turnout import schemas
 from turnout.catalog import QUERIES
 from turnout.errors import TurnoutError
-from turnout.plans import full_refresh, nightly
+from turnout.plans import full_refresh, maintenance, nightly
 from turnout.session import session_builder
 from turnout.sources import exports, tables
 from turnout.sources.raw_zone import RawZone
@@ -76,6 +76,12 @@ def _load_csv(arguments: argparse.Namespace) -> None:
     report.show(truncate=False)
 
 
+def _check_csv(arguments: argparse.Namespace) -> None:
+    """Show the CSV exports that would lose the most lines, without loading anything."""
+    preview = full_refresh.preview_load(exports.read_export_files(_spark(), arguments.exports))
+    preview.orderBy("lost_lines", ascending=False).show(truncate=False)
+
+
 def _nightly(arguments: argparse.Namespace) -> int:
     """Land new loads and publish the marts; exits with 1 if the run is stale or blocked."""
     spark = _spark()
@@ -86,6 +92,14 @@ def _nightly(arguments: argparse.Namespace) -> int:
     return int(run.status != "published")
 
 
+def _rebuild(arguments: argparse.Namespace) -> None:
+    """Rebuild the mart and the clinic summary from the raw zone alone."""
+    zone, warehouse = RawZone(_spark(), arguments.zone), Warehouse(_spark(), arguments.warehouse)
+    if not zone.loads():
+        raise TurnoutError(f"{arguments.zone} holds no loads")
+    nightly.rebuild_from_zone(zone, warehouse, arguments.last_load)
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     """Apply the Parquet files that arrive in an inbox folder."""
     columns, apply_batch = STREAMS[arguments.job]
@@ -96,6 +110,9 @@ def _stream(arguments: argparse.Namespace) -> None:
         stream = windows.count_within_delay(stream, arguments.max_delay)
         apply_batch = windows.store_counts
     warehouse = Warehouse(_spark(), arguments.warehouse)
+    if arguments.start_from:
+        extract = tables.appointments(_spark(), arguments.start_from)
+        maintenance.start_from_extract(warehouse, extract)
     consumers.consume(stream, warehouse, apply_batch, arguments.every).awaitTermination()
 
 
@@ -125,14 +142,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     run.add_argument("--rows", type=int, default=40, help="rows to print when not saving")
 
+    command("check-csv", _check_csv, "exports")
     command("load-csv", _load_csv, "exports", "warehouse")
 
     night = command("nightly", _nightly, "data", "zone", "warehouse")
     night.add_argument("date", type=date.fromisoformat, help="the run date, as YYYY-MM-DD")
 
+    rebuild = command("rebuild", _rebuild, "zone", "warehouse")
+    rebuild.add_argument("--last-load", type=date.fromisoformat, default=date.max, metavar="DATE")
+
     stream = command("stream", _stream, "inbox", "warehouse")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help='keep running at this interval, such as "15 minutes"')
+    stream.add_argument("--start-from", metavar="PATH", help="a data folder with the full extract")
     stream.add_argument("--max-delay", help='bound the state by a watermark, such as "3 days"')
     stream.add_argument("--files-per-batch", type=int, default=consumers.FILES_PER_BATCH)
 
