@@ -7,6 +7,8 @@ import pytest
 
 from tests.support import plan_of
 from turnout.catalog import QUERIES
+from turnout.session import materialize
+from turnout.sources import exports, messages, tables
 
 REPORTS = [
     name for name, query in QUERIES.items() if "output" not in inspect.signature(query).parameters
@@ -54,3 +56,17 @@ def test_one_scan_and_no_needless_shuffle(spark, small_dir, name, shuffles):
 def test_windows_run_over_aggregates_and_never_over_raw_rows(spark, small_dir, name):
     below_windows = plan_of(QUERIES[name](spark, small_dir)).rpartition("Window")[2]
     assert "partial_" in below_windows
+
+
+def test_the_parsers_run_once_per_row_in_methods_that_the_jvm_compiles(spark, small_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    lines = tables.export_lines(session, small_dir)
+    for parsed in (
+        exports.parse_lines(lines, materialize(exports.inspect_headers(lines))),
+        messages.parse_messages(tables.messages(session, small_dir)),
+    ):
+        assert len(re.findall("from_csv|from_json", plan_of(parsed))) == 1
+        parsed.explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert max(map(int, sizes)) < 8000
