@@ -59,3 +59,33 @@ def test_only_window_counts_take_a_watermark(warehouse, tmp_path):
     assert main(["stream", "ingest", *options]) == 1
     assert main(["stream", "windows", *options]) == 0
     assert warehouse.table("recent_window_counts").first().messages == 1
+
+
+def test_an_export_with_a_renamed_column_stops_the_load(warehouse, tmp_path, caplog):
+    (exports := tmp_path / "exports").mkdir()
+    (exports / "good.csv").write_text("\n".join([HEADER, line(1)]))
+    # The changed header is made up for the test.
+    (exports / "renamed.csv").write_text("\n".join([HEADER.replace("Age", "Years"), line(2)]))
+    command = ["load-csv", "--exports", str(exports), "--warehouse", warehouse.root.path]
+    assert main(command) == 1
+    assert "renamed.csv (missing columns: age)" in caplog.text
+    assert not list(warehouse.current())
+    assert main([*command, "--skip-refused"]) == 0
+    assert warehouse.table("appointments_mart").count() == 1
+    assert warehouse.table("refused_files").count() == 1
+
+
+def test_a_streamed_file_with_a_renamed_column_waits_for_its_correction(
+    warehouse, tmp_path, caplog
+):
+    (inbox := tmp_path / "inbox").mkdir()
+    delivery, rows = inbox / "first load.parquet", [change(1, 1, "2026-01-01", gender=None)]
+    renamed = {name.replace("clinic", "site"): kind for name, kind in schemas.CHANGES.items()}
+    write_table(delivery, rows, renamed)
+    command = ["stream", "clinics", "--inbox", str(inbox), "--warehouse", warehouse.root.path]
+    assert main(command) == 1
+    assert "first load.parquet lacks clinic" in caplog.text
+    assert not list(warehouse.current())
+    write_table(delivery, rows, schemas.CHANGES)
+    assert main(command) == 0
+    assert [row[:2] for row in warehouse.table("clinic_summary").collect()] == [("North", 1)]

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from turnout import schemas
@@ -36,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         return arguments.command(arguments) or 0
-    except TurnoutError as error:
+    except (TurnoutError, StreamingQueryException) as error:
         log.error("%s", error)
         return 1
 
@@ -70,9 +71,10 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _load_csv(arguments: argparse.Namespace) -> None:
-    """Load CSV exports, rebuild the marts and test them."""
+    """Load CSV exports, rebuild the marts and test them; exits with 1 if a file is refused."""
     lines = exports.read_export_files(_spark(), arguments.exports)
-    report = full_refresh.exports_to_marts(lines, Warehouse(_spark(), arguments.warehouse))
+    warehouse = Warehouse(_spark(), arguments.warehouse)
+    report = full_refresh.exports_to_marts(lines, warehouse, strict=not arguments.skip_refused)
     report.show(truncate=False)
 
 
@@ -109,6 +111,8 @@ def _stream(arguments: argparse.Namespace) -> None:
             raise TurnoutError("only the windows job can be given a maximum delay")
         stream = windows.count_within_delay(stream, arguments.max_delay)
         apply_batch = windows.store_counts
+    else:
+        stream = consumers.with_column_check(stream)
     warehouse = Warehouse(_spark(), arguments.warehouse)
     if arguments.start_from:
         extract = tables.appointments(_spark(), arguments.start_from)
@@ -143,7 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rows", type=int, default=40, help="rows to print when not saving")
 
     command("check-csv", _check_csv, "exports")
-    command("load-csv", _load_csv, "exports", "warehouse")
+    load = command("load-csv", _load_csv, "exports", "warehouse")
+    load.add_argument("--skip-refused", action="store_true", help="load the other files anyway")
 
     night = command("nightly", _nightly, "data", "zone", "warehouse")
     night.add_argument("date", type=date.fromisoformat, help="the run date, as YYYY-MM-DD")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout import schemas
+from turnout.errors import SourceSchemaError
 from turnout.marts import layers, names, summaries
 from turnout.marts.calendar import DEFAULT_CALENDAR, Calendar
 from turnout.marts.relations import define_summaries, define_views
@@ -35,13 +36,16 @@ def preview_load(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_exports(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+def load_exports(lines: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Replace the raw table with the valid records of CSV exports, and return it.
 
     Rejected lines and refused files are published beside it with their reasons, and so is the
-    new table's shape.
+    new table's shape. A ``strict`` load publishes nothing if a file is refused or none is given,
+    so that an upstream change cannot empty the table.
     """
     headers = materialize(exports.inspect_headers(lines))
+    if strict:
+        _require_loadable(headers)
     rejected = F.isnotnull("reason")
     # Lines are parsed once for both tables; only rejected ones need to keep their text.
     records = materialize(
@@ -61,6 +65,17 @@ def load_exports(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     return release.table(RAW)
 
 
+def _require_loadable(headers: DataFrame) -> None:
+    if headers.isEmpty():
+        raise SourceSchemaError("the exports hold no lines")
+    first = F.min(F.struct("file_id", "reason"))
+    refused, example = exports.refused_files(headers).agg(F.count("*"), first).first()
+    if refused:
+        raise SourceSchemaError(
+            f"{refused} of the exports cannot be loaded, first {example.file_id} ({example.reason})"
+        )
+
+
 def rebuild_marts(
     raw: DataFrame, warehouse: Warehouse, calendar: Calendar = DEFAULT_CALENDAR
 ) -> dict[str, DataFrame]:
@@ -96,9 +111,9 @@ def describe_relations(relations: dict[str, DataFrame]) -> DataFrame:
     return stack(describe(name, rows) for name, rows in relations.items())
 
 
-def exports_to_marts(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+def exports_to_marts(lines: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Load, build and test; returns the lead-time report. Failing tests warn and block nothing."""
-    relations = rebuild_marts(load_exports(lines, warehouse), warehouse)
+    relations = rebuild_marts(load_exports(lines, warehouse, strict), warehouse)
     with warehouse.release() as release:
         outcomes = run_tests(release, relations)
     for test in outcomes.where("NOT passed").collect():

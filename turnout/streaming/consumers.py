@@ -8,8 +8,10 @@ the results are exactly once.
 import math
 import uuid
 from collections.abc import Callable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnout import schemas
@@ -22,6 +24,7 @@ FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
 _MIN_ROWS_PER_FILE = 10_000
+_ORIGIN = "_inbox_file"
 
 
 def read_inbox(
@@ -35,6 +38,26 @@ def read_inbox(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def with_column_check(inbox: DataFrame) -> DataFrame:
+    """Make :func:`consume` stop at a file that lacks a column, which Spark would read as nulls.
+
+    Nothing of that batch is applied. Once the file is corrected, a restart takes it up again.
+    """
+    return inbox.withColumn(_ORIGIN, F.col("_metadata.file_path"))
+
+
+def _checked(batch: DataFrame) -> DataFrame:
+    """Of a batch's files, only those in which some column is wholly null need to be opened."""
+    if _ORIGIN not in batch.columns:
+        return batch
+    rows = batch.drop(_ORIGIN)
+    files = batch.groupBy(_ORIGIN).agg(F.least(*map(F.count, rows.columns)).alias("fewest_values"))
+    for file in files.where("fewest_values = 0").collect():
+        path = unquote(file[_ORIGIN])
+        schemas.require_columns(batch.sparkSession.read.parquet(path), rows.columns, path)
+    return rows
+
+
 def consume(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -50,7 +73,7 @@ def consume(
     progress = progress or (_job_folder(warehouse, apply_batch) / "progress").path
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, _: apply_batch(warehouse, batch))
+        stream.writeStream.foreachBatch(lambda batch, _: apply_batch(warehouse, _checked(batch)))
         .outputMode("update")
         .option("checkpointLocation", progress)
         .trigger(**trigger)
