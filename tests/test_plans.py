@@ -52,7 +52,10 @@ def test_one_scan_and_no_needless_shuffle(spark, small_dir, name, shuffles):
     assert "Join" not in plan
 
 
-@pytest.mark.parametrize("name", ["mean_visit_interval", "visit_transitions", "weekly_rate_drift"])
+@pytest.mark.parametrize(
+    "name",
+    ["mean_visit_interval", "visit_transitions", "weekly_rate_drift", "rate_by_prior_no_shows"],
+)
 def test_windows_run_over_aggregates_and_never_over_raw_rows(spark, small_dir, name):
     below_windows = plan_of(QUERIES[name](spark, small_dir)).rpartition("Window")[2]
     assert "partial_" in below_windows
@@ -70,3 +73,9 @@ def test_the_parsers_run_once_per_row_in_methods_that_the_jvm_compiles(spark, sm
         parsed.explain("codegen")
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
         assert max(map(int, sizes)) < 8000
+
+
+def test_clinic_names_are_counted_before_they_meet_the_sites(strained, small_dir):
+    plan = plan_of(QUERIES["unlisted_clinics"](strained, small_dir))
+    above_raw_scan = plan.partition("FileScan")[0]
+    assert "partial_count" in above_raw_scan.rpartition("Exchange")[2]

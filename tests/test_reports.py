@@ -9,10 +9,10 @@ from tests.samples import appointment, at, change, frame
 from tests.support import keyed, records
 from turnout import schemas
 from turnout.analysis import cohorts, drift, patients, rates, sequences
-from turnout.dashboards import bookings, capacity, clinics, measures
+from turnout.dashboards import bookings, capacity, clinics, evidence, measures
 from turnout.marts.layers import to_mart
 from turnout.profiling import anomalies
-from turnout.quality import monitors
+from turnout.quality import clinic_names, monitors
 from turnout.registry import history
 
 WALK_IN = {"scheduled_day": at("2024-06-10 09:00")}
@@ -183,3 +183,43 @@ def test_drift_needs_more_than_three_points_and_an_adjacent_week(spark):
         date(2025, 1, 6): True,
         date(2025, 1, 20): False,
     }
+
+
+def test_the_same_rate_stands_out_only_in_a_large_clinic(spark):
+    counts = {"Large": (50, 100), "Van": (1, 2), "Steady": (0, 100)}
+    rows = (row for name, sizes in counts.items() for row in outcomes(*sizes, clinic=name))
+    intervals = evidence.rate_intervals(to_mart(raw_of(spark, *rows, WALK_IN, {"no_show": None})))
+    standings = {"Large": "above", "Van": "unclear", "Steady": "below"}
+    assert keyed(intervals, "clinic_name", "standing") == standings
+    lows = {"Large": 0.4038, "Van": 0.0945, "Steady": 0.0}
+    assert keyed(intervals, "clinic_name", "rate_low") == pytest.approx(lows, abs=1e-4)
+
+
+def test_holding_lead_time_constant_reverses_the_reminder_paradox(spark):
+    long_lead = {"scheduled_day": at("2024-01-01")}
+    raw = raw_of(
+        spark,
+        *outcomes(1, 10, sms_reminder=1),
+        *outcomes(8, 40),
+        *outcomes(20, 40, sms_reminder=1, **long_lead),
+        *outcomes(6, 10, **long_lead),
+        {"sms_reminder": None},
+    )
+    pooled = evidence.pooled_reminder_effect(to_mart(raw))
+    differences = {"nothing": 0.14, "lead_time": -0.1, "lead_time_and_clinic": -0.1}
+    assert keyed(pooled, "adjusted_for", "rate_difference") == pytest.approx(differences)
+
+
+def test_copies_and_misses_of_the_same_day_are_not_prior_no_shows(spark):
+    missed, later = appointment(1, no_show="Yes"), appointment(3, appointment_day=at("2024-07-01"))
+    raw = frame(spark, [missed, missed, appointment(2), later, appointment(4, patient_id=None)])
+    found = evidence.rate_by_prior_no_shows(to_mart(raw))
+    assert sorted(found.collect()) == [(0, 2, 1, 0.5), (1, 1, 0, 0.0)]
+
+
+def test_a_site_is_suggested_only_when_it_is_the_one_match(spark):
+    sites = frame(spark, ({"clinic": name} for name in ("North", "East", "EAST")), schemas.SITES)
+    raw = raw_of(spark, *({"clinic": name} for name in ("North", "NORTH ", "east", "Van", None)))
+    unlisted = clinic_names.unlisted_clinics(raw, sites)
+    suggestions = {"NORTH ": "North", "east": None, "Van": None}
+    assert keyed(unlisted, "clinic", "likely_site") == suggestions

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.dashboards import bookings, capacity, clinics, estimates, measures
+from turnout.dashboards import bookings, capacity, clinics, estimates, evidence, measures
 from turnout.marts.relations import clean_appointments
 from turnout.sources import tables
 
@@ -69,3 +69,18 @@ def capacity_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.capacity(spark, data_dir),
         tables.sites(spark, data_dir),
     )
+
+
+def clinic_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which clinics' scheduled no-show rates differ from the overall rate by more than chance."""
+    return evidence.rate_intervals(clean_appointments(spark, data_dir))
+
+
+def pooled_reminder_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reminded against unreminded visits in one figure: raw, by lead time, and by clinic too."""
+    return evidence.pooled_reminder_effect(clean_appointments(spark, data_dir))
+
+
+def rate_by_prior_no_shows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether patients who have missed visits before are more likely to miss the next."""
+    return evidence.rate_by_prior_no_shows(clean_appointments(spark, data_dir))

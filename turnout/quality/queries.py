@@ -6,7 +6,7 @@ from turnout.marts import layers
 from turnout.marts.relations import clean_appointments, define_relations
 from turnout.operators.frames import attach
 from turnout.profiling import anomalies, volumes
-from turnout.quality import findings, gates, monitors, reconciliation
+from turnout.quality import clinic_names, findings, gates, monitors, reconciliation
 from turnout.quality.schema_tests import run_tests, violations
 from turnout.sources import tables
 from turnout.sources.warehouse import Warehouse
@@ -70,3 +70,9 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.appointments(spark, data_dir)
     flagged = layers.flag(layers.stage(raw))
     return reconciliation.reconcile(raw, layers.keep_clean(flagged), flagged)
+
+
+def unlisted_clinics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clinic names that are not in the list of sites, each with the site that it may stand for."""
+    raw, sites = tables.appointments(spark, data_dir), tables.sites(spark, data_dir)
+    return clinic_names.unlisted_clinics(raw, sites)
