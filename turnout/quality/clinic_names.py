@@ -27,10 +27,8 @@ def unlisted_clinics(raw: DataFrame, sites: DataFrame) -> DataFrame:
         raw.dropna(subset="clinic")
         .groupBy("clinic")
         .agg(*usage)
-        # Spark would move an anti-join below the aggregate, and shuffle a busy clinic's raw rows.
-        .join(sites.select("clinic", F.lit(True).alias("listed")), "clinic", "left")
-        .where(F.isnull("listed"))
+        .join(sites, "clinic", "left_anti")
         .select("*", _spelling("clinic"))
         .join(sites.groupBy(_spelling("clinic")).agg(only_site), "spelling", "left")
-        .drop("spelling", "listed")
+        .drop("spelling")
     )
