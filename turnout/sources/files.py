@@ -2,11 +2,13 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from turnout.errors import StorageError
+from turnout.session import shared_folder
 
 
 class Location:
@@ -21,6 +23,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address, which names the same place on every machine."""
+        return self._system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._system.exists(self._hadoop_path)
@@ -67,6 +74,17 @@ class Location:
         return self._system.globStatus((self / f"*{suffix}")._hadoop_path)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared folder, which is removed again when the block ends."""
+    folder = Location(spark, shared_folder(spark)) / f"scratch-{uuid.uuid4().hex}"
+    folder._system.mkdirs(folder._hadoop_path)
+    try:
+        yield folder.path
+    finally:
+        folder._system.delete(folder._hadoop_path, True)
+
+
 class Journal:
     """A folder of numbered JSON documents, of which the last describes the current state."""
 
