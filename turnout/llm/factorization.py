@@ -10,8 +10,8 @@ import numpy as np
 
 from turnout.llm.batches import offsets_of, owners_of, ranges
 
-# Adam's usual decay rates.
-_MOMENTUM, _SMOOTHING = 0.9, 0.999
+# How slowly Adam forgets past gradients and their squares.
+_MOMENTUM, _SMOOTHING = 0.9, 0.99
 
 
 @dataclass(frozen=True)
@@ -44,8 +44,7 @@ class Training:
     steps: int = 800
     batch_rows: int = 256
     learning_rate: float = 0.05
-    weight_penalty: float = 0.3
-    factor_penalty: float = 3.0
+    factor_spread: float = 0.5
     seed: int = 0
 
 
@@ -59,28 +58,29 @@ class FactorizationMachine:
 
     @classmethod
     def fit(
-        cls, rows: SparseRows, labels: np.ndarray, columns: int, training: Training
+        cls, rows: SparseRows, labels: np.ndarray, spreads: np.ndarray, training: Training
     ) -> "FactorizationMachine":
-        """Minimise the penalised log loss. Without rows or columns, only the base rate is learnt."""
+        """Minimise the log loss under normal priors, with ``spreads`` for the columns' weights.
+
+        Without rows or without columns, only the smoothed base rate is learnt.
+        """
         generator = np.random.default_rng(training.seed)
         odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
-        factors = generator.normal(0, 0.02, (training.rank, columns))
-        machine = cls(np.log([odds]), np.zeros(columns), factors)
-        if not len(rows) or not columns:
+        factors = generator.normal(0, 0.02, (training.rank, len(spreads)))
+        machine = cls(np.log([odds]), np.zeros(len(spreads)), factors)
+        if not len(rows) or not len(spreads):
             return machine
-        parameters = machine.bias, machine.weights, machine.factors
-        penalties = 0, training.weight_penalty / len(rows), training.factor_penalty / len(rows)
-        moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
+        optimizers = [
+            _Adam(machine.bias, 0.0),
+            _Adam(machine.weights, 1 / (spreads**2 * len(rows))),
+            _Adam(machine.factors, 1 / (training.factor_spread**2 * len(rows))),
+        ]
         for step in range(1, training.steps + 1):
             batch = generator.choice(len(rows), min(len(rows), training.batch_rows), replace=False)
             gradients = machine.gradients(rows.take(batch), labels[batch])
             rate = training.learning_rate * min(1, 2 * (1 - step / training.steps))
-            rate *= np.sqrt(1 - _SMOOTHING**step) / (1 - _MOMENTUM**step)
-            for parameter, gradient, penalty, (mean, square) in zip(parameters, gradients, penalties, moments):
-                gradient = gradient + penalty * parameter
-                mean += (1 - _MOMENTUM) * (gradient - mean)
-                square += (1 - _SMOOTHING) * (gradient**2 - square)
-                parameter -= rate * mean / (np.sqrt(square) + 1e-8)
+            for optimizer, gradient in zip(optimizers, gradients, strict=True):
+                optimizer.descend(gradient, rate, step)
         return machine
 
     def predict(self, rows: SparseRows) -> np.ndarray:
@@ -106,6 +106,22 @@ class FactorizationMachine:
         return np.exp(-np.logaddexp(0, -logits)), sums, products
 
 
+class _Adam:
+    """Updates an array of parameters in place (Kingma and Ba, 2015), under a squared penalty."""
+
+    def __init__(self, parameters: np.ndarray, penalty: np.ndarray | float) -> None:
+        self._parameters, self._penalty = parameters, penalty
+        self._mean, self._square = np.zeros((2, *parameters.shape))
+
+    def descend(self, gradient: np.ndarray, rate: float, step: int) -> None:
+        """Take one step against the gradient of the loss."""
+        gradient = gradient + self._penalty * self._parameters
+        self._mean += (1 - _MOMENTUM) * (gradient - self._mean)
+        self._square += (1 - _SMOOTHING) * (gradient**2 - self._square)
+        scale = np.sqrt(self._square / (1 - _SMOOTHING**step)) + 1e-8
+        self._parameters -= rate * self._mean / (1 - _MOMENTUM**step) / scale
+
+
 def _sums(groups: np.ndarray, lines: np.ndarray, size: int) -> np.ndarray:
     """Sum each line of a matrix by group."""
     return np.array([np.bincount(groups, line, size) for line in lines]).reshape(len(lines), size)

@@ -4,8 +4,9 @@ An insult may be banter and a group's name is harmless, yet together they are ab
 weights cannot express that; the machine's pairwise terms can.
 
 The terms of a text are its words and their stems, which let the forms of a slur share what is
-learnt. A term's value grows with the number of distinct words that have it, and does not shrink
-with the length of the text, so a short outburst in a long text is not diluted.
+learnt. A term's value grows with the number of distinct words that have it. It shrinks only with
+the fourth root of the text's length: enough to keep chance hits from adding up in a long text, and
+too little to hide an outburst there.
 """
 
 from collections.abc import Iterator
@@ -26,10 +27,15 @@ from turnout.session import materialize
 THRESHOLD = 0.7
 
 _HASH_BITS = 40
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6)
 
-# Terms are weighed only if their G statistic is at least this, a chance of about one in a million.
+# Values are scaled by the distinct words of a text, plus a few, against those of a usual text.
+_FEW_WORDS, _USUAL_WORDS = 10, 200
+
+# A term is weighed if its G statistic reaches this, which chance does about once in a million.
 _SIGNIFICANT = 24.0
+# With too few labels for anything to be significant, so many of the best terms are still weighed.
+_MIN_TERMS = 16
 
 
 @dataclass(frozen=True)
@@ -40,7 +46,10 @@ class ToxicityModel:
     machine: FactorizationMachine
 
     def score(self, text: Column) -> Column:
-        """The probability, from 0 to 1, that a whole text is toxic. Null is scored as empty."""
+        """The probability, from 0 to 1, that a whole text is toxic.
+
+        It depends on the text alone. Null and empty texts score like any text without known terms.
+        """
 
         def predict(texts: pa.Array) -> pa.Array:
             scores = np.zeros(len(texts))
@@ -55,14 +64,14 @@ def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_terms: int = 4096,
-    max_entries: int = 8_000_000,
+    max_entries: int = 4_000_000,
     training: Training = Training(),
 ) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    Terms are counted over all labelled texts, and the ``max_terms`` most telling ones become the
-    machine's columns. It is then fitted on a uniform sample of the labelled rows that holds about
-    ``max_entries`` non-zero values, or on all of them if they hold no more.
+    Terms are counted over all labelled texts, and up to ``max_terms`` of the most telling become
+    the machine's columns. It is then fitted on a uniform sample of the labelled rows that holds
+    about ``max_entries`` non-zero values, or on all of them if they hold no more.
 
     Null ids and null labels teach nothing. An id with conflicting labels counts as toxic, and
     repeated documents count each time. Other columns are ignored. Without labels every score is
@@ -74,31 +83,25 @@ def train_toxicity(
         .agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
     )
     examples = lookup(id_and_text(documents), verdicts, "doc_id", "inner")
-    terms = _telling_terms(examples, max_terms)
-
-    def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            rows = _features(chunk["text"], terms)
-            columns = [lists(entries, rows.offsets) for entries in (rows.columns, rows.values)]
-            yield pa.record_batch([chunk["doc_id"], chunk["toxic"], *columns], ["doc_id", "toxic", "columns", "values"])
-
-    schema = "doc_id long, toxic boolean, columns array<int>, values array<float>"
-    sample = _sample(materialize(examples.mapInArrow(featurize, schema)), max_entries)
-    columns, values = sample["columns"].combine_chunks(), sample["values"].combine_chunks()
-    rows = SparseRows(columns.values.to_numpy(), values.values.to_numpy(), columns.offsets.to_numpy())
-    machine = FactorizationMachine.fit(rows, sample["toxic"].to_numpy(), len(terms), training)
-    return ToxicityModel(terms, machine)
+    terms, log_ratios = _telling_terms(_term_counts(examples), max_terms)
+    rows, toxic = _sample(examples, terms, max_entries, training.seed)
+    # The more a term keeps to one side, the larger a weight it may take.
+    spreads = np.maximum(log_ratios**2 / 3, training.factor_spread)
+    return ToxicityModel(terms, FactorizationMachine.fit(rows, toxic, spreads, training))
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows, with all their columns, whose own ``text`` scores below the threshold."""
     return documents.where(model.score(F.col("text")) < threshold)
 
 
 def _term_hashes(words: Words) -> np.ndarray:
     """For each vocabulary word a row of term hashes, with -1 for a stem longer than the word."""
-    hashes = [words.hashes(), *(scramble(words.affixes(size)) for size in _STEM_BYTES)]
-    hashes = (np.stack(hashes, axis=1) >> (64 - _HASH_BITS)).astype(np.int64)
+    longest = words.affixes(max(_STEM_BYTES))
+    stems = (scramble(longest & np.uint64(256**size - 1)) for size in _STEM_BYTES)
+    hashes = (np.stack([words.hashes(), *stems], axis=1) >> (64 - _HASH_BITS)).astype(np.int64)
     return np.where(words.sizes()[:, None] >= (0, *_STEM_BYTES), hashes, -1)
 
 
@@ -114,12 +117,14 @@ def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
     owners, codes = _distinct_words(words)
     columns = find(terms, _term_hashes(words).ravel()).reshape(-1, 1 + len(_STEM_BYTES))[codes]
     cells, counts = np.unique((owners[:, None] << 32 | columns)[columns >= 0], return_counts=True)
+    lengths = (np.bincount(owners, minlength=len(texts)) + _FEW_WORDS) / _USUAL_WORDS
+    values = np.log2(1 + counts) / lengths[cells >> 32] ** 0.25
     offsets = np.searchsorted(cells >> 32, np.arange(len(texts) + 1))
-    return SparseRows(cells.astype(np.int32), np.log2(1 + counts, dtype=np.float32), offsets)
+    return SparseRows(cells.astype(np.int32), values.astype(np.float32), offsets)
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
-    """The terms whose share in toxic texts differs most surely from that of all terms."""
+def _term_counts(examples: DataFrame) -> DataFrame:
+    """How many distinct words of ``toxic`` and of ``clean`` texts have each ``term``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -129,33 +134,57 @@ def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
             hashes = _term_hashes(words)
             word, _ = np.nonzero(hashes >= 0)
             terms, term = np.unique(hashes[hashes >= 0], return_inverse=True)
-            tallies = (np.bincount(own, minlength=len(hashes)) for own in (codes[is_toxic], codes[~is_toxic]))
-            toxic, clean = (np.bincount(term, tally[word], len(terms)).astype(np.int64) for tally in tallies)
-            yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
+            columns = {"term": terms}
+            for side, own in {"toxic": codes[is_toxic], "clean": codes[~is_toxic]}.items():
+                by_word = np.bincount(own, minlength=len(hashes))
+                columns[side] = np.bincount(term, by_word[word], len(terms)).astype(np.int64)
+            yield pa.record_batch(columns)
 
-    sides = ("toxic", "clean")
-    sums = [F.zeroifnull(F.sum(side)).alias(side) for side in sides]
     partial = examples.mapInArrow(count, "term long, toxic long, clean long")
-    counts = materialize(partial.groupBy("term").agg(*sums))
-    totals = counts.agg(*sums).first()
+    sums = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    return materialize(sums)
+
+
+def _telling_terms(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that lean most surely to one side, and the log of how far each leans."""
+    totals = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not all(totals):
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0)
+    shares = {"toxic": totals[0] / sum(totals), "clean": totals[1] / sum(totals)}
 
     def surprise(side: str) -> Column:
-        expected = (F.col("toxic") + F.col("clean")) * (totals[side] / sum(totals))
+        expected = (F.col("toxic") + F.col("clean")) * shares[side]
         return 2 * F.col(side) * F.zeroifnull(F.log(F.col(side) / expected))
 
-    ranked = (
-        counts.select("term", (surprise("toxic") + surprise("clean")).alias("evidence"))
-        .where(F.col("evidence") >= _SIGNIFICANT)
-        .orderBy(F.desc("evidence"), "term")
-    )
-    return np.sort(ranked.limit(limit).toArrow()["term"].to_numpy())
+    ranked = counts.withColumn("evidence", surprise("toxic") + surprise("clean"))
+    best = ranked.orderBy(F.desc("evidence"), "term").limit(limit).toArrow()
+    significant = np.count_nonzero(best["evidence"].to_numpy() >= _SIGNIFICANT)
+    best = best[: max(significant, _MIN_TERMS)].sort_by("term")
+    toxic, clean = (1 + best[side].to_numpy() / share for side, share in shares.items())
+    return best["term"].to_numpy(), np.log(toxic / clean)
+
 
+def _sample(
+    examples: DataFrame, terms: np.ndarray, max_entries: int, seed: int
+) -> tuple[SparseRows, np.ndarray]:
+    """The features and labels of a sample, in an order that does not depend on the partitioning."""
 
-def _sample(rows: DataFrame, max_entries: int) -> pa.Table:
-    """A sample of the given weight, in an order that does not depend on the partitioning."""
-    entries = rows.agg(F.sum(F.array_size("columns") + 1)).first()[0] or 1
-    drawn = rows.sample(min(1.0, max_entries / entries), seed=0)
-    lots = drawn.withColumn("lot", F.xxhash64("doc_id", "columns", "values"))
-    return lots.toArrow().sort_by("lot")
+    def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            rows = _features(chunk["text"], terms)
+            yield pa.record_batch(
+                {
+                    "toxic": chunk["toxic"],
+                    "columns": lists(rows.columns, rows.offsets),
+                    "values": lists(rows.values, rows.offsets),
+                }
+            )
+
+    schema = "toxic boolean, columns array<int>, values array<float>"
+    featurized = materialize(examples.mapInArrow(featurize, schema))
+    entries = featurized.agg(F.sum(F.array_size("columns") + 1)).first()[0] or 1
+    drawn = featurized.sample(min(1.0, max_entries / entries), seed)
+    sample = drawn.withColumn("lot", F.xxhash64("*")).toArrow().sort_by("lot")
+    columns, values = (sample[name].combine_chunks() for name in ("columns", "values"))
+    flat = columns.values.to_numpy(), values.values.to_numpy(), columns.offsets.to_numpy()
+    return SparseRows(*flat), sample["toxic"].to_numpy()
