@@ -99,7 +99,8 @@ class AddressableCodes:
             (rank,) = struct.unpack("<I", self._read_at(4, level.ranks_at + 4 * block))
             rank += int(np.count_nonzero(bitmap[:skipped]))
             continuing = np.flatnonzero(bitmap[skipped:])
-            values[continuing] |= self._decode(depth + 1, rank, rank + len(continuing)) << level.bits
+            higher = self._decode(depth + 1, rank, rank + len(continuing))
+            values[continuing] |= higher << level.bits
         return values
 
     def _unpack(self, at: int, bits: int, start: int, stop: int) -> np.ndarray:

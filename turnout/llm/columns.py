@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from turnout.session import materialize
@@ -47,10 +47,11 @@ def sums_before(rows: DataFrame, order: Sequence[Column | str], **amounts: str)
     Rows are range-partitioned and summed within their range, and each range starts where the
     earlier ones end. Only one row per range is ever brought together.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    dealt = rows.repartitionByRange(*order)
+    ranged = materialize(dealt.withColumn("_range", F.spark_partition_id()))
     earlier_rows = Window.partitionBy("_range").orderBy(*order)
 
-    def before(name: str, window: Window) -> Column:
+    def before(name: str, window: WindowSpec) -> Column:
         return F.zeroifnull(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
     starts = (

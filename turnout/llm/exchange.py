@@ -53,8 +53,8 @@ class Neighbours:
         """The partial shards of some bigrams."""
         size = math.prod(self.shape)
         row, shard = np.divmod(np.arange(self.units), self.shards)
-        first_cell = shard * size + row * 2 * self.units
-        cells = np.append(first_cell[previous] + current, first_cell[current] + self.units + previous)
+        first = shard * size + row * 2 * self.units
+        cells = np.append(first[previous] + current, first[current] + self.units + previous)
         cells.sort()
         firsts = np.flatnonzero(run_starts(cells))
         counts = np.diff(firsts, append=len(cells))
@@ -91,10 +91,11 @@ class Neighbours:
         for shard, cells, counts in _unpacked(batches):
             units = np.arange(shard, self.units, self.shards)
             lines, neighbours = np.divmod(cells, self.units)
-            by_class = np.bincount(lines * classes + class_of[neighbours], counts, len(units) * 2 * classes)
+            slots = lines * classes + class_of[neighbours]
+            by_class = np.bincount(slots, counts, len(units) * 2 * classes).reshape(-1, 2, classes)
             own_cells = np.arange(len(units)) * 2 * self.units + units
             places = np.minimum(np.searchsorted(cells, own_cells), len(cells) - 1)
-            yield units, by_class.reshape(-1, 2, classes), counts[places] * (cells[places] == own_cells)
+            yield units, by_class, counts[places] * (cells[places] == own_cells)
 
 
 @dataclass(frozen=True)

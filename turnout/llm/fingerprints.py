@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from turnout.llm.columns import count_below, let
 
 # Words end at ASCII white space. Chinese and Japanese have none, so each character is a word.
-_WORD = r"[^\x20\x09-\x0D⺀-鿿]+|[⺀-鿿]"
+_WORD = r"[^\x20\x09-\x0D\u2E80-\u9FFF]+|[\u2E80-\u9FFF]"
 
 # A k-mer is one long: its hash above its position. No Spark array is longer than these bits allow.
 _POSITION_BITS = 28
@@ -43,7 +43,8 @@ def order_minhash(
     """
     if min(kmer_words, tuple_size, hashes, orders_per_hash) < 1:
         raise ValueError("all sizes of a fingerprint must be at least 1")
-    origins = F.lit([(order << 64) // orders_per_hash - (1 << 63) for order in range(orders_per_hash)])
+    arc = 2**64 // orders_per_hash
+    origins = F.lit([order * arc - 2**63 for order in range(orders_per_hash)])
 
     def tuples(kmers: Column, function: Column) -> Column:
         rehashed = F.transform(kmers, lambda kmer: _rehashed(kmer, function))
@@ -64,7 +65,9 @@ def likeness(fingerprint: Column, other: Column) -> Column:
     agreeing = F.zip_with(
         F.split(fingerprint, _SEPARATOR), F.split(other, _SEPARATOR), lambda a, b: a.eqNullSafe(b)
     )
-    return let(agreeing, lambda same: F.array_size(F.array_remove(same, False)) / F.array_size(same))
+    return let(
+        agreeing, lambda same: F.array_size(F.array_remove(same, False)) / F.array_size(same)
+    )
 
 
 def _packed(hashed: Column, position: Column) -> Column:
@@ -83,7 +86,8 @@ def _sorted_kmers(words: Column, size: int) -> Column:
     """All k-mers, with equal ones next to each other in the order of the text."""
 
     def kmer(position: Column) -> Column:
-        return _packed(F.xxhash64(*(F.get(words, position + step) for step in range(size))), position)
+        run = (F.get(words, position + step) for step in range(size))
+        return _packed(F.xxhash64(*run), position)
 
     positions = F.sequence(F.lit(0), F.greatest(F.array_size(words) - size, F.lit(0)))
     return F.sort_array(F.transform(positions, kmer))

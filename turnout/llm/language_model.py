@@ -32,6 +32,9 @@ _PSEUDO_COUNT = 0.5
 _ENDING_BYTES = 3
 _MIN_COUNT_TO_MOVE_ALONE = 10
 _COUNTING_CHUNK_BYTES = 8 << 20
+_PARTIAL_SCORES = (
+    "doc_id long, n_tokens long, known long, emitted double, stepped double, rare array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -82,10 +85,9 @@ class ClassBigramModel:
             for chunk in chunks(batches):
                 yield _partial_scores(chunk, lexicon, class_of, steps, ends)
 
-        schema = "doc_id long, n_tokens long, known long, emitted double, stepped double, rare array<long>"
         partial = materialize(
             id_and_text(documents)
-            .mapInArrow(score_chunks, schema)
+            .mapInArrow(score_chunks, _PARTIAL_SCORES)
             .withColumn("row", F.monotonically_increasing_id())
         )
         # The tasks took every word that is not cached for unseen. This corrects the ones that were.
@@ -181,7 +183,9 @@ def _count_words(texts: DataFrame, endings: int) -> DataFrame:
     return partial.groupBy("word", "ending").agg(F.sum("count").alias("count"))
 
 
-def _lexicon_of(vocabulary: DataFrame, free_words: int, endings: int) -> tuple[_Lexicon, np.ndarray]:
+def _lexicon_of(
+    vocabulary: DataFrame, free_words: int, endings: int
+) -> tuple[_Lexicon, np.ndarray]:
     """The lexicon, and the number of distinct words in each unit."""
     spark = vocabulary.sparkSession
     limit = max(free_words, CACHED_WORDS.of(spark))
@@ -193,7 +197,8 @@ def _lexicon_of(vocabulary: DataFrame, free_words: int, endings: int) -> tuple[_
     def greatest_count_beyond(words: int) -> int:
         return int(levels[words_down_to > words].max(initial=0))
 
-    cached = vocabulary.where(F.col("count") > greatest_count_beyond(limit)).toArrow().sort_by("word")
+    frequent = vocabulary.where(F.col("count") > greatest_count_beyond(limit))
+    cached = frequent.toArrow().sort_by("word")
     counts = cached["count"].to_numpy()
     grouped_up_to = max(greatest_count_beyond(free_words), _MIN_COUNT_TO_MOVE_ALONE - 1)
     free = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts > grouped_up_to)]

@@ -59,7 +59,8 @@ def _blocks_needed(spark: SparkSession, counted: Column) -> Column:
     # So many blocks have about as many pairs as a shuffle has tasks.
     useful = math.isqrt(2 * settings.shuffle_partitions(spark)) + 1
     by_count = F.least(F.ceil(F.count_if(counted) / BLOCK_MEMBERS.of(spark)), F.lit(useful))
-    return F.greatest(by_count, F.ceil(F.sum(F.when(counted, F.col("bytes"))) / BLOCK_BYTES.of(spark)))
+    by_size = F.ceil(F.sum(F.when(counted, F.col("bytes"))) / BLOCK_BYTES.of(spark))
+    return F.greatest(by_count, by_size)
 
 
 def _block(deal: int, blocks: Column | str) -> Column:
@@ -68,9 +69,8 @@ def _block(deal: int, blocks: Column | str) -> Column:
 
 def _seat_outsiders(members: DataFrame, known: DataFrame) -> DataFrame:
     """Tiles in which those outside their group's largest component meet every other member."""
-    labelled = materialize(
-        members.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    )
+    component = F.coalesce("component", "doc_id")
+    labelled = materialize(members.join(known, "doc_id", "left").withColumn("component", component))
     largest = materialize(
         labelled.groupBy("group", "component")
         .count()

@@ -136,7 +136,9 @@ def _closing_time(sources: DataFrame, words: float) -> float:
     return ordered.agg(F.max((words - F.col("spent")) / remaining)).first()[0] or 0.0
 
 
-def _serve(entries: DataFrame, sources: DataFrame, words: float, epochs: int, seed: int) -> DataFrame:
+def _serve(
+    entries: DataFrame, sources: DataFrame, words: float, epochs: int, seed: int
+) -> DataFrame:
     """The turns that fit into the budget. Sums run over ranges, so no source needs one task."""
     turns = (
         entries.where(F.col("words") > 0)

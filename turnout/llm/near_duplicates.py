@@ -110,8 +110,8 @@ def drop_near_duplicates(
     kept = lookup(rows, affected.select("doc_id"), "doc_id", "left_anti")
     repeated = affected.where("kept").select("doc_id")
     if not repeated.isEmpty():
-        one_row = F.max_by("document", F.struct("document.text"))
-        kept = kept.union(lookup(rows, repeated, "doc_id", "left_semi").groupBy("doc_id").agg(one_row))
+        same_id = lookup(rows, repeated, "doc_id", "left_semi").groupBy("doc_id")
+        kept = kept.union(same_id.agg(F.max_by("document", F.struct("document.text"))))
     return kept.select("document.*")
 
 

@@ -39,6 +39,7 @@ def visible_lines(html: Column) -> Column:
     """
 
     def extract(pages: pa.Array) -> pa.Array:
-        return pa.array((_lines(page.as_py()) if page.is_valid else None for page in pages), pa.string())
+        texts = (_lines(page.as_py()) if page.is_valid else None for page in pages)
+        return pa.array(texts, pa.string())
 
     return F.arrow_udf(extract, "string")(F.make_valid_utf8(html))

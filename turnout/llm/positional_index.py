@@ -56,8 +56,8 @@ _MATCHES = pa.schema(
 
 def terms_of(text: Column) -> Column:
     """The terms of a text as the index sees them; none for null."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_TERM), 0)
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(_TERM), 0)
 
 
 def build_index(documents: DataFrame, folder: str) -> "PositionalIndex":
@@ -126,7 +126,7 @@ class PositionalIndex:
             return pa.Table.from_batches(found, _MATCHES)
 
         relevant = self.postings().join(wanted, "term")
-        probes = _route(phrases, materialize(relevant.select("block", "term", "segment", "frequency")))
+        probes = _route(phrases, materialize(relevant.drop("positions", "doc_ids")))
         return (
             relevant.groupBy("segment", "block")
             .cogroup(probes.groupBy("to_segment", "to_block"))

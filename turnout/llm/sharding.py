@@ -51,7 +51,7 @@ def shuffle_into_shards(
     copy = F.row_number().over(Window.partitionBy("block", "key").orderBy("key"))
     rank = F.row_number().over(Window.partitionBy("block").orderBy(F.xxhash64("key", "copy")))
     dealt = (
-        packed.select("row", (origin % blocks).alias("block"), F.xxhash64(F.lit(seed), content).alias("key"))
+        packed.withColumns({"block": origin % blocks, "key": F.xxhash64(F.lit(seed), content)})
         .repartition("block")
         .withColumn("copy", copy)
         .withColumn("rank", rank)

@@ -80,7 +80,7 @@ class TokenStore:
         return files.withColumn("file", F.concat(F.lit(f"{folder.uri}/"), "file"))
 
     def documents(self) -> DataFrame:
-        """Every document's ``doc_id``, ``start``, ``n_tokens`` and ``ids`` (little-endian uint32)."""
+        """Each ``doc_id`` with its ``start``, ``n_tokens`` and ``ids`` (little-endian uint32)."""
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -106,7 +106,7 @@ class TokenStore:
         # Files and positions meet by region, which makes the range lookup an equi-join.
         position, start = F.col("position").cast("long"), F.col("start")
         last = start + F.col("n_tokens") - 1
-        regions = F.sequence(quotient(start, _TOKENS_PER_REGION), quotient(last, _TOKENS_PER_REGION))
+        regions = F.sequence(*(quotient(end, _TOKENS_PER_REGION) for end in (start, last)))
         files = self.manifest().withColumn("region", F.explode(regions))
         return (
             positions.select(position, quotient(position, _TOKENS_PER_REGION).alias("region"))

@@ -74,7 +74,8 @@ class TextEncoder:
         if _can_be_cut(parsed):
             # In the byte-level alphabet, one character stands for one byte.
             sizes = {number: len(token) for token, number in parsed["model"]["vocab"].items()}
-            sizes |= {token["id"]: len(token["content"].encode()) for token in parsed["added_tokens"]}
+            for token in parsed["added_tokens"]:
+                sizes[token["id"]] = len(token["content"].encode())
             self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
         self._forget()
 
@@ -90,7 +91,8 @@ class TextEncoder:
         entries = self._entries(pieces.dictionary)[pieces.indices.to_numpy()]
         starts = self._offsets[entries]
         lengths = self._offsets[entries + 1] - starts
-        return self._ids[ranges(starts, lengths)], offsets_of(lengths)[np.searchsorted(cuts, bounds)]
+        first_pieces = np.searchsorted(cuts, bounds)
+        return self._ids[ranges(starts, lengths)], offsets_of(lengths)[first_pieces]
 
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.large_binary())
@@ -120,8 +122,7 @@ class TextEncoder:
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # One text a call keeps the tokenizer on the task's own core.
-        ids = [
-            self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts
-        ]
+        encode = self._tokenizer.encode_batch_fast
+        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
         offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
         return np.fromiter(chain.from_iterable(ids), np.uint32, offsets[-1]), offsets

@@ -28,6 +28,7 @@ from turnout.operators.joins import lookup
 from turnout.session import materialize
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_START = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
 _UNSAFE_IN_HEADER = re.compile(r"[\s\x00-\x1f\x7f]")
 
 _RECORDS = pa.schema(
@@ -182,7 +183,7 @@ def _record_id(capture: str) -> str:
 def _record_of(page: dict, date: str) -> tuple[dict[str, str], bytes]:
     """The headers and the block of a page's record."""
     payload = page["payload"]
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    http = f"{_HTTP_START}\r\nContent-Length: {len(payload)}\r\n\r\n"
     headers = {
         "WARC-Type": "revisit" if page["original"] else "response",
         "WARC-Record-ID": _record_id(page["capture"]),

@@ -63,7 +63,8 @@ def read_records(archive: BinaryIO) -> Iterator[Record]:
         try:
             content = io.BufferedReader(member)
             headers = _read_headers(content)
-            record = Record(offset, headers, _verified_payload(headers, _read_block(content, headers)))
+            block = _read_block(content, headers)
+            record = Record(offset, headers, _verified_payload(headers, block))
             offset, pending = offset + member.compressed_size(), member.leftover()
         except (DamagedRecord, zlib.error) as damage:
             record = Record(offset, headers, error=str(damage))

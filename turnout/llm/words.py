@@ -42,7 +42,7 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, separators: bytes = b"") -> "Words":
         """Lower-case A to Z, and split at ASCII white space and at any further ASCII separators."""
-        table = bytes(range(256)).lower().translate(bytes.maketrans(separators, b" " * len(separators)))
+        table = bytes.maketrans(separators, b" " * len(separators)).lower()
         data, bounds = flattened(texts)
         folded = binaries(np.frombuffer(data.tobytes().translate(table), np.uint8), bounds)
         pieces = pc.ascii_split_whitespace(folded.view(pa.large_string()))
