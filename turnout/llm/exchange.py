@@ -215,10 +215,9 @@ def _moved(
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for units, profiles, repeats in layout.profiles(batches, class_of, len(transitions)):
             rows = np.flatnonzero(movable[units] & profiles.any(axis=(1, 2)))
-            best = [
-                move_gains(transitions, class_of[units[row]], profiles[row], repeats[row]).argmax()
-                for row in rows
-            ]
+            options = zip(class_of[units[rows]], profiles[rows], repeats[rows], strict=True)
+            # Any class will do but the first, which is the boundary's.
+            best = [1 + move_gains(transitions, *option)[1:].argmax() for option in options]
             yield pa.record_batch({"unit": units[rows], "best": np.array(best, np.int64)})
 
     choices = counts.mapInArrow(choose, "unit long, best long").toArrow()
