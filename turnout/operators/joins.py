@@ -7,10 +7,8 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from turnout import settings
 from turnout.session import materialize
 
-# Any key outside the busiest 1,024 holds less than 0.1% of the rows.
-MAX_HOT_KEYS = 1024
-
 _BYTES_PER_FIELD = 8
+_SLIVER = 0.01
 
 
 def fits_broadcast(table: DataFrame, copies: int = 1) -> bool:
@@ -31,14 +29,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that are too frequent for one task, with their ``count``."""
-    return (
-        rows.groupBy(key)
-        .count()
-        .where(F.col("count") > settings.HOT_KEY_ROWS.of(rows.sparkSession))
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_HOT_KEYS)
-    )
+    """Every key that is too frequent for one task, with its ``count``.
+
+    A key that is a mere sliver of an average task's rows is not, however many rows that is. So
+    the number of hot keys is bounded by the number of tasks, and they may be broadcast.
+    """
+    spark = rows.sparkSession
+    counts = rows.groupBy(key).count()
+    frequent = materialize(counts.where(F.col("count") > settings.HOT_KEY_ROWS.of(spark)))
+    per_task = frequent.agg(F.sum("count") / settings.shuffle_partitions(spark)).scalar()
+    return frequent.where(F.col("count") > per_task * _SLIVER)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -59,11 +59,9 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFr
     """
     spark = rows.sparkSession
     tasks_needed = F.ceil(F.col("count") / settings.HOT_KEY_ROWS.of(spark))
-    spread = materialize(
-        hot_keys(rows, key).select(
-            F.col(key).alias("_hot_key"),
-            F.least(tasks_needed, F.lit(4 * settings.shuffle_partitions(spark))).alias("_ways"),
-        )
+    spread = hot_keys(rows, key).select(
+        F.col(key).alias("_hot_key"),
+        F.least(tasks_needed, F.lit(4 * settings.shuffle_partitions(spark))).alias("_ways"),
     )
     ways = F.coalesce("_ways", F.lit(1))
 
@@ -74,9 +72,3 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFr
     one_salt = salted(rows, F.spark_partition_id() % ways)
     every_salt = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
     return one_salt.join(every_salt, [key, "_salt"], how).drop("_salt")
-
-
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``keys`` in its columns; null equals null."""
-    same = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
-    return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), same, "left_semi")

@@ -28,39 +28,42 @@ class TimeSlices:
     An instant that holds many rows occurs as several equal cuts, and so spans several slices.
     """
 
-    keys: tuple = ()
+    hot: DataFrame | None = None
     cuts: tuple[int, ...] = ()
 
     @classmethod
     def of(cls, events: DataFrame, key: str, time: str) -> "TimeSlices":
-        """Plan slices for events. Both lists are bounded whatever the size of the data."""
+        """Plan slices for events. The hot keys stay a table, and the cuts are bounded in number."""
         spark = events.sparkSession
-        counts = dict(hot_keys(events.dropna(subset=[key, time]), key).collect())
-        if not counts:
+        counts = hot_keys(events.dropna(subset=[key, time]), key)
+        if not (hot_rows := counts.agg(F.sum("count")).first()[0]):
             return cls()
-        needed = math.ceil(sum(counts.values()) / settings.HOT_KEY_ROWS.of(spark))
+        needed = math.ceil(hot_rows / settings.HOT_KEY_ROWS.of(spark))
         slices = min(needed, 4 * settings.shuffle_partitions(spark), _MAX_SLICES)
+        hot = F.broadcast(materialize(counts.select(key, F.lit(True).alias("_hot"))))
         # As in Spark's range partitioning, a few drawn times place the cuts. Any cuts are correct.
-        share = min(1.0, _DRAWS_PER_SLICE * slices / sum(counts.values()))
-        drawn = events.where(F.col(key).isin(*counts)).sample(share, seed=0)
+        share = min(1.0, _DRAWS_PER_SLICE * slices / hot_rows)
+        drawn = events.join(hot, key, "left_semi").sample(share, seed=0)
         fractions = ", ".join(f"{number} / {slices}" for number in range(1, slices))
         cuts = F.expr(f"percentile(unix_micros({time}), array({fractions}))")
-        return cls(tuple(counts), tuple(sorted(map(int, drawn.agg(cuts).first()[0]))))
+        return cls(hot, tuple(sorted(map(int, drawn.agg(cuts).first()[0]))))
 
-    def is_hot(self, key: str) -> Column:
-        """Whether the row's key is sliced."""
-        return F.col(key).isin(*self.keys) if self.keys else F.lit(False)
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``_hot``, whether the row's key is sliced. ``first`` and ``last`` rely on it."""
+        if self.hot is None:
+            return rows.withColumn("_hot", F.lit(False))
+        return rows.join(self.hot, self.hot.columns[0], "left").fillna(False, "_hot")
 
-    def first(self, key: str, time: str) -> Column:
-        """The first slice that holds an instant."""
-        return self._count_cuts(key, lambda cut: cut < F.unix_micros(time))
+    def first(self, time: str) -> Column:
+        """The first slice that holds an instant; null stands for the beginning of time."""
+        return self._count_cuts(lambda cut: cut < F.unix_micros(time))
 
-    def last(self, key: str, time: str) -> Column:
+    def last(self, time: str) -> Column:
         """The last slice that holds an instant; null stands for the end of time."""
-        return self._count_cuts(key, lambda cut: cut <= F.coalesce(F.unix_micros(time), cut))
+        return self._count_cuts(lambda cut: cut <= F.coalesce(F.unix_micros(time), cut))
 
-    def _count_cuts(self, key: str, passed: Callable[[Column], Column]) -> Column:
-        if not self.keys:
+    def _count_cuts(self, passed: Callable[[Column], Column]) -> Column:
+        if not self.cuts:
             return F.lit(0)
         cuts = F.expr(f"array({', '.join(map(str, self.cuts))})")
         strides = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
@@ -69,7 +72,7 @@ class TimeSlices:
             further = count + stride
             return F.when(passed(F.try_element_at(cuts, further)), further).otherwise(count)
 
-        return F.when(self.is_hot(key), F.aggregate(F.lit(strides), F.lit(0), bisect)).otherwise(0)
+        return F.when(F.col("_hot"), F.aggregate(F.lit(strides), F.lit(0), bisect)).otherwise(0)
 
 
 def build_versions(
@@ -85,16 +88,17 @@ def build_versions(
         key, sequence, *named(valid_from=F.col(time), state=F.struct(*attributes))
     )
     slices = TimeSlices.of(saves, key, "valid_from")
+    saves = slices.mark(saves)
 
     def one_per_instant(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, [key, "valid_from"], [sequence])
 
     # Partitioning by key first lets the aggregate and the windows share one shuffle.
-    ordinary = one_per_instant(saves.where(~slices.is_hot(key)).repartition(key))
+    ordinary = one_per_instant(saves.where("NOT _hot").repartition(key))
     versions = _number_runs(ordinary, [key])
-    if slices.keys:
-        hot = one_per_instant(saves.where(slices.is_hot(key)))
-        sliced = hot.withColumn("slice", slices.first(key, "valid_from"))
+    if slices.cuts:
+        hot = one_per_instant(saves.where("_hot"))
+        sliced = hot.withColumn("slice", slices.first("valid_from"))
         runs = materialize(_number_runs(sliced, [key, "slice"]))
         versions = versions.unionByName(_join_slices(runs, key))
     is_current = F.isnull("valid_to").alias("is_current")
@@ -174,16 +178,16 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, name:
     slices = TimeSlices.of(probes.select(key, "_at").union(starts.select(key, "_at")), key, "_at")
 
     # Rows that can match nothing, or share a crowded instant, are dealt out by input partition.
-    first, last = slices.first(key, "_at"), slices.last(key, "_at")
+    first, last = slices.first("_at"), slices.last("_at")
     origin = F.spark_partition_id()
     probe_slice = F.when(F.isnull(key) | F.isnull("_at"), origin).otherwise(
         first + origin % (last - first + 1)
     )
-    covered = F.explode(F.sequence(first, slices.last(key, "valid_to")))
+    covered = F.explode(F.sequence(first, slices.last("valid_to")))
     events = stack(
         [
-            probes.withColumn("_slice", probe_slice),
-            starts.select(
+            slices.mark(probes).withColumn("_slice", probe_slice),
+            slices.mark(starts).select(
                 key, "_at", *named(_slice=covered, _version=F.struct(*versions.drop(key).columns))
             ),
         ]
