@@ -236,3 +236,34 @@ def test_later_outcomes_do_not_change_any_risk(spark, strained, awkward_dir):
         for mart in (clean_appointments(spark, awkward_dir), flipped)
     )
     assert original and original == changed
+
+
+def test_one_extreme_age_does_not_stop_the_fit_short(spark, medium_dir):
+    mart = clean_appointments(spark, medium_dir)
+    outlier = layers.to_mart(frame(spark, [appointment(0, age=2**31 - 1)]))
+    # The odds fall with age, so the optimum explains the attended outlier at no cost.
+    expected = keyed(logistic.odds_ratios(mart), "term", "odds_ratio")
+    assert expected["age_decades"] < 0.95
+    found = keyed(logistic.odds_ratios(mart.union(outlier)), "term", "odds_ratio")
+    assert found == pytest.approx(expected, rel=1e-6)
+
+
+def test_a_fit_that_has_not_converged_gives_no_coefficients(spark, small_dir, monkeypatch, caplog):
+    monkeypatch.setattr(logistic, "_ATTEMPTS", [(1e-7, 1)])
+    ratios = keyed(queries.no_show_odds_ratios(spark, small_dir), "term", "odds_ratio")
+    assert set(ratios.values()) == {None}
+    assert "has not converged" in caplog.text
+
+
+def test_the_area_under_the_curve_tells_close_scores_apart(spark):
+    columns = {"no_show": "boolean", "risk": "double", "baseline": "double"}
+    rows = (dict(zip(columns, row)) for row in [(True, 0.200004, 0.2), (False, 0.200001, 0.2)])
+    quality = risk.held_out_quality(frame(spark, rows, columns))
+    assert keyed(quality, "predictor", "area_under_roc") == {"risk": 1.0, "baseline": 0.5}
+
+
+def test_large_clinics_enter_the_likelihood_with_their_exact_counts(spark, monkeypatch):
+    sizes, fit = [], smoothing._Likelihood
+    monkeypatch.setattr(smoothing, "_Likelihood", lambda *t: sizes.extend(t[1]) or fit(*t))
+    smoothing.fit_prior(spark.range(2).selectExpr("1000000 + id AS appointments", "1L AS no_shows"))
+    assert sorted(sizes) == [1, 999_999, 1_000_000, 1_000_000, 1_000_001]

@@ -6,6 +6,7 @@ the same means as all appointments together. The weights are log-linear in the c
 for the inverse chance of being on that side, and never see the outcome.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -24,9 +25,11 @@ from turnout.session import concurrently
 # A slight penalty keeps the weights finite when a side cannot be balanced exactly.
 _RIDGE = 1e-3
 _TOLERANCE = 1e-4
-_MAX_STEPS = 50
+_SHORTEST_STEP = 1e-15
 _MAX_LOG_WEIGHT = 200
 
+log = logging.getLogger(__name__)
+
 
 def covariates() -> dict[str, Column]:
     """What the two sides are balanced on."""
@@ -114,8 +117,8 @@ def _fit_side(cells: DataFrame, values: list[Column]) -> Column:
     """Weights that sum to 1 over a side's rows and bring the means of ``values`` to 0.
 
     This is Newton's method on the convex logarithm of the weights' sum, halving any step that
-    raises it. Measuring from the side's own means lets a covariate that never varies on this side,
-    and so cannot be balanced, leave the weights alone.
+    does not lower it, until the gradient vanishes. Measuring from the side's own means lets a
+    covariate that never varies on this side, and so cannot be balanced, leave the weights alone.
     """
     moments = _measure(cells, values)
     if moments is None:
@@ -123,14 +126,15 @@ def _fit_side(cells: DataFrame, values: list[Column]) -> Column:
     offset = moments.means
     centred = [value - float(mean) for value, mean in zip(values, offset, strict=True)]
     tilt, gradient, lowest, length = np.zeros(len(values)), offset, np.log(moments.mass), 1.0
-    for _ in range(_MAX_STEPS):
-        if np.abs(gradient).max() < _TOLERANCE:
+    while (imbalance := np.abs(gradient).max()) >= _TOLERANCE:
+        if length < _SHORTEST_STEP:
+            log.warning("the weights leave an imbalance of %g standard deviations", imbalance)
             break
         curvature = moments.covariance + _RIDGE * np.eye(len(values))
         trial = tilt - length * np.linalg.solve(curvature, gradient)
         tried = _measure(cells, centred, trial)
         objective = np.log(tried.mass) + trial @ (offset + _RIDGE / 2 * trial)
-        if objective > lowest:
+        if not objective < lowest:
             length /= 2
         else:
             tilt, moments, lowest, length = trial, tried, objective, 1.0

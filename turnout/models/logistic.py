@@ -1,5 +1,6 @@
 """Logistic regression of the outcome, and the odds ratios that it gives."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.ml.feature import VectorAssembler
@@ -14,6 +15,14 @@ from turnout.session import materialize
 
 INTERCEPT = "intercept"
 
+# The step size at which each attempt at a fit stops, and its number of iterations.
+_ATTEMPTS = ((1e-7, 25), (1e-13, 200))
+
+# The gradient per appointment below which a fit is at its optimum.
+_FLAT = 1e-7
+
+log = logging.getLogger(__name__)
+
 
 def indicator(condition: Column) -> Column:
     """1 where the condition holds, and 0 where it fails or is unknown."""
@@ -32,7 +41,11 @@ def count_cells(rows: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
 
 
 def fit_logistic(cells: DataFrame, penalty: float = 0.0) -> dict[str, float] | None:
-    """Maximum-likelihood coefficients by term, or None unless both outcomes occur."""
+    """Maximum-likelihood coefficients by term; None without both outcomes or an optimum.
+
+    Spark stops once its steps are small, which one extreme value can bring about far from the
+    optimum. So a fit counts only if its gradient vanishes, and otherwise is pursued further.
+    """
     appointments, no_shows = cells.agg(F.sum("appointments"), F.sum("no_shows")).first()
     if not no_shows or no_shows == appointments:
         return None
@@ -41,10 +54,29 @@ def fit_logistic(cells: DataFrame, penalty: float = 0.0) -> dict[str, float] | N
         cells.selectExpr("*", "no_shows / appointments AS label")
     )
     regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="appointments", regParam=penalty, tol=1e-7
+        family="binomial", weightCol="appointments", regParam=penalty
+    )
+    for least_step, iterations in _ATTEMPTS:
+        model = regression.setTol(least_step).setMaxIter(iterations).fit(examples)
+        fitted = {INTERCEPT: model.intercept, **dict(zip(terms, map(float, model.coefficients)))}
+        if _steepest_slope(cells, fitted, penalty) < _FLAT * appointments:
+            return fitted
+    log.warning("the logistic model has not converged after %d iterations", iterations)
+    return None
+
+
+def _steepest_slope(cells: DataFrame, coefficients: Mapping[str, float], penalty: float) -> float:
+    """The largest part of the log-likelihood's gradient, under the penalty as Spark applies it."""
+    values = {name: "1" if name == INTERCEPT else name for name in coefficients}
+    log_odds = " + ".join(f"{values[name]} * double('{coefficients[name]}')" for name in values)
+    information = "sum(appointments * chance * (1 - chance))"
+    slopes = (
+        f"abs(sum((no_shows - appointments * chance) * {value})"
+        f" - {information} * double('{penalty * coefficients[name] * (name != INTERCEPT)}'))"
+        for name, value in values.items()
     )
-    model = regression.fit(examples)
-    return {INTERCEPT: model.intercept, **dict(zip(terms, map(float, model.coefficients)))}
+    chances = cells.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS chance")
+    return chances.selectExpr(f"array_max(array({', '.join(slopes)}))").first()[0]
 
 
 def odds_ratios(mart: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ _TRAINING = "is_past AND no_show IS NOT NULL"
 _PENALTY = 1e-4
 _MAX_LOG_ODDS = 20
 _MAX_EFFECT_VARIANCE = 4.0
-_SCORE_DECIMALS = 5
+_SCORE_BANDS = 65_536
 
 
 def _terms() -> dict[str, Column]:
@@ -119,35 +119,37 @@ def _add_effect(rows: DataFrame, effects: DataFrame) -> DataFrame:
 
 
 def held_out_quality(scores: DataFrame) -> DataFrame:
-    """Mean log loss and area under the ROC curve of the model and of the baseline.
+    """Mean log loss and exact area under the ROC curve of the model and of the baseline.
 
-    The curve is drawn through scores at five decimals, so it has at most 100,001 points.
+    The area counts the pairs in which the missed visit scores higher, ties as half. Scores are cut
+    into narrow bands only to share out that count: pairs within a band are compared by exact score,
+    and the others by their bands.
     """
     missed, score = F.col("no_show"), F.col("score")
     likelihood = F.greatest(F.when(missed, score).otherwise(1 - score), F.lit(1e-15))
+    no_shows, attended, loss = F.count_if(missed), F.count_if(~missed), -F.sum(F.log(likelihood))
     levels = (
         scores.dropna(subset="no_show")
         .unpivot("no_show", ["risk", "baseline"], "predictor", "score")
         .dropna(subset="score")
-        .groupBy("predictor", F.rint(score * 10**_SCORE_DECIMALS).alias("level"))
-        .agg(
-            *named(
-                no_shows=F.count_if(missed),
-                attended=F.count_if(~missed),
-                loss=-F.sum(F.log(likelihood)),
-            )
-        )
+        .groupBy("predictor", F.floor(score * _SCORE_BANDS).alias("band"), "score")
+        .agg(*named(no_shows=no_shows, attended=attended, loss=loss, wins=no_shows / 2 * attended))
     )
-    no_shows, attended = F.sum("no_shows"), F.sum("attended")
-    at_or_below = attended.over(Window.partitionBy("predictor").orderBy("level"))
+    totals = _add_wins(_add_wins(levels, ["predictor", "band"], "score"), ["predictor"], "band")
+    return totals.selectExpr(
+        "predictor",
+        "no_shows + attended AS appointments",
+        "loss / (no_shows + attended) AS log_loss",
+        "try_divide(wins, double(no_shows) * attended) AS area_under_roc",
+    )
+
+
+def _add_wins(levels: DataFrame, groups: list[str], order: str) -> DataFrame:
+    """Sum ordered levels by group, adding the pairs that a level wins against those below it."""
+    below = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    beaten = F.zeroifnull(F.sum("attended").over(below)).cast("double")
     return (
-        levels.withColumn("wins", F.col("no_shows") * (at_or_below - F.col("attended") / 2))
-        .groupBy("predictor")
-        .agg(
-            *named(
-                appointments=no_shows + attended,
-                log_loss=F.sum("loss") / (no_shows + attended),
-                area_under_roc=F.try_divide(F.sum("wins"), no_shows.cast("double") * attended),
-            )
-        )
+        levels.withColumn("wins", F.col("wins") + F.col("no_shows") * beaten)
+        .groupBy(*groups)
+        .agg(*(F.sum(name).alias(name) for name in ("no_shows", "attended", "loss", "wins")))
     )

@@ -20,8 +20,6 @@ from turnout.session import materialize
 
 STRENGTHS = (1.0, 1000.0)
 
-_SIZE_RESOLUTION = 10_000
-
 
 class Prior(NamedTuple):
     """A beta distribution, by its mean and the sum of its two shape parameters."""
@@ -44,16 +42,15 @@ def fit_prior(clinics: DataFrame) -> Prior:
     """The maximum-likelihood prior of clinics' ``appointments`` and ``no_shows``.
 
     The likelihood depends only on how many clinics have each count of no-shows, of attended
-    visits and of appointments, so only those tallies leave Spark. Counts within 0.01% of each
-    other are pooled at their mean. That is exact below 10,000, changes nothing visible above, and
-    bounds the tallies for any number of clinics; in practice there are a few hundred.
+    visits and of appointments, so only those tallies leave Spark. Distinct counts add up to no
+    more than the N appointments, so there are at most sqrt(2 N) of each kind.
     """
     tallies = (
         clinics.selectExpr("no_shows", "appointments - no_shows AS attended", "appointments")
         .unpivot([], None, "kind", "size")
         .where("size > 0")
-        .groupBy("kind", F.floor(F.log("size") * _SIZE_RESOLUTION))
-        .agg(*named(size=F.avg("size"), count=F.count("*")))
+        .groupBy("kind", "size")
+        .count()
         .toArrow()
     )
     kind, size, count = (tallies[name].to_numpy() for name in ("kind", "size", "count"))
@@ -113,8 +110,10 @@ def _falling_root(function: Callable[[float], float], low: float, high: float) -
 
 
 def _digamma(x: np.ndarray) -> np.ndarray:
-    """The derivative of lgamma: its asymptotic series, after twelve steps of its recurrence."""
+    """The derivative of lgamma: its asymptotic series, after its recurrence for small values."""
     steps = np.arange(12)
-    far = x + len(steps)
+    small = x < len(steps)
+    far = x + len(steps) * small
     series = np.log(far) - 0.5 / far - np.polyval([-1 / 240, 1 / 252, -1 / 120, 1 / 12, 0], far**-2)
-    return series - (1 / (x[:, None] + steps)).sum(axis=1)
+    series[small] -= (1 / (x[small, None] + steps)).sum(axis=1)
+    return series
