@@ -217,6 +217,20 @@ def test_copies_and_misses_of_the_same_day_are_not_prior_no_shows(spark):
     assert sorted(found.collect()) == [(0, 2, 1, 0.5), (1, 1, 0, 0.0)]
 
 
+def test_every_count_of_prior_no_shows_is_shown_and_placeholders_apart(spark):
+    misses = [{"appointment_day": at(f"2024-07-0{day}"), "no_show": "Yes"} for day in range(1, 9)]
+    raw = raw_of(spark, *misses, *({**miss, "patient_id": 999999999.0} for miss in misses))
+    found = evidence.rate_by_prior_no_shows(to_mart(raw))
+    assert keyed(found, "prior_no_shows", "appointments") == {**dict.fromkeys(range(8), 1), None: 8}
+
+
+def test_a_decomposed_accent_finds_its_site_and_a_missing_one_does_not(spark):
+    sites = frame(spark, [{"clinic": "V\u00e9lo"}], schemas.SITES)
+    raw = raw_of(spark, {"clinic": "ve\u0301lo"}, {"clinic": "Velo"})
+    unlisted = clinic_names.unlisted_clinics(raw, sites)
+    assert keyed(unlisted, "clinic", "likely_site") == {"ve\u0301lo": "V\u00e9lo", "Velo": None}
+
+
 def test_a_site_is_suggested_only_when_it_is_the_one_match(spark):
     sites = frame(spark, ({"clinic": name} for name in ("North", "East", "EAST")), schemas.SITES)
     raw = raw_of(spark, *({"clinic": name} for name in ("North", "NORTH ", "east", "Van", None)))

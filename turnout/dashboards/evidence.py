@@ -1,4 +1,6 @@
-"""How far a difference in no-show rates can be believed: chance, confounding and repeat patients."""
+"""How far a difference in rates can be believed: chance, confounding and repeat patients."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +13,9 @@ from turnout.operators.frames import named, subtotals, with_totals
 # The standard normal quantile of a two-sided 95% interval.
 Z_95 = 1.96
 
+# The numbers that the scheduling system enters for a patient who is not known.
+PLACEHOLDER_PATIENTS = (999_999_999,)
+
 ADJUSTMENTS = {
     "nothing": (),
     "lead_time": ("lead",),
@@ -81,20 +86,24 @@ def pooled_reminder_effect(mart: DataFrame) -> DataFrame:
     )
 
 
-def rate_by_prior_no_shows(mart: DataFrame, top_bin: int = 5) -> DataFrame:
+def rate_by_prior_no_shows(
+    mart: DataFrame, placeholders: Collection[int] = PLACEHOLDER_PATIENTS
+) -> DataFrame:
     """The no-show rate by how many visits the patient had missed on earlier dates.
 
-    The last bin holds ``top_bin`` and more. Each appointment counts once, so that a row exported
-    twice is not a second miss. The window sees one row per patient and day of the calendar.
+    A placeholder number stands for many people, so its visits are reported apart, under a null
+    count. Each appointment counts once, so that a row exported twice is not a second miss. The
+    window sees one row per patient and day of the calendar.
     """
     visits = mart.dropna(subset=["patient_id", "no_show"]).select(
         "appointment_id", "patient_id", utc_day("appointment_at").alias("day"), "no_show"
     )
     in_order = Window.partitionBy("patient_id").orderBy("day")
     earlier = F.sum("no_shows").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_one_person = ~F.col("patient_id").isin(list(placeholders))
     return (
         no_show_rates(visits.distinct(), "patient_id", "day")
-        .withColumn("prior_no_shows", F.least(F.zeroifnull(earlier), F.lit(top_bin)))
+        .withColumn("prior_no_shows", F.when(is_one_person, F.zeroifnull(earlier)))
         .groupBy("prior_no_shows")
         .agg(*named(appointments=F.sum("appointments"), no_shows=F.sum("no_shows")))
         .withColumn("no_show_rate", F.col("no_shows") / F.col("appointments"))

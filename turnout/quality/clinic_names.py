@@ -12,13 +12,14 @@ from turnout.operators.frames import named
 
 
 def _spelling(name: str) -> Column:
-    return F.lower(F.trim(name)).alias("spelling")
+    return F.collate(F.trim(name), "UNICODE_CI").alias("spelling")
 
 
 def unlisted_clinics(raw: DataFrame, sites: DataFrame) -> DataFrame:
     """Each unlisted name with its rows, the dates on which it was booked, and a ``likely_site``.
 
-    A site is suggested if it is the only one that differs just in case or in surrounding spaces.
+    A site is suggested if it is the only one that differs just in case, in surrounding spaces or in
+    how Unicode composes its accents.
     """
     booked = utc_date("scheduled_day")
     usage = named(row_count=F.count("*"), first_booked=F.min(booked), last_booked=F.max(booked))

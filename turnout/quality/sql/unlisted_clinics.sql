@@ -7,5 +7,6 @@ WITH used AS (
     GROUP BY clinic
 )
 SELECT *, (SELECT if(count(*) = 1, min(site.clinic), NULL) FROM clinic_sites AS site
-           WHERE lower(trim(site.clinic, ' ')) = lower(trim(used.clinic, ' '))) AS likely_site
+           WHERE nfc_normalize(lower(trim(site.clinic, ' ')))
+               = nfc_normalize(lower(trim(used.clinic, ' ')))) AS likely_site
 FROM used
