@@ -62,6 +62,7 @@ def test_patient_numbers_are_repaired(spark):
 def test_repair_uses_the_shortest_decimal(spark):
     draw = random.Random(0)
     numbers = [draw.randrange(10 ** draw.randint(6, 16)) / 10**5 for _ in range(5000)]
+    numbers += [sign * 2.0**-power for power in range(1, 60) for sign in (1, -3)]
     expected = [int(f"{Decimal(repr(x)).normalize():f}".replace(".", "")) for x in numbers]
     assert evaluate(spark, repaired_id, "double", numbers) == expected
 
@@ -109,6 +110,10 @@ def test_clip_keeps_null(spark):
                 "2024-06-10T08:00:00Z": at("2024-06-10 08:00"),
                 "2024-06-10T08:00:00.25-05:00": at("2024-06-10 13:00:00.25"),
                 "2024-06-10T08:00+0530": at("2024-06-10 02:30"),
+                "20240610T080000Z": at("2024-06-10 08:00"),
+                "20240610T080000,5-05": at("2024-06-10 13:00:00.5"),
+                "20240610T0800Z": at("2024-06-10 08:00"),
+                "2024-0610T08:00:00Z": None,
                 "2024-06-10T08:00:00": None,
                 "2024-06-10": None,
                 "2024-02-30T08:00:00Z": None,

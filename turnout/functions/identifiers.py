@@ -28,5 +28,13 @@ def repaired_id(number: Column) -> Column:
     Without its point, a fractional number is just its significant digits, whether Spark prints
     it plainly or with an exponent.
     """
-    digits = F.regexp_replace(number.cast("string"), r"(\.0)?E.*|\.", "")
+    digits = F.regexp_replace(_shortest(number), r"\.?0*[Ee].*|\.", "")
     return F.when(is_fractional(number), digits.try_cast("bigint")).otherwise(whole_id(number))
+
+
+def _shortest(number: Column) -> Column:
+    """The number as text. Java 17 prints some tiny powers of two with one digit too many."""
+    printed, sixteen_digits = number.cast("string"), F.format_string("%.15e", number)
+    overlong = (F.abs(number) < 1e-3) & printed.rlike(r"\.\d{16}")
+    suffice = sixteen_digits.try_cast("double") == number
+    return F.when(overlong & suffice, sixteen_digits).otherwise(printed)

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 _INTEGER = r"^[+-]?\d+\z"
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
-_ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# An ISO 8601 calendar date and time, with or without separators. Week dates are not understood.
+_ISO_INSTANT = (
+    r"^(\d{4})(-?)(\d\d)\2(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
+)
 
 _FORMS = {"int": _INTEGER, "bigint": _INTEGER, "double": _DECIMAL, "timestamp": _ISO_INSTANT}
 
@@ -24,7 +27,8 @@ def parse_text(text: Column, data_type: str) -> Column:
         return text
     value = text.try_cast(data_type)
     if data_type == "timestamp":
-        with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
+        spelt_out = F.regexp_replace(text, _ISO_INSTANT, "$1-$3-$4T$5:$6:$7.$8$9")
+        with_seconds = F.replace(spelt_out, F.lit(":."), F.lit(":00"))
         value = F.coalesce(value, with_seconds.try_cast(data_type))
     return F.when(text.rlike(_FORMS[data_type]), value)
 
