@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, keyed, plan_of, records
 from turnout.functions.exact import sortable_fraction
 from turnout.operators.frames import subtotals
 from turnout.operators.histograms import fraction_histogram, histogram
-from turnout.operators.joins import fits_broadcast, lookup
+from turnout.operators.joins import fits_broadcast, hot_keys, lookup
 from turnout.operators.quantiles import QUARTILES, describe
 from turnout.operators.ranking import number_rows, rank_descending
 from turnout.operators.timelines import TimeSlices, build_versions, join_as_of
@@ -56,8 +56,10 @@ def test_quartiles_are_exact_however_many_passes_they_take(spark, cells):
             assert found[name] == pytest.approx(np.nanquantile(values, fraction), rel=3e-16, abs=0)
 
 
-def test_the_deviation_of_large_close_values_keeps_its_digits(spark):
-    ids = spark.range(20_000).selectExpr("1000000000000000 + id * id % 1009 AS id")
+@pytest.mark.parametrize("first, stop", [(0, 20_000), (-5000, 20_000), (0, 25_000)])
+def test_the_deviation_of_large_close_values_keeps_its_digits_among_nulls(spark, first, stop):
+    value = "if(id BETWEEN 0 AND 19999, 1000000000000000 + id * id % 1009, NULL) AS id"
+    ids = spark.range(first, stop).selectExpr(value)
     exact = statistics.stdev(number * number % 1009 for number in range(20_000))
     assert describe(ids).first().stddev == pytest.approx(exact, rel=1e-12)
 
@@ -126,6 +128,13 @@ def test_lookup_spreads_a_hot_key(wide, hot):
     assert largest_share(lookup(rows, table, "key")) < 0.15
 
 
+def test_every_key_that_could_slow_a_task_is_hot_however_many_there_are(wide):
+    rows = wide.range(1500 * 30).selectExpr("id % 1500 AS key")
+    assert hot_keys(rows, "key").count() == 1500
+    giant = wide.range(100_000).selectExpr("-1L AS key")
+    assert hot_keys(rows.union(giant), "key").collect() == [(-1, 100_000)]
+
+
 def test_broadcast_size_counts_the_bytes_of_text(spark):
     few_rows = spark.range(40)
     assert fits_broadcast(few_rows.withColumn("name", F.lit("short")))
@@ -161,7 +170,7 @@ def walk_versions(saves: list[dict]) -> list[tuple]:
 def test_versions_are_the_same_when_a_timeline_is_sliced(strained, stickiness):
     saves = random_saves(3, stickiness)
     rows = frame(strained, saves, SAVES)
-    assert 1 in TimeSlices.of(rows, "key", "at").keys
+    assert (1, True) in TimeSlices.of(rows, "key", "at").hot.collect()
     versions = build_versions(rows, "key", "at", "sequence", ["state"]).orderBy("key", "version")
     assert [tuple(row.values()) for row in records(versions)] == walk_versions(saves)
 

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from turnout.functions import extract
 from turnout.functions.buckets import Buckets
 from turnout.functions.exact import half_even, percent, rounded_ratio, wide
-from turnout.functions.times import MICROS_PER_DAY
+from turnout.functions.times import MICROS_PER_DAY, is_utc_midnight
 from turnout.operators.frames import (
+    WEIGHT,
     aggregate_rows,
+    counter,
     fill_categories,
     literal_rows,
     named,
@@ -33,10 +35,34 @@ REMINDER_BUCKETS = Buckets(
 LONGEST_PLAUSIBLE_LEAD_DAYS = 9999
 
 
-def _outcomes_by(raw: DataFrame, key: Column | str) -> DataFrame:
-    counts = raw.groupBy(key).agg(
-        *named(appointments=F.count("*"), no_shows=F.count_if(extract.missed()))
+def rate_cells(raw: DataFrame) -> DataFrame:
+    """One weighted row for each kind of appointment, which most reports here take for ``raw``.
+
+    Kinds differ in clinic, reminder, outcome and flags, in being of age 0, and in the class of
+    their lead. A kind keeps the times of its longest lead. That serves every report but
+    ``rate_by_flag``, ``rate_by_lead_bucket`` and segments of one's own.
+    """
+    lead = extract.lead_micros()
+    lead_class = (
+        F.signum(lead),
+        lead > MICROS_PER_DAY,
+        REMINDER_BUCKETS.position(lead, unit=MICROS_PER_DAY),
+        extract.is_dated_before_booking(),
+        is_utc_midnight("appointment_day"),
+    )
+    kept = ("clinic", "sms_reminder", "no_show", *FLAGS, "age")
+    times = F.max_by(F.struct("scheduled_day", "appointment_day"), lead).alias("times")
+    return (
+        raw.withColumn("age", F.when(F.col("age") == 0, 0))
+        .groupBy(*kept, *lead_class)
+        .agg(times, F.count("*").alias(WEIGHT))
+        .select(*kept, "times.*", WEIGHT)
     )
+
+
+def _outcomes_by(raw: DataFrame, key: Column | str) -> DataFrame:
+    count = counter(raw)
+    counts = raw.groupBy(key).agg(*named(appointments=count(), no_shows=count(extract.missed())))
     return counts.withColumn("no_show_rate_pct", percent("no_shows", "appointments"))
 
 
@@ -62,19 +88,20 @@ def rate_by_sms(raw: DataFrame) -> DataFrame:
 
 def segment_vs_overall(raw: DataFrame, segments: Mapping[str, Column] | None = None) -> DataFrame:
     """Outcomes of named segments, which may overlap, beside the overall rate."""
+    count = counter(raw)
     segments = segments or {
         "negative_lead": extract.has_negative_lead(),
         "newborn_low_income": F.expr("age = 0 AND low_income = 1"),
     }
     missed = extract.missed()
-    overall = percent(F.count_if(missed), F.count("*"))
+    overall = percent(count(missed), count())
     counts = aggregate_rows(
         raw,
         (
             {
                 "segment": name,
-                "appointments": F.count_if(member),
-                "no_shows": F.count_if(member & missed),
+                "appointments": count(member),
+                "no_shows": count(member & missed),
                 "overall_rate_pct": overall,
             }
             for name, member in segments.items()
@@ -115,6 +142,7 @@ def negative_lead_crosstab(raw: DataFrame) -> DataFrame:
 
 def _flag_sides(raw: DataFrame, flags: tuple[str, ...]) -> DataFrame:
     """Rows and no-shows without and with each indicator; other codes are on neither side."""
+    count = counter(raw)
     missed = extract.missed()
 
     def sides(flag: str) -> dict[str, object]:
@@ -122,10 +150,10 @@ def _flag_sides(raw: DataFrame, flags: tuple[str, ...]) -> DataFrame:
         absent, present = value == 0, value > 0 if flag == "disability" else value == 1
         return {
             "flag": flag,
-            "rows_without": F.count_if(absent),
-            "rows_with": F.count_if(present),
-            "missed_without": F.count_if(absent & missed),
-            "missed_with": F.count_if(present & missed),
+            "rows_without": count(absent),
+            "rows_with": count(present),
+            "missed_without": count(absent & missed),
+            "missed_with": count(present & missed),
         }
 
     return aggregate_rows(raw, map(sides, flags))
@@ -184,13 +212,14 @@ def booked_ahead(raw: DataFrame, days: int = 1) -> DataFrame:
 
 def rate_by_lead_bucket_sms(raw: DataFrame) -> DataFrame:
     """Rates without and with a reminder side by side, in seven ranges of leads over one day."""
+    count = counter(raw)
     missed = extract.missed()
-    counts = {"appointments": F.count("*"), "no_shows": F.count_if(missed)}
+    counts = {"appointments": count(), "no_shows": count(missed)}
     shown = []
     for code, side in enumerate(("no_sms", "sms")):
         on_side = F.col("sms_reminder") == code
         appointments, no_shows = f"{side}_appointments", f"{side}_no_shows"
-        counts |= {appointments: F.count_if(on_side), no_shows: F.count_if(on_side & missed)}
+        counts |= {appointments: count(on_side), no_shows: count(on_side & missed)}
         shown += [appointments, no_shows, percent(no_shows, appointments).alias(f"{side}_rate_pct")]
     position = REMINDER_BUCKETS.position(extract.lead_micros(), unit=MICROS_PER_DAY)
     observed = booked_ahead(raw).groupBy(position.alias("bucket_order")).agg(*named(**counts))
@@ -208,8 +237,9 @@ def rate_by_lead_bucket_sms(raw: DataFrame) -> DataFrame:
 
 def long_lead_tail(raw: DataFrame) -> DataFrame:
     """One row: how many of the leads over one day exceed 90 days, and the longest."""
+    count = counter(raw)
     lead = extract.lead_micros()
-    leads, tail = F.count("*"), F.count_if(lead > 90 * MICROS_PER_DAY)
+    leads, tail = count(), count(lead > 90 * MICROS_PER_DAY)
     return booked_ahead(raw).agg(
         *named(
             leads_over_one_day=leads,
@@ -222,11 +252,12 @@ def long_lead_tail(raw: DataFrame) -> DataFrame:
 
 def negative_lead_by_clinic(raw: DataFrame) -> DataFrame:
     """Each clinic's share of negative leads, against the unweighted mean over clinics."""
-    negative = F.count_if(extract.has_negative_lead())
+    count = counter(raw)
+    negative = count(extract.has_negative_lead())
     counts = (
         raw.where(F.isnotnull("clinic"))
         .groupBy("clinic")
-        .agg(*named(appointments=F.count("*"), negative_leads=negative))
+        .agg(*named(appointments=count(), negative_leads=negative))
     )
     tenths = half_even(F.col("negative_leads") * 1000, "appointments")
     return with_totals(

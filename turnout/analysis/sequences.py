@@ -78,12 +78,16 @@ def visit_count_intervals(raw: DataFrame) -> DataFrame:
     )
 
 
-def busiest_patient_history(raw: DataFrame, visits: DataFrame) -> DataFrame:
-    """All rows of the patient with the most ``visits``, in order; the lowest id wins a tie."""
+def is_busiest_patient(visits: DataFrame) -> Column:
+    """Whether a row belongs to the patient with the most ``visits``; the lowest id wins a tie."""
     ranked = visits.orderBy(F.desc("visits"), "patient_id")
-    busiest = [row.patient_id for row in ranked.take(1)]
+    return F.col("patient_id").isin([row.patient_id for row in ranked.take(1)])
+
+
+def busiest_patient_history(raw: DataFrame, visits: DataFrame) -> DataFrame:
+    """All rows of the patient with the most ``visits``, in order."""
     order = [F.asc_nulls_last("appointment_day"), "appointment_id"]
-    return number_rows(raw.where(F.col("patient_id").isin(busiest)), order, "visit_no")
+    return number_rows(raw.where(is_busiest_patient(visits)), order, "visit_no")
 
 
 def _first_and_last(attributes: Sequence[str]) -> list[Column]:

@@ -1,6 +1,6 @@
 """Shaping of aggregates into reports: fixed rows, missing categories and grand totals."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import chain
 
@@ -12,6 +12,18 @@ from pyspark.sql.types import StructType
 
 from turnout.session import materialize
 
+# A row with this column stands for so many rows.
+WEIGHT = "row_weight"
+
+Counter = Callable[..., Column]
+
+
+def counter(rows: DataFrame) -> Counter:
+    """An aggregate that counts all rows, or those that meet a condition, by any ``WEIGHT``."""
+    if WEIGHT not in rows.columns:
+        return lambda counted=True: F.count_if(F.lit(counted))
+    return lambda counted=True: F.zeroifnull(F.sum(F.when(F.lit(counted), F.col(WEIGHT))))
+
 
 def named(**columns: object) -> list[Column]:
     """Columns, or literals, aliased by their keywords."""

@@ -9,28 +9,29 @@ pass is a scan that shuffles only cell counts, and shrinks the range tens of tho
 import math
 import sys
 from collections.abc import Sequence
-from statistics import median_low
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.identifiers import without_nan
-from turnout.operators.frames import aggregate_rows, literal_rows, named
+from turnout.operators.frames import WEIGHT, Counter, aggregate_rows, counter, literal_rows, named
 from turnout.session import materialize
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 CELLS = 65_536
 
 _SEARCH_SCHEMA = (
-    "column_name string, position bigint, low double, high double, below bigint, inside bigint"
+    "column_name string, position bigint, low double, high double, below bigint, inside bigint, "
+    "mean double, squares double"
 )
 
 
 class _Search(NamedTuple):
     """The value at ``position`` of a sorted column, known to lie in ``[low, high]``.
 
-    That range holds ``inside`` values, and ``below`` values come before it.
+    That range holds ``inside`` values, and ``below`` values come before it. ``squares`` is
+    the whole column's sum of squared distances from its ``mean``, once a pass has measured it.
     """
 
     column_name: str
@@ -39,6 +40,8 @@ class _Search(NamedTuple):
     high: float
     below: int
     inside: int
+    mean: float
+    squares: float | None
 
     @property
     def found(self) -> bool:
@@ -59,28 +62,37 @@ class _Search(NamedTuple):
 def describe(rows: DataFrame, cells: int = CELLS) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles of every column.
 
-    Nulls and NaN are skipped, and timestamps are described as seconds since 1970. ``rows`` is
-    scanned several times, so it should be stored or materialized.
+    Nulls and NaN are skipped, and timestamps are described as seconds since 1970. Rows may carry a
+    ``WEIGHT``. They are scanned several times, so they should be stored or materialized.
+
+    The deviation is taken during the first narrowing pass, from the mean of the whole column. That
+    keeps the digits which large, close values such as ids would lose in a running mean.
     """
-    names = rows.columns
-    numbers = rows.select(*(without_nan(F.col(name).cast("double")).alias(name) for name in names))
-    moments = materialize(aggregate_rows(numbers, map(_moments, names, _typical_values(numbers))))
+    names, count = rows.drop(WEIGHT).columns, counter(rows)
+    numbers = rows.select(
+        *(without_nan(F.col(name).cast("double")).alias(name) for name in names),
+        (F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1)).alias(WEIGHT),
+    )
+    moments = materialize(aggregate_rows(numbers, (_moments(name, count) for name in names)))
     searches = [
-        _Search(column.column_name, position, column.min_value, column.max_value, 0, count)
-        for column in moments.collect()
-        if (count := column.value_count)
-        for position in _neighbouring_positions(count)
+        _Search(row.column_name, position, row.min_value, row.max_value, 0, size, row.mean, None)
+        for row in moments.collect()
+        if (size := row.value_count)
+        for position in _neighbouring_positions(size)
     ]
-    value_at = (
+    value_at = F.map_from_entries(F.collect_list(F.struct("position", "low")))
+    found = (
         _find(numbers, searches, cells)
         .groupBy("column_name")
-        .agg(F.map_from_entries(F.collect_list(F.struct("position", "low"))).alias("value_at"))
+        .agg(*named(value_at=value_at, squares=F.max("squares")))
     )
-    return moments.join(value_at, "column_name", "left").select(
+    # A constant column needs no pass. Its spread is 0, or NaN if it is infinite.
+    squares = F.greatest(F.coalesce("squares", F.col("max_value") - F.col("min_value")), F.lit(0))
+    return moments.join(found, "column_name", "left").select(
         "column_name",
         "value_count",
         "mean",
-        "stddev",
+        F.sqrt(F.try_divide(squares, F.col("value_count") - 1)).alias("stddev"),
         "min_value",
         *(_interpolated(fraction).alias(name) for name, fraction in QUARTILES.items()),
         "max_value",
@@ -88,27 +100,13 @@ def describe(rows: DataFrame, cells: int = CELLS) -> DataFrame:
     )
 
 
-def _typical_values(numbers: DataFrame) -> list[float]:
-    """Some ordinary value of each column.
-
-    A deviation is the same from any origin. Measuring from a nearby one keeps the digits that
-    large, close values such as ids and times would lose in the running mean.
-    """
-    glimpse = numbers.head(100)
-    finite = (
-        [row[name] for row in glimpse if row[name] is not None and math.isfinite(row[name])]
-        for name in numbers.columns
-    )
-    return [median_low(values or [0.0]) for values in finite]
-
-
-def _moments(name: str, origin: float) -> dict[str, object]:
+def _moments(name: str, count: Counter) -> dict[str, object]:
+    values = count(F.isnotnull(name))
     return {
         "column_name": name,
-        "row_count": F.count("*"),
-        "value_count": F.count(name),
-        "mean": F.avg(name),
-        "stddev": F.stddev_samp(F.col(name) - origin),
+        "row_count": count(),
+        "value_count": values,
+        "mean": F.try_divide(F.sum(F.col(name) * F.col(WEIGHT)), values),
         "min_value": F.min(name),
         "max_value": F.max(name),
     }
@@ -145,26 +143,33 @@ def _narrow(numbers: DataFrame, searches: Sequence[_Search], cells: int) -> Data
     for search in searches:
         shared = (search.column_name, search.low, search.high, search.cells_per_unit(cells))
         positions.setdefault((*shared, search.below), []).append(search.position)
+    spreads = {search.column_name: (search.mean, search.squares) for search in searches}
     ranges = F.broadcast(
         literal_rows(
             numbers.sparkSession,
-            [(index, *key, wanted) for index, (key, wanted) in enumerate(positions.items())],
+            [(at, *key, positions[key], *spreads[key[0]]) for at, key in enumerate(positions)],
             "range int, column_name string, start double, stop double, scale double, "
-            "skipped bigint, positions array<bigint>",
+            "skipped bigint, positions array<bigint>, mean double, squares double",
         )
     )
-    value = F.col("value")
+    value, weight = F.col("value"), F.col(WEIGHT)
+    distance = value - F.col("mean")
+    spread = named(linear=F.sum(weight * distance), square=F.sum(weight * distance * distance))
     counts = (
-        numbers.unpivot([], sorted({s.column_name for s in searches}), "column_name", "value")
+        numbers.unpivot(WEIGHT, sorted(spreads), "column_name", "value")
         .join(ranges, "column_name")
         .where(value.between(F.col("start"), F.col("stop")))
         .groupBy("range", F.coalesce(F.rint(value * F.col("scale")), value).alias("cell"))
-        .agg(*named(low=F.min(value), high=F.max(value), inside=F.count("*")))
+        .agg(*named(low=F.min(value), high=F.max(value), inside=F.sum(weight)), *spread)
     )
-    so_far = F.sum("inside").over(Window.partitionBy("range").orderBy("cell"))
+    in_order = Window.partitionBy("range").orderBy("cell")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size, linear, square = (F.sum(name).over(whole) for name in ("inside", "linear", "square"))
+    before = F.sum("inside").over(in_order) - F.col("inside")
     return (
-        counts.withColumn("before", so_far - F.col("inside"))
+        counts.withColumns({"before": before, "measured": square - linear * linear / size})
         .join(ranges, "range")
+        .withColumn("squares", F.coalesce("squares", "measured"))
         .withColumn("below", F.col("skipped") + F.col("before"))
         .withColumn("position", F.explode("positions"))
         .where("below <= position AND position < below + inside")

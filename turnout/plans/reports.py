@@ -80,40 +80,44 @@ def _headlines(figures: DataFrame, visits: DataFrame, clinics: DataFrame) -> Dat
 
 
 def run_deep_dive(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store all 27 findings of the deep dive, and return the size of each stored table."""
-    records, transitions = _materialize_all(
-        patients.patient_records(raw), sequences.visit_transitions(raw)
+    """Store all 27 findings of the deep dive, and return the size of each stored table.
+
+    All rates come from one aggregate, and all lists of rows from one scan.
+    """
+    records, transitions, cells = _materialize_all(
+        patients.patient_records(raw), sequences.visit_transitions(raw), rates.rate_cells(raw)
     )
     visits = records.selectExpr("patient_id", "appointments AS visits")
-    two_visits, clinics = sequences.two_visit_changes(raw), volumes.clinic_volumes(raw)
+    listed = materialize(raw.where(anomalies.is_listed() | sequences.is_busiest_patient(visits)))
+    two_visits, clinics = sequences.two_visit_changes(raw), volumes.clinic_volumes(cells)
     reports = {
         "table_profile": lambda: columns.table_profile(raw),
-        "patient_id_integrality": lambda: anomalies.id_integrality(raw, visits),
-        "id_repair_collisions": lambda: anomalies.id_repair_collisions(raw),
+        "patient_id_integrality": lambda: anomalies.id_integrality(cells, visits),
+        "id_repair_collisions": lambda: anomalies.id_repair_collisions(raw, listed),
         "visit_count_intervals": lambda: sequences.visit_count_intervals(raw),
-        "busiest_patient_history": lambda: sequences.busiest_patient_history(raw, visits),
+        "busiest_patient_history": lambda: sequences.busiest_patient_history(listed, visits),
         "attribute_change_summary": lambda: drift.attribute_change_summary(two_visits, transitions),
         "change_by_gap_bucket": lambda: drift.change_by_gap_bucket(transitions),
         "transition_gap_histogram": lambda: drift.gap_histogram(transitions),
-        "lead_sign_breakdown": lambda: anomalies.lead_sign_breakdown(raw),
-        "negative_lead_rows": lambda: anomalies.negative_lead_rows(raw),
-        "segment_vs_overall": lambda: rates.segment_vs_overall(raw),
-        "negative_lead_crosstab": lambda: rates.negative_lead_crosstab(raw),
-        "age_outlier_rows": lambda: anomalies.age_outlier_rows(raw),
+        "lead_sign_breakdown": lambda: anomalies.lead_sign_breakdown(cells),
+        "negative_lead_rows": lambda: anomalies.negative_lead_rows(listed),
+        "segment_vs_overall": lambda: rates.segment_vs_overall(cells),
+        "negative_lead_crosstab": lambda: rates.negative_lead_crosstab(cells),
+        "age_outlier_rows": lambda: anomalies.age_outlier_rows(listed),
         "newborn_cohort_comparison": lambda: cohorts.cohort_comparison(raw, cohorts.newborn()),
-        "rate_by_clinic": lambda: rates.rate_by_clinic(raw),
-        "negative_lead_by_clinic": lambda: rates.negative_lead_by_clinic(raw),
+        "rate_by_clinic": lambda: rates.rate_by_clinic(cells),
+        "negative_lead_by_clinic": lambda: rates.negative_lead_by_clinic(cells),
         "flag_prevalence_by_clinic": lambda: patients.flag_prevalence_by_clinic(records, clinics),
         "flag_correlation": lambda: patients.flag_correlation(records),
         "flag_prevalence": lambda: patients.flag_prevalence(records),
         "burden_distribution": lambda: patients.burden_distribution(records),
-        "disability_segment_preview": lambda: anomalies.disability_preview(raw),
+        "disability_segment_preview": lambda: anomalies.disability_preview(listed),
         "rate_by_burden": lambda: patients.rate_by_burden(records),
-        "flag_lift": lambda: rates.flag_lift(raw),
+        "flag_lift": lambda: rates.flag_lift(cells),
         "disability_profile": lambda: patients.disability_profile(records),
-        "rate_by_sms": lambda: rates.rate_by_sms(raw),
-        "rate_by_lead_bucket_sms": lambda: rates.rate_by_lead_bucket_sms(raw),
-        "long_lead_tail": lambda: rates.long_lead_tail(raw),
+        "rate_by_sms": lambda: rates.rate_by_sms(cells),
+        "rate_by_lead_bucket_sms": lambda: rates.rate_by_lead_bucket_sms(cells),
+        "long_lead_tail": lambda: rates.long_lead_tail(cells),
     }
     release = _publish(warehouse, reports)
     stored = {name: release.table(name) for name in reports}

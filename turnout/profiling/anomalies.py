@@ -8,12 +8,30 @@ from pyspark.sql import functions as F
 from turnout.functions import extract
 from turnout.functions.identifiers import is_fractional, repaired_id, whole_id
 from turnout.functions.times import is_utc_midnight
-from turnout.operators.frames import aggregate_rows, attach, named
+from turnout.operators.frames import aggregate_rows, attach, counter, named
 from turnout.operators.joins import lookup
 from turnout.operators.ranking import sort_evenly, top
 from turnout.schemas import CONDITIONS
 from turnout.session import materialize
 
+OLDEST_PLAUSIBLE = 100
+PREVIEWED_DISABILITY = 2
+
+
+def is_listed() -> Column:
+    """Whether any of the lists of rows in this module would show a row, at its default settings."""
+    return (
+        is_fractional(F.col("patient_id"))
+        | _has_unexplained_lead()
+        | ~F.col("age").between(0, OLDEST_PLAUSIBLE)
+        | (F.col("disability") == PREVIEWED_DISABILITY)
+    )
+
+
+def _has_unexplained_lead() -> Column:
+    no_walk_in = extract.is_dated_before_booking() | ~is_utc_midnight("appointment_day")
+    return extract.has_negative_lead() & no_walk_in
+
 
 def anomaly_counts(raw: DataFrame) -> DataFrame:
     """One row of counts of odd leads, ages and disability codes, and the overall no-show rate."""
@@ -44,7 +62,7 @@ def id_integrality(raw: DataFrame, visits: DataFrame) -> DataFrame:
             distinct_ids=F.count("*"),
         )
     )
-    return attach(per_table, raw.agg(F.count("*").alias("total_rows"))).selectExpr(
+    return attach(per_table, raw.agg(counter(raw)().alias("total_rows"))).selectExpr(
         "total_rows",
         "total_rows - numbered_rows AS missing_rows",
         "fractional_rows",
@@ -61,10 +79,13 @@ def fractional_id_rows(raw: DataFrame) -> DataFrame:
     return fractional.select("appointment_id", "patient_id", *clues)
 
 
-def id_repair_collisions(raw: DataFrame) -> DataFrame:
-    """Rows with a fractional patient number, and how many rows already carry its repaired form."""
-    stored = F.col("patient_id")
-    rows = materialize(fractional_id_rows(raw).withColumn("repaired_id", repaired_id(stored)))
+def id_repair_collisions(raw: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """Rows with a fractional patient number, and how many rows already carry its repaired form.
+
+    Given the ``listed`` rows of ``raw``, it looks for the fractional numbers only among those.
+    """
+    stored, fractional = F.col("patient_id"), fractional_id_rows(listed or raw)
+    rows = materialize(fractional.withColumn("repaired_id", repaired_id(stored)))
     # Only the rows that collide are counted, so the table as a whole is scanned but not shuffled.
     whole_ids = raw.select(whole_id(stored).alias("repaired_id"))
     colliding = lookup(whole_ids, rows.select("repaired_id").distinct(), "repaired_id", "left_semi")
@@ -75,6 +96,7 @@ def id_repair_collisions(raw: DataFrame) -> DataFrame:
 
 def lead_sign_breakdown(raw: DataFrame) -> DataFrame:
     """Leads by sign, and the negative ones split into the midnight artefact and true errors."""
+    count = counter(raw)
     lead, earlier_date = extract.lead_micros(), extract.is_dated_before_booking()
     everything, negative, midnight = F.lit(True), lead < 0, is_utc_midnight("appointment_day")
     same_date = negative & ~earlier_date
@@ -92,8 +114,8 @@ def lead_sign_breakdown(raw: DataFrame) -> DataFrame:
         (
             {
                 "category": category,
-                "row_count": F.count_if(part),
-                "share": F.try_divide(F.count_if(part), F.count_if(parent)),
+                "row_count": count(part),
+                "share": F.try_divide(count(part), count(parent)),
             }
             for category, (part, parent) in parts_and_parents.items()
         ),
@@ -103,8 +125,7 @@ def lead_sign_breakdown(raw: DataFrame) -> DataFrame:
 def negative_lead_rows(raw: DataFrame) -> DataFrame:
     """Rows whose negative lead the midnight stamp does not explain, most negative first."""
     earlier_date = extract.is_dated_before_booking()
-    unexplained = extract.has_negative_lead() & (earlier_date | ~is_utc_midnight("appointment_day"))
-    rows = raw.where(unexplained).select(
+    rows = raw.where(_has_unexplained_lead()).select(
         "appointment_id",
         "patient_id",
         "scheduled_day",
@@ -119,7 +140,7 @@ def negative_lead_rows(raw: DataFrame) -> DataFrame:
     return sort_evenly(materialize(rows), ["lead_hours", "appointment_id"])
 
 
-def age_outlier_rows(raw: DataFrame, oldest: int = 100) -> DataFrame:
+def age_outlier_rows(raw: DataFrame, oldest: int = OLDEST_PLAUSIBLE) -> DataFrame:
     """Rows with an age below 0 or above ``oldest``."""
     age = F.col("age")
     kind = F.when(age < 0, "negative").otherwise(f"over_{oldest}")
@@ -135,7 +156,7 @@ def segment_preview(
     return attach(first, rows.agg(F.count("*").alias("segment_rows")))
 
 
-def disability_preview(raw: DataFrame, level: int = 2) -> DataFrame:
+def disability_preview(raw: DataFrame, level: int = PREVIEWED_DISABILITY) -> DataFrame:
     """Rows of one disability level, to see that the level is not a count of the other flags."""
     shown = ("appointment_id", "patient_id", "age", "gender", *CONDITIONS, "clinic", "no_show")
     return segment_preview(raw, F.col("disability") == level, shown)

@@ -14,8 +14,16 @@ from turnout.functions.sketches import (
     quantile_sketch,
     shard,
 )
-from turnout.operators.frames import aggregate_rows, fill_categories, literal_rows, named, stack
+from turnout.operators.frames import (
+    WEIGHT,
+    aggregate_rows,
+    fill_categories,
+    literal_rows,
+    named,
+    stack,
+)
 from turnout.operators.quantiles import QUARTILES, describe
+from turnout.session import concurrently, materialize
 
 _PROFILE_SCHEMA = (
     "column_name string, kind string, row_count bigint, null_count bigint, distinct_count bigint, "
@@ -68,53 +76,67 @@ def _kind(field: StructField) -> str:
 
 
 def table_profile(rows: DataFrame) -> DataFrame:
-    """Missing values of every column, frequencies of texts and exact statistics of the rest."""
+    """Missing values of every column, frequencies of texts and exact statistics of the rest.
+
+    One count of values serves texts and small integers, such as flags and ages. Only wider numbers
+    and times need passes of their own.
+    """
     kinds = {field.name: _kind(field) for field in rows.schema}
     texts = [name for name, kind in kinds.items() if kind == "text"]
     times = [name for name, kind in kinds.items() if kind == "time"]
-    parts = [literal_rows(rows.sparkSession, [], _PROFILE_SCHEMA)]
-    if texts:
-        parts.append(_text_profile(rows, texts))
-    if len(texts) < len(kinds):
-        parts.append(_number_profile(rows.drop(*texts), times))
-    return stack(parts)
+    codes = [name for name, kind in rows.dtypes if kind in ("tinyint", "smallint", "int")]
+    others = rows.drop(*texts, *codes)
+
+    def from_counts() -> list[DataFrame]:
+        if not texts and not codes:
+            return []
+        counts = materialize(value_counts(rows, [*texts, *codes]))
+        return [_text_profile(counts, texts), *([_code_profile(counts, codes)] if codes else [])]
+
+    def from_rows() -> list[DataFrame]:
+        return [_number_profile(describe(others), times)] if others.columns else []
+
+    counted, scanned = concurrently(rows.sparkSession, from_counts, from_rows)
+    return stack([literal_rows(rows.sparkSession, [], _PROFILE_SCHEMA), *counted, *scanned])
+
+
+def _code_profile(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    name, value = F.col("column_name"), F.col("value")
+    weighted = counts.where(name.isin(list(columns))).select(
+        *(F.when(name == column, value).alias(column) for column in columns),
+        F.col("row_count").alias(WEIGHT),
+    )
+    # The weights count every row once for each column.
+    row_count = F.expr(f"row_count div {len(columns)}")
+    return _number_profile(describe(weighted).withColumn("row_count", row_count))
 
 
-def _text_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _text_profile(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     count, present = F.col("row_count"), F.isnotnull("value")
     top = F.min(F.when(present, F.struct((-count).alias("rarity"), "value")))
-    profile = (
-        value_counts(rows, columns)
-        .groupBy("column_name")
-        .agg(
-            *named(
-                row_count=F.sum(count),
-                null_count=F.sum(F.when(~present, count)),
-                distinct_count=F.count("value"),
-                top_value=top.value,
-                top_count=-top.rarity,
-            )
+    profile = counts.groupBy("column_name").agg(
+        *named(
+            row_count=F.sum(count),
+            null_count=F.sum(F.when(~present, count)),
+            distinct_count=F.count("value"),
+            top_value=top.value,
+            top_count=-top.rarity,
         )
     )
-    listed = literal_rows(
-        rows.sparkSession, [(name, "text") for name in columns], "column_name string, kind string"
-    )
+    kinds = [(name, "text") for name in columns]
+    listed = literal_rows(counts.sparkSession, kinds, "column_name string, kind string")
     return fill_categories(profile, listed, ["row_count", "null_count", "distinct_count"])
 
 
-def _number_profile(rows: DataFrame, times: Sequence[str]) -> DataFrame:
+def _number_profile(described: DataFrame, times: Sequence[str] = ()) -> DataFrame:
     is_time = F.col("column_name").isin(list(times))
-    return (
-        describe(rows)
-        .withColumns(
-            {
-                "kind": F.when(is_time, "time").otherwise("number"),
-                "null_count": F.col("row_count") - F.col("value_count"),
-                "stddev": F.when(~is_time, F.col("stddev")),
-            }
-        )
-        .drop("value_count")
-    )
+    return described.withColumns(
+        {
+            "kind": F.when(is_time, "time").otherwise("number"),
+            "null_count": F.col("row_count") - F.col("value_count"),
+            "stddev": F.when(~is_time, F.col("stddev")),
+        }
+    ).drop("value_count")
 
 
 def approximate_profile(rows: DataFrame) -> DataFrame:

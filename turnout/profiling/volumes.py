@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions import extract
 from turnout.functions.exact import rounded_ratio, sortable_fraction
-from turnout.operators.frames import fill_categories, named, stack
+from turnout.operators.frames import counter, fill_categories, named, stack
 from turnout.operators.histograms import fraction_histogram
 from turnout.operators.ranking import top
 
@@ -19,14 +19,15 @@ def visits_per_patient(raw: DataFrame) -> DataFrame:
 
 def clinic_volumes(raw: DataFrame) -> DataFrame:
     """Each named clinic's ``appointments``, how many have ``outcomes``, and its ``no_shows``."""
+    count = counter(raw)
     return (
         raw.where(F.isnotnull("clinic"))
         .groupBy("clinic")
         .agg(
             *named(
-                appointments=F.count("*"),
-                outcomes=F.count_if(extract.has_outcome()),
-                no_shows=F.count_if(extract.missed()),
+                appointments=count(),
+                outcomes=count(extract.has_outcome()),
+                no_shows=count(extract.missed()),
             )
         )
     )
