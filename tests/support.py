@@ -1,11 +1,16 @@
 """Comparing results."""
 
 import math
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from turnout.definitions import sql
 
@@ -38,6 +43,35 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans() -> Iterator[list[str]]:
+    """The physical plans of everything that is checkpointed, written or fetched meanwhile."""
+    plans = []
+
+    def noting(action):
+        def noted(target, *arguments, **options):
+            plans.append(plan_of(target._df if isinstance(target, DataFrameWriter) else target))
+            return action(target, *arguments, **options)
+
+        return noted
+
+    actions = {
+        ClassicDataFrame: ("checkpoint", "collect", "count", "isEmpty", "toArrow"),
+        DataFrameWriter: ("parquet", "saveAsTable"),
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names in actions.items():
+            for name in names:
+                patch.setattr(owner, name, noting(getattr(owner, name)))
+        yield plans
+
+
+def assert_native_and_without_cross_joins(plans: list[str]) -> None:
+    """No plan pairs all rows or leaves the JVM."""
+    unwanted = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
+    assert not (found := next(filter(unwanted.search, plans), None)), found
+
+
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

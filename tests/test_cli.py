@@ -1,6 +1,6 @@
 """The command line, end to end over real files."""
 
-from tests.samples import HEADER, appointment, change, line, message, write_folder, write_table
+from tests.samples import HEADER, appointment, change, line, write_folder, write_table
 from turnout import schemas
 from turnout.catalog import QUERIES
 from turnout.cli import main
@@ -52,13 +52,23 @@ def test_a_stream_starts_from_the_extract_and_catches_up(warehouse, tmp_path):
     assert [row[:2] for row in warehouse.table("clinic_summary").collect()] == [("North", 2)]
 
 
-def test_only_window_counts_take_a_watermark(warehouse, tmp_path):
-    (inbox := tmp_path / "inbox").mkdir()
-    write_table(inbox / "0.parquet", [message(1, None)] * 2, schemas.MESSAGES)
-    options = ["--inbox", str(inbox), "--warehouse", warehouse.root.path, "--max-delay", "1 day"]
-    assert main(["stream", "ingest", *options]) == 1
-    assert main(["stream", "windows", *options]) == 0
-    assert warehouse.table("recent_window_counts").first().messages == 1
+def test_a_night_on_top_of_built_marts_reaches_the_dashboard(warehouse, tmp_path, capsys):
+    data = write_folder(
+        tmp_path,
+        appointments_raw=[appointment(1)],
+        appointment_changes=[change(1, 2, "2026-01-01 20:00", clinic="South")],
+    )
+    marts, year = ["--warehouse", warehouse.root.path], ["--calendar", "2024-01-01..2024-12-31"]
+    assert main(["run", "build_marts", "--data", data, "--output", marts[1], *year]) == 0
+    night = ["nightly", "2026-01-01", "--data", data, "--zone", f"{data}/zone", *marts]
+    assert main(night) == 1
+    assert main([*night, "--start-from", data, "--block", "load"]) == 0
+    assert "mart_rows=2" in capsys.readouterr().out
+    assert warehouse.table("date_spine").count() == 366
+    assert main(["run", "clinic_quarterly_trend", "--data", data, *marts]) == 0
+    assert "South" in capsys.readouterr().out
+    assert main(["dashboard", *marts]) == 0
+    assert warehouse.table("current_clinic_risk_profile").count() == 2
 
 
 def test_an_export_with_a_renamed_column_stops_the_load(warehouse, tmp_path, caplog):

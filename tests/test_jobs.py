@@ -4,13 +4,26 @@ from datetime import date
 
 import pytest
 
-from tests.samples import appointment, change, frame
+from tests.samples import (
+    HEADER,
+    appointment,
+    at,
+    change,
+    frame,
+    line,
+    message,
+    payload,
+    write_folder,
+    write_table,
+)
 from tests.support import assert_same_rows, defined_result, keyed
 from turnout import schemas
-from turnout.errors import ReconciliationError
+from turnout.errors import ReconciliationError, SourceSchemaError, StorageError
 from turnout.marts import layers, names
-from turnout.marts.relations import define_summaries
-from turnout.plans import high_water, maintenance, nightly, queries, reports, versions
+from turnout.marts.calendar import Calendar
+from turnout.marts.relations import define_relations, define_summaries
+from turnout.plans import full_refresh, high_water, maintenance, nightly, queries, reports, versions
+from turnout.plans.maintenance import Upkeep
 from turnout.quality import gates, reconciliation, schema_tests
 from turnout.quality import queries as quality
 from turnout.sources import tables
@@ -106,8 +119,9 @@ def test_maintained_tables_equal_a_rebuild_in_any_batch_order(
     spark = request.getfixturevalue(session)
     warehouse, feed = Warehouse(spark, str(tmp_path)), tables.changes(spark, awkward_dir)
     raw = tables.appointments(spark, awkward_dir)
-    maintenance.start_from_extract(warehouse, raw, names.SUMMARIES)
-    maintenance.apply_changes(warehouse, feed.where("load_date >= '2026-01-25'"), [names.MART])
+    maintenance.start_from_extract(warehouse, raw, Upkeep(names.SUMMARIES))
+    later = feed.where("load_date >= '2026-01-25'")
+    maintenance.apply_changes(warehouse, later, Upkeep([names.MART], [maintenance.UPDATED_AT]))
     maintenance.apply_changes(warehouse, feed.where("load_date < '2026-02-05'"))
     published = warehouse.current()
     maintenance.apply_changes(warehouse, feed)
@@ -115,7 +129,7 @@ def test_maintained_tables_equal_a_rebuild_in_any_batch_order(
 
     mart = versions.live_mart(spark.createDataFrame(defined_result("upsert_changes", awkward_dir)))
     for name, rebuilt in {names.MART: mart, **define_summaries(mart)}.items():
-        assert_same_rows(published.table(name).drop("refreshed"), rebuilt)
+        assert_same_rows(published.table(name), rebuilt)
 
 
 def test_nights_publish_block_go_stale_and_recover(spark, warehouse, tmp_path, monkeypatch):
@@ -131,13 +145,13 @@ def test_nights_publish_block_go_stale_and_recover(spark, warehouse, tmp_path, m
     def night(day: int) -> tuple:
         return nightly.run_nightly(date(2026, 1, day), feed, zone, warehouse)[1:]
 
-    def stop(*_):
+    def stop(*_, **__):
         raise ReconciliationError("stopped")
 
     assert night(1) == ("published", 0, 1, 1, 1, 1)
     assert night(2) == ("blocked", 1, 1, 1, 1, 1)
     blocking = warehouse.table(nightly.BLOCKING_ROWS)
-    assert keyed(blocking, "appointment_id", "clinic_name") == {2: None}
+    assert keyed(blocking, "appointment_id", "clinic") == {2: None}
     assert night(3) == ("stale", None, 1, 1, 1, 1)
     with monkeypatch.context() as patched, pytest.raises(ReconciliationError):
         patched.setattr(nightly, "reconcile", stop)
@@ -148,3 +162,141 @@ def test_nights_publish_block_go_stale_and_recover(spark, warehouse, tmp_path, m
     published = warehouse.current().document()
     assert night(2) == ("blocked", 1, 1, 1, 1, 1)
     assert warehouse.current().document() == published
+
+
+def test_a_night_refuses_a_built_mart_until_it_is_started_from_the_extract(spark, tmp_path):
+    history = [appointment(1), appointment(2, patient_id=7.0)]
+    edit = change(1, 2, "2026-01-01 20:00", clinic="South")
+    warehouse, zone = Warehouse(spark, f"{tmp_path}/marts"), RawZone(spark, f"{tmp_path}/zone")
+
+    def night() -> nightly.Run:
+        return nightly.run_nightly(date(2026, 1, 1), changes(spark, edit), zone, warehouse)
+
+    full_refresh.rebuild_marts(frame(spark, history), warehouse)
+    with pytest.raises(StorageError, match="start it from the full extract"):
+        night()
+    maintenance.start_from_extract(warehouse, frame(spark, history))
+    assert night().status == "published"
+    rebuilt = define_relations(frame(spark, [history[0], edit]))
+    for name in names.TABLES:
+        assert_same_rows(warehouse.table(name), rebuilt[name])
+
+    full_refresh.rebuild_marts(frame(spark, history), warehouse)
+    with pytest.raises(StorageError, match="start it from the full extract"):
+        night()
+    assert warehouse.table(names.MART).count() == 2
+
+
+@pytest.mark.parametrize("blocks, status", [(False, "published"), (True, "blocked")])
+def test_a_bad_code_is_recorded_and_blocks_on_request(spark, warehouse, tmp_path, blocks, status):
+    day, zone = date(2026, 1, 1), RawZone(spark, f"{tmp_path}/zone")
+    feed = changes(spark, change(1, 1, "2026-01-01 20:00", disability=9))
+    assert nightly.run_nightly(day, feed, zone, warehouse, block_on_range=blocks).status == status
+    flagged = warehouse.table(nightly.CHECKS).where("flagged")
+    assert flagged.collect() == [(day, "range_failures", day, 1.0, True)]
+    if not blocks:
+        assert_same_rows(warehouse.table(names.MART), layers.to_mart(feed))
+
+
+def test_a_gated_night_sets_a_bad_load_aside_and_merges_the_others(spark, warehouse, tmp_path):
+    next_week = {"appointment_day": at("2024-06-17"), "no_show": "Yes"}
+    feed = changes(
+        spark,
+        change(1, 1, "2026-01-01", is_deleted=True),
+        change(2, 4, "2026-01-01", diabetes=2),
+        change(3, 2, "2026-01-03 20:00", clinic="South", **next_week),
+        change(4, 5, "2026-01-03 20:00", appointment_day=at("2025-01-01")),
+    )
+    zone, year = RawZone(spark, f"{tmp_path}/zone"), Calendar(date(2024, 1, 1), date(2024, 12, 31))
+    history = frame(spark, [appointment(1), appointment(1), appointment(2)])
+    maintenance.start_from_extract(warehouse, history, Upkeep(names.TABLES, calendar=year))
+
+    def night(day: int, calendar: Calendar | None = None) -> tuple:
+        return nightly.run_gated(date(2026, 1, day), feed, zone, warehouse, calendar=calendar)[1:]
+
+    assert night(2) == ("stale", None, None, None, 2, 0, 1, 1)
+    with pytest.raises(StorageError, match="rebuild them first"):
+        night(3, Calendar())
+    assert night(3) == night(3) == ("published", 1, 1, 1, 2, 1, 1, 2)
+    assert keyed(warehouse.table(nightly.BLOCKED_CHANGES), "change_id", "out_of_range") == {
+        1: False,
+        2: True,
+    }
+    checks = warehouse.table(nightly.CHECKS).where("flagged AND run_date = '2026-01-03'")
+    assert keyed(checks, "check_name", "subject") == {
+        "range_failures": date(2026, 1, 1),
+        "volume": date(2026, 1, 2),
+        "drift": date(2024, 6, 17),
+    }
+    assert warehouse.table(names.DATE_SPINE).count() == 366
+
+
+def test_every_row_of_every_source_gets_one_fate(spark, warehouse, tmp_path):
+    # The last line and the last payload are damaged for the test.
+    lines = [HEADER, line(2), line(2, age="-1"), line(3), line(4, age="old")]
+    bodies = [payload(change(0, 3, "2026-01-02", no_show="yes"))] * 2 + ["{"]
+    data = write_folder(
+        tmp_path,
+        appointments_raw=[
+            *[appointment(1, scheduled_day=at("2014-01-01"), appointment_day=at("2014-01-01"))] * 2,
+            appointment(2),
+            appointment(6, appointment_day=at("2027-01-01")),
+        ],
+        extract_lines=[
+            {"file_id": 1, "line_no": number, "line_text": text}
+            for number, text in enumerate(lines, start=1)
+        ],
+        appointment_changes=[
+            change(9, 3, "2026-01-02"),
+            change(8, 5, "2026-01-02", is_deleted=True, age=None),
+        ],
+        appointment_messages=map(message, (1, 1, 2), bodies),
+    )
+    accounts = queries.all_sources_to_marts(spark, data, warehouse.root.path)
+    assert accounts.count() == 24
+    assert set(accounts.where("row_count > 0").collect()) == {
+        ("extract", "superseded", 2, 0),
+        ("extract", "outside_calendar", 1, 0),
+        ("extract", "kept", 1, 0),
+        ("export", "rejected", 1, 0),
+        ("export", "superseded", 2, 0),
+        ("export", "unclean", 1, 0),
+        ("feed", "superseded", 1, 0),
+        ("feed", "cancelled", 1, 0),
+        ("bus", "rejected", 1, 0),
+        ("bus", "superseded", 1, 0),
+        ("bus", "kept", 1, 1),
+    }
+    assert keyed(warehouse.table(names.MART), "appointment_id", "year") == {1: 2014, 3: 2024}
+    assert warehouse.table("invalid_messages").first().payload == "{"
+
+    retyped = {**schemas.CHANGES, "age": "double"}
+    write_table(tmp_path / "appointment_changes.parquet", [change(1, 1, "2026-01-01")], retyped)
+    with pytest.raises(SourceSchemaError, match="age from double to int"):
+        queries.all_sources_to_marts(spark, data, warehouse.root.path)
+
+
+def test_the_dashboard_follows_a_merge_and_a_rerun_replaces_it(spark, warehouse, tmp_path):
+    data = write_folder(
+        tmp_path,
+        appointments_raw=[appointment(1, no_show="Yes")] * 2,
+        appointment_changes=[change(1, 1, "2026-01-01", clinic="South")],
+    )
+    for _ in range(2):
+        figures = queries.dashboard_refresh(spark, data, warehouse.root.path)
+    assert sorted(figures.where("panel = 'clinic_quarterly_trend'").drop("panel").collect()) == [
+        ("extract", "North", "2024/2", 1.0, 1),
+        ("merged", "South", "2024/2", 0.0, 1),
+    ]
+    assert figures.where("item = 'clinic_month/2024-06-01'").count() == 2
+    assert warehouse.table("merged_clinic_risk_profile").first().clinic_name == "South"
+
+
+def test_the_live_view_hides_cancellations(spark, tmp_path):
+    data = write_folder(
+        tmp_path,
+        appointments_raw=[appointment(1), appointment(2)],
+        appointment_changes=[change(1, 2, "2026-01-01", is_deleted=True)],
+    )
+    assert queries.upsert_changes(spark, data).count() == 2
+    assert keyed(spark.table("live_appointments"), "appointment_id", "is_deleted") == {1: False}

@@ -3,12 +3,15 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.samples import appointment, at, frame
-from tests.support import keyed, records
+from tests.samples import appointment, at, frame, write_table
+from tests.support import assert_same_rows, keyed, records
+from turnout import schemas
 from turnout.errors import SourceSchemaError
 from turnout.marts import layers, summaries
 from turnout.marts.calendar import Calendar
+from turnout.profiling.queries import table_shape
 
 
 def mart_of(spark, *rows):
@@ -21,6 +24,27 @@ def test_a_renamed_source_column_fails_at_staging(spark):
         layers.stage(renamed)
 
 
+@pytest.mark.parametrize("stored, age", [("double", -0.5), ("string", "40"), ("bigint", 2**31)])
+def test_a_lossy_type_change_fails_at_staging(spark, stored, age):
+    raw = frame(spark, [appointment(1, age=age)], {**schemas.APPOINTMENTS, "age": stored})
+    with pytest.raises(SourceSchemaError, match=f"age from {stored} to int"):
+        layers.stage(raw)
+
+
+def test_a_harmless_type_change_is_converted_in_utc(strained):
+    raw = frame(strained, [appointment(1)])
+    without_zone = F.expr("TIMESTAMP_NTZ '2024-05-31 00:00:00'")
+    changed = {"age": F.lit(40).cast("bigint"), "appointment_day": F.lit(date(2024, 6, 10))}
+    retyped = raw.withColumns({**changed, "scheduled_day": without_zone})
+    assert_same_rows(layers.stage(retyped), layers.stage(raw))
+
+
+def test_the_table_shape_shows_what_is_stored(spark, tmp_path):
+    stored = {**schemas.APPOINTMENTS, "age": "double", "room": "string"}
+    write_table(tmp_path / "appointments_raw.parquet", [appointment(1)], stored)
+    assert keyed(table_shape(spark, str(tmp_path)), "column_name", "data_type") == stored
+
+
 def test_outcomes_ignore_case_but_not_white_space(spark):
     outcomes = ["Yes", "yES", "no", "No ", "Unknown", "ye\u017f", None]
     raw = frame(spark, (appointment(n, no_show=text) for n, text in enumerate(outcomes)))

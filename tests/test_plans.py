@@ -1,24 +1,78 @@
 """Properties of the physical plans that decide whether a query survives large data."""
 
-import inspect
 import re
+from itertools import takewhile
 
 import pytest
 
-from tests.support import plan_of
+from tests.samples import change, frame
+from tests.support import assert_native_and_without_cross_joins, executed_plans, plan_of
+from turnout import schemas, settings
 from turnout.catalog import QUERIES
+from turnout.definitions import has_sql
+from turnout.marts import names
+from turnout.plans import maintenance
 from turnout.session import materialize
 from turnout.sources import exports, messages, tables
+from turnout.sources.warehouse import Warehouse
 
-REPORTS = [
-    name for name, query in QUERIES.items() if "output" not in inspect.signature(query).parameters
-]
 
+def steps_above(plan: str, leaf: str) -> list[list[str]]:
+    """For each step that names ``leaf``, the steps that its rows pass through, nearest first."""
+    lines = [(len(re.match("[ :+-]*", line)[0]), line.lstrip(" :+-")) for line in plan.splitlines()]
+    paths = []
+    for number, (depth, step) in enumerate(lines):
+        if leaf in step:
+            paths.append([])
+            for other_depth, other in reversed(lines[:number]):
+                if other_depth < depth:
+                    depth = other_depth
+                    paths[-1].append(other)
+    return paths
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_report_pairs_all_rows_or_leaves_the_jvm(spark, small_dir, name):
-    plan = plan_of(QUERIES[name](spark, small_dir))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", plan)
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not has_sql(name)])
+def test_no_model_or_estimate_pairs_all_rows_or_leaves_the_jvm(spark, small_dir, name):
+    """The plans of all other queries are checked while they are compared with their SQL."""
+    with executed_plans() as plans:
+        QUERIES[name](spark, small_dir).collect()
+    assert_native_and_without_cross_joins(plans)
+
+
+@pytest.mark.parametrize(
+    "name, scans", [("schema_tests", 3), ("table_profile", 4), ("deep_dive_report", 12)]
+)
+def test_long_jobs_share_their_scans_of_the_raw_table(spark, small_dir, name, scans):
+    with executed_plans() as plans:
+        QUERIES[name](spark, small_dir).collect()
+    assert 0 < len(re.findall("FileScan.*appointments_raw", "\n".join(plans))) <= scans
+
+
+def test_merges_and_reads_never_shuffle_or_sort_a_stored_table(spark, small_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(settings.BROADCAST_BYTES.key, 0)
+    session.conf.set(settings.BUCKET_ROWS.key, 1000)
+    warehouse, raw = Warehouse(session, str(tmp_path)), tables.appointments(session, small_dir)
+    maintenance.start_from_extract(warehouse, raw, maintenance.Upkeep(names.TABLES))
+    edits = [change(number, raw.first().appointment_id, "2026-01-01") for number in (1, 2)]
+    with executed_plans() as plans:
+        for edit in edits:
+            maintenance.apply_changes(warehouse, frame(session, [edit], schemas.CHANGES))
+        for name in warehouse.current():
+            warehouse.table(name).collect()
+    paths = [path for plan in plans for path in steps_above(plan, "turnout_part_")]
+    assert len(paths) >= 11
+    for path in paths:
+        below_join = takewhile(lambda step: "Join" not in step, path)
+        assert not any(re.match("Exchange|Sort|Broadcast", step) for step in below_join)
+
+
+@pytest.mark.parametrize("job", ["build_marts", "incremental_mart_merge"])
+def test_a_filter_on_a_month_reads_only_that_month(spark, small_dir, warehouse, job):
+    QUERIES[job](spark, small_dir, warehouse.root.path)
+    plan = plan_of(warehouse.table(names.MART).where("year = 2026 AND month = 2"))
+    assert re.search(r"PartitionFilters: \[.*year#\d+ = 2026.*month#\d+ = 2", plan)
 
 
 def test_a_report_reads_only_its_columns_and_pushes_the_mart_filter_down(spark, small_dir):

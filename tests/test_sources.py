@@ -76,7 +76,7 @@ def test_rejected_lines_and_refused_files_are_kept_with_reasons(spark, warehouse
 def test_headers_may_be_quoted_but_are_not_trimmed(spark):
     quoted = ",".join(f'"{name}"' for name in HEADER.split(","))
     lines = export_lines(spark, [quoted + ',"A, ""b""",""'], [HEADER.replace(",Age", ", Age")])
-    assert sorted(exports.inspect_headers(lines).drop("positions").collect()) == [
+    assert sorted(exports.inspect_headers(lines).drop("positions", "header").collect()) == [
         (0, 16, "", ',a, "b"', True, 0),
         (1, 14, "age", " age", False, 0),
     ]
@@ -111,6 +111,9 @@ def test_messages_are_validated_strictly(strained):
         "null": broken,
         whole[:-1]: broken,
         whole + "x": broken,
+        whole + ",{}]} junk": broken,
+        whole + ',null],"x":[1': broken,
+        whole + f'],"pair":[{whole}': broken,
         f"[{whole}]": broken,
         f"{whole},{whole}": broken,
         whole.replace('"', "'"): broken,

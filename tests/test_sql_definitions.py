@@ -1,10 +1,16 @@
 """Every query that has a SQL definition returns what that definition returns."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
-from tests.support import assert_same_rows, defined_result
+from tests.support import (
+    assert_native_and_without_cross_joins,
+    assert_same_rows,
+    defined_result,
+    executed_plans,
+)
 from turnout.catalog import QUERIES
 from turnout.definitions import has_sql
 
@@ -18,7 +24,10 @@ CASES = {
 
 @pytest.fixture(scope="module", params=CASES)
 def case(request):
-    """A data folder and the selected queries' results. They mostly wait, so several run at once."""
+    """A data folder and the selected queries' results. They mostly wait, so several run at once.
+
+    On ordinary data, every plan that they execute on the way is checked too.
+    """
     spark, data_dir = map(request.getfixturevalue, CASES[request.param])
     selected = [
         item.callspec.params["name"]
@@ -30,8 +39,10 @@ def case(request):
         return QUERIES[name](spark, data_dir).toArrow()
 
     pool = ThreadPoolExecutor(4)
-    yield data_dir, {name: pool.submit(run, name) for name in selected}
-    pool.shutdown(cancel_futures=True)
+    with executed_plans() if request.param == "ordinary" else nullcontext([]) as plans:
+        yield data_dir, {name: pool.submit(run, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+    assert_native_and_without_cross_joins(plans)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])

@@ -1,13 +1,19 @@
 """Streaming jobs under redelivery, late arrival, failure and restart."""
 
+import os
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.samples import at, change, frame, message, payload, write_table
-from tests.support import assert_same_rows, keyed, records
-from turnout import schemas
+from tests.support import assert_same_rows, keyed, plan_of, records
+from turnout import schemas, settings
+from turnout.dashboards.queries import named_measures
 from turnout.marts import names
-from turnout.marts.relations import define_summaries
+from turnout.marts.relations import define_relations, define_summaries
+from turnout.quality.schema_tests import RESULTS
+from turnout.sources.warehouse import Warehouse
 from turnout.streaming import changes, messages, queries, windows
 from turnout.streaming.consumers import consume, read_inbox, replay
 
@@ -18,7 +24,7 @@ class Inbox:
     def __init__(self, spark, folder, columns):
         folder.mkdir()
         self.folder, self.columns = folder, columns
-        self.stream = read_inbox(spark, str(folder), columns, files_per_batch=1)
+        self.stream = read_inbox(spark, str(folder), columns, batch_bytes=1)
 
     def deliver(self, *rows):
         write_table(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", rows, self.columns)
@@ -33,17 +39,50 @@ def event(message_id: int, published: str = "2026-03-01") -> dict:
     return message(message_id, payload(change(0, message_id, published)), published)
 
 
-def test_a_replay_streams_every_row_once_in_several_batches(spark, warehouse):
+def replayed(source, warehouse) -> list[list[int]]:
     batches = []
 
     def note(_, batch):
         batches.append([row.message_id for row in batch.collect()])
 
-    replay(frame(spark, map(event, range(30)), schemas.MESSAGES).coalesce(1), warehouse, note)
+    replay(str(source), schemas.MESSAGES, warehouse, note)
+    return batches
+
+
+def test_a_replay_streams_every_row_once_in_several_batches(warehouse, tmp_path):
+    write_table(tmp_path / "one.parquet", map(event, range(30)), schemas.MESSAGES)
+    batches = replayed(tmp_path / "one.parquet", warehouse)
     assert len(batches) == 3
     assert sorted(sum(batches, [])) == list(range(30))
 
 
+def test_more_files_make_more_batches_and_are_read_where_they_lie(spark, bus, tmp_path):
+    warehouse = Warehouse(spark.newSession(), str(tmp_path / "warehouse"))
+    for files in (3, 30):
+        for number in range(len(list(bus.folder.iterdir())), files):
+            bus.deliver(event(100 + number))
+        os.utime(bus.folder / "1.parquet", (1, 1))
+        listing = {file: file.stat().st_size for file in bus.folder.iterdir()}
+        warehouse.spark.conf.set(settings.BATCH_BYTES.key, 3 * max(listing.values()))
+        batches = replayed(bus.folder, warehouse)
+        assert sorted(sum(batches, [])) == list(range(100, 100 + files))
+        assert max(map(len, batches)) <= 3
+        assert set(bus.folder.iterdir()) == set(listing)
+    assert not list((tmp_path / "warehouse").rglob("*.parquet"))
+
+
+def test_an_old_redelivery_reads_only_its_own_block_of_ids(spark, warehouse):
+    def deliveries(*blocks):
+        ids = (block << messages.ID_BLOCK_BITS for block in blocks)
+        return frame(spark, map(event, ids), schemas.MESSAGES)
+
+    messages.count_windows(warehouse, deliveries(0, 1))
+    messages.count_windows(warehouse, deliveries(2, 3))
+    new = messages.unseen(warehouse.current(), messages.COUNTED_IDS, deliveries(0, 4))
+    assert re.search(r"PartitionFilters: \[id_block#\d+L IN \([04],[04]\)\]", plan_of(new))
+    assert_same_rows(new, deliveries(4))
+
+
 def test_a_batch_that_fails_after_publishing_is_not_ingested_twice(bus, warehouse, tmp_path):
     def ingest_then_fail(target, batch):
         messages.ingest(target, batch)
@@ -65,23 +104,17 @@ def test_a_batch_that_fails_after_publishing_is_not_ingested_twice(bus, warehous
     assert [row["message_id"] for row in stored(messages.INVALID_MESSAGES)] == [2]
 
 
-def test_only_the_watermarked_counts_lose_very_late_messages(bus, warehouse):
+def test_very_late_messages_are_counted_once(bus, warehouse):
     redelivered = event(2, "2026-03-09 10:15")
     batches = [
         [event(1, "2026-03-01 10:00"), redelivered],
         [redelivered, event(3, "2026-03-01 10:14:59"), event(4, "2026-03-09 10:16")],
     ]
-    watermarked = windows.count_within_delay(bus.stream, "1 day")
     for batch in batches:
         bus.deliver(*batch)
         consume(bus.stream, warehouse, messages.count_windows).awaitTermination()
-        consume(watermarked, warehouse, windows.store_counts).awaitTermination()
-    old, recent = at("2026-03-01 10:00"), at("2026-03-09 10:15")
-    for table, counts in {
-        windows.WINDOW_COUNTS: {old: 2, recent: 2},
-        windows.RECENT_WINDOW_COUNTS: {old: 1, recent: 2},
-    }.items():
-        assert keyed(warehouse.table(table), "window_start", "messages") == counts
+    counts = keyed(warehouse.table(windows.WINDOW_COUNTS), "window_start", "messages")
+    assert counts == {at("2026-03-01 10:00"): 2, at("2026-03-09 10:15"): 2}
 
 
 def test_moves_and_cancellations_retract_patients_and_clinics(spark, warehouse, tmp_path):
@@ -108,4 +141,35 @@ def test_moves_and_cancellations_retract_patients_and_clinics(spark, warehouse,
 def test_streamed_summaries_stay_in_step_with_the_mart(spark, awkward_dir, warehouse):
     mart = queries.stream_mart_refresh(spark, awkward_dir, warehouse.root.path)
     for name, rebuilt in define_summaries(mart).items():
-        assert_same_rows(warehouse.table(name).drop("refreshed"), rebuilt)
+        assert_same_rows(warehouse.table(name), rebuilt)
+
+
+def test_a_streamed_change_reaches_the_dashboard_and_a_bad_code_is_recorded(warehouse, tmp_path):
+    feed = Inbox(warehouse.spark, tmp_path / "feed", schemas.CHANGES)
+
+    def rate_after(*rows) -> float:
+        feed.deliver(*rows)
+        consume(feed.stream, warehouse, changes.refresh_marts).awaitTermination()
+        measures = named_measures(warehouse.spark, "no data folder", warehouse.root.path)
+        return measures.where("grain = 'total'").first().finance_no_show_rate
+
+    assert rate_after(change(1, 1, "2026-01-01"), change(2, 2, "2026-01-01")) == 0
+    assert rate_after(change(3, 1, "2026-01-02", no_show="Yes", diabetes=7)) == 0.5
+    failing = warehouse.table(changes.FAILING_CHANGES)
+    assert keyed(failing, "change_id", "fails_range_test") == {3: True}
+
+
+def test_quarantine_keeps_the_last_good_version_in_the_marts(spark, warehouse):
+    good = change(1, 1, "2026-01-01")
+    doubly_bad = change(2, 1, "2026-01-02", no_show="Unknown", disability=5)
+    cancelled = change(3, 2, "2026-01-02", clinic=None, is_deleted=True)
+    for batch in ([doubly_bad] * 2, [good, doubly_bad, cancelled]):
+        changes.refresh_tested_marts(warehouse, frame(spark, batch, schemas.CHANGES))
+    assert sorted(changes.quarantine_report(warehouse.current()).collect()) == [
+        (1, 1, 1, 1, True, True),
+        (2, 3, 0, 0, False, False),
+    ]
+    rebuilt = define_relations(frame(spark, [good]))
+    for name in names.TABLES:
+        assert_same_rows(warehouse.table(name), rebuilt[name])
+    assert [test.passed for test in warehouse.table(RESULTS).collect()] == [True] * 6

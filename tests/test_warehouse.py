@@ -1,15 +1,18 @@
 """Releases, merges and the shared folder."""
 
 import random
+import shutil
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import frame
-from tests.support import keyed
+from tests.support import keyed, plan_of
+from turnout import settings
 from turnout.errors import StorageError
 from turnout.session import shared_folder
+from turnout.sources.files import Journal, Location, scratch_folder
 from turnout.sources.warehouse import Warehouse
 
 
@@ -41,7 +44,6 @@ def test_a_reader_keeps_its_release_while_the_table_is_replaced(spark, warehouse
     warehouse.replace("table", pairs(spark, {2: 2}))
     assert earlier.collect() == [(1, 1)]
     assert warehouse.table("table").collect() == [(2, 2)]
-    assert spark.read.parquet(*warehouse.current().unused_files()).collect() == [(1, 1)]
 
 
 def test_the_slower_of_two_writers_is_refused(spark, warehouse):
@@ -67,7 +69,7 @@ def test_merges_behave_like_a_dictionary(request, session, tmp_path):
     warehouse = Warehouse(request.getfixturevalue(session), str(tmp_path))
     draw, model = random.Random(6), {}
     for step in range(5):
-        keys = draw.sample([None, *range(7)], 5)
+        keys = draw.sample(range(8), 5)
         changes = {key: draw.choice([step, step, None]) for key in keys}
         merge(warehouse, changes)
         model = {key: value for key, value in (model | changes).items() if value is not None}
@@ -75,17 +77,60 @@ def test_merges_behave_like_a_dictionary(request, session, tmp_path):
         assert keyed(warehouse.table("table"), "key", "value") == model
 
 
-def test_a_merge_rewrites_nothing_and_folding_only_the_patched_file(strained, tmp_path):
-    warehouse = Warehouse(strained, str(tmp_path))
-    rows = strained.range(0, 4000, numPartitions=4).selectExpr("id AS key", "id AS value")
-    original = set(warehouse.replace("table", rows).inputFiles())
-    merge(warehouse, {5: -5, 6: None})
+def test_a_null_key_is_refused(warehouse):
+    merge(warehouse, {1: 1})
+    with pytest.raises(Exception, match="has a null key"):
+        merge(warehouse, {None: 2})
+
+
+def test_a_table_is_rewritten_only_once_its_patches_have_added_up(strained, tmp_path, monkeypatch):
+    monkeypatch.setattr("turnout.sources.warehouse.MAX_PIECES", 3)
+    warehouse, model = Warehouse(strained, str(tmp_path)), {key: key for key in range(20_000)}
+    merge(warehouse, model)
+    original = set(warehouse.table("table").inputFiles())
+    for changes in ({5: -5, 6: None}, {5: None, -1: 1}, {6: -6, 7: None}, {-1: 2}):
+        merge(warehouse, changes)
+        model |= changes
     assert original < set(warehouse.table("table").inputFiles())
+    assert len(warehouse.current().document()["tables"]["table"]["patches"]) == 2
+    assert keyed(warehouse.table("table"), "key", "value") | {5: None, 7: None} == model
+    assert warehouse.table("table").count() == len(model) - 2
+
+    merge(warehouse, {key: -key for key in range(10, 10_000)})
+    assert not original & set(warehouse.table("table").inputFiles())
+    assert warehouse.table("table").count() == len(model) - 2
+
+
+def test_a_new_session_finds_the_buckets_and_partitions_again(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "it's a folder"))
     with warehouse.release() as release:
-        release.fold_patches("table")
-    assert len(original & set(warehouse.table("table").inputFiles())) == 3
-    expected = {key: key for key in range(4000) if key != 6} | {5: -5}
-    assert keyed(warehouse.table("table"), "key", "value") == expected
+        release.replace("table", pairs(spark, {1: 7, 2: 8}), partitions=["value"], key="key")
+    shutil.copytree(warehouse.root.path, tmp_path / "it's a copy")
+    found = Warehouse(spark, str(tmp_path / "it's a copy")).current()
+    wanted = found.table("table", keys=spark.range(2, 9).toDF("key"))
+    assert "Bucketed: true" in plan_of(wanted)
+    assert wanted.collect() == [(2, 8)]
+
+
+def test_the_last_journal_entry_is_found_whatever_their_number(warehouse):
+    journal = Journal(warehouse.root)
+    for number in range(18):
+        assert journal.latest() == (number, {"number": number} if number else {})
+        journal.write(number + 1, {"number": number + 1})
+
+
+def test_an_unnamed_output_folder_lies_under_the_output_root_and_is_logged(spark, tmp_path, caplog):
+    session = spark.newSession()
+    session.conf.set(settings.OUTPUT_ROOT, str(tmp_path))
+    with caplog.at_level("INFO", "turnout"):
+        folder = Warehouse(session).root.path
+    assert folder.startswith(str(tmp_path)) and folder in caplog.text
+
+
+def test_a_scratch_folder_is_removed_afterwards(spark):
+    with scratch_folder(spark) as folder:
+        spark.range(1).write.parquet(f"{folder}/rows")
+    assert not Location(spark, folder).exists()
 
 
 def test_many_small_additions_are_combined(spark, warehouse, monkeypatch):
@@ -97,12 +142,13 @@ def test_many_small_additions_are_combined(spark, warehouse, monkeypatch):
     assert len(warehouse.table("table").inputFiles()) == 2
 
 
-def test_rows_appended_after_a_removal_stay(spark, warehouse):
+def test_a_table_takes_either_merges_or_additions(spark, warehouse):
     merge(warehouse, {1: 1})
-    merge(warehouse, {1: None})
-    with warehouse.release() as release:
+    with pytest.raises(StorageError, match="has the key key"), warehouse.release() as release:
         release.append("table", pairs(spark, {1: 2}))
-    assert warehouse.table("table").collect() == [(1, 2)]
+    warehouse.replace("table", pairs(spark, {1: 1}))
+    with pytest.raises(StorageError, match="has the key None"):
+        merge(warehouse, {1: 2})
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

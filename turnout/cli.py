@@ -5,19 +5,23 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from turnout import schemas
 from turnout.catalog import QUERIES
+from turnout.dashboards.panels import refresh_dashboard
 from turnout.errors import TurnoutError
+from turnout.marts import names
+from turnout.marts.calendar import DEFAULT_CALENDAR, Calendar
 from turnout.plans import full_refresh, maintenance, nightly
 from turnout.session import session_builder
 from turnout.sources import exports, tables
 from turnout.sources.raw_zone import RawZone
 from turnout.sources.warehouse import Warehouse
-from turnout.streaming import changes, consumers, messages, windows
+from turnout.streaming import changes, consumers, messages
 
 # Each streaming job, with the columns of the files that it reads.
 STREAMS = {
@@ -25,15 +29,24 @@ STREAMS = {
     "windows": (schemas.MESSAGES, messages.count_windows),
     "lead-times": (schemas.MESSAGES, messages.report_lead_times),
     "marts": (schemas.CHANGES, changes.refresh_marts),
+    "tested-marts": (schemas.CHANGES, changes.refresh_tested_marts),
     "clinics": (schemas.CHANGES, changes.refresh_clinic_summary),
 }
 
+# What a bad row holds up in the nightly job.
+NIGHTLY_POLICIES = {
+    "run-on-nulls": nightly.run_nightly,
+    "run-on-nulls-or-codes": partial(nightly.run_nightly, block_on_range=True),
+    "load": nightly.run_gated,
+}
+
 log = logging.getLogger("turnout")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
     arguments = _parser().parse_args(argv)
     try:
         return arguments.command(arguments) or 0
@@ -58,11 +71,11 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run a query over a data folder."""
-    query, options = QUERIES[arguments.query], {}
-    if arguments.output:
-        if "output" not in inspect.signature(query).parameters:
-            raise TurnoutError(f"{arguments.query} publishes no tables; use --save instead")
-        options["output"] = arguments.output
+    query = QUERIES[arguments.query]
+    given = {name: getattr(arguments, name) for name in ("output", "warehouse", "calendar")}
+    options = {name: value for name, value in given.items() if value}
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise TurnoutError(f"{arguments.query} does not take --{min(unknown)}")
     result = query(_spark(), arguments.data, **options)
     if arguments.save:
         result.write.format(arguments.format).option("header", True).save(arguments.save)
@@ -74,8 +87,8 @@ def _load_csv(arguments: argparse.Namespace) -> None:
     """Load CSV exports, rebuild the marts and test them; exits with 1 if a file is refused."""
     lines = exports.read_export_files(_spark(), arguments.exports)
     warehouse = Warehouse(_spark(), arguments.warehouse)
-    report = full_refresh.exports_to_marts(lines, warehouse, strict=not arguments.skip_refused)
-    report.show(truncate=False)
+    strict = not arguments.skip_refused
+    full_refresh.exports_to_marts(lines, warehouse, strict, arguments.calendar).show(truncate=False)
 
 
 def _check_csv(arguments: argparse.Namespace) -> None:
@@ -84,12 +97,21 @@ def _check_csv(arguments: argparse.Namespace) -> None:
     preview.orderBy("lost_lines", ascending=False).show(truncate=False)
 
 
+def _start(warehouse: Warehouse, arguments: argparse.Namespace, built: Sequence[str] = ()) -> None:
+    if arguments.start_from:
+        extract = tables.appointments(_spark(), arguments.start_from)
+        upkeep = maintenance.Upkeep(built, calendar=arguments.calendar)
+        maintenance.start_from_extract(warehouse, extract, upkeep)
+
+
 def _nightly(arguments: argparse.Namespace) -> int:
     """Land new loads and publish the marts; exits with 1 if the run is stale or blocked."""
     spark = _spark()
     zone, warehouse = RawZone(spark, arguments.zone), Warehouse(spark, arguments.warehouse)
     feed = tables.changes(spark, arguments.data)
-    run = nightly.run_nightly(arguments.date, feed, zone, warehouse)
+    _start(warehouse, arguments, names.TABLES)
+    job = NIGHTLY_POLICIES[arguments.block]
+    run = job(arguments.date, feed, zone, warehouse, calendar=arguments.calendar)
     print(", ".join(f"{name}={value}" for name, value in run._asdict().items()))
     return int(run.status != "published")
 
@@ -105,27 +127,28 @@ def _rebuild(arguments: argparse.Namespace) -> None:
 def _stream(arguments: argparse.Namespace) -> None:
     """Apply the Parquet files that arrive in an inbox folder."""
     columns, apply_batch = STREAMS[arguments.job]
-    stream = consumers.read_inbox(_spark(), arguments.inbox, columns, arguments.files_per_batch)
-    if arguments.max_delay:
-        if arguments.job != "windows":
-            raise TurnoutError("only the windows job can be given a maximum delay")
-        stream = windows.count_within_delay(stream, arguments.max_delay)
-        apply_batch = windows.store_counts
-    else:
-        stream = consumers.with_column_check(stream)
-    warehouse = Warehouse(_spark(), arguments.warehouse)
-    if arguments.start_from:
-        extract = tables.appointments(_spark(), arguments.start_from)
-        maintenance.start_from_extract(warehouse, extract)
+    inbox = consumers.read_inbox(_spark(), arguments.inbox, columns, arguments.batch_bytes)
+    stream, warehouse = consumers.with_column_check(inbox), Warehouse(_spark(), arguments.warehouse)
+    _start(warehouse, arguments)
     consumers.consume(stream, warehouse, apply_batch, arguments.every).awaitTermination()
 
 
+def _dashboard(arguments: argparse.Namespace) -> None:
+    """Store the dashboard's panels, computed from the published mart."""
+    refresh_dashboard(Warehouse(_spark(), arguments.warehouse), arguments.snapshot)
+
+
 def _sql(arguments: argparse.Namespace) -> None:
     """Run Spark SQL over the published tables of a warehouse."""
     Warehouse(_spark(), arguments.warehouse).create_views()
     _spark().sql(arguments.statement).show(arguments.rows, truncate=False)
 
 
+def _calendar(text: str) -> Calendar:
+    first_day, last_day = map(date.fromisoformat, text.split(".."))
+    return Calendar(first_day, last_day)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="turnout", description="Attendance analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -142,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "data")
     run.add_argument("query", choices=QUERIES, metavar="QUERY")
     run.add_argument("--output", metavar="PATH", help="where the query publishes its tables")
+    run.add_argument("--warehouse", metavar="PATH", help="read the mart that is published here")
     run.add_argument("--save", metavar="PATH", help="write the whole result to this new folder")
     run.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     run.add_argument("--rows", type=int, default=40, help="rows to print when not saving")
@@ -152,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
 
     night = command("nightly", _nightly, "data", "zone", "warehouse")
     night.add_argument("date", type=date.fromisoformat, help="the run date, as YYYY-MM-DD")
+    night.add_argument("--block", choices=NIGHTLY_POLICIES, default="run-on-nulls")
 
     rebuild = command("rebuild", _rebuild, "zone", "warehouse")
     rebuild.add_argument("--last-load", type=date.fromisoformat, default=date.max, metavar="DATE")
@@ -159,9 +184,16 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "inbox", "warehouse")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help='keep running at this interval, such as "15 minutes"')
-    stream.add_argument("--start-from", metavar="PATH", help="a data folder with the full extract")
-    stream.add_argument("--max-delay", help='bound the state by a watermark, such as "3 days"')
-    stream.add_argument("--files-per-batch", type=int, default=consumers.FILES_PER_BATCH)
+    stream.add_argument("--batch-bytes", type=int, help="how much a batch may take in")
+    stream.set_defaults(calendar=None)
+
+    for job in (night, stream):
+        job.add_argument("--start-from", metavar="PATH", help="a data folder with the full extract")
+    for job, default in ((run, None), (load, DEFAULT_CALENDAR), (night, None)):
+        job.add_argument("--calendar", type=_calendar, default=default, metavar="FIRST..LAST")
+
+    dashboard = command("dashboard", _dashboard, "warehouse")
+    dashboard.add_argument("--snapshot", default="current", help="the prefix of the panels' tables")
 
     sql = command("sql", _sql, "warehouse")
     sql.add_argument("statement")

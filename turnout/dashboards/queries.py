@@ -1,4 +1,4 @@
-"""Dashboard reports over the clean appointments of a data folder."""
+"""Dashboard reports over a data folder's extract, or over the mart of a ``warehouse``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,80 +7,106 @@ from turnout.marts.relations import clean_appointments
 from turnout.sources import tables
 
 
-def clinic_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def clinic_ranking(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Clinics with at least 50 appointments, ranked by no-show rate."""
-    return clinics.clinic_ranking(clean_appointments(spark, data_dir))
+    return clinics.clinic_ranking(clean_appointments(spark, data_dir, warehouse))
 
 
-def clinic_quarterly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def clinic_quarterly_trend(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Every clinic's no-show rate by year and quarter."""
-    return clinics.quarterly_trend(clean_appointments(spark, data_dir))
+    return clinics.quarterly_trend(clean_appointments(spark, data_dir, warehouse))
 
 
-def clinic_rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+def clinic_rank_stability(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Whether the clinics with the highest no-show rates are the same from quarter to quarter."""
-    return clinics.rank_stability(clean_appointments(spark, data_dir))
+    return clinics.rank_stability(clean_appointments(spark, data_dir, warehouse))
 
 
-def clinic_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def clinic_adjusted_rates(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Every clinic's no-show rate, adjusted for its mix of walk-ins and lead times."""
-    return clinics.adjusted_rates(clean_appointments(spark, data_dir))
+    return clinics.adjusted_rates(clean_appointments(spark, data_dir, warehouse))
 
 
-def clinic_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def clinic_risk_profile(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """The conditions of each clinic's patients, and clinics ranked by mean patient risk."""
-    return clinics.risk_profile(clean_appointments(spark, data_dir))
+    return clinics.risk_profile(clean_appointments(spark, data_dir, warehouse))
 
 
-def dashboard_lead_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_lead_buckets(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Whether a longer wait between booking and visit goes with more no-shows."""
-    return bookings.lead_bucket_rates(clean_appointments(spark, data_dir))
+    return bookings.lead_bucket_rates(clean_appointments(spark, data_dir, warehouse))
 
 
-def stratified_sms_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_sms_effect(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Reminded against unreminded appointments within the same segment, to expose confounding."""
-    return bookings.stratified_sms_effect(clean_appointments(spark, data_dir))
+    return bookings.stratified_sms_effect(clean_appointments(spark, data_dir, warehouse))
 
 
-def rate_by_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_by_population(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """No-shows and reminders of walk-ins, of scheduled visits and of both together."""
-    return bookings.rate_by_population(clean_appointments(spark, data_dir))
+    return bookings.rate_by_population(clean_appointments(spark, data_dir, warehouse))
 
 
-def named_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def named_measures(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The Finance and Operations rates in total, by clinic, by month and by both."""
-    return measures.serve(clean_appointments(spark, data_dir))
+    return measures.serve(clean_appointments(spark, data_dir, warehouse))
 
 
-def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_patients(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Estimated distinct patients per clinic and quarter, with subtotals."""
-    return estimates.distinct_patients(clean_appointments(spark, data_dir))
+    return estimates.distinct_patients(clean_appointments(spark, data_dir, warehouse))
 
 
-def approx_lead_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_lead_quantiles(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Estimated quartiles and 90th percentile of scheduled lead time for every clinic."""
-    return estimates.lead_quantiles(clean_appointments(spark, data_dir))
+    return estimates.lead_quantiles(clean_appointments(spark, data_dir, warehouse))
 
 
-def capacity_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_utilization(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Booked and attended appointments against reported slots, per clinic and month."""
     return capacity.capacity_utilization(
-        clean_appointments(spark, data_dir),
+        clean_appointments(spark, data_dir, warehouse),
         tables.capacity(spark, data_dir),
         tables.sites(spark, data_dir),
     )
 
 
-def clinic_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def clinic_rate_intervals(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Which clinics' scheduled no-show rates differ from the overall rate by more than chance."""
-    return evidence.rate_intervals(clean_appointments(spark, data_dir))
+    return evidence.rate_intervals(clean_appointments(spark, data_dir, warehouse))
 
 
-def pooled_reminder_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_reminder_effect(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Reminded against unreminded visits in one figure: raw, by lead time, and by clinic too."""
-    return evidence.pooled_reminder_effect(clean_appointments(spark, data_dir))
+    return evidence.pooled_reminder_effect(clean_appointments(spark, data_dir, warehouse))
 
 
-def rate_by_prior_no_shows(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_by_prior_no_shows(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Whether patients who have missed visits before are more likely to miss the next."""
-    return evidence.rate_by_prior_no_shows(clean_appointments(spark, data_dir))
+    return evidence.rate_by_prior_no_shows(clean_appointments(spark, data_dir, warehouse))

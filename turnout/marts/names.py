@@ -11,3 +11,6 @@ LEAD_TIME_REPORT = "no_show_by_lead_time"
 VIEWS = (STAGED, FLAGGED)
 SUMMARIES = (PATIENT_SUMMARY, CLINIC_SUMMARY, LEAD_TIME_REPORT)
 TABLES = (DATE_SPINE, MART, *SUMMARIES)
+
+# The stored mart has a folder per month, so that a report on one month reads only that.
+MART_PARTITIONS = ("year", "month")

@@ -31,9 +31,15 @@ def date_spine_coverage(
     return coverage(spine, tables.appointments(spark, data_dir))
 
 
-def appointments_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def appointments_mart(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    calendar: Calendar = DEFAULT_CALENDAR,
+) -> DataFrame:
     """Publish the flat table that dashboards read: clean appointments with calendar attributes."""
-    return Warehouse(spark, output).replace(names.MART, clean_appointments(spark, data_dir))
+    mart = layers.to_mart(tables.appointments(spark, data_dir), calendar)
+    return Warehouse(spark, output).replace(names.MART, mart, names.MART_PARTITIONS)
 
 
 def latest_patient_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from turnout.marts import layers, names, summaries
 from turnout.marts.calendar import DEFAULT_CALENDAR, Calendar
 from turnout.sources import tables
+from turnout.sources.warehouse import Warehouse
 
 
 def define_views(raw: DataFrame) -> dict[str, DataFrame]:
@@ -30,6 +31,10 @@ def define_relations(raw: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> d
     return {**views, names.DATE_SPINE: spine, names.MART: mart, **define_summaries(mart)}
 
 
-def clean_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart's rows straight from a data folder, so that a report scans only what it needs."""
+def clean_appointments(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """The mart as published in a ``warehouse``, or else straight from a data folder's extract."""
+    if warehouse:
+        return Warehouse(spark, warehouse).table(names.MART)
     return layers.to_mart(tables.appointments(spark, data_dir))

@@ -1,4 +1,7 @@
-"""The models, fitted to a data folder. What they store is published under ``output``."""
+"""The models, fitted to a data folder's extract or to the mart of a ``warehouse``.
+
+What they store is published under ``output``.
+"""
 
 from datetime import UTC, datetime
 
@@ -17,33 +20,40 @@ RISK_QUALITY = "risk_quality"
 TRAINING_CUTOFF = datetime(2025, 7, 1, tzinfo=UTC)
 
 
-def no_show_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def no_show_odds_ratios(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """The separate effects of reminders, lead time and patient attributes on no-shows."""
-    return logistic.odds_ratios(clean_appointments(spark, data_dir))
+    return logistic.odds_ratios(clean_appointments(spark, data_dir, warehouse))
 
 
-def clinic_smoothed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def clinic_smoothed_rates(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """No-show rates that are comparable between tiny and large clinics."""
-    return smoothing.smoothed_rates(clean_appointments(spark, data_dir))
+    return smoothing.smoothed_rates(clean_appointments(spark, data_dir, warehouse))
 
 
 def reminder_balancing_weights(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """Weights under which reminded and unreminded appointments compare fairly.
 
     Both sides' raw and weighted rates, and their balance before and after, are published.
     """
-    appointments = materialize(balancing.eligible(clean_appointments(spark, data_dir)))
+    appointments = materialize(balancing.eligible(clean_appointments(spark, data_dir, warehouse)))
     balance = balancing.fit_balance(appointments)
     with Warehouse(spark, output).release() as release:
         release.replace_all({REMINDER_RATES: balance.rates(), REMINDER_BALANCE: balance.report()})
     return balance.weigh(appointments)
 
 
-def reminder_weighted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def reminder_weighted_rates(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """No-show rates with and without a reminder, raw and after balancing the two sides."""
-    return balancing.fit_balance(balancing.eligible(clean_appointments(spark, data_dir))).rates()
+    appointments = balancing.eligible(clean_appointments(spark, data_dir, warehouse))
+    return balancing.fit_balance(appointments).rates()
 
 
 def no_show_risk_scores(
@@ -51,12 +61,13 @@ def no_show_risk_scores(
     data_dir: str,
     output: str | None = None,
     cutoff: datetime = TRAINING_CUTOFF,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Each appointment's risk of being missed, from the cut-off on, learned from earlier visits.
 
     The scores are published together with their held-out quality against a plain baseline.
     """
-    scores = risk.score_appointments(clean_appointments(spark, data_dir), cutoff)
+    scores = risk.score_appointments(clean_appointments(spark, data_dir, warehouse), cutoff)
     with Warehouse(spark, output).release() as release:
         release.replace(RISK_SCORES, scores)
         release.replace(RISK_QUALITY, risk.held_out_quality(release.table(RISK_SCORES)))
@@ -64,8 +75,11 @@ def no_show_risk_scores(
 
 
 def risk_model_quality(
-    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = TRAINING_CUTOFF,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """How well the risk model and its baseline predict the outcomes after the cut-off."""
-    scores = risk.score_appointments(clean_appointments(spark, data_dir), cutoff)
+    scores = risk.score_appointments(clean_appointments(spark, data_dir, warehouse), cutoff)
     return risk.held_out_quality(scores)

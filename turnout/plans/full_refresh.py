@@ -11,11 +11,12 @@ from turnout.marts import layers, names, summaries
 from turnout.marts.calendar import DEFAULT_CALENDAR, Calendar
 from turnout.marts.relations import define_summaries, define_views
 from turnout.operators.frames import fill_categories, named, stack
+from turnout.plans.maintenance import forget_history
 from turnout.profiling.columns import table_shape
 from turnout.quality.schema_tests import run_tests
 from turnout.session import materialize
 from turnout.sources import exports
-from turnout.sources.warehouse import Warehouse
+from turnout.sources.warehouse import Release, Warehouse
 
 RAW = "appointments_raw"
 RAW_SHAPE = "raw_table_shape"
@@ -46,6 +47,15 @@ def load_exports(lines: DataFrame, warehouse: Warehouse, strict: bool = False) -
     headers = materialize(exports.inspect_headers(lines))
     if strict:
         _require_loadable(headers)
+    valid, set_aside = sort_lines(lines, headers)
+    with warehouse.release() as release:
+        release.replace_all({RAW: valid.select(*schemas.APPOINTMENTS), **set_aside})
+        release.replace(RAW_SHAPE, table_shape(release.table(RAW)))
+    return release.table(RAW)
+
+
+def sort_lines(lines: DataFrame, headers: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The valid records of CSV exports, and the tables of rejected lines and refused files."""
     rejected = F.isnotnull("reason")
     # Lines are parsed once for both tables; only rejected ones need to keep their text.
     records = materialize(
@@ -53,16 +63,11 @@ def load_exports(lines: DataFrame, warehouse: Warehouse, strict: bool = False) -
             "line_text", F.when(rejected, F.col("line_text"))
         )
     )
-    with warehouse.release() as release:
-        release.replace_all(
-            {
-                RAW: records.where(~rejected).select(*schemas.APPOINTMENTS),
-                REJECTED_LINES: records.where(rejected).select(*lines.columns, "reason"),
-                REFUSED_FILES: exports.refused_files(headers),
-            }
-        )
-        release.replace(RAW_SHAPE, table_shape(release.table(RAW)))
-    return release.table(RAW)
+    set_aside = {
+        REJECTED_LINES: records.where(rejected).select(*lines.columns, "reason"),
+        REFUSED_FILES: exports.refused_files(headers),
+    }
+    return records.where(~rejected), set_aside
 
 
 def _require_loadable(headers: DataFrame) -> None:
@@ -84,16 +89,18 @@ def rebuild_marts(
     for name, view in views.items():
         view.createOrReplaceTempView(name)
     with warehouse.release() as release:
-        release.replace_all(
-            {
-                names.DATE_SPINE: calendar.spine(warehouse.spark),
-                names.MART: layers.keep_clean(views[names.FLAGGED], calendar),
-            }
-        )
-        release.replace_all(define_summaries(release.table(names.MART)))
+        replace_marts(release, layers.keep_clean(views[names.FLAGGED], calendar), calendar)
     return {**views, **{name: release.table(name) for name in names.TABLES}}
 
 
+def replace_marts(release: Release, mart: DataFrame, calendar: Calendar) -> None:
+    """Replace the five tables. Versions stored for merges no longer describe them, and go."""
+    forget_history(release, calendar)
+    release.replace(names.MART, mart, names.MART_PARTITIONS)
+    spine = {names.DATE_SPINE: calendar.spine(release.spark)}
+    release.replace_all(define_summaries(release.table(names.MART)) | spine)
+
+
 def describe_relations(relations: dict[str, DataFrame]) -> DataFrame:
     """Each relation's size, with the appointments and no-shows that it accounts for."""
 
@@ -111,9 +118,14 @@ def describe_relations(relations: dict[str, DataFrame]) -> DataFrame:
     return stack(describe(name, rows) for name, rows in relations.items())
 
 
-def exports_to_marts(lines: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+def exports_to_marts(
+    lines: DataFrame,
+    warehouse: Warehouse,
+    strict: bool = False,
+    calendar: Calendar = DEFAULT_CALENDAR,
+) -> DataFrame:
     """Load, build and test; returns the lead-time report. Failing tests warn and block nothing."""
-    relations = rebuild_marts(load_exports(lines, warehouse, strict), warehouse)
+    relations = rebuild_marts(load_exports(lines, warehouse, strict), warehouse, calendar)
     with warehouse.release() as release:
         outcomes = run_tests(release, relations)
     for test in outcomes.where("NOT passed").collect():

@@ -7,26 +7,33 @@ the cheapest merge. Its price is that a change delivered late is skipped for goo
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnout.errors import StorageError
 from turnout.functions.times import utc_date
 from turnout.marts import names
+from turnout.marts.calendar import DEFAULT_CALENDAR, Calendar
 from turnout.operators.frames import named
-from turnout.plans.versions import VERSION_ORDER, current_versions, live_mart
+from turnout.plans.versions import VERSION_ORDER, VERSIONS, current_versions, live_mart
 from turnout.session import materialize
 from turnout.sources.warehouse import Warehouse
 
 MARK = "high_water_mark_micros"
 
 
-def merge_above_mark(warehouse: Warehouse, changes: DataFrame) -> None:
+def merge_above_mark(
+    warehouse: Warehouse, changes: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
+) -> None:
     """Merge the changes newer than the stored mark into the mart, and raise the mark with it."""
     with warehouse.release() as release:
+        if VERSIONS in release:
+            raise StorageError("the mart follows stored versions, which this merge would bypass")
         if (mark := release.notes.get(MARK)) is not None:
             changes = changes.where(F.col("updated_at") > F.timestamp_micros(F.lit(mark)))
         accepted = materialize(current_versions(changes))
         new_mark = accepted.agg(F.unix_micros(F.max("updated_at"))).first()[0]
         if new_mark is None and names.MART in release:
             return
-        release.merge(names.MART, live_mart(accepted), accepted.select("appointment_id"))
+        rows = live_mart(accepted, calendar)
+        release.merge(names.MART, rows, accepted.select("appointment_id"), names.MART_PARTITIONS)
         release.notes[MARK] = new_mark
 
 

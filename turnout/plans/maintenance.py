@@ -1,92 +1,171 @@
 """Bringing stored tables in line with a batch of changes, without rebuilding them.
 
 The mart and each of its summaries can be built once from the stored versions, and refreshed from
-then on. What a refresh writes grows with the batch and not with the history. The tables do not
+then on. Every table that a refresh searches is bucketed by the key that it is searched by, so what
+a refresh shuffles and writes grows with the batch and not with the history. The tables do not
 depend on each other, so they are refreshed side by side and published together.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.functions.identifiers import repaired_id
+from turnout import settings
+from turnout.errors import StorageError
 from turnout.marts import names, summaries
+from turnout.marts.calendar import DEFAULT_CALENDAR, Calendar
 from turnout.operators.frames import stack
 from turnout.plans.versions import VERSIONS, Revision, extract_versions, live_mart
 from turnout.session import concurrently, materialize
 from turnout.sources.warehouse import Release, Warehouse
 
+PATIENT_VISITS = "patient_visits"
 CLINIC_PATIENTS = "clinic_patients"
 CLINIC_TOTALS = "clinic_totals"
 LEAD_TIME_TOTALS = "lead_time_totals"
 
-_BUILT = "maintained_tables"
+# Columns that only some jobs want: when a mart row was saved, and if a patient was recomputed.
+UPDATED_AT, REFRESHED = "updated_at", "refreshed"
 
+_VISIT_COLUMNS = (
+    *("patient_id", "appointment_id", "appointment_at", "clinic_name", "no_show", "sms_sent"),
+    *summaries.PATIENT_ATTRIBUTES,
+)
 
-def start_from_extract(warehouse: Warehouse, raw: DataFrame, tables: Sequence[str] = ()) -> None:
-    """Store a full extract as the first versions, and build ``tables`` from them.
 
-    A warehouse that already holds versions is left as it is.
+@dataclass(frozen=True)
+class Upkeep:
+    """The derived ``tables`` that a job needs, and how those that are new are to be built.
+
+    They have the columns of a full rebuild, plus any ``extras``. Without a ``calendar``, the one
+    that the warehouse was started with applies.
+    """
+
+    tables: Sequence[str] = ()
+    extras: Collection[str] = ()
+    calendar: Calendar | None = None
+
+    def trim(self, rows: DataFrame) -> DataFrame:
+        """The rows without the optional columns that are not wanted."""
+        return rows.drop(*{UPDATED_AT, REFRESHED} - set(self.extras))
+
+
+def start_from_extract(
+    warehouse: Warehouse, raw: DataFrame, upkeep: Upkeep = Upkeep(), afresh: bool = False
+) -> None:
+    """Store a full extract as the first versions, and build the derived tables from them.
+
+    Tables of an earlier full rebuild are built anew too, and are maintained from then on. A
+    warehouse that already holds versions is left as it is, unless it is to start ``afresh``.
     """
     with warehouse.release() as release:
-        if VERSIONS not in release:
-            release.replace(VERSIONS, extract_versions(raw))
-            concurrently(release.spark, *_builds(release, tables))
+        if afresh or VERSIONS not in release:
+            forget_history(release, upkeep.calendar or calendar_of(release))
+            rebuilt = [name for name in names.TABLES if name in release]
+            release.withdraw(*rebuilt)
+            release.replace(VERSIONS, extract_versions(raw), key="appointment_id")
+            concurrently(release.spark, *_builds(release, [*rebuilt, *upkeep.tables], upkeep))
 
 
-def apply_changes(warehouse: Warehouse, changes: DataFrame, tables: Sequence[str] = ()) -> None:
+def apply_changes(warehouse: Warehouse, changes: DataFrame, upkeep: Upkeep = Upkeep()) -> None:
     """Merge changes into the stored versions and the derived tables, as one release."""
     with warehouse.release() as release:
-        apply_revision(release, revise(release, changes), tables)
+        apply_revision(release, revise(release, changes), upkeep)
 
 
 def revise(release: Release, changes: DataFrame) -> Revision:
     """What changes would do, with as much of the old versions as the built tables need."""
-    recall = {column for name in release.notes.get(_BUILT, ()) for column in _DERIVED[name].recall}
+    if VERSIONS not in release and any(name in release for name in (names.MART, *names.SUMMARIES)):
+        raise StorageError(
+            "the warehouse holds marts but not the versions behind them, so changes would replace "
+            "them; start it from the full extract first"
+        )
+    recall = {column for name in maintained(release) for column in _DERIVED[name].recall}
     return Revision.of(changes, release, recall)
 
 
-def apply_revision(release: Release, revision: Revision, tables: Sequence[str] = ()) -> None:
-    """Store the new versions, build those of ``tables`` that are new, and refresh the others.
+def apply_revision(release: Release, revision: Revision, upkeep: Upkeep = Upkeep()) -> None:
+    """Store the new versions, build the tables that are new, and refresh the others.
 
     A table that was built once is refreshed from then on, whether or not it is named again, so
     that none can fall behind the versions.
     """
+    if upkeep.calendar not in (None, calendar_of(release)):
+        if VERSIONS in release:
+            raise StorageError(f"the tables cover {calendar_of(release)}; rebuild them first")
+        _note_calendar(release, upkeep.calendar)
     refreshes = []
     if VERSIONS not in release or not revision.pairs.isEmpty():
         release.merge(VERSIONS, revision.after(), revision.appointment_ids())
-        built = release.notes.get(_BUILT, ())
-        refreshes = [partial(_DERIVED[name].refresh, release, revision) for name in built]
-    concurrently(release.spark, *refreshes, *_builds(release, tables))
+        steps = (_DERIVED[name].refresh for name in maintained(release))
+        refreshes = [partial(refresh, release, revision) for refresh in steps if refresh]
+    concurrently(release.spark, *refreshes, *_builds(release, upkeep.tables, upkeep))
+
+
+def history_notes(release: Release) -> dict:
+    """Notes that hold only as long as the stored versions do."""
+    return release.notes.setdefault("history", {})
+
 
+def maintained(release: Release) -> list[str]:
+    """The derived tables that follow the stored versions."""
+    return history_notes(release).setdefault("maintained", [])
 
-def _builds(release: Release, tables: Sequence[str]) -> list[Callable[[], None]]:
-    built = release.notes.setdefault(_BUILT, [])
-    new = [name for name in tables if name not in built]
+
+def calendar_of(release: Release) -> Calendar:
+    """The calendar that the stored tables cover."""
+    days = release.notes.get("calendar")
+    return Calendar(*map(date.fromisoformat, days)) if days else DEFAULT_CALENDAR
+
+
+def forget_history(release: Release, calendar: Calendar) -> None:
+    """Withdraw the versions and all that depends on them, ahead of a rebuild under a calendar."""
+    release.withdraw(VERSIONS, PATIENT_VISITS, CLINIC_PATIENTS, CLINIC_TOTALS, LEAD_TIME_TOTALS)
+    history_notes(release).clear()
+    _note_calendar(release, calendar)
+
+
+def _note_calendar(release: Release, calendar: Calendar) -> None:
+    release.notes["calendar"] = [str(calendar.first_day), str(calendar.last_day)]
+
+
+def _builds(release: Release, tables: Sequence[str], upkeep: Upkeep) -> list[Callable[[], None]]:
+    new = [name for name in dict.fromkeys(tables) if name not in maintained(release)]
     if not new:
         return []
-    built.extend(new)
-    mart = live_mart(release.table(VERSIONS))
-    return [partial(_DERIVED[name].build, release, mart) for name in new]
+    maintained(release).extend(new)
+    mart = live_mart(release.table(VERSIONS), calendar_of(release))
+    return [partial(_DERIVED[name].build, release, mart, upkeep) for name in new]
+
+
+def _build_spine(release: Release, *_: object) -> None:
+    release.replace(names.DATE_SPINE, calendar_of(release).spine(release.spark))
 
 
-def _build_mart(release: Release, mart: DataFrame) -> None:
-    """Store the mart."""
-    release.replace(names.MART, mart)
+def _build_mart(release: Release, mart: DataFrame, upkeep: Upkeep) -> None:
+    release.replace(names.MART, upkeep.trim(mart), names.MART_PARTITIONS, key="appointment_id")
 
 
 def _refresh_mart(release: Release, revision: Revision) -> None:
     """Insert, update and remove mart rows. A cancelled or invalid version removes its row."""
-    release.merge(names.MART, live_mart(revision.after()), revision.appointment_ids())
+    rows = live_mart(revision.after(), calendar_of(release))
+    release.merge(names.MART, _as_stored(release, names.MART, rows), revision.appointment_ids())
 
 
-def _build_patients(release: Release, mart: DataFrame) -> None:
-    """Store the patient summary. ``refreshed`` will mark the rows recomputed since."""
-    summary = summaries.patient_summary(mart).withColumn("refreshed", F.lit(False))
-    release.replace(names.PATIENT_SUMMARY, summary)
+def _build_patients(release: Release, mart: DataFrame, upkeep: Upkeep) -> None:
+    """Store the patient summary, and each patient's visits where they can be looked up."""
+    history_notes(release)["lanes"] = settings.PATIENT_LANES.of(release.spark)
+    summary = upkeep.trim(summaries.patient_summary(mart).withColumn(REFRESHED, F.lit(False)))
+    concurrently(
+        release.spark,
+        lambda: release.replace(names.PATIENT_SUMMARY, summary, key="patient_id"),
+        lambda: release.replace(PATIENT_VISITS, _visits(release, mart), key="slot"),
+    )
 
 
 def _refresh_patients(release: Release, revision: Revision) -> None:
@@ -94,18 +173,45 @@ def _refresh_patients(release: Release, revision: Revision) -> None:
 
     Latest attributes and first and last visits cannot be retracted, so they are recomputed.
     """
-    patient_id = repaired_id(F.col("patient_id"))
-    affected = release.table(VERSIONS, lambda rows: revision.of_affected_patients(rows, patient_id))
-    recomputed = summaries.patient_summary(live_mart(affected)).withColumn("refreshed", F.lit(True))
-    release.merge(names.PATIENT_SUMMARY, recomputed, revision.patients)
+    patients = revision.patients()
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(history_notes(release)["lanes"] - 1)))
+    slots = patients.withColumn("lane", every_lane).select(_slot(F.col("lane")))
+    visits = materialize(
+        release.table(PATIENT_VISITS, keys=slots)
+        .join(revision.appointment_ids(), "appointment_id", "left_anti")
+        .unionByName(_visits(release, live_mart(revision.after(), calendar_of(release))))
+    )
+    touched = revision.moves().select(_slot(_lane(release))).distinct()
+    rewritten = _as_stored(release, PATIENT_VISITS, visits.join(touched, "slot", "left_semi"))
+    recomputed = summaries.patient_summary(visits).withColumn(REFRESHED, F.lit(True))
+    summary = _as_stored(release, names.PATIENT_SUMMARY, recomputed)
+    concurrently(
+        release.spark,
+        lambda: release.merge(PATIENT_VISITS, rewritten, touched),
+        lambda: release.merge(names.PATIENT_SUMMARY, summary, patients),
+    )
+
+
+def _lane(release: Release) -> Column:
+    return F.pmod(F.hash("appointment_id"), F.lit(history_notes(release)["lanes"]))
 
 
-def _build_clinics(release: Release, mart: DataFrame) -> None:
+def _slot(lane: Column) -> Column:
+    """A patient's visits are spread over lanes, so that a placeholder fills no bucket alone."""
+    return F.struct("patient_id", lane.alias("lane")).alias("slot")
+
+
+def _visits(release: Release, mart: DataFrame) -> DataFrame:
+    return mart.select(_slot(_lane(release)), *_VISIT_COLUMNS)
+
+
+def _build_clinics(release: Release, mart: DataFrame, _: Upkeep) -> None:
     """Store the clinic summary and the counts from which it is maintained."""
     per_patient = materialize(mart.groupBy("clinic_name", "patient_id").agg(*summaries.totals()))
+    bookings = _bookings(per_patient, "appointments")
     concurrently(
         release.spark,
-        lambda: release.replace(CLINIC_PATIENTS, _bookings(per_patient, "appointments")),
+        lambda: release.replace(CLINIC_PATIENTS, bookings, key="pair"),
         lambda: _add_to_clinics(release, summaries.roll_up_clinics(per_patient)),
     )
 
@@ -117,30 +223,34 @@ def _refresh_clinics(release: Release, revision: Revision) -> None:
     gains a patient when that count leaves zero, and loses one when it returns there.
     """
     pair = ("clinic_name", "patient_id")
-    deltas = revision.signed_mart_rows().groupBy(*pair).agg(*summaries.totals("sign"))
-    stored = release.table(
-        CLINIC_PATIENTS, lambda rows: revision.of_affected_patients(rows, F.col("patient_id"))
-    )
-    pairs = materialize(_add_up([deltas, stored], pair))
+    signed = revision.signed_mart_rows(calendar_of(release))
+    deltas = signed.groupBy(*pair).agg(*summaries.totals("sign"))
+    stored = release.table(CLINIC_PATIENTS, keys=signed.select(_pair()))
+    pairs = materialize(_add_up([deltas, stored.select("pair.*", "bookings")], pair))
     before, after = F.col("bookings"), F.col("bookings") + F.col("appointments")
     gained = F.when(F.isnotnull("patient_id"), (after > 0).cast("int") - (before > 0).cast("int"))
     bookings = _bookings(pairs, "bookings + appointments")
     clinic_deltas = pairs.select("clinic_name", gained.alias("patients"), *summaries.TOTALS)
     concurrently(
         release.spark,
-        lambda: release.merge(CLINIC_PATIENTS, bookings, revision.patients),
+        lambda: release.merge(CLINIC_PATIENTS, bookings, pairs.select(_pair())),
         lambda: _add_to_clinics(release, clinic_deltas),
     )
 
 
-def _build_lead_times(release: Release, mart: DataFrame) -> None:
+def _build_lead_times(release: Release, mart: DataFrame, _: Upkeep) -> None:
     """Store the lead-time report and the totals from which it is maintained."""
     _add_to_lead_times(release, summaries.lead_time_totals(mart))
 
 
 def _refresh_lead_times(release: Release, revision: Revision) -> None:
     """Add new rows to the lead-time totals and retract the rows that they replace."""
-    _add_to_lead_times(release, summaries.lead_time_totals(revision.signed_mart_rows(), "sign"))
+    signed = revision.signed_mart_rows(calendar_of(release))
+    _add_to_lead_times(release, summaries.lead_time_totals(signed, "sign"))
+
+
+def _as_stored(release: Release, name: str, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*release.columns(name))
 
 
 def _add_to_clinics(release: Release, deltas: DataFrame) -> None:
@@ -153,9 +263,13 @@ def _add_to_lead_times(release: Release, deltas: DataFrame) -> None:
     release.replace(names.LEAD_TIME_REPORT, summaries.present_lead_times(totals))
 
 
+def _pair() -> Column:
+    return F.struct("clinic_name", "patient_id").alias("pair")
+
+
 def _bookings(pairs: DataFrame, count: str) -> DataFrame:
-    counted = pairs.selectExpr("clinic_name", "patient_id", f"{count} AS bookings")
-    return counted.where("patient_id IS NOT NULL AND bookings > 0")
+    counted = pairs.select(_pair(), F.expr(count).alias("bookings"))
+    return counted.where("pair.patient_id IS NOT NULL AND bookings > 0")
 
 
 def _add_up(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -174,13 +288,14 @@ def _accumulate(release: Release, name: str, deltas: DataFrame, keys: Sequence[s
 class _Derived(NamedTuple):
     """How to build and refresh a table, and which columns of old versions a refresh looks at."""
 
-    build: Callable[[Release, DataFrame], None]
-    refresh: Callable[[Release, Revision], None]
+    build: Callable[[Release, DataFrame, Upkeep], None]
+    refresh: Callable[[Release, Revision], None] | None = None
     recall: tuple[str, ...] = ()
 
 
 _COUNTED = ("scheduled_day", "appointment_day", "age", "no_show")
 _DERIVED = {
+    names.DATE_SPINE: _Derived(_build_spine),
     names.MART: _Derived(_build_mart, _refresh_mart),
     names.PATIENT_SUMMARY: _Derived(_build_patients, _refresh_patients, ("patient_id",)),
     names.CLINIC_SUMMARY: _Derived(

@@ -1,31 +1,40 @@
-"""The production run over the raw zone, and rebuilding marts from the zone alone."""
+"""The production runs over the raw zone, and rebuilding marts from the zone alone.
 
-from datetime import date, datetime, time, timedelta
-from typing import NamedTuple
+Two runs differ in what a bad row holds up. ``run_nightly`` publishes nothing until the source has
+corrected it. ``run_gated`` sets the load with that row aside for good, and publishes the others.
+
+Both see the loads up to ``last_load``, by default their own date, and leave the marts untouched if
+the source is stale. The marts, the checks and the run's record are published together, so a stopped
+run can simply be started again, and a finished one is redone only if it would see more loads.
+"""
+
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field
+from datetime import date, datetime, time
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.functions.times import epoch_micros
+from turnout.functions.times import MICROS_PER_HOUR, epoch_micros
 from turnout.marts import layers, names, summaries
-from turnout.marts.calendar import DEFAULT_CALENDAR
+from turnout.marts.calendar import Calendar
 from turnout.marts.relations import define_summaries
 from turnout.operators.frames import attach, literal_rows, named
 from turnout.plans import maintenance
-from turnout.plans.versions import VERSIONS, current_versions, live
-from turnout.quality.monitors import CHECK_DELAY, ERROR_AFTER_HOURS
+from turnout.plans.maintenance import Upkeep
+from turnout.plans.versions import VERSIONS, Revision, current_versions, live
+from turnout.quality import gates, monitors
 from turnout.quality.reconciliation import reconcile
-from turnout.quality.schema_tests import EXPECTATIONS, incomplete_rows
+from turnout.session import concurrently
 from turnout.sources.raw_zone import Load, RawZone
 from turnout.sources.warehouse import Release, Warehouse
 
 RUNS = "nightly_runs"
+GATED_RUNS = "gated_runs"
+CHECKS = "nightly_checks"
 BLOCKING_ROWS = "blocking_rows"
-
-_RUN_SCHEMA = (
-    "run_date date, status string, failing_rows bigint, "
-    "mart_rows bigint, no_shows bigint, patients bigint, clinics bigint"
-)
+BLOCKED_CHANGES = "blocked_changes"
 
 
 class Run(NamedTuple):
@@ -33,94 +42,207 @@ class Run(NamedTuple):
 
     run_date: date
     status: str
-    failing_rows: int | None
+    failing_rows: int | None = None
+    mart_rows: int = 0
+    no_shows: int = 0
+    patients: int = 0
+    clinics: int = 0
+
+
+class GatedRun(NamedTuple):
+    """The record of one gated night. Its findings cover all loads so far and the whole mart."""
+
+    run_date: date
+    status: str
+    blocked_loads: int | None = None
+    low_volume_days: int | None = None
+    drifted_weeks: int | None = None
     mart_rows: int = 0
     no_shows: int = 0
     patients: int = 0
     clinics: int = 0
 
 
+Record = TypeVar("Record", Run, GatedRun)
+
+
 def run_nightly(
     run_date: date,
     feed: DataFrame,
     zone: RawZone,
     warehouse: Warehouse,
     last_load: date | None = None,
+    calendar: Calendar | None = None,
+    block_on_range: bool = False,
 ) -> Run:
-    """Land new loads, and publish the marts if the source is fresh and its rows pass the tests.
+    """Land new loads, and publish the marts unless a current version lacks a required value.
+
+    The loads of a ``blocked`` run wait in the zone for the next one. Codes out of range are
+    recorded, and block only with ``block_on_range``.
+    """
+
+    def attempt(night: _Night) -> dict:
+        release, waiting = night.release, night.waiting()
+        # Nothing is merged while a version fails, so only new versions need testing.
+        revision, _ = concurrently(
+            release.spark,
+            lambda: maintenance.revise(release, zone.read(waiting)),
+            lambda: night.judge(waiting),
+        )
+        blocks = "fails_null_test OR fails_range_test" if block_on_range else "fails_null_test"
+        release.replace(BLOCKING_ROWS, gates.mark_failures(revision.after()).where(blocks))
+        if failing_rows := release.table(BLOCKING_ROWS).count():
+            return {"status": "blocked", "failing_rows": failing_rows}
+        night.publish(revision, waiting, Upkeep([names.DATE_SPINE, names.MART], calendar=calendar))
+        return {"status": "published", "failing_rows": 0}
+
+    return _run(Run, RUNS, attempt, run_date, last_load or run_date, feed, zone, warehouse)
+
+
+def run_gated(
+    run_date: date,
+    feed: DataFrame,
+    zone: RawZone,
+    warehouse: Warehouse,
+    last_load: date | None = None,
+    calendar: Calendar | None = None,
+) -> GatedRun:
+    """Land new loads, merge those that pass the gate into the history, and keep the rest apart.
 
-    The run sees the loads up to ``last_load``, by default its own date. If it is ``stale`` or
-    ``blocked`` the marts stay untouched, and its loads wait in the zone for the next run. The
-    marts and the run's record are published together, so a stopped run can simply be started
-    again, and a finished one is redone only if more loads have arrived for it.
+    Low volume and drift are recorded, and block nothing.
     """
-    last_load = last_load or run_date
+
+    def attempt(night: _Night) -> dict:
+        release, waiting = night.release, night.waiting()
+        if blocked := night.judge(waiting):
+            release.append(BLOCKED_CHANGES, gates.mark_violations(zone.read(blocked)))
+        revision = maintenance.revise(release, zone.read(set(waiting) - set(blocked)))
+        night.publish(revision, waiting, Upkeep(names.TABLES, calendar=calendar))
+        notes = maintenance.history_notes(release)
+        notes["blocked_loads"] = notes.get("blocked_loads", 0) + len(blocked)
+        return {
+            "status": "published",
+            "blocked_loads": notes["blocked_loads"],
+            "low_volume_days": len(night.flagged("volume")),
+            "drifted_weeks": len(night.flagged("drift")),
+        }
+
+    return _run(
+        GatedRun, GATED_RUNS, attempt, run_date, last_load or run_date, feed, zone, warehouse
+    )
+
+
+def _run(
+    record: type[Record],
+    log_table: str,
+    attempt: Callable[["_Night"], dict],
+    run_date: date,
+    last_load: date,
+    feed: DataFrame,
+    zone: RawZone,
+    warehouse: Warehouse,
+) -> Record:
     zone.land(feed.where(F.col("load_date") <= last_load))
     loads = {day: load for day, load in zone.loads().items() if day <= last_load}
     with warehouse.release() as release:
-        runs, loads_seen = (release.notes.setdefault(note, {}) for note in ("runs", "loads_seen"))
+        notes = maintenance.history_notes(release).setdefault(log_table, {})
+        runs, loads_seen = (notes.setdefault(note, {}) for note in ("runs", "loads_seen"))
         if loads_seen.get(str(run_date)) != len(loads):
-            if _is_stale(run_date, loads):
-                outcome = {"status": "stale", "failing_rows": None}
-            else:
-                failing = _test_and_publish(release, zone, list(loads))
-                outcome = {"status": "blocked" if failing else "published", "failing_rows": failing}
-            runs[str(run_date)] = outcome | release.notes.get("published_sizes", {})
-            loads_seen[str(run_date)] = len(loads)
-            log = (Run(date.fromisoformat(day), **run) for day, run in runs.items())
-            release.replace(RUNS, literal_rows(release.spark, log, _RUN_SCHEMA).coalesce(1))
-    return Run(run_date, **runs[str(run_date)])
+            night = _Night(run_date, release, zone, loads)
+            outcome = attempt(night) if night.check_arrivals() else {"status": "stale"}
+            sizes, _ = concurrently(release.spark, lambda: _sizes(release), night.store_checks)
+            runs[str(run_date)], loads_seen[str(run_date)] = outcome | sizes, len(loads)
+            log = (record(date.fromisoformat(day), **run) for day, run in runs.items())
+            counts = ", ".join(f"{name} bigint" for name in record._fields[2:])
+            schema = f"run_date date, status string, {counts}"
+            release.replace(log_table, literal_rows(release.spark, log, schema).coalesce(1))
+    return record(run_date, **runs[str(run_date)])
+
 
+@dataclass
+class _Night:
+    """The steps that both runs share. A check has one result per day or week, so they are few."""
 
-def _is_stale(run_date: date, loads: dict[date, Load]) -> bool:
-    clock = datetime.combine(run_date, time()) + CHECK_DELAY
-    oldest_allowed = epoch_micros(clock - timedelta(hours=ERROR_AFTER_HOURS))
-    return all(load.newest_update_micros < oldest_allowed for load in loads.values())
+    run_date: date
+    release: Release
+    zone: RawZone
+    loads: dict[date, Load]
+    checks: dict[str, Sequence[tuple]] = field(default_factory=dict)
 
+    def check_arrivals(self) -> bool:
+        """Check freshness and volume, from the zone's ledger; tells if the source is fresh."""
+        clock = epoch_micros(datetime.combine(self.run_date, time()) + monitors.CHECK_DELAY)
+        ages = [(clock - newest) / MICROS_PER_HOUR for _, newest in self.loads.values()]
+        stale = all(age > monitors.ERROR_AFTER_HOURS for age in ages)
+        self.checks["freshness"] = [(self.run_date, min(ages, default=None), stale)]
+        ledger = literal_rows(
+            self.release.spark,
+            ((day, *load) for day, load in self.loads.items()),
+            "loaded_on date, loaded bigint, newest timestamp",
+        )
+        volumes = monitors.load_volume_anomaly(monitors.every_day(ledger))
+        self.checks["volume"] = volumes.select("load_date", "row_count", "anomalous").collect()
+        return not stale
 
-def _test_and_publish(release: Release, zone: RawZone, days: list[date]) -> int:
-    """Merge the waiting loads unless any current version fails; returns how many fail.
+    def waiting(self) -> list[date]:
+        """The loads that no earlier run has dealt with."""
+        settled = set(maintenance.history_notes(self.release).get("settled_loads", ()))
+        return [day for day in self.loads if str(day) not in settled]
 
-    Nothing is merged while a version fails, so only new versions need testing. Those that fail
-    are stored, so that the source can be asked to correct them.
-    """
-    merged = set(release.notes.get("merged_loads", ()))
-    waiting = zone.read(day for day in days if str(day) not in merged)
-    revision = maintenance.revise(release, waiting)
-    flagged = layers.flag(layers.stage(live(revision.after())))
-    release.replace(BLOCKING_ROWS, incomplete_rows(flagged, EXPECTATIONS[names.FLAGGED].filled))
-    if failing_rows := release.table(BLOCKING_ROWS).count():
-        return failing_rows
-
-    maintenance.apply_revision(release, revision, [names.MART])
-    # The mart is read all day, so it is published as plain files.
-    release.fold_patches(names.MART)
-    mart = release.table(names.MART)
-    reconcile(live(release.table(VERSIONS)), mart)
-    tables = define_summaries(mart)
-    if names.DATE_SPINE not in release:
-        tables[names.DATE_SPINE] = DEFAULT_CALENDAR.spine(release.spark)
-    release.replace_all(tables)
-    release.notes["merged_loads"] = sorted(merged | set(map(str, days)))
-    release.notes["published_sizes"] = _sizes(release)
-    return 0
+    def judge(self, days: Collection[date]) -> list[date]:
+        """Put loads through the gate, and return those with a null or a code out of range."""
+        verdicts = gates.judge_loads(gates.mark_violations(self.zone.read(days))).collect()
+        for test in ("range_failures", "null_failures"):
+            self.checks[test] = [(load.load_date, load[test], load[test] > 0) for load in verdicts]
+        return [load.load_date for load in verdicts if load.status == "blocked"]
+
+    def flagged(self, check: str) -> list[date]:
+        """The days or weeks that a check has flagged."""
+        return [subject for subject, _, flagged in self.checks[check] if flagged]
+
+    def publish(self, revision: Revision, days: Collection[date], upkeep: Upkeep) -> None:
+        """Merge a revision, rebuild any summary that is not maintained, and check the outcome."""
+        release = self.release
+        maintenance.apply_revision(release, revision, upkeep)
+        mart, calendar = release.table(names.MART), maintenance.calendar_of(release)
+        defined, maintained = define_summaries(mart), maintenance.maintained(release)
+        rebuilt = {name: rows for name, rows in defined.items() if name not in maintained}
+        weeks = monitors.weekly_rate_drift(mart).select("week_start", "no_show_rate_pct", "drifted")
+        self.checks["drift"], *_ = concurrently(
+            release.spark,
+            weeks.collect,
+            lambda: reconcile(live(release.table(VERSIONS)), mart, calendar=calendar),
+            lambda: release.replace_all(rebuilt),
+        )
+        maintenance.history_notes(release).setdefault("settled_loads", []).extend(map(str, days))
+
+    def store_checks(self) -> None:
+        """Add this run's results to the table of checks."""
+        rows = ((self.run_date, check, *row) for check in self.checks for row in self.checks[check])
+        schema = "run_date date, check_name string, subject date, observed double, flagged boolean"
+        self.release.append(CHECKS, literal_rows(self.release.spark, rows, schema).coalesce(1))
 
 
 def _sizes(release: Release) -> dict[str, int]:
     count = F.count("*")
-    sizes = attach(
-        release.table(names.MART).agg(*named(mart_rows=count, no_shows=F.count_if("no_show"))),
-        release.table(names.PATIENT_SUMMARY).agg(count.alias("patients")),
-        release.table(names.CLINIC_SUMMARY).agg(count.alias("clinics")),
-    )
-    return sizes.first().asDict()
+    figures = {
+        names.MART: named(mart_rows=count, no_shows=F.count_if("no_show")),
+        names.PATIENT_SUMMARY: named(patients=count),
+        names.CLINIC_SUMMARY: named(clinics=count),
+    }
+    sizes = [release.table(name).agg(*own) for name, own in figures.items() if name in release]
+    return attach(*sizes).first().asDict() if sizes else {}
 
 
 def rebuild_from_zone(zone: RawZone, warehouse: Warehouse, last_load: date = date.max) -> DataFrame:
     """Replace the mart and clinic summary as they stood after a load; returns the summary."""
     changes = zone.read(day for day in zone.loads() if day <= last_load)
     with warehouse.release() as release:
-        release.replace(names.MART, layers.to_mart(live(current_versions(changes))))
+        calendar = maintenance.calendar_of(release)
+        maintenance.forget_history(release, calendar)
+        release.withdraw(*names.SUMMARIES)
+        mart = layers.to_mart(live(current_versions(changes)), calendar)
+        release.replace(names.MART, mart, names.MART_PARTITIONS)
         release.replace(names.CLINIC_SUMMARY, summaries.clinic_summary(release.table(names.MART)))
     return release.table(names.CLINIC_SUMMARY)
 

@@ -4,7 +4,7 @@ The jobs that run once per delivery in production are caught up here over the st
 one run after the other, with the days of those runs as a parameter.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import partial
 from itertools import pairwise
@@ -12,14 +12,27 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.dashboards.panels import refresh_dashboard
 from turnout.marts import names
+from turnout.marts.calendar import DEFAULT_CALENDAR, Calendar
 from turnout.operators.frames import stack
-from turnout.plans import full_refresh, high_water, maintenance, nightly, reports, versions
+from turnout.plans import (
+    all_sources,
+    full_refresh,
+    high_water,
+    lifecycle,
+    maintenance,
+    nightly,
+    reports,
+    versions,
+)
+from turnout.plans.maintenance import Upkeep
 from turnout.session import concurrently, output_folder
 from turnout.sources import exports, tables
 from turnout.sources.raw_zone import RawZone
 from turnout.sources.warehouse import Warehouse
 
+ALL_SOURCES_CALENDAR = Calendar(date(2014, 1, 1), date(2026, 12, 31))
 END_OF_JANUARY = date(2026, 1, 31)
 DELIVERY_DAYS = (END_OF_JANUARY, date(2026, 2, 14))
 MERGE_DAYS = (date(2026, 1, 15), date(2026, 2, 10))
@@ -42,9 +55,19 @@ def _deliveries(changes: DataFrame, days: Sequence[date]) -> list[DataFrame]:
     return [changes.where(~earlier & by_now) for earlier, by_now in pairwise(arrived)]
 
 
+def _with_last_loads(nights: Sequence[date]) -> Iterator[tuple[date, date]]:
+    """Each night with the last load that it sees. The last night sees them all."""
+    return zip(nights, (*nights[:-1], date.max), strict=True)
+
+
 def extract_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each CSV export's header with the expected columns, to catch upstream changes."""
-    return exports.inspect_headers(tables.export_lines(spark, data_dir)).drop("positions")
+    return exports.inspect_headers(tables.export_lines(spark, data_dir)).drop("positions", "header")
+
+
+def extract_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the types that each CSV export's values have with those that staging expects."""
+    return exports.check_types(tables.export_lines(spark, data_dir))
 
 
 def export_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,17 +80,39 @@ def load_raw_extract(spark: SparkSession, data_dir: str, output: str | None = No
     return full_refresh.load_exports(tables.export_lines(spark, data_dir), Warehouse(spark, output))
 
 
-def build_marts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def build_marts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    calendar: Calendar = DEFAULT_CALENDAR,
+) -> DataFrame:
     """Rebuild the two views and five tables from the raw table; returns their control totals."""
     raw = tables.appointments(spark, data_dir)
-    relations = full_refresh.rebuild_marts(raw, Warehouse(spark, output))
+    relations = full_refresh.rebuild_marts(raw, Warehouse(spark, output), calendar)
     return full_refresh.describe_relations(relations)
 
 
-def extract_to_marts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def extract_to_marts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    calendar: Calendar = DEFAULT_CALENDAR,
+) -> DataFrame:
     """Go from CSV exports to tested marts in one run; returns the lead-time report."""
     lines = tables.export_lines(spark, data_dir)
-    return full_refresh.exports_to_marts(lines, Warehouse(spark, output))
+    return full_refresh.exports_to_marts(lines, Warehouse(spark, output), calendar=calendar)
+
+
+def all_sources_to_marts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    calendar: Calendar = ALL_SOURCES_CALENDAR,
+) -> DataFrame:
+    """Build the marts from extract, exports, feed and bus; returns the fate of every input row."""
+    readers = tables.appointments, tables.export_lines, tables.changes, tables.messages
+    sources = all_sources.Sources(*(read(spark, data_dir) for read in readers))
+    return all_sources.build_from_all(sources, Warehouse(spark, output), calendar)
 
 
 def profile_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -120,11 +165,38 @@ def nightly_refresh(
     root = output_folder(spark, output)
     zone, warehouse = RawZone(spark, f"{root}/raw_zone"), Warehouse(spark, f"{root}/marts")
     feed = tables.changes(spark, data_dir)
-    for night, last_load in zip(nights, (*nights[:-1], date.max), strict=True):
+    for night, last_load in _with_last_loads(nights):
         nightly.run_nightly(night, feed, zone, warehouse, last_load)
     return warehouse.table(nightly.RUNS)
 
 
+def nightly_history_merge(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    nights: Sequence[date] = NIGHTS,
+    calendar: Calendar = DEFAULT_CALENDAR,
+) -> DataFrame:
+    """Merge each night's passing loads into marts that hold the full extract; returns the log."""
+    root = output_folder(spark, output)
+    zone, warehouse = RawZone(spark, f"{root}/raw_zone"), Warehouse(spark, f"{root}/marts")
+    raw, feed = tables.appointments(spark, data_dir), tables.changes(spark, data_dir)
+    maintenance.start_from_extract(warehouse, raw, Upkeep(names.TABLES, calendar=calendar))
+    for night, last_load in _with_last_loads(nights):
+        nightly.run_gated(night, feed, zone, warehouse, last_load, calendar)
+    return warehouse.table(nightly.GATED_RUNS)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the dashboard over the published extract, and again once the feed has been merged."""
+    warehouse, upkeep = Warehouse(spark, output), Upkeep([names.MART])
+    raw = tables.appointments(spark, data_dir)
+    maintenance.start_from_extract(warehouse, raw, upkeep, afresh=True)
+    before = refresh_dashboard(warehouse, "extract")
+    maintenance.apply_changes(warehouse, tables.changes(spark, data_dir), upkeep)
+    return before.union(refresh_dashboard(warehouse, "merged"))
+
+
 def incremental_mart_merge(
     spark: SparkSession, data_dir: str, output: str | None = None, days: Sequence[date] = MERGE_DAYS
 ) -> DataFrame:
@@ -160,11 +232,18 @@ def refresh_affected_patients(
     """Update the stored patient summary by recomputing only the patients that the feed touches."""
     warehouse = Warehouse(spark, output)
     raw, changes = tables.appointments(spark, data_dir), tables.changes(spark, data_dir)
-    maintenance.start_from_extract(warehouse, raw, [names.PATIENT_SUMMARY])
-    maintenance.apply_changes(warehouse, changes, [names.PATIENT_SUMMARY])
+    upkeep = Upkeep([names.PATIENT_SUMMARY], extras=[maintenance.REFRESHED])
+    maintenance.start_from_extract(warehouse, raw, upkeep)
+    maintenance.apply_changes(warehouse, changes, upkeep)
     return warehouse.table(names.PATIENT_SUMMARY)
 
 
+def appointment_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each changed appointment was reminded, and how often it was moved or cancelled."""
+    raw, changes = tables.appointments(spark, data_dir), tables.changes(spark, data_dir)
+    return lifecycle.appointment_lifecycle(raw, changes)
+
+
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell new records from updates and cancellations in every load."""
     return high_water.classify_changes(tables.changes(spark, data_dir))

@@ -1 +1 @@
-SELECT * EXCLUDE (file_id) FROM ${loadable_lines}
+SELECT * EXCLUDE (file_id, line_no) FROM ${loadable_lines}

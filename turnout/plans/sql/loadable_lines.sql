@@ -7,7 +7,7 @@ WITH records AS (FROM ${export_records}), cells AS (
     WHERE accepted AND header.line_no = 1 AND line.line_no > 1
       AND line.well_formed AND len(line.fields) = len(header.fields)
 ), lines AS (
-    SELECT file_id, map(list(name), list(text)) AS field
+    SELECT file_id, line_no, map(list(name), list(text)) AS field
     FROM cells
     WHERE name IN ('appointmentid', 'patientid', 'gender', 'scheduledday', 'appointmentday', 'age',
                    'clinic', 'lowincome', 'hypertension', 'diabetes', 'substanceusedisorder',
@@ -15,14 +15,17 @@ WITH records AS (FROM ${export_records}), cells AS (
     GROUP BY file_id, line_no
     HAVING bool_and(CASE
         WHEN text IS NULL OR name IN ('gender', 'clinic', 'noshow') THEN true
-        WHEN name = 'patientid' THEN text ~ '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'
+        WHEN name = 'patientid'
+            THEN text SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'
         WHEN name LIKE '%day'
-            THEN text ~ '[\d-]{10}T[\d:.]+(Z|[+-][\d:]+)' AND try_cast(text AS TIMESTAMPTZ) NOTNULL
-        WHEN name = 'appointmentid' THEN text ~ '[+-]?\d+' AND try_cast(text AS BIGINT) NOTNULL
-        ELSE text ~ '[+-]?\d+' AND try_cast(text AS INT) NOTNULL
+            THEN text SIMILAR TO '[\d-]{10}T[\d:.]+(Z|[+-][\d:]+)'
+                AND try_cast(text AS TIMESTAMPTZ) NOTNULL
+        WHEN name = 'appointmentid'
+            THEN text SIMILAR TO '[+-]?\d+' AND try_cast(text AS BIGINT) NOTNULL
+        ELSE text SIMILAR TO '[+-]?\d+' AND try_cast(text AS INT) NOTNULL
     END)
 )
-SELECT file_id,
+SELECT file_id, line_no,
        field['appointmentid']::BIGINT AS appointment_id, field['patientid']::DOUBLE AS patient_id,
        field['gender'] AS gender, field['scheduledday']::TIMESTAMPTZ AS scheduled_day,
        field['appointmentday']::TIMESTAMPTZ AS appointment_day, field['age']::INT AS age,

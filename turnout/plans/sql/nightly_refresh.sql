@@ -1,9 +1,7 @@
 -- Every night's current versions are stacked, with the night's number in place of the appointment
 -- id, so that the mart's rules are applied to all of them at once.
 WITH nights AS (
-    SELECT night, run_date::DATE AS run_date, if(night = 5, DATE 'infinity', run_date::DATE) AS sees
-    FROM (VALUES (1, '2026-01-14'), (2, '2026-01-20'), (3, '2026-02-03'), (4, '2026-02-15'),
-                 (5, '2026-02-28')) AS listed(night, run_date)
+    FROM ${nights}
 ), seen AS (
     FROM nights JOIN appointment_changes ON load_date <= sees
 ), appointments_raw AS (

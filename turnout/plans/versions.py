@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from turnout import schemas
 from turnout.functions.identifiers import repaired_id
 from turnout.marts import layers
+from turnout.marts.calendar import DEFAULT_CALENDAR, Calendar
 from turnout.operators.frames import named
-from turnout.operators.joins import fits_broadcast, salted_join
 from turnout.operators.latest import latest_per_key, one_per_key
 from turnout.session import materialize
 from turnout.sources.warehouse import Release
@@ -45,9 +45,9 @@ def live(versions: DataFrame) -> DataFrame:
     return versions.where("is_deleted IS NOT TRUE")
 
 
-def live_mart(versions: DataFrame) -> DataFrame:
+def live_mart(versions: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The mart's rows for a set of current versions, each with its ``updated_at``."""
-    return layers.to_mart(live(versions), keep=["updated_at"])
+    return layers.to_mart(live(versions), calendar, keep=["updated_at"])
 
 
 @dataclass(frozen=True)
@@ -55,34 +55,27 @@ class Revision:
     """What a batch of changes does to the stored versions.
 
     ``pairs`` has a row for each appointment that gets a new version: the struct ``after``, and the
-    struct ``before`` that it replaces, if any. ``patients`` holds the repaired numbers of those
-    whom these appointments leave or join. ``is_small`` says that both kinds of key were measured
-    and may be broadcast, which lets the stored tables be searched without shuffling them.
+    struct ``before`` that it replaces, if any.
     """
 
     pairs: DataFrame
-    is_small: bool
-    patients: DataFrame | None = None
 
     @classmethod
     def of(cls, changes: DataFrame, release: Release, recall: Collection[str]) -> "Revision":
         """Compare changes with the stored versions. A replayed batch gives no pairs.
 
-        This scans the whole history, so of its source columns only those in ``recall`` are read.
-        The others are null in ``before``, and there are no ``patients`` without ``patient_id``.
+        Of the stored source columns, only those in ``recall`` are read; the others are null in
+        ``before``. With none to recall the extract's rows are skipped, since they always lose.
         """
         newest = materialize(_packed(current_versions(changes), "after"))
         if VERSIONS not in release:
             nothing = F.lit(None).cast(newest.schema["after"].dataType)
-            return cls(newest.withColumn("before", nothing), is_small=False)
-        ids = newest.select("appointment_id")
-        # There are up to two patients for each appointment.
-        is_small = fits_broadcast(ids, copies=2)
-        ids = F.broadcast(ids) if is_small else ids
-        stored = release.table(VERSIONS, lambda rows: rows.join(ids, "appointment_id", "left_semi"))
+            return cls(newest.withColumn("before", nothing))
+        stored = release.table(VERSIONS, keys=newest.select("appointment_id"))
+        if not recall:
+            stored = stored.where("updated_at IS NOT NULL")
         compared = newest.join(_packed(_only(stored, recall), "before"), "appointment_id", "left")
-        pairs = materialize(compared.where(_order("after") > _order("before")))
-        return cls(pairs, is_small, _patients(pairs) if "patient_id" in recall else None)
+        return cls(materialize(compared.where(_order("after") > _order("before"))))
 
     def after(self) -> DataFrame:
         """The new versions."""
@@ -92,17 +85,20 @@ class Revision:
         """The appointments that get a new version."""
         return self.pairs.select("appointment_id")
 
-    def of_affected_patients(self, rows: DataFrame, patient_id: Column) -> DataFrame:
-        """Those of ``rows`` whose repaired ``patient_id`` is among the ``patients``."""
-        keyed, patients = rows.withColumn("_patient", patient_id), self.patients.toDF("_patient")
-        if self.is_small:
-            return keyed.join(F.broadcast(patients), "_patient", "left_semi").drop("_patient")
-        return salted_join(keyed, patients, "_patient", "left_semi").drop("_patient")
+    def moves(self) -> DataFrame:
+        """Each ``appointment_id`` with the repaired ``patient_id`` that it leaves or joins."""
+        both = F.explode(F.array("before.patient_id", "after.patient_id")).alias("number")
+        repaired = repaired_id(F.col("number")).alias("patient_id")
+        return self.pairs.select("appointment_id", both).select("appointment_id", repaired).dropna()
 
-    def signed_mart_rows(self) -> DataFrame:
+    def patients(self) -> DataFrame:
+        """The distinct patients whom an appointment leaves or joins."""
+        return self.moves().select("patient_id").distinct()
+
+    def signed_mart_rows(self, calendar: Calendar) -> DataFrame:
         """The mart rows that appear, with ``sign`` 1, and that disappear, with ``sign`` -1."""
         signed = self.pairs.selectExpr("stack(2, 1, after, -1, before) AS (sign, version)")
-        return layers.to_mart(live(signed.select("version.*", "sign")), keep=["sign"])
+        return layers.to_mart(live(signed.select("version.*", "sign")), calendar, keep=["sign"])
 
 
 def _only(versions: DataFrame, recall: Collection[str]) -> DataFrame:
@@ -121,9 +117,3 @@ def _packed(versions: DataFrame, side: str) -> DataFrame:
 
 def _order(side: str) -> Column:
     return F.struct(*(f"{side}.{name}" for name in VERSION_ORDER))
-
-
-def _patients(pairs: DataFrame) -> DataFrame:
-    both = pairs.selectExpr("explode(array(before.patient_id, after.patient_id)) AS number")
-    repaired = both.select(repaired_id(F.col("number")).alias("patient_id"))
-    return materialize(repaired.dropna().distinct())

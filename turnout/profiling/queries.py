@@ -8,8 +8,8 @@ from turnout.sources import tables
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table's row count, column names and types: the first look after a load."""
-    return columns.table_shape(tables.appointments(spark, data_dir))
+    """The raw table's row count, column names and types as stored: the first look after a load."""
+    return columns.table_shape(spark.read.parquet(tables.path(data_dir, tables.APPOINTMENTS)))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.marts import layers, names
 from turnout.operators.frames import fill_categories, named
+from turnout.quality.schema_tests import EXPECTATIONS
 from turnout.schemas import FLAGS
 from turnout.session import concurrently
 from turnout.sources.warehouse import Warehouse
@@ -36,6 +38,24 @@ def mark_violations(
     )
 
 
+def mark_failures(changes: DataFrame) -> DataFrame:
+    """Add ``fails_null_test`` and ``fails_range_test`` to changes. A cancellation fails neither.
+
+    Nulls are judged as the marts would see them, so an unknown outcome or a patient number that
+    cannot be repaired fails too.
+    """
+    keep = ["out_of_range", "change"]
+    marked = mark_violations(changes).withColumn("change", F.struct(*changes.columns))
+    flagged = layers.flag(layers.stage(marked, keep), keep)
+    tested = F.expr("change.is_deleted IS NOT TRUE")
+    incomplete = reduce(or_, map(F.isnull, EXPECTATIONS[names.FLAGGED].filled))
+    return flagged.select(
+        "change.*",
+        (tested & incomplete).alias("fails_null_test"),
+        (tested & F.col("out_of_range")).alias("fails_range_test"),
+    )
+
+
 def judge_loads(marked: DataFrame) -> DataFrame:
     """Each load's failure counts, and whether it ``passed`` or is ``blocked``."""
     out_of_range, has_null = F.count_if("out_of_range"), F.count_if("has_null")

@@ -23,12 +23,16 @@ ERROR_AFTER_HOURS = 25
 
 def daily_loads(changes: DataFrame) -> DataFrame:
     """Every day from the first load to the last: its ``row_count`` and the newest update so far."""
+    per_load = named(loaded=F.count("*"), newest=F.max("updated_at"))
+    return every_day(changes.groupBy(F.col("load_date").alias("loaded_on")).agg(*per_load))
+
+
+def every_day(loads: DataFrame) -> DataFrame:
+    """The daily loads, from each load's ``loaded_on``, rows ``loaded`` and ``newest`` update."""
     in_order = Window.orderBy("loaded_on")
     until = F.coalesce(F.date_sub(F.lead("loaded_on").over(in_order), 1), "loaded_on")
     return (
-        changes.groupBy(F.col("load_date").alias("loaded_on"))
-        .agg(*named(loaded=F.count("*"), newest=F.max("updated_at")))
-        .withColumns({"until": until, "newest_updated_at": F.max("newest").over(in_order)})
+        loads.withColumns({"until": until, "newest_updated_at": F.max("newest").over(in_order)})
         .withColumn("load_date", F.explode(F.sequence("loaded_on", "until")))
         .selectExpr(
             "load_date", "if(load_date = loaded_on, loaded, 0) AS row_count", "newest_updated_at"

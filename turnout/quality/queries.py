@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.marts import layers
-from turnout.marts.relations import clean_appointments, define_relations
+from turnout.marts.relations import clean_appointments
 from turnout.operators.frames import attach
 from turnout.profiling import anomalies, volumes
 from turnout.quality import clinic_names, findings, gates, monitors, reconciliation
-from turnout.quality.schema_tests import run_tests, violations
+from turnout.quality.schema_tests import run_tests, suspect_relations, violations
 from turnout.sources import tables
 from turnout.sources.warehouse import Warehouse
 
@@ -17,7 +17,7 @@ def schema_tests(spark: SparkSession, data_dir: str, output: str | None = None)
 
     Tables already built under ``output`` are tested as stored, and the others as they are defined.
     """
-    defined = define_relations(tables.appointments(spark, data_dir))
+    defined = suspect_relations(tables.appointments(spark, data_dir))
     with Warehouse(spark, output).release() as release:
         stored = {name: release.table(name) for name in defined if name in release}
         return run_tests(release, {**defined, **stored})
@@ -25,7 +25,7 @@ def schema_tests(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def schema_test_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys and the rows with nulls that make schema tests fail, to follow them up."""
-    return violations(define_relations(tables.appointments(spark, data_dir)))
+    return violations(suspect_relations(tables.appointments(spark, data_dir)))
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.marts import names
+from turnout.marts import layers, names
+from turnout.marts.relations import define_relations, define_summaries
 from turnout.operators.frames import fill_categories, literal_rows, stack
+from turnout.operators.joins import lookup
+from turnout.session import concurrently, materialize
 from turnout.sources.warehouse import Release
 
 RESULTS = "schema_test_results"
@@ -53,6 +56,27 @@ def null_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return incomplete.selectExpr("*", f"explode(array_compact(array({nulls}))) AS column_name")
 
 
+def suspect_relations(raw: DataFrame) -> dict[str, DataFrame]:
+    """The seven relations, cut down to rows that fail the same tests, in three scans of ``raw``.
+
+    Only rows with a repeated id or a null can fail a test on appointments. The keys of the
+    summaries depend only on which patients and clinics there are, so one visit of each will do.
+    """
+    key, filled = _ROW_LEVEL
+    repeated = materialize(repeated_values(raw, key))
+    packed = lookup(raw, repeated, key).withColumn("raw", F.struct(*raw.columns))
+    keep = ["raw", "row_count"]
+    has_null = " OR ".join(f"{name} IS NULL" for name in (key, *filled))
+    suspects = layers.flag(layers.stage(packed, keep), keep).where(f"row_count > 1 OR {has_null}")
+
+    mart = layers.to_mart(raw)
+    keys = mart.select("clinic_name", "patient_id").distinct()
+    suspects, keys = concurrently(
+        raw.sparkSession, lambda: materialize(suspects.select("raw.*")), lambda: materialize(keys)
+    )
+    return define_relations(suspects) | define_summaries(stack([mart.limit(0), keys]))
+
+
 def violations(
     relations: Mapping[str, DataFrame], expectations: Mapping[str, Expectation] = EXPECTATIONS
 ) -> DataFrame:
@@ -82,8 +106,12 @@ def results(found: DataFrame, expectations: Mapping[str, Expectation] = EXPECTAT
     return fill_categories(failures, tests, ["failures"]).selectExpr("*", "failures = 0 AS passed")
 
 
-def run_tests(release: Release, relations: Mapping[str, DataFrame]) -> DataFrame:
+def run_tests(
+    release: Release,
+    relations: Mapping[str, DataFrame],
+    expectations: Mapping[str, Expectation] = EXPECTATIONS,
+) -> DataFrame:
     """Run every test, whatever fails, and store the violations and the results."""
-    release.replace(VIOLATIONS, violations(relations))
-    release.replace(RESULTS, results(release.table(VIOLATIONS)))
+    release.replace(VIOLATIONS, violations(relations, expectations))
+    release.replace(RESULTS, results(release.table(VIOLATIONS), expectations))
     return release.table(RESULTS)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.errors import SourceSchemaError
@@ -57,6 +57,14 @@ CAPACITY = {
 }
 SITES = {"clinic": "string", "district": "string", "opened_on": "date"}
 
+# For a declared type, the other types whose every value it can hold.
+_NARROWER = {
+    "int": ("tinyint", "smallint"),
+    "bigint": ("tinyint", "smallint", "int"),
+    "double": ("tinyint", "smallint", "int", "float"),
+    "timestamp": ("date", "timestamp_ntz"),
+}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """A column declaration as a Spark schema string."""
@@ -74,8 +82,35 @@ def require_columns(rows: DataFrame, expected: Iterable[str], source: str) -> No
 
 
 def conform(rows: DataFrame, columns: Mapping[str, str], source: str) -> DataFrame:
-    """Exactly the declared columns, in the declared order and types."""
+    """Exactly the declared columns, in the declared order and types.
+
+    A column of another type is converted if that loses nothing, and refused by name otherwise.
+    Only a wider integer needs a look at its values.
+    """
     if rows.dtypes == list(columns.items()):
         return rows
     require_columns(rows, columns, source)
-    return rows.select(*(F.col(name).cast(data_type) for name, data_type in columns.items()))
+    found = dict(rows.dtypes)
+    changed = {name: (found[name], kind) for name, kind in columns.items() if found[name] != kind}
+    lossy = [
+        f"{name} from {stored} to {declared}"
+        for name, (stored, declared) in changed.items()
+        if not _converts_exactly(rows, name, stored, declared)
+    ]
+    if lossy:
+        raise SourceSchemaError(f"{source} would lose data by converting {', '.join(lossy)}")
+    return rows.select(*(_converted(name, found[name], kind) for name, kind in columns.items()))
+
+
+def _converts_exactly(rows: DataFrame, name: str, stored: str, declared: str) -> bool:
+    if stored == "bigint" and declared in ("int", "double"):
+        returned = F.col(name).try_cast(declared).try_cast(stored)
+        return rows.where(~returned.eqNullSafe(F.col(name))).isEmpty()
+    return stored == "void" or stored in _NARROWER.get(declared, ())
+
+
+def _converted(name: str, stored: str, declared: str) -> Column:
+    if declared == "timestamp" and stored in _NARROWER[declared]:
+        # A plain cast would read a time without a zone in the session's zone instead of in UTC.
+        return F.expr(f"timestamp(concat(CAST({name} AS TIMESTAMP_NTZ), 'Z'))").alias(name)
+    return F.col(name).cast(declared)

@@ -1,5 +1,8 @@
 """The Spark session, its shared folder for intermediate results, and how work is submitted."""
 
+import atexit
+import logging
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -10,12 +13,15 @@ from typing import TypeVar
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from turnout import settings
 from turnout.errors import StorageError
 
 T = TypeVar("T")
 
 CONCURRENT_JOBS = 6
 
+log = logging.getLogger(__name__)
+
 
 def session_builder(app_name: str = "turnout") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. No result depends on them."""
@@ -35,7 +41,7 @@ def session_builder(app_name: str = "turnout") -> SparkSession.Builder:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a folder until it ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -44,14 +50,23 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise StorageError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="turnout-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
 
 
 def output_folder(spark: SparkSession, requested: str | None = None) -> str:
-    """Where a job writes: the requested folder, or else a new one in the shared folder."""
-    return requested or f"{shared_folder(spark).rstrip('/')}/turnout-{uuid.uuid4().hex}"
+    """Where a job writes: the requested folder, or else a new one, whose path is logged.
+
+    A new folder lies under ``spark.turnout.outputRoot``, or without that in the shared folder.
+    """
+    if requested:
+        return requested
+    root = spark.conf.get(settings.OUTPUT_ROOT, None) or shared_folder(spark)
+    folder = f"{root.rstrip('/')}/turnout-{uuid.uuid4().hex}"
+    log.info("publishing under %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -25,9 +25,21 @@ BROADCAST_BYTES = Limit("spark.turnout.broadcastBytes", 32 * MEBIBYTE)
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.turnout.hotKeyRows", 50_000)
 
-# Stored files below this size are combined from time to time, which keeps their number down.
+# Stored parts below this size are combined from time to time, which keeps their number down.
 SMALL_FILE_BYTES = Limit("spark.turnout.smallFileBytes", 8 * MEBIBYTE)
 
+# A table that takes merges gets enough buckets for each to hold about this many rows at most.
+BUCKET_ROWS = Limit("spark.turnout.bucketRows", 10_000_000)
+
+# Over how many buckets each patient's stored visits are spread. It is fixed when they are stored.
+PATIENT_LANES = Limit("spark.turnout.patientLanes", 16)
+
+# A streaming batch takes in files up to this many bytes, however many are waiting.
+BATCH_BYTES = Limit("spark.turnout.batchBytes", 4096 * MEBIBYTE)
+
+# Jobs that are given no output folder publish into a new one under this folder.
+OUTPUT_ROOT = "spark.turnout.outputRoot"
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle feeds, and so how far it pays to spread a hot key."""

@@ -17,6 +17,15 @@ from turnout.session import materialize, spread
 
 EXPECTED_NAMES = [name.lower() for name in schemas.EXPORT_NAMES.values()]
 
+# The types from narrowest to widest, each with the types whose values fit it.
+_FITTING = {
+    "int": ["int"],
+    "bigint": ["int", "bigint"],
+    "double": ["int", "bigint", "double"],
+    "timestamp": ["timestamp"],
+    "string": ["int", "bigint", "double", "timestamp", "string"],
+}
+
 _CSV_OPTIONS = {"quote": '"', "escape": '"'}
 _QUOTED = '(?:"[^"]*+")++'
 _FIELD = f'(?:{_QUOTED}|[^",]*+)'
@@ -54,7 +63,7 @@ def inspect_headers(lines: DataFrame) -> DataFrame:
     """One row per file: how its header differs from the 14 expected names, ignoring case.
 
     A file is ``accepted`` if it has each expected name exactly once. ``positions`` then says
-    where each declared column is.
+    where in its ``header`` each declared column is.
     """
     counts = lines.groupBy("file_id").agg(F.count_if(F.col("line_no") > 1).alias("data_lines"))
     headers = lines.where("line_no = 1 AND line_text != ''").select("file_id", "line_text")
@@ -77,6 +86,7 @@ def inspect_headers(lines: DataFrame) -> DataFrame:
             F.forall(expected, occurs_once).alias("accepted"),
             "data_lines",
             F.transform(expected, lambda name: F.array_position(names, name)).alias("positions"),
+            F.col("line_text").alias("header"),
         )
     )
 
@@ -105,7 +115,63 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
     ``headers`` is the materialized result of :func:`inspect_headers`.
     """
-    layouts = headers.where("accepted").select("file_id", "header_columns", "positions")
+    values = {
+        name: parse_text(F.col(f"{name}_text"), data_type)
+        for name, data_type in schemas.APPOINTMENTS.items()
+    }
+    reason = F.coalesce("damage", _value_problem()).alias("reason")
+    return _split_lines(lines, headers).withColumns(values).select(*lines.columns, *values, reason)
+
+
+def check_types(lines: DataFrame) -> DataFrame:
+    """For each accepted file and declared column, the type that its values really have.
+
+    The ``observed_type`` is the narrowest that all values of well-formed lines fit, and
+    ``misfit_values`` counts those that do not fit the ``expected_type``.
+    """
+    headers = materialize(inspect_headers(lines))
+    records = _split_lines(lines, headers, F.col("line_text") != F.col("header"))
+    cells = records.select(
+        "file_id", "line_no", *(F.col(f"{name}_text").alias(name) for name in schemas.APPOINTMENTS)
+    ).unpivot(["file_id", "line_no"], None, "column_name", "text")
+    narrowest = F.coalesce(
+        *(F.when(parse_text(F.col("text"), kind).isNotNull(), kind) for kind in _FITTING)
+    )
+    tallies = (
+        cells.dropna(subset="text")
+        .groupBy("file_id", "column_name", narrowest.alias("narrowest"))
+        .agg(*named(values=F.count("*"), first_line=F.min("line_no")))
+    )
+
+    def misfit(kind: Column | str) -> Column:
+        fitting = F.create_map(*(F.lit(part) for entry in _FITTING.items() for part in entry))
+        return ~F.array_contains(fitting[kind], F.col("narrowest"))
+
+    declared = (
+        named(column_name=name, expected_type=kind) for name, kind in schemas.APPOINTMENTS.items()
+    )
+    filled, misfits = F.sum("values"), misfit(F.col("expected_type"))
+    all_fit = (F.when((filled > 0) & ~F.bool_or(misfit(kind)), kind) for kind in _FITTING)
+    return (
+        headers.where("accepted")
+        .select("file_id", F.inline(F.array(*map(F.struct, declared))))
+        .join(tallies, ["file_id", "column_name"], "left")
+        .groupBy("file_id", "column_name", "expected_type")
+        .agg(
+            *named(
+                observed_type=F.coalesce(*all_fit),
+                filled_values=F.zeroifnull(filled),
+                misfit_values=F.sum(F.when(misfits, F.col("values")).otherwise(0)),
+                first_misfit_line=F.min(F.when(misfits, F.col("first_line"))),
+            )
+        )
+        .withColumn("compatible", F.col("misfit_values") == 0)
+    )
+
+
+def _split_lines(lines: DataFrame, headers: DataFrame, wanted: Column | str = "true") -> DataFrame:
+    """The data lines of accepted files, with their ``damage`` or each declared column's text."""
+    layouts = headers.where("accepted").select("file_id", "header", "header_columns", "positions")
     widest = layouts.agg(F.max("header_columns")).first()[0] or 1
     record = F.from_csv(
         F.when(F.isnull("damage"), F.col("line_text")),
@@ -116,18 +182,13 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         f"get(fields, int(positions[{index}]) - 1) AS {name}_text"
         for index, name in enumerate(schemas.APPOINTMENTS)
     )
-    values = {
-        name: parse_text(F.col(f"{name}_text"), data_type)
-        for name, data_type in schemas.APPOINTMENTS.items()
-    }
     return (
         lookup(spread(lines.where("line_no > 1")), layouts, "file_id", "inner")
+        .where(wanted)
         .withColumn("damage", _line_problem())
         .withColumn("record", record)
         .select(*lines.columns, "damage", "positions", F.array("record.*").alias("fields"))
         .selectExpr(*lines.columns, "damage", *texts)
-        .withColumns(values)
-        .select(*lines.columns, *values, F.coalesce("damage", _value_problem()).alias("reason"))
     )
 
 

@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -23,9 +24,14 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def qualified(self) -> str:
+        """The path with its file system, which names the same place on every machine."""
+        return self._system.makeQualified(self._hadoop_path).toString()
+
     @property
     def uri(self) -> str:
-        """The full address, which names the same place on every machine."""
+        """The qualified path with special characters percent-encoded."""
         return self._system.makeQualified(self._hadoop_path).toUri().toASCIIString()
 
     def exists(self) -> bool:
@@ -36,15 +42,15 @@ class Location:
         """The bytes of everything stored here."""
         return self._system.getContentSummary(self._hadoop_path).getLength()
 
-    def sizes(self, suffix: str = "") -> dict[str, int]:
-        """Name and size in bytes of this folder's entries, sorted by name."""
-        entries = ((status.getPath().getName(), status) for status in self._list(suffix))
-        return {name: status.getLen() for name, status in entries}
+    def count_files(self, suffix: str) -> int:
+        """How many files with a suffix lie in this folder, or in the folders directly in it."""
+        patterns = (self / f"*{suffix}", self / f"*/*{suffix}")
+        return sum(len(self._system.globStatus(pattern._hadoop_path)) for pattern in patterns)
 
-    def last_name(self, suffix: str = "") -> str | None:
-        """The greatest name among this folder's entries."""
-        statuses = self._list(suffix)
-        return statuses[len(statuses) - 1].getPath().getName() if len(statuses) else None
+    def names(self) -> list[str]:
+        """The sorted names of this folder's entries. Each takes a call, so there should be few."""
+        statuses = self._system.globStatus((self / "*")._hadoop_path)
+        return [status.getPath().getName() for status in statuses]
 
     def move_to(self, target: "Location") -> None:
         """Rename in one step, refusing to replace anything."""
@@ -70,9 +76,6 @@ class Location:
             stream.close()
         draft.move_to(self)
 
-    def _list(self, suffix: str) -> Sequence:
-        return self._system.globStatus((self / f"*{suffix}")._hadoop_path)
-
 
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
@@ -92,12 +95,21 @@ class Journal:
         self._folder = folder
 
     def latest(self) -> tuple[int, dict]:
-        """The last entry and its number; 0 and an empty document before the first."""
-        name = self._folder.last_name(".json")
-        if name is None:
-            return 0, {}
-        return int(name.removesuffix(".json")), json.loads((self._folder / name).read_text())
+        """The last entry and its number; 0 and an empty document before the first.
+
+        Numbers have no gaps, so the last is found by bisection instead of by listing them all.
+        """
+        beyond = 1
+        while self._entry(beyond).exists():
+            beyond *= 2
+        number = bisect_left(
+            range(1, beyond), True, beyond // 2, key=lambda each: not self._entry(each).exists()
+        )
+        return number, json.loads(self._entry(number).read_text()) if number else {}
 
     def write(self, number: int, document: dict) -> None:
         """Add an entry. This fails if another writer has taken the number."""
-        (self._folder / f"{number:010d}.json").write_text(json.dumps(document))
+        self._entry(number).write_text(json.dumps(document))
+
+    def _entry(self, number: int) -> Location:
+        return self._folder / f"{number:010d}.json"

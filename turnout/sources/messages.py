@@ -1,5 +1,7 @@
 """Bus messages, whose payload is one JSON object with an appointment's whole state."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from turnout import schemas
 from turnout.functions.parsing import first_problem, parse_text
 from turnout.session import built_once
 
+INVALID_MESSAGES = "invalid_messages"
+
 PAYLOAD_COLUMNS = {**schemas.APPOINTMENTS, **schemas.CHANGE_STAMPS}
 REQUIRED_COLUMNS = ("appointment_id", "updated_at")
 
@@ -21,22 +25,26 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
+# A name that no payload can know, and so cannot use to close or to imitate its wrapper.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the 17 typed payload columns, and a ``reason`` that is null for a valid message."""
     fields = {_FIELDS[name]: _READ_AS.get(kind, kind) for name, kind in PAYLOAD_COLUMNS.items()}
-    # Spark stops after the first JSON value. Parsing the payload as the first of two array
-    # elements makes it read to the end, so that trailing text is noticed.
+    # Spark stops after the first JSON value, and would overlook trailing text. So the payload is
+    # parsed as the first of two array elements, and is whole only if the second is the seal.
     wrapped = F.from_json(
-        F.concat(F.lit('{"pair":['), "payload", F.lit(",{}]}")),
-        f"pair array<struct<{schemas.ddl(fields)}>>, unparsed string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), "payload", F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"{_SEAL} array<struct<{schemas.ddl(fields)}, {_SEAL} boolean>>, unparsed string",
         _OPTIONS,
     )
+    pair = f"_wrapped.{_SEAL}"
     return (
         messages.withColumn("_wrapped", wrapped)
         .selectExpr(
             *messages.columns,
-            "if(array_size(_wrapped.pair) = 2, _wrapped.pair[0], NULL) AS _object",
+            f"if(get({pair}, 1).{_SEAL}, {pair}[0], NULL) AS _object",
             "_wrapped.unparsed IS NOT NULL AS _mistyped",
         )
         .withColumns({name: _typed(name) for name in PAYLOAD_COLUMNS})

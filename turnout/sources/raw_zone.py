@@ -90,6 +90,6 @@ class RawZone:
 def _dates_in(folder: Location) -> list[date]:
     return [
         date.fromisoformat(name.removeprefix(_PARTITION_PREFIX))
-        for name in folder.sizes()
+        for name in folder.names()
         if name.startswith(_PARTITION_PREFIX)
     ]

@@ -10,24 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnout import schemas
 
+APPOINTMENTS = "appointments_raw"
+CHANGES = "appointment_changes"
+MESSAGES = "appointment_messages"
+
+
+def path(data_dir: str, table: str) -> str:
+    """Where a table lies."""
+    return f"{data_dir}/{table}.parquet"
+
 
 def _read(spark: SparkSession, data_dir: str, table: str, columns: Mapping[str, str]) -> DataFrame:
-    return schemas.conform(spark.read.parquet(f"{data_dir}/{table}.parquet"), columns, table)
+    return schemas.conform(spark.read.parquet(path(data_dir, table)), columns, table)
 
 
 def appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduling system's full extract, one row per exported appointment."""
-    return _read(spark, data_dir, "appointments_raw", schemas.APPOINTMENTS)
+    return _read(spark, data_dir, APPOINTMENTS, schemas.APPOINTMENTS)
 
 
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly change feed, one row per saved version of an appointment."""
-    return _read(spark, data_dir, "appointment_changes", schemas.CHANGES)
+    return _read(spark, data_dir, CHANGES, schemas.CHANGES)
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create, update and cancel events from the message bus, one row per delivery."""
-    return _read(spark, data_dir, "appointment_messages", schemas.MESSAGES)
+    return _read(spark, data_dir, MESSAGES, schemas.MESSAGES)
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:

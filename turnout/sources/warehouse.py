@@ -1,21 +1,22 @@
 """A folder of Parquet tables that change together, or not at all.
 
-Plain Parquet cannot be updated in place, and overwriting a folder leaves it half empty if the job
-stops. So every write goes to a new folder, and a job ends by publishing a release: one small
-document that lists the folders of every table. Readers see the last release, whatever came after.
+Overwriting a Parquet folder leaves it half empty if the job stops. So every write goes to a new
+folder, and a job ends by publishing a release: one small document that names the folders of every
+table. Readers see the last release, whatever came after.
 
-Edits are scattered over all of a table's files, so rewriting those files for every batch would
-rewrite the table. A merge therefore stores just a patch, which reads apply with an anti-join, and
-patches are folded into the files once they have added up.
+A table with a key takes merges. Edits are scattered over all its files, so a merge stores only a
+patch. The table itself is one of Spark's bucketed tables, which lets Spark join it on the key where
+it lies: applying patches and looking up a batch shuffle the patches and the batch, never the table.
 """
 
+import math
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from functools import partial
-from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,35 +25,40 @@ from pyspark.sql.types import StructType
 from turnout import settings
 from turnout.errors import StorageError
 from turnout.operators.frames import stack
-from turnout.operators.joins import with_keys
 from turnout.session import concurrently, output_folder
 from turnout.sources.files import Journal, Location
 
-# Patches and small additions are combined once there are this many.
+# A table's patches, or its small additions, are combined once there are this many.
 MAX_PIECES = 48
 
-# Patches are also folded in once they reach this share of the table's bytes.
-MAX_PATCH_SHARE = 0.5
+# A table is rewritten once its patches reach this share of its bytes.
+MAX_PATCH_SHARE = 0.2
 
-RowFilter = Callable[[DataFrame], DataFrame]
-Sizes = dict[str, int]
+# Spark's own limit, and the size below which further buckets do not pay for their files.
+_MAX_BUCKETS = 100_000
+_MIN_BUCKET_ROWS = 100_000
+
+# Folders are named like partitions, so that Spark can read several of them as one table.
+_PART = "stored_part"
 
+_catalog_lock = threading.Lock()
 
-def _all(rows: DataFrame) -> DataFrame:
-    return rows
+Sizes = dict[str, int]
 
 
 @dataclass
 class _Table:
-    """A table's folders or single files, and its pending patches, each with its size in bytes."""
+    """A table's layout, with its folders and those of its patches, each with its size in bytes."""
 
     schema: dict
-    parts: Sizes
+    partitions: list[str]
+    key: str | None = None
+    buckets: int = 0
+    parts: Sizes = field(default_factory=dict)
     patches: Sizes = field(default_factory=dict)
-    patch_key: list[str] = field(default_factory=list)
 
     def struct(self) -> StructType:
-        return StructType.fromJson(self.schema)
+        return StructType.fromJson(self.schema).toNullable()
 
 
 class Release:
@@ -79,127 +85,167 @@ class Release:
         tables = {name: asdict(table) for name, table in self._tables.items()}
         return {"tables": tables, "notes": deepcopy(self.notes)}
 
-    def table(self, name: str, narrow: RowFilter = _all) -> DataFrame:
-        """A stored table. ``narrow`` drops unwanted rows early, before patches are applied."""
-        table = self._entry(name)
-        return self._rows(table, table.parts, narrow)
+    def columns(self, name: str) -> list[str]:
+        """The columns of a stored table."""
+        return self._entry(name).struct().names
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._tables[name] = _Table(rows.schema.jsonValue(), self._write(name, rows))
+    def table(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """A stored table, or only those of its rows whose key is among ``keys``."""
+        table = self._entry(name)
+        if table.key is None:
+            return self._plain(table, table.parts)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys.hint("shuffle_hash"), table.key, "semi")
+
+        rows = wanted(self._bucketed(table))
+        if table.patches:
+            added, changed = self._patches(table)
+            untouched = rows.join(changed.hint("shuffle_hash"), table.key, "anti")
+            rows = untouched.unionByName(wanted(added))
+        return rows.selectExpr(*self.columns(name))
+
+    def replace(
+        self, name: str, rows: DataFrame, partitions: Sequence[str] = (), key: str | None = None
+    ) -> None:
+        """Make ``rows`` the whole table. Only with a ``key`` can it take merges later."""
+        table = _Table(rows.schema.jsonValue(), list(partitions), key)
+        if key is None:
+            table.parts = self._write(name, rows, partitions)
+        else:
+            table.buckets = _buckets_for(rows)
+            table.parts = self._write_bucketed(name, rows, table)
+        self._tables[name] = table
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several independent tables at the same time."""
         concurrently(self.spark, *(partial(self.replace, *table) for table in tables.items()))
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table, creating it if need be. Many small additions are combined."""
+    def withdraw(self, *names: str) -> None:
+        """Leave tables out of this release. Their files stay for readers of earlier ones."""
+        for name in names:
+            self._tables.pop(name, None)
+
+    def append(self, name: str, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
+        """Add ``rows`` to a table without a key, creating it if need be."""
         if name not in self:
-            self.replace(name, rows)
+            self.replace(name, rows, partitions)
             return
-        self.fold_patches(name)
-        table = self._entry(name, taking=rows)
-        table.parts |= self._write(name, rows)
-        large = self._large(table.parts)
+        table = self._taking(name, rows, key=None)
+        table.parts |= self._write(name, rows, table.partitions)
+        limit = settings.SMALL_FILE_BYTES.of(self.spark)
+        large = {part: size for part, size in table.parts.items() if size >= limit}
         if len(small := table.parts.keys() - large.keys()) >= MAX_PIECES:
-            table.parts = large | self._write(name, self._rows(table, small).hint("rebalance"))
+            combined = self._plain(table, small).hint("rebalance")
+            table.parts = large | self._write(name, combined, table.partitions)
 
-    def merge(self, name: str, rows: DataFrame, changed_keys: DataFrame) -> None:
-        """Remove the stored rows whose key is in ``changed_keys``, and add ``rows``."""
+    def merge(
+        self, name: str, rows: DataFrame, changed: DataFrame, partitions: Sequence[str] = ()
+    ) -> None:
+        """Replace all rows whose key is in the one column of ``changed`` by ``rows``.
+
+        A key may have any number of rows, but must not be null. The table is created if need be.
+        """
+        (key,) = changed.columns
         if name not in self:
-            self.replace(name, rows)
+            self.replace(name, rows, partitions, key)
             return
-        table = self._entry(name, taking=rows)
-        if table.patch_key != changed_keys.columns:
-            self.fold_patches(name)
-            table.patch_key = changed_keys.columns
-        number = F.lit(len(table.patches) + 1)
-        patch = [rows.withColumn("_added", number), changed_keys.withColumn("_removed", number)]
-        table.patches |= self._write(name, stack(patch))
+        table = self._taking(name, rows, key)
+        checked = F.coalesce(key, F.raise_error(f"a change to {name} has a null {key}"))
+        table.patches |= self._write_patch(
+            name, rows, changed.select(checked.alias(key)), len(table.patches) + 1
+        )
         tolerated = max(
             MAX_PATCH_SHARE * sum(table.parts.values()), settings.SMALL_FILE_BYTES.of(self.spark)
         )
-        if len(table.patches) >= MAX_PIECES or sum(table.patches.values()) > tolerated:
-            self.fold_patches(name)
-
-    def fold_patches(self, name: str) -> None:
-        """Make a table plain Parquet again, rewriting only the patched files and small ones."""
-        table = self._entry(name)
-        if not table.patches:
-            return
-        files = self._files(table.parts)
-        kept = self._unpatched(table, self._large(files))
-        table.parts = kept | self._write(name, self._rows(table, files.keys() - kept.keys()))
-        table.patches = {}
+        if sum(table.patches.values()) > tolerated:
+            self.replace(name, self.table(name), table.partitions, key)
+        elif len(table.patches) >= MAX_PIECES:
+            table.patches = self._write_patch(name, *self._patches(table), 1)
 
-    def unused_files(self) -> Iterator[str]:
-        """Paths of the files in these tables' folders that this release does not use.
-
-        They come from earlier releases and from stopped or still running jobs, so a retention job
-        should remove them only when no job is running and no reader holds an older release.
-        """
-        for name, table in self._tables.items():
-            written = {f"{name}/{folder}": 0 for folder in (self._root / name).sizes()}
-            unused = self._files(written).keys() - self._files(table.parts | table.patches).keys()
-            yield from self._paths(unused)
-
-    def _entry(self, name: str, taking: DataFrame | None = None) -> _Table:
+    def _entry(self, name: str) -> _Table:
         if name not in self:
             raise StorageError(f"{self._root.path} holds no table {name}")
-        columns = self._tables[name].struct().simpleString()
-        if taking is not None and (given := taking.schema.simpleString()) != columns:
-            raise StorageError(f"{name} holds {columns} and cannot take {given}")
         return self._tables[name]
 
+    def _taking(self, name: str, rows: DataFrame, key: str | None) -> _Table:
+        table = self._entry(name)
+        if (columns := table.struct().simpleString()) != (given := rows.schema.simpleString()):
+            raise StorageError(f"{name} holds {columns} and cannot take {given}")
+        if table.key != key:
+            raise StorageError(f"{name} has the key {table.key} and cannot take rows by {key}")
+        return table
+
     def _paths(self, parts: Iterable[str]) -> list[str]:
         return [f"{self._root.path}/{part}" for part in sorted(parts)]
 
-    def _large(self, parts: Sizes) -> Sizes:
-        limit = settings.SMALL_FILE_BYTES.of(self.spark)
-        return {part: size for part, size in parts.items() if size >= limit}
+    def _write(self, name: str, rows: DataFrame, partitions: Sequence[str] = ()) -> Sizes:
+        folder = self._root / (part := _new_part(name))
+        # Rebalancing gives a small partition one file, and a large one many tasks.
+        balanced = rows.hint("rebalance", *partitions) if partitions else rows
+        balanced.write.partitionBy(*partitions).parquet(folder.path)
+        return {part: folder.total_size()}
+
+    def _write_bucketed(self, name: str, rows: DataFrame, table: _Table) -> Sizes:
+        folder = self._root / (part := _new_part(name))
+        writer = rows.repartition(table.buckets, table.key).write.partitionBy(*table.partitions)
+        writer = writer.bucketBy(table.buckets, table.key).sortBy(table.key)
+        writer.saveAsTable(_catalog_name(folder), "parquet", path=folder.qualified)
+        return {part: folder.total_size()}
+
+    def _write_patch(self, name: str, rows: DataFrame, changed: DataFrame, number: int) -> Sizes:
+        added = rows.withColumn("_added", F.lit(number))
+        return self._write(name, stack([added, changed.withColumn("_changed", F.lit(number))]))
+
+    def _plain(self, table: _Table, parts: Iterable[str]) -> DataFrame:
+        if not table.partitions:
+            return self.spark.read.schema(table.struct()).parquet(*self._paths(parts))
+        paths = self._paths(parts)
+        reader = self.spark.read.option("basePath", paths[0].rpartition("/")[0])
+        rows = reader.schema(table.struct().add(_PART, "string")).parquet(*paths)
+        return rows.selectExpr(*table.struct().names)
+
+    def _bucketed(self, table: _Table) -> DataFrame:
+        """Spark learns of buckets from its catalog, so a new session has to declare them first."""
+        (part,) = table.parts
+        name = _catalog_name(folder := self._root / part)
+        partitioned = f"PARTITIONED BY ({', '.join(table.partitions)})" if table.partitions else ""
+        location = folder.qualified.replace("\\", "\\\\").replace("'", "\\'")
+        with _catalog_lock:
+            if not self.spark.catalog.tableExists(name):
+                self.spark.sql(
+                    f"CREATE TABLE {name} ({table.struct().toDDL()}) USING parquet {partitioned} "
+                    f"CLUSTERED BY ({table.key}) INTO {table.buckets} BUCKETS LOCATION '{location}'"
+                )
+                if partitioned:
+                    self.spark.catalog.recoverPartitions(name)
+        return self.spark.table(name)
 
-    def _files(self, parts: Sizes) -> Sizes:
-        files = {part: size for part, size in parts.items() if part.endswith(".parquet")}
-        for folder in parts.keys() - files.keys():
-            listed = (self._root / folder).sizes(".parquet")
-            files |= {f"{folder}/{name}": size for name, size in listed.items()}
-        return files
+    def _patches(self, table: _Table) -> tuple[DataFrame, DataFrame]:
+        """The rows that patches add and no later one replaces, and the keys that they change."""
+        schema = table.struct().add("_added", "integer").add("_changed", "integer")
+        both = self.spark.read.schema(schema).parquet(*self._paths(table.patches))
+        added = both.where("_added > 0").drop("_changed")
+        changed = both.where("_changed > 0").select(table.key, "_changed")
+        if len(table.patches) > 1:
+            replaced = F.expr(f"{table.key} = _key AND _changed > _added")
+            added = added.join(changed.toDF("_key", "_changed"), replaced, "anti")
+        return added.drop("_added"), changed.drop("_changed")
 
-    def _write(self, name: str, rows: DataFrame) -> Sizes:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        target = self._root / folder
-        rows.write.parquet(target.path)
-        return {folder: target.total_size()}
 
-    def _read(self, schema: StructType, parts: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*self._paths(parts))
+def _new_part(table: str) -> str:
+    return f"{table}/{_PART}={uuid.uuid4().hex}"
 
-    def _patches(self, table: _Table) -> tuple[DataFrame, DataFrame]:
-        """The rows that patches add and the keys that they remove, with the patch's number."""
-        schema = table.struct().add("_added", "integer").add("_removed", "integer")
-        both = self._read(schema, table.patches)
-        removed = both.where("_removed > 0").select(*table.patch_key, "_removed")
-        return both.where("_added > 0").drop("_removed"), removed
-
-    def _rows(self, table: _Table, parts: Iterable[str], narrow: RowFilter = _all) -> DataFrame:
-        stored = self._read(table.struct(), parts)
-        if not table.patches:
-            return narrow(stored)
-        added, removed = self._patches(table)
-        written = narrow(stored.withColumn("_added", F.lit(0)).unionByName(added))
-        same_key = " AND ".join(f"written.{name} <=> removed.{name}" for name in table.patch_key)
-        superseded = F.expr(f"{same_key} AND _removed > _added")
-        current = written.alias("written").join(removed.alias("removed"), superseded, "left_anti")
-        return current.select(*stored.columns)
-
-    def _unpatched(self, table: _Table, files: Sizes) -> Sizes:
-        """The files that hold no patched key, found by scanning only the key columns."""
-        if not files:
-            return {}
-        keys = self._read(table.struct(), files).select(*table.patch_key, "_metadata.file_name")
-        holding = with_keys(keys, self._patches(table)[1].drop("_removed"))
-        patched = {row.file_name for row in holding.select("file_name").distinct().collect()}
-        return {file: size for file, size in files.items() if basename(file) not in patched}
+
+def _catalog_name(folder: Location) -> str:
+    return f"turnout_part_{uuid.uuid5(uuid.NAMESPACE_URL, folder.uri).hex}"
+
+
+def _buckets_for(rows: DataFrame) -> int:
+    """Enough buckets to keep each one small, and all cores busy if there are rows enough."""
+    spark, count = rows.sparkSession, rows.count()
+    for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(count / _MIN_BUCKET_ROWS))
+    return min(max(1, for_cores, math.ceil(count / settings.BUCKET_ROWS.of(spark))), _MAX_BUCKETS)
 
 
 class Warehouse:
@@ -228,10 +274,10 @@ class Warehouse:
         if draft.document() != unchanged:
             self._journal.write(number + 1, draft.document())
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partitions: Sequence[str] = ()) -> DataFrame:
         """Publish ``rows`` as the whole of one table, and return the table as stored."""
         with self.release() as release:
-            release.replace(name, rows)
+            release.replace(name, rows, partitions)
         return release.table(name)
 
     def create_views(self) -> None:

@@ -1,17 +1,94 @@
 """Batch functions for the change feed, whose rows may arrive in any order."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from turnout.marts import names
+from turnout.operators.frames import named, stack
+from turnout.operators.latest import one_per_key
 from turnout.plans import maintenance
-from turnout.sources.warehouse import Warehouse
+from turnout.plans.maintenance import UPDATED_AT, Upkeep
+from turnout.plans.versions import VERSION_ORDER, VERSIONS, Revision
+from turnout.quality.gates import mark_failures
+from turnout.quality.schema_tests import EXPECTATIONS, RESULTS, run_tests
+from turnout.session import concurrently, materialize
+from turnout.sources.warehouse import Release, Warehouse
+
+FAILING_CHANGES = "failing_changes"
+QUARANTINE = "quarantined_changes"
+
+_FAILS = "(fails_null_test OR fails_range_test)"
 
 
 def refresh_marts(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Merge a batch into the mart, and move the three summaries in step with it."""
-    maintenance.apply_changes(warehouse, changes, [names.MART, *names.SUMMARIES])
+    """Merge a whole batch into the mart and its summaries, and record the changes that fail."""
+    upkeep = Upkeep([names.MART, *names.SUMMARIES], extras=[UPDATED_AT])
+    _refresh(warehouse, changes, upkeep, FAILING_CHANGES, mark_failures(changes).where(_FAILS))
+
+
+def refresh_tested_marts(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Quarantine the changes that fail a test, so that the marts keep the last good versions."""
+    tested = mark_failures(changes)
+    accepted, failing = tested.where(f"NOT {_FAILS}"), tested.where(_FAILS)
+    _refresh(warehouse, accepted, Upkeep(names.TABLES), QUARANTINE, failing)
 
 
 def refresh_clinic_summary(warehouse: Warehouse, changes: DataFrame) -> None:
     """Keep only the clinic summary current, retracting what edits and cancellations replace."""
-    maintenance.apply_changes(warehouse, changes, [names.CLINIC_SUMMARY])
+    maintenance.apply_changes(warehouse, changes, Upkeep([names.CLINIC_SUMMARY]))
+
+
+def quarantine_report(release: Release) -> DataFrame:
+    """For each appointment, which change is served and how many were quarantined, and why."""
+    version = F.struct(*VERSION_ORDER)
+    facts = [
+        release.table(VERSIONS).select("appointment_id", version.alias("served")),
+        release.table(QUARANTINE).select(
+            "appointment_id", version.alias("held"), "fails_null_test", "fails_range_test"
+        ),
+        release.table(names.MART).select("appointment_id", F.lit(True).alias("in_mart")),
+    ]
+    served, held = F.max("served"), F.max("held")
+    figures = named(
+        served_change_id=served.change_id,
+        null_failures=F.count_if("fails_null_test"),
+        range_failures=F.count_if("fails_range_test"),
+        held_back=F.coalesce(held > served, held.isNotNull()),
+        in_mart=F.count("in_mart") > 0,
+    )
+    return stack(facts).groupBy("appointment_id").agg(*figures)
+
+
+def _refresh(
+    warehouse: Warehouse, accepted: DataFrame, upkeep: Upkeep, table: str, failing: DataFrame
+) -> None:
+    with warehouse.release() as release:
+
+        def merge() -> None:
+            revision = maintenance.revise(release, accepted)
+            maintenance.apply_revision(release, revision, upkeep)
+            if RESULTS not in release or not revision.pairs.isEmpty():
+                _test_keys(release, revision)
+
+        concurrently(warehouse.spark, merge, lambda: _set_aside(release, table, failing))
+
+
+def _set_aside(release: Release, table: str, failing: DataFrame) -> None:
+    """Store each failing change once, however often it is delivered."""
+    once = one_per_key(failing, "change_id")
+    if table in release:
+        known = release.table(table, keys=failing.select("change_id"))
+        once = once.join(known, "change_id", "left_anti")
+    once = materialize(once)
+    if table not in release or not once.isEmpty():
+        release.merge(table, once, once.select("change_id"))
+
+
+def _test_keys(release: Release, revision: Revision) -> None:
+    """Test the stored marts for repeated and null keys, wherever this batch has changed them."""
+    touched = {
+        names.MART: release.table(names.MART, keys=revision.appointment_ids()),
+        names.PATIENT_SUMMARY: release.table(names.PATIENT_SUMMARY, keys=revision.patients()),
+        names.CLINIC_SUMMARY: release.table(names.CLINIC_SUMMARY),
+    }
+    run_tests(release, touched, {name: EXPECTATIONS[name] for name in touched})

@@ -6,6 +6,7 @@ the results are exactly once.
 """
 
 import math
+import re
 import uuid
 from collections.abc import Callable, Mapping
 from urllib.parse import unquote
@@ -14,16 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from turnout import schemas
+from turnout import schemas, settings
 from turnout.sources.files import Location
 from turnout.sources.warehouse import Warehouse
 
 BatchFunction = Callable[[Warehouse, DataFrame], None]
 
-FILES_PER_BATCH = 1000
+# A backfill is cut into about so many batches, even if one could hold it all.
 REPLAY_BATCHES = 3
 
-_MIN_ROWS_PER_FILE = 10_000
 _ORIGIN = "_inbox_file"
 
 
@@ -31,11 +31,21 @@ def read_inbox(
     spark: SparkSession,
     folder: str,
     columns: Mapping[str, str],
-    files_per_batch: int = FILES_PER_BATCH,
+    batch_bytes: int | None = None,
+    names: str = "*",
 ) -> DataFrame:
-    """The Parquet files arriving in a folder, as a stream whose batches are limited in size."""
-    reader = spark.readStream.schema(schemas.ddl(columns))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files arriving in a folder whose ``names`` match a glob, as a stream.
+
+    A batch takes in files up to ``batch_bytes``, by default ``spark.turnout.batchBytes``, and at
+    least one. No file is passed over for being old.
+    """
+    return (
+        spark.readStream.schema(schemas.ddl(columns))
+        .option("maxBytesPerTrigger", batch_bytes or settings.BATCH_BYTES.of(spark))
+        .option("maxFileAge", "100000d")
+        .option("pathGlobFilter", names)
+        .parquet(folder)
+    )
 
 
 def with_column_check(inbox: DataFrame) -> DataFrame:
@@ -82,36 +92,39 @@ def consume(
 
 
 def replay(
-    table: DataFrame,
-    warehouse: Warehouse,
-    apply_batch: BatchFunction,
-    batches: int = REPLAY_BATCHES,
+    path: str, columns: Mapping[str, str], warehouse: Warehouse, apply_batch: BatchFunction
 ) -> None:
-    """Backfill from a stored table by streaming all of it through an inbox, in several batches.
+    """Backfill from a stored table by streaming all of it, in batches of limited size.
 
-    The last batch's files arrive only after the consumer has stopped, and are taken up by a
-    restart from its checkpoint, so every backfill also exercises recovery.
+    The consumer stops after one file and is restarted from its checkpoint for the others, so every
+    backfill also exercises recovery.
     """
+    spark = warehouse.spark
     folder = _job_folder(warehouse, apply_batch) / f"replay-{uuid.uuid4().hex}"
-    inbox, waiting, progress = folder / "inbox", folder / "waiting", folder / "progress"
-    files = _write_files(table, waiting, batches)
-    per_batch = max(1, len(files) // batches)
-    early, late = files[: per_batch * (batches - 1)], files[per_batch * (batches - 1) :]
-    for arrivals, limit in ((early, per_batch), (late, len(late))):
-        for name in arrivals:
-            (waiting / name).move_to(inbox / name)
-        if arrivals:
-            stream = read_inbox(warehouse.spark, inbox.path, dict(table.dtypes), limit)
-            consume(stream, warehouse, apply_batch, progress=progress.path).awaitTermination()
-
-
-def _write_files(table: DataFrame, folder: Location, batches: int) -> list[str]:
-    """Write a table in enough files for all batches, and for all cores if it is large."""
-    rows_per_batch = max(1, math.ceil(table.count() / batches))
-    rows_per_core = rows_per_batch // table.sparkSession.sparkContext.defaultParallelism
-    rows_per_file = min(rows_per_batch, max(rows_per_core, _MIN_ROWS_PER_FILE))
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
-    return list(folder.sizes(".parquet"))
+    inbox = _streamable(Location(spark, path), columns, folder / "inbox")
+    size = inbox.total_size()
+    batch_bytes = min(settings.BATCH_BYTES.of(spark), math.ceil(size / (REPLAY_BATCHES - 1)))
+    first = spark.read.parquet(inbox.path).select("_metadata.file_name").first()
+    for names in [re.sub(r"(\W)", r"\\\1", first.file_name), "*"] if first else ["*"]:
+        stream = read_inbox(spark, inbox.path, columns, batch_bytes, names).select(*columns)
+        query = consume(stream, warehouse, apply_batch, progress=(folder / "progress").path)
+        query.awaitTermination()
+
+
+def _streamable(source: Location, columns: Mapping[str, str], spare: Location) -> Location:
+    """A table of several files is streamed where it lies.
+
+    A stream can neither split a file nor convert its types, so any other table is written once to
+    the ``spare`` folder, in files that are small enough.
+    """
+    spark = source.spark
+    stored = spark.read.parquet(source.path)
+    rows = schemas.conform(stored, columns, source.path)
+    if source.count_files(".parquet") > 1 and columns.items() <= dict(stored.dtypes).items():
+        return source
+    batches = max(REPLAY_BATCHES, math.ceil(source.total_size() / settings.BATCH_BYTES.of(spark)))
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(spare.path)
+    return spare
 
 
 def _job_folder(warehouse: Warehouse, apply_batch: BatchFunction) -> Location:

@@ -4,45 +4,52 @@ No delay is too long for them, so no watermark can expire the ids already seen.
 table instead of Spark's state store, where they would grow on the executors without limit.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.marts import names
 from turnout.operators.frames import named
-from turnout.operators.joins import broadcast_if_small, with_keys
 from turnout.operators.latest import one_per_key
 from turnout.plans import maintenance
 from turnout.session import concurrently, materialize, spread
-from turnout.sources.messages import PAYLOAD_COLUMNS, parse_messages
+from turnout.sources.messages import INVALID_MESSAGES, PAYLOAD_COLUMNS, parse_messages
 from turnout.sources.warehouse import Release, Warehouse
 from turnout.streaming.windows import WINDOW_COUNTS, WINDOW_KEY, count_per_window
 
 ARCHIVE = "message_archive"
 RAW_MESSAGES = "raw_messages"
-INVALID_MESSAGES = "invalid_messages"
-COUNTED_MESSAGES = "counted_messages"
+ARCHIVED_IDS = "archived_ids"
+COUNTED_IDS = "counted_ids"
 
+# Message ids are sequence numbers. The ids already seen are stored in a folder per block of them.
+ID_BLOCK_BITS = 24
 
-def _unseen(release: Release, table: str, deliveries: DataFrame) -> DataFrame:
-    """Each delivered message that ``table`` does not hold yet, once.
 
-    Message ids are sequence numbers, so Parquet statistics skip the stored files that lie outside
-    the batch's range of ids. The rest are searched without a shuffle if the batch is small.
+def _block() -> Column:
+    return F.shiftright("message_id", ID_BLOCK_BITS).alias("id_block")
+
+
+def unseen(release: Release, seen_ids: str, deliveries: DataFrame) -> DataFrame:
+    """Each delivered message whose id is not yet in the table ``seen_ids``, once.
+
+    Only the blocks in which the batch has an id are read, however far apart those lie.
     """
     distinct = one_per_key(deliveries, "message_id")
-    if table not in release:
+    if seen_ids not in release:
         return distinct
-    ids = materialize(deliveries.select("message_id").distinct())
-    lowest, highest = ids.agg(F.min("message_id"), F.max("message_id")).first()
-    nearby = release.table(table).where(F.col("message_id").between(lowest, highest))
-    seen = nearby.join(broadcast_if_small(ids), "message_id", "left_semi")
-    return distinct.join(seen, "message_id", "left_anti")
+    blocks = [row.id_block for row in deliveries.select(_block()).distinct().collect()]
+    nearby = release.table(seen_ids).where(F.col("id_block").isin(blocks))
+    return distinct.join(nearby, "message_id", "left_anti")
+
+
+def _remember(release: Release, seen_ids: str, messages: DataFrame) -> None:
+    release.append(seen_ids, messages.select("message_id", _block()), partitions=["id_block"])
 
 
 def ingest(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Archive each new message unchanged, and file it in the typed raw table or as invalid."""
     with warehouse.release() as release:
-        parsed = materialize(parse_messages(_unseen(release, ARCHIVE, deliveries)))
+        parsed = materialize(parse_messages(unseen(release, ARCHIVED_IDS, deliveries)))
         if ARCHIVE in release and parsed.isEmpty():
             return
         valid = parsed.where("reason IS NULL").select("message_id", "event_type", *PAYLOAD_COLUMNS)
@@ -52,25 +59,25 @@ def ingest(warehouse: Warehouse, deliveries: DataFrame) -> None:
             lambda: release.append(ARCHIVE, parsed.select(*deliveries.columns)),
             lambda: release.append(RAW_MESSAGES, valid),
             lambda: release.append(INVALID_MESSAGES, invalid),
+            lambda: _remember(release, ARCHIVED_IDS, parsed),
         )
 
 
 def count_windows(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Add new messages to the counts of their window and event type, however old that window is."""
     with warehouse.release() as release:
-        messages = materialize(_unseen(release, COUNTED_MESSAGES, deliveries.drop("payload")))
+        messages = materialize(unseen(release, COUNTED_IDS, deliveries.drop("payload")))
         counts = materialize(count_per_window(messages))
-        touched = counts.select(*WINDOW_KEY)
+        touched = counts.select("window_start")
         if WINDOW_COUNTS in release:
             if counts.isEmpty():
                 return
-            sized = broadcast_if_small(touched)
             totals = named(messages=F.sum("messages"), last_published_at=F.max("last_published_at"))
-            stored = release.table(WINDOW_COUNTS, lambda rows: with_keys(rows, sized))
+            stored = release.table(WINDOW_COUNTS, keys=touched)
             counts = stored.unionByName(counts).groupBy(*WINDOW_KEY).agg(*totals)
         concurrently(
             warehouse.spark,
-            lambda: release.append(COUNTED_MESSAGES, messages.select("message_id")),
+            lambda: _remember(release, COUNTED_IDS, messages),
             lambda: release.merge(WINDOW_COUNTS, counts, touched),
         )
 
@@ -80,4 +87,4 @@ def report_lead_times(warehouse: Warehouse, deliveries: DataFrame) -> None:
     parsed = parse_messages(spread(deliveries.selectExpr("message_id AS change_id", "payload")))
     # Materializing keeps the filter from being pushed down, which would parse each payload again.
     changes = materialize(parsed.drop("payload")).where("reason IS NULL")
-    maintenance.apply_changes(warehouse, changes, [names.LEAD_TIME_REPORT])
+    maintenance.apply_changes(warehouse, changes, maintenance.Upkeep([names.LEAD_TIME_REPORT]))

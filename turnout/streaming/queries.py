@@ -2,12 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from turnout import schemas
 from turnout.marts import names
 from turnout.plans import maintenance
 from turnout.sources import tables
 from turnout.sources.warehouse import Warehouse
 from turnout.streaming import changes, messages, windows
-from turnout.streaming.consumers import replay
+from turnout.streaming.consumers import BatchFunction, replay
+
+
+def _replay_messages(data_dir: str, warehouse: Warehouse, apply_batch: BatchFunction) -> None:
+    replay(tables.path(data_dir, tables.MESSAGES), schemas.MESSAGES, warehouse, apply_batch)
+
+
+def _replay_changes(data_dir: str, warehouse: Warehouse, apply_batch: BatchFunction) -> None:
+    replay(tables.path(data_dir, tables.CHANGES), schemas.CHANGES, warehouse, apply_batch)
 
 
 def stream_ingest_messages(
@@ -15,7 +24,7 @@ def stream_ingest_messages(
 ) -> DataFrame:
     """Consume bus messages exactly once into an archive and a typed table; returns that table."""
     warehouse = Warehouse(spark, output)
-    replay(tables.messages(spark, data_dir), warehouse, messages.ingest)
+    _replay_messages(data_dir, warehouse, messages.ingest)
     return warehouse.table(messages.RAW_MESSAGES)
 
 
@@ -24,7 +33,7 @@ def stream_window_counts(
 ) -> DataFrame:
     """Count distinct messages per 15-minute window and event type as they arrive."""
     warehouse = Warehouse(spark, output)
-    replay(tables.messages(spark, data_dir).drop("payload"), warehouse, messages.count_windows)
+    _replay_messages(data_dir, warehouse, messages.count_windows)
     return warehouse.table(windows.WINDOW_COUNTS)
 
 
@@ -33,23 +42,30 @@ def stream_lead_time_report(
 ) -> DataFrame:
     """Keep the report on lead time and reminders current, straight from bus messages."""
     warehouse = Warehouse(spark, output)
-    replay(tables.messages(spark, data_dir), warehouse, messages.report_lead_times)
+    _replay_messages(data_dir, warehouse, messages.report_lead_times)
     return warehouse.table(names.LEAD_TIME_REPORT)
 
 
 def stream_mart_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the mart and its three summaries current as changes stream in; returns the mart."""
     warehouse = Warehouse(spark, output)
-    replay(tables.changes(spark, data_dir), warehouse, changes.refresh_marts)
+    _replay_changes(data_dir, warehouse, changes.refresh_marts)
     return warehouse.table(names.MART)
 
 
+def stream_quality_gate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Quarantine failing changes as they stream in; returns what each appointment is served."""
+    warehouse = Warehouse(spark, output)
+    _replay_changes(data_dir, warehouse, changes.refresh_tested_marts)
+    return changes.quarantine_report(warehouse.current())
+
+
 def stream_clinic_summary(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Start the clinic summary from the full extract, and keep it current as changes stream in."""
     warehouse = Warehouse(spark, output)
     raw = tables.appointments(spark, data_dir)
-    maintenance.start_from_extract(warehouse, raw, [names.CLINIC_SUMMARY])
-    replay(tables.changes(spark, data_dir), warehouse, changes.refresh_clinic_summary)
+    maintenance.start_from_extract(warehouse, raw, maintenance.Upkeep([names.CLINIC_SUMMARY]))
+    _replay_changes(data_dir, warehouse, changes.refresh_clinic_summary)
     return warehouse.table(names.CLINIC_SUMMARY)

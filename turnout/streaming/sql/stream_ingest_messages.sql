@@ -14,7 +14,8 @@ WITH objects AS MATERIALIZED (
         WHEN name = 'is_deleted' THEN kind = 'BOOLEAN'
         WHEN name IN ('Gender', 'Clinic', 'NoShow') THEN kind = 'VARCHAR'
         WHEN name IN ('ScheduledDay', 'AppointmentDay', 'created_at', 'updated_at')
-            THEN text ~ '[\d-]{10}T[\d:.]+(Z|[+-][\d:]+)' AND try_cast(text AS TIMESTAMPTZ) NOTNULL
+            THEN text SIMILAR TO '[\d-]{10}T[\d:.]+(Z|[+-][\d:]+)'
+                AND try_cast(text AS TIMESTAMPTZ) NOTNULL
         WHEN name IN ('Age', 'LowIncome', 'Hypertension', 'Diabetes', 'SubstanceUseDisorder',
                       'Disability', 'SMSReminder')
             THEN kind LIKE '%BIGINT' AND try_cast(text AS INT) NOTNULL

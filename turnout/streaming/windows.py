@@ -1,41 +1,20 @@
-"""Message counts per tumbling window, and a variant for a bus whose delay has a known limit."""
+"""Message counts per tumbling window."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.frames import named
-from turnout.session import materialize
-from turnout.sources.warehouse import Warehouse
 
 WINDOW = "15 minutes"
 WINDOW_KEY = ("window_start", "window_end", "event_type")
 WINDOW_COUNTS = "window_counts"
-RECENT_WINDOW_COUNTS = "recent_window_counts"
 
 
 def count_per_window(messages: DataFrame) -> DataFrame:
-    """Messages and the last one's time per window and event type, of a table or of a stream."""
+    """Messages and the last one's time per window and event type."""
     counts = messages.groupBy(F.window("published_at", WINDOW), "event_type").agg(
         *named(messages=F.count("*"), last_published_at=F.max("published_at"))
     )
     return counts.selectExpr(
         "window.start AS window_start", "window.end AS window_end", *counts.drop("window").columns
     )
-
-
-def count_within_delay(deliveries: DataFrame, max_delay: str) -> DataFrame:
-    """A stream of window counts that keeps only ``max_delay`` of history, in Spark's state store.
-
-    A message more than ``max_delay`` behind the newest one may go uncounted. Where that is not
-    acceptable, use :func:`turnout.streaming.messages.count_windows`.
-    """
-    recent = deliveries.drop("payload").withWatermark("published_at", max_delay)
-    return count_per_window(recent.dropDuplicates(["message_id", "published_at"]))
-
-
-def store_counts(warehouse: Warehouse, updates: DataFrame) -> None:
-    """Merge the counts that a batch of :func:`count_within_delay` changed into their table."""
-    counts = materialize(updates)
-    with warehouse.release() as release:
-        if RECENT_WINDOW_COUNTS not in release or not counts.isEmpty():
-            release.merge(RECENT_WINDOW_COUNTS, counts, counts.select(*WINDOW_KEY))
