@@ -9,8 +9,8 @@ WITH records AS (
     SELECT *, text SIMILAR TO '[+-]?\d+' AND try_cast(text AS INT) NOTNULL AS is_int,
            text SIMILAR TO '[+-]?\d+' AND try_cast(text AS BIGINT) NOTNULL AS is_bigint,
            text SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?' AS is_double,
-           text SIMILAR TO '[\d-]{10}T[\d:.]+(Z|[+-][\d:]+)' AND try_cast(text AS TIMESTAMPTZ) NOTNULL
-               AS is_timestamp
+           text SIMILAR TO '[\d-]{10}T[\d:.]+(Z|[+-][\d:]+)'
+               AND try_cast(text AS TIMESTAMPTZ) NOTNULL AS is_timestamp
     FROM cells
     WHERE text <> ''
 ), declared AS (
