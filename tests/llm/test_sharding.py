@@ -39,7 +39,9 @@ def test_a_matrix_of_trillions_of_rows_has_exact_sums():
     assert (matrix.sum(axis=1) == sent).all() and (matrix.sum(axis=0) == received).all()
 
 
-def test_the_shuffle_forgets_the_input_order_and_separates_copies(spark):
+@pytest.mark.parametrize("session", ["spark", "crowded"])
+def test_the_shuffle_forgets_the_input_order_and_separates_copies(request, session):
+    spark = request.getfixturevalue(session)
     rows = spark.range(9000).select(F.when(F.col("id") < 6000, F.col("id")).alias("id"))
     sharded = shuffle_into_shards(rows, 7)
     assert not any(node in plan_of(sharded) for node in ("Python", "Arrow", "SinglePartition"))
@@ -54,6 +56,18 @@ def test_the_shuffle_forgets_the_input_order_and_separates_copies(spark):
     assert (is_copy[1:] & is_copy[:-1]).mean() == pytest.approx(1 / 9, abs=0.015)
 
 
+def test_a_crowd_of_identical_rows_starts_in_many_blocks(crowded, monkeypatch):
+    blocks = []
+
+    def noting(sent, *arguments):
+        blocks.extend(sent)
+        return communication_matrix(sent, *arguments)
+
+    monkeypatch.setattr("turnout.llm.sharding.communication_matrix", noting)
+    shuffle_into_shards(crowded.range(3000).selectExpr("least(id, 2000)"), 4)
+    assert sum(blocks) == 3000 and max(blocks) < 200
+
+
 def test_the_result_depends_on_the_seed_and_not_on_the_partitioning(spark, crowded):
     first = in_order(shuffle_into_shards(spark.range(300), 4))
     assert in_order(shuffle_into_shards(crowded.range(300).repartition(7), 4)) == first

@@ -28,15 +28,11 @@ def _entry() -> Column:
     return F.struct("doc_id", F.xxhash64("source", F.lit(0), "text").alias("hash")).alias("entry")
 
 
-def _times(count: Column | str) -> Column:
-    return F.explode(F.array_repeat(F.lit(True), F.zeroifnull(count).cast("int")))
-
-
 @dataclass(frozen=True)
 class Mix:
     """A planned mix. It holds ids and sizes only, and no texts."""
 
-    _entries: DataFrame
+    _rows: DataFrame
     _sources: DataFrame
     _served: DataFrame
 
@@ -50,28 +46,25 @@ class Mix:
     def report(self) -> DataFrame:
         """For every input row its ``size``, its source's size and target, and the words taken."""
         copies = F.zeroifnull("copies")
-        return (
-            lookup(self._entries.join(self._copies(), "entry", "left"), self._sources, "queue")
-            .withColumn("row", _times("rows"))
-            .select(
-                "entry.doc_id",
-                "size",
-                "source_size",
-                "target",
-                (F.col("size") * copies).alias("taken"),
-                "queue.source",
-                copies.alias("copies"),
-            )
+        return lookup(lookup(self._rows, self._copies(), "entry"), self._sources, "queue").select(
+            "entry.doc_id",
+            "size",
+            "source_size",
+            "target",
+            (F.col("size") * copies).alias("taken"),
+            "queue.source",
+            copies.alias("copies"),
         )
 
     def apply(self, documents: DataFrame) -> DataFrame:
         """The planned documents with all their columns, each as often as the mix takes it."""
         rows = documents.select(_entry(), F.struct("*").alias("document"))
-        taken = lookup(rows, materialize(self._copies()), "entry", "inner")
-        return taken.withColumn("copy", _times("copies")).select("document.*")
+        each_copy = F.explode(F.sequence(F.lit(1), "copies"))
+        taken = lookup(rows, self._copies(), "entry", "inner")
+        return taken.withColumn("copy", each_copy).select("document.*")
 
     def _copies(self) -> DataFrame:
-        return self._served.groupBy("entry").agg(F.count("*").alias("copies"))
+        return materialize(self._served.groupBy("entry").agg(F.count("*").alias("copies")))
 
 
 def cycled_weights(documents: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -100,18 +93,13 @@ def plan_mix(
     if budget < 0 or epochs < 1:
         raise ValueError("the budget must not be negative, and there must be at least one epoch")
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
-    entries = materialize(
-        documents.select(_entry(), _queue(), size.alias("size"))
-        .groupBy("entry", "queue", "size")
-        .agg(F.count("*").alias("rows"))
-        .withColumn("words", F.col("size") * F.col("rows"))
-    )
+    rows = materialize(documents.select(_entry(), _queue(), size.alias("size")))
     sources = materialize(
-        entries.select("queue", "words")
+        rows.select("queue", "size")
         .unionByName(weights.select(_queue(), F.col("weight").cast("double")), True)
         .groupBy("queue")
         .agg(
-            F.sum("words").alias("source_size"),
+            F.sum("size").alias("source_size"),
             F.greatest(F.sum("weight"), F.lit(0.0)).alias("weight"),
         )
         .withColumn("supply", F.col("source_size") * epochs)
@@ -119,8 +107,8 @@ def plan_mix(
     words = budget * (sources.agg(F.sum("source_size")).first()[0] or 0)
     active = sources.where((F.col("weight") > 0) & (F.col("supply") > 0))
     target = F.least(F.col("supply").cast("double"), F.col("weight") * _closing_time(active, words))
-    served = _serve(entries, active, words, epochs, seed)
-    return Mix(entries, sources.select("queue", "source_size", target.alias("target")), served)
+    served = _serve(rows, active, words, epochs, seed)
+    return Mix(rows, sources.select("queue", "source_size", target.alias("target")), served)
 
 
 def _closing_time(sources: DataFrame, words: float) -> float:
@@ -136,13 +124,13 @@ def _closing_time(sources: DataFrame, words: float) -> float:
     return ordered.agg(F.max((words - F.col("spent")) / remaining)).first()[0] or 0.0
 
 
-def _serve(
-    entries: DataFrame, sources: DataFrame, words: float, epochs: int, seed: int
-) -> DataFrame:
+def _serve(rows: DataFrame, sources: DataFrame, words: float, epochs: int, seed: int) -> DataFrame:
     """The turns that fit into the budget. Sums run over ranges, so no source needs one task."""
     turns = (
-        entries.where(F.col("words") > 0)
-        .select("entry", "queue", "words", F.explode(F.lit(list(range(epochs)))).alias("epoch"))
+        rows.where(F.col("size") > 0)
+        .groupBy("entry", "queue")
+        .agg(F.sum("size").alias("words"))
+        .withColumn("epoch", F.explode(F.lit(list(range(epochs)))))
         .withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "entry"))
     )
     lined_up = materialize(sums_before(turns, ["queue", "epoch", "lot", "entry"], ahead="words"))

@@ -19,8 +19,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from turnout import settings
 from turnout.llm.columns import count_below, quotient
-from turnout.session import shared_folder
+from turnout.session import materialize, shared_folder
 from turnout.sources.files import Location
 
 _BLOCKS_PER_FILE = 256
@@ -31,27 +32,28 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Add a ``shard`` and a gapless ``slot`` from 0 to every row. Shards differ by one row at most.
 
-    All rows and columns are kept, except that columns of those two names are replaced. The result
-    depends on the rows and the arguments, not on how the rows are partitioned. Nulls and empty
-    texts are values like any other. Repeated rows start in one block and are then placed
-    independently. With fewer rows than shards some stay empty, and no rows give no rows.
+    All rows and columns are kept, except that columns of those two names are replaced. Nulls and
+    empty texts are values like any other, and repeated rows are placed independently. With fewer
+    rows than shards some stay empty, and no rows give no rows.
+
+    The result depends only on the rows and the arguments, unless one row is repeated so often that
+    its copies have to start in different blocks. Then it also depends on the input's partitions.
 
     ``rows`` is read twice and must not change in between. The work is spread over up to
     ``max_blocks`` tasks, and the matrix never has more cells than there are rows.
     """
     if shards < 1 or max_blocks < 1:
         raise ValueError("there must be at least one shard and one block")
-    content = F.col("row").cast("string")
-    origin = F.pmod(F.xxhash64(content, F.lit(seed)), F.lit(max_blocks))
-    packed = rows.drop("shard", "slot").select(F.struct("*").alias("row"))
-    sizes = _block_sizes(packed.groupBy(origin).count().collect(), max_blocks)
+    packed, origins = _with_origins(rows.drop("shard", "slot"), seed, max_blocks)
+    sizes = _block_sizes(origins, max_blocks)
     blocks, total = len(sizes), int(sizes.sum())
     matrix = _stored_matrix(rows.sparkSession, sizes, seed)
 
     copy = F.row_number().over(Window.partitionBy("block", "key").orderBy("key"))
-    rank = F.row_number().over(Window.partitionBy("block").orderBy(F.xxhash64("key", "copy")))
+    at_random = F.xxhash64("block", "key", "copy")
+    rank = F.row_number().over(Window.partitionBy("block").orderBy(at_random))
     dealt = (
-        packed.withColumns({"block": origin % blocks, "key": F.xxhash64(F.lit(seed), content)})
+        packed.withColumn("block", F.col("origin") % blocks)
         .repartition("block")
         .withColumn("copy", copy)
         .withColumn("rank", rank)
@@ -96,13 +98,33 @@ def _hypergeometric(generator: np.random.Generator, room: np.ndarray, count: int
     return drawn
 
 
-def _block_sizes(origins: list[tuple[int, int]], max_blocks: int) -> np.ndarray:
+def _with_origins(rows: DataFrame, seed: int, origins: int) -> tuple[DataFrame, dict[int, int]]:
+    """Each ``row`` with a random ``key`` and ``origin``, and how many rows each origin has."""
+    content, origin = F.col("row").cast("string"), F.col("origin")
+    packed = rows.select(F.struct("*").alias("row")).withColumns(
+        {
+            "key": F.xxhash64(F.lit(seed), content),
+            "origin": F.pmod(F.xxhash64(content, F.lit(seed)), F.lit(origins)),
+        }
+    )
+    counts = dict(packed.groupBy(origin).count().collect())
+    tolerated = settings.HOT_KEY_ROWS.of(rows.sparkSession) + 2 * sum(counts.values()) / origins
+    if crowded := [number for number, count in counts.items() if count > tolerated]:
+        # Copies can be told apart only by where they lie, which a checkpoint has to fix.
+        elsewhere = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(origins))
+        moved = F.when(origin.isin(crowded), elsewhere).otherwise(origin)
+        packed = materialize(packed.withColumn("origin", moved))
+        counts = dict(packed.groupBy(origin).count().collect())
+    return packed, counts
+
+
+def _block_sizes(origins: dict[int, int], max_blocks: int) -> np.ndarray:
     """Fold the row counts of ``max_blocks`` origins into about the square root of all rows."""
     blocks = max_blocks
-    while blocks > max(1, math.isqrt(sum(count for _, count in origins))):
+    while blocks > max(1, math.isqrt(sum(origins.values()))):
         blocks //= 2
     sizes = np.zeros(blocks, np.int64)
-    for origin, count in origins:
+    for origin, count in origins.items():
         sizes[origin % blocks] += count
     return sizes
 
