@@ -41,6 +41,9 @@ def test_a_stale_night_fails_but_still_lands_its_loads(warehouse, tmp_path, caps
     assert main(["rebuild", "--zone", f"{data}/zone", "--warehouse", warehouse.root.path]) == 0
     assert main(["rebuild", "--zone", f"{data}/typo", "--warehouse", warehouse.root.path]) == 1
     assert warehouse.table("appointments_mart").count() == 1
+    write_folder(tmp_path, appointments_raw=map(appointment, (1, 2)))
+    assert main(["rebuild", *locations[2:], "--start-from", data]) == 0
+    assert warehouse.table("appointments_mart").count() == 2
 
 
 def test_a_stream_starts_from_the_extract_and_catches_up(warehouse, tmp_path):

@@ -117,11 +117,12 @@ def _nightly(arguments: argparse.Namespace) -> int:
 
 
 def _rebuild(arguments: argparse.Namespace) -> None:
-    """Rebuild the mart and the clinic summary from the raw zone alone."""
+    """Rebuild the mart and the clinic summary from the raw zone, without asking the source."""
     zone, warehouse = RawZone(_spark(), arguments.zone), Warehouse(_spark(), arguments.warehouse)
     if not zone.loads():
         raise TurnoutError(f"{arguments.zone} holds no loads")
-    nightly.rebuild_from_zone(zone, warehouse, arguments.last_load)
+    raw = tables.appointments(_spark(), arguments.start_from) if arguments.start_from else None
+    nightly.rebuild_from_zone(zone, warehouse, arguments.last_load, raw)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -187,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--batch-bytes", type=int, help="how much a batch may take in")
     stream.set_defaults(calendar=None)
 
-    for job in (night, stream):
+    for job in (night, rebuild, stream):
         job.add_argument("--start-from", metavar="PATH", help="a data folder with the full extract")
     for job, default in ((run, None), (load, DEFAULT_CALENDAR), (night, None)):
         job.add_argument("--calendar", type=_calendar, default=default, metavar="FIRST..LAST")

@@ -20,7 +20,7 @@ from turnout.functions.times import MICROS_PER_HOUR, epoch_micros
 from turnout.marts import layers, names, summaries
 from turnout.marts.calendar import Calendar
 from turnout.marts.relations import define_summaries
-from turnout.operators.frames import attach, literal_rows, named
+from turnout.operators.frames import attach, literal_rows, named, stack
 from turnout.plans import maintenance
 from turnout.plans.maintenance import Upkeep
 from turnout.plans.versions import VERSIONS, Revision, current_versions, live
@@ -234,9 +234,16 @@ def _sizes(release: Release) -> dict[str, int]:
     return attach(*sizes).first().asDict() if sizes else {}
 
 
-def rebuild_from_zone(zone: RawZone, warehouse: Warehouse, last_load: date = date.max) -> DataFrame:
-    """Replace the mart and clinic summary as they stood after a load; returns the summary."""
+def rebuild_from_zone(
+    zone: RawZone, warehouse: Warehouse, last_load: date = date.max, raw: DataFrame | None = None
+) -> DataFrame:
+    """Replace the mart and clinic summary as they stood after a load; returns the summary.
+
+    The zone holds only changes. Marts that were started from an extract need it again, as ``raw``.
+    """
     changes = zone.read(day for day in zone.loads() if day <= last_load)
+    if raw is not None:
+        changes = stack([changes, raw])
     with warehouse.release() as release:
         calendar = maintenance.calendar_of(release)
         maintenance.forget_history(release, calendar)

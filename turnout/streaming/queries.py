@@ -33,7 +33,8 @@ def stream_window_counts(
 ) -> DataFrame:
     """Count distinct messages per 15-minute window and event type as they arrive."""
     warehouse = Warehouse(spark, output)
-    _replay_messages(data_dir, warehouse, messages.count_windows)
+    envelope = {name: kind for name, kind in schemas.MESSAGES.items() if name != "payload"}
+    replay(tables.path(data_dir, tables.MESSAGES), envelope, warehouse, messages.count_windows)
     return warehouse.table(windows.WINDOW_COUNTS)
 
 
