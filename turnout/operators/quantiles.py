@@ -88,11 +88,12 @@ def describe(rows: DataFrame, cells: int = CELLS) -> DataFrame:
     )
     # A constant column needs no pass. Its spread is 0, or NaN if it is infinite.
     squares = F.greatest(F.coalesce("squares", F.col("max_value") - F.col("min_value")), F.lit(0))
+    freedom = F.col("value_count") - 1
     return moments.join(found, "column_name", "left").select(
         "column_name",
         "value_count",
         "mean",
-        F.sqrt(F.try_divide(squares, F.col("value_count") - 1)).alias("stddev"),
+        F.when(freedom > 0, F.sqrt(squares / freedom)).alias("stddev"),
         "min_value",
         *(_interpolated(fraction).alias(name) for name, fraction in QUARTILES.items()),
         "max_value",
