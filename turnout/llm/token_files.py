@@ -133,10 +133,10 @@ def write_tokens(
     """
     spark = documents.sparkSession
     target = unused_folder(spark, folder)
-    uri, definition = target.uri, spark.sparkContext.broadcast(tokenizer)
+    uri, shared = target.uri, spark.sparkContext.broadcast({"definition": tokenizer})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = _encoded_files(batches, definition.value, end_id, tokens_per_file)
+        files = _encoded_files(batches, _encoder(shared.value), end_id, tokens_per_file)
         for number, (doc_ids, lengths, tokens) in enumerate(files):
             name = f"tokens-{TaskContext.get().partitionId():08d}-{number:06d}.dac"
             TokenFile.write(f"{uri}/{name}", doc_ids, lengths, tokens)
@@ -156,13 +156,19 @@ def write_tokens(
     return TokenStore(spark, folder)
 
 
+def _encoder(shared: dict) -> TextEncoder:
+    """A worker's encoder. It lives in the worker's copy of the broadcast, from task to task."""
+    if "encoder" not in shared:
+        shared["encoder"] = TextEncoder(shared["definition"])
+    return shared["encoder"]
+
+
 def _encoded_files(
-    batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, limit: int
+    batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int, limit: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """The document ids, document lengths and tokens of one file after another."""
-    encoder, doc_ids, lengths, tokens = None, [], [], []
+    doc_ids, lengths, tokens = [], [], []
     for chunk in chunks(batches):
-        encoder = encoder or TextEncoder(tokenizer)
         ids, offsets = encoder.encode(chunk["text"])
         ids = np.insert(ids, offsets[1:], end_id)
         doc_ids.append(chunk["doc_id"])

@@ -17,8 +17,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from turnout.llm.batches import binaries, flattened, offsets_of, ranges
 
-# About how many bytes of pieces a task remembers before it starts afresh.
-_MEMORY_BYTES = 8 << 20
+# About how many bytes of pieces an encoder remembers.
+MEMORY_BYTES = 24 << 20
 
 # Unknown pieces go to the tokenizer joined into strings of so many, which saves calls.
 _PIECES_PER_STRING = 256
@@ -65,7 +65,7 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 class TextEncoder:
     """Turns texts into token ids, without special tokens, padding or truncation."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, memory_bytes: int = MEMORY_BYTES) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
@@ -77,7 +77,10 @@ class TextEncoder:
             for token in parsed["added_tokens"]:
                 sizes[token["id"]] = len(token["content"].encode())
             self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
-        self._forget()
+        self._memory_bytes = memory_bytes
+        self._pieces = pa.array([], pa.large_binary())
+        self._ids = np.zeros(0, np.uint32)
+        self._offsets = np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after another, and the offsets of the texts."""
@@ -94,16 +97,20 @@ class TextEncoder:
         first_pieces = np.searchsorted(cuts, bounds)
         return self._ids[ranges(starts, lengths)], offsets_of(lengths)[first_pieces]
 
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_binary())
-        self._ids = np.zeros(0, np.uint32)
-        self._offsets = np.zeros(1, np.int64)
+    def _make_room(self) -> None:
+        """Forget the newer pieces. Frequent ones turn up early, and so are among the older."""
+        while self._pieces.nbytes > self._memory_bytes:
+            self._pieces = self._pieces[: len(self._pieces) // 2]
+            self._offsets = self._offsets[: len(self._pieces) + 1]
+            self._ids = self._ids[: self._offsets[-1]]
 
     def _entries(self, pieces: pa.Array) -> np.ndarray:
         """Where each of some distinct pieces is remembered, after learning the new ones."""
-        if self._pieces.nbytes > _MEMORY_BYTES:
-            self._forget()
-        entries = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().copy()
+        self._make_room()
+        places = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        known = np.flatnonzero(places >= 0)
+        entries = np.full(len(pieces), -1)
+        entries[places[known]] = known
         new = entries < 0
         entries[new] = len(self._pieces) + np.arange(np.count_nonzero(new))
         self._learn(pieces.filter(new))
