@@ -10,22 +10,23 @@ from turnout.llm.decontamination import drop_contaminated
 from turnout.llm.near_duplicates import drop_near_duplicates
 from turnout.llm.sharding import shuffle_into_shards
 from turnout.llm.toxicity import drop_toxic
-from turnout.session import output_folder, spread
+from turnout.session import output_folder
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled documents finds toxic."""
-    return drop_toxic(spread(docs), recipe.toxicity_model(spark, sf_dir))
+    return drop_toxic(recipe.for_python_tasks(docs), recipe.toxicity_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of documents linked by sharing 80% of their five-word shingles."""
-    return drop_near_duplicates(spread(docs), threshold=0.8, shingle_words=5)
+    return drop_near_duplicates(recipe.for_python_tasks(docs), threshold=0.8, shingle_words=5)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item."""
-    return drop_contaminated(spread(docs), tables.benchmark(spark, sf_dir), window_words=10)
+    benchmark = tables.benchmark(spark, sf_dir)
+    return drop_contaminated(recipe.for_python_tasks(docs), benchmark, window_words=10)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

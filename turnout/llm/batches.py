@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 # What a row costs besides its text, so that a run of empty texts is cut into chunks too.
 _ROW_BYTES = 256
@@ -50,6 +50,12 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
                 held, weight = [], 0
     if held:
         yield pa.concat_batches(held)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed Arrow memory back to the machine. A worker outlives its task, mostly idle."""
+    pa.default_memory_pool().release_unused()
 
 
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -62,6 +68,7 @@ def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBat
     )
     for _, same in groupby(pieces, lambda piece: piece[key][0].as_py()):
         yield pa.concat_batches(list(same))
+    release_memory()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

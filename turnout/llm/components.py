@@ -3,38 +3,51 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.operators.joins import lookup
+from turnout.operators.joins import fits_broadcast, salted_join
 from turnout.session import materialize
 
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """``doc_id`` and ``component``, the least id that it reaches, for two columns of linked ids.
+
+    Ids that are linked to no other get no row. The number of edges never grows, a chain of any
+    length takes a logarithmic number of steps, and each step is checkpointed.
+    """
+    edges = materialize(_edges(links))
+    while not (nodes := materialize(_nodes(edges))).where(~F.col("settled")).isEmpty():
+        edges = materialize(_contracted(edges, nodes).distinct())
+    return nodes.select(F.col("node").alias("doc_id"), F.col("least").alias("component"))
+
+
 def _edges(links: DataFrame) -> DataFrame:
     one, other = links.columns
     ordered = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    return materialize(ordered.where(F.col("high") != F.col("low")).distinct())
+    return ordered.where(F.col("high") != F.col("low"))
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
-    """Each node with the least of itself and its neighbours, and whether it fits into a star."""
-    ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
-    is_centre_or_leaf = (F.min("low") == F.col("node")) | (F.count("*") == 1)
-    return materialize(
-        ends.groupBy("node").agg(F.min("low").alias("least"), is_centre_or_leaf.alias("settled"))
-    )
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """``doc_id`` and ``component``, the least id that it reaches, for two columns of linked ids.
+    """Each node with the least of itself and its neighbours.
 
-    Ids that are linked to no other get no row. The number of edges never grows, a chain of any
-    length takes a logarithmic number of steps, and each step is checkpointed.
+    It is ``settled``, as the centre or a leaf of a star, if all its edges have the same lower end.
     """
-    edges = _edges(links)
-    while not (nodes := _nodes(edges)).where(~F.col("settled")).isEmpty():
-        # Large star: every edge moves its lower end on to the least neighbour of that end.
-        onward = nodes.select(F.col("node").alias("low"), "least")
-        moved = materialize(lookup(edges, onward, "low", "inner").select("high", "least"))
-        # Small star: a node and all its lower neighbours attach to the least of them.
-        centres = materialize(moved.groupBy("high").agg(F.min("least").alias("centre")))
-        neighbours = lookup(moved, centres, "high", "inner").select("least", "centre")
-        edges = _edges(neighbours.union(centres))
-    return nodes.select(F.col("node").alias("doc_id"), F.col("least").alias("component"))
+    ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
+    least = F.min("low")
+    return ends.groupBy("node").agg(least.alias("least"), (least == F.max("low")).alias("settled"))
+
+
+def _contracted(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    onward = nodes.select(F.col("node").alias("low"), "least")
+    few_nodes = fits_broadcast(onward)
+
+    def join(rows: DataFrame, per_node: DataFrame, end: str) -> DataFrame:
+        if few_nodes:
+            return rows.join(F.broadcast(per_node), end)
+        return salted_join(rows, per_node, end, "inner")
+
+    # Large star: every edge moves its lower end on to the least neighbour of that end.
+    moved = join(edges, onward, "low").select("high", "least")
+    moved = moved if few_nodes else materialize(moved)
+    # Small star: a node and all its lower neighbours attach to the least of them.
+    centres = moved.groupBy("high").agg(F.min("least").alias("centre"))
+    both_ends = F.explode(F.array("high", "least"))
+    return _edges(join(moved, centres, "high").select(both_ends, "centre"))

@@ -1,8 +1,8 @@
 """Exchange clustering of words into classes, to maximise the likelihood of a class bigram model.
 
-Bigram counts stay distributed. In each sweep, tasks work out the best class for a random share of
-their units against the current class counts, and all moves are then made together (Uszkoreit and
-Brants, 2008). A *unit* is whatever moves as one: a word, or a group of rare words.
+Bigram counts stay distributed. In each sweep, tasks work out the best class for each of their
+units against the current class counts, and the moves are then made together (Uszkoreit and Brants,
+2008). A *unit* is whatever moves as one: a word, or a group of rare words.
 """
 
 import math
@@ -14,6 +14,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from turnout import settings
 from turnout.llm.batches import equal_runs, run_starts
@@ -25,9 +26,13 @@ BOUNDARY = 0
 SHARD_SCHEMA = "shard long, cells binary"
 
 _CELLS_PER_SHARD = 1 << 22
+_MOVES = pa.schema(
+    {"unit": pa.int64(), "target": pa.int64(), "gain": pa.float64(), "frequency": pa.float64()}
+)
 
-# Clustering has converged once a sweep gains less than this, in nats per token.
-_TOLERANCE = 1e-3
+# Clustering has converged once all moves together promise less than this, in nats per token.
+# That is half a percent of perplexity.
+_TOLERANCE = 5e-3
 
 
 @dataclass(frozen=True)
@@ -77,12 +82,13 @@ class Neighbours:
             yield pa.record_batch({"shard": [shard], "cells": [_packed(cells, totals[cells])]})
 
         spark = partial.sparkSession
-        if (ways := settings.shuffle_partitions(spark) // self.shards) > 1:
+        tasks = settings.shuffle_partitions(spark)
+        if (ways := tasks // self.shards) > 1:
             salted = partial.withColumn("salt", F.spark_partition_id() % ways)
             partial = salted.groupBy("shard", "salt").applyInArrow(add, SHARD_SCHEMA)
-        tasks = min(self.shards, spark.sparkContext.defaultParallelism)
-        whole = partial.repartition(tasks, "shard").groupBy("shard").applyInArrow(add, SHARD_SCHEMA)
-        return materialize(whole).coalesce(tasks)
+        by_shard = partial.repartition(min(tasks, self.shards), "shard").groupBy("shard")
+        whole = materialize(by_shard.applyInArrow(add, SHARD_SCHEMA))
+        return whole.coalesce(spark.sparkContext.defaultParallelism)
 
     def profiles(
         self, batches: Iterator[pa.RecordBatch], class_of: np.ndarray, classes: int
@@ -110,30 +116,27 @@ class Clustering:
     converged: bool
 
 
-def cluster(
-    counts: DataFrame, layout: Neighbours, classes: int, max_sweeps: int, seed: int = 0
-) -> Clustering:
+def cluster(counts: DataFrame, layout: Neighbours, classes: int, max_sweeps: int) -> Clustering:
     """Assign units to ``classes`` classes, the boundary's included.
 
-    Moves that are good alone can be bad together. Such a sweep is undone, and fewer units move in
-    the next, so the likelihood never falls.
+    Moves that are good alone can be bad together, above all when a small class attracts a crowd. So
+    each class admits its best applicants only up to a share of its own size. A sweep that still
+    does harm is undone and tried with a smaller share, so the likelihood never falls.
     """
-    generator = np.random.default_rng(seed)
     class_of = np.append(BOUNDARY, 1 + np.arange(layout.units - 1) % (classes - 1))
     transitions = _transitions(counts, layout, class_of, classes)
-    share = 1.0
+    share, moves = 1.0, None
     for _ in range(max_sweeps):
-        movable = generator.random(layout.units) < share
-        movable[BOUNDARY] = False
-        moved = _moved(counts, layout, class_of, transitions, movable)
-        recounted = _transitions(counts, layout, moved, classes)
-        gain = class_likelihood(recounted) - class_likelihood(transitions)
-        if gain < 0:
-            share /= 2
-            continue
-        class_of, transitions = moved, recounted
-        if gain <= _TOLERANCE * share * transitions.sum():
+        if moves is None:
+            moves = _best_moves(counts, layout, class_of, transitions)
+        if moves["gain"].to_numpy().sum() <= _TOLERANCE * transitions.sum():
             return Clustering(class_of, transitions, True)
+        moved = _admitted(class_of, moves, share * transitions.sum(axis=1))
+        recounted = _transitions(counts, layout, moved, classes)
+        if class_likelihood(recounted) > class_likelihood(transitions):
+            class_of, transitions, moves = moved, recounted, None
+        else:
+            share, moves = share / 2, moves[: (len(moves) + 1) // 2]
     return Clustering(class_of, transitions, False)
 
 
@@ -205,22 +208,31 @@ def _transitions(
     return sum((np.frombuffer(row[0], np.int64) for row in partials), start).reshape(classes, -1)
 
 
-def _moved(
-    counts: DataFrame,
-    layout: Neighbours,
-    class_of: np.ndarray,
-    transitions: np.ndarray,
-    movable: np.ndarray,
-) -> np.ndarray:
+def _best_moves(
+    counts: DataFrame, layout: Neighbours, class_of: np.ndarray, transitions: np.ndarray
+) -> pa.Table:
+    """The best move of every unit that has a better class, greatest gain first."""
+
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for units, profiles, repeats in layout.profiles(batches, class_of, len(transitions)):
-            rows = np.flatnonzero(movable[units] & profiles.any(axis=(1, 2)))
-            options = zip(class_of[units[rows]], profiles[rows], repeats[rows], strict=True)
-            # Any class will do but the first, which is the boundary's.
-            best = [1 + move_gains(transitions, *option)[1:].argmax() for option in options]
-            yield pa.record_batch({"unit": units[rows], "best": np.array(best, np.int64)})
-
-    choices = counts.mapInArrow(choose, "unit long, best long").toArrow()
-    moved = class_of.copy()
-    moved[choices["unit"].to_numpy()] = choices["best"].to_numpy()
+            frequencies, moves = profiles[:, 0].sum(axis=1), []
+            for row in np.flatnonzero((frequencies > 0) & (units != BOUNDARY)):
+                gains = move_gains(transitions, class_of[units[row]], profiles[row], repeats[row])
+                gains[BOUNDARY] = 0
+                if gains.max() > 0:
+                    move = units[row], gains.argmax(), gains.max(), frequencies[row]
+                    moves.append(dict(zip(_MOVES.names, move, strict=True)))
+            yield pa.RecordBatch.from_pylist(moves, _MOVES)
+
+    chosen = counts.mapInArrow(choose, from_arrow_schema(_MOVES)).toArrow()
+    return chosen.sort_by([("gain", "descending"), ("unit", "ascending")])
+
+
+def _admitted(class_of: np.ndarray, moves: pa.Table, room: np.ndarray) -> np.ndarray:
+    """The classes after as many moves as there is room for. Every class takes at least one."""
+    moved, room = class_of.copy(), room.astype(np.float64)
+    for move in moves.to_pylist():
+        if room[move["target"]] >= 0:
+            moved[move["unit"]] = move["target"]
+            room[move["target"]] -= move["frequency"]
     return moved

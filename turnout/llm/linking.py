@@ -39,7 +39,7 @@ def link_groups(members: DataFrame, payloads: DataFrame, relation: Relation) ->
     ``payloads`` holds ``doc_id`` and whatever the relation reads. Both are read several times.
     Returns ``doc_id`` and ``component`` for the documents that are linked to another.
     """
-    blocks = _blocks_needed(members.sparkSession, F.lit(True)).alias("blocks")
+    blocks = _blocks_for(members.sparkSession, F.count("*"), F.sum("bytes")).alias("blocks")
     large = materialize(members.groupBy("group").agg(blocks).where(F.col("blocks") > 1))
     deals = [F.xxhash64("group", F.lit(deal), _block(deal, "blocks")) for deal in range(2)]
     tiles = F.when(F.col("blocks").isNull(), F.array("group")).otherwise(F.array(*deals))
@@ -54,13 +54,12 @@ def link_groups(members: DataFrame, payloads: DataFrame, relation: Relation) ->
     return connected_components(known.union(remaining))
 
 
-def _blocks_needed(spark: SparkSession, counted: Column) -> Column:
-    """Aggregate: into how many blocks the counted members of a group are cut."""
+def _blocks_for(spark: SparkSession, members: Column, size: Column) -> Column:
+    """Into how many blocks so many members, with payloads of so many bytes, are cut."""
     # So many blocks have about as many pairs as a shuffle has tasks.
     useful = math.isqrt(2 * settings.shuffle_partitions(spark)) + 1
-    by_count = F.least(F.ceil(F.count_if(counted) / BLOCK_MEMBERS.of(spark)), F.lit(useful))
-    by_size = F.ceil(F.sum(F.when(counted, F.col("bytes"))) / BLOCK_BYTES.of(spark))
-    return F.greatest(by_count, by_size)
+    by_count = F.least(F.ceil(members / BLOCK_MEMBERS.of(spark)), F.lit(useful))
+    return F.greatest(by_count, F.ceil(size / BLOCK_BYTES.of(spark)))
 
 
 def _block(deal: int, blocks: Column | str) -> Column:
@@ -70,28 +69,28 @@ def _block(deal: int, blocks: Column | str) -> Column:
 def _seat_outsiders(members: DataFrame, known: DataFrame) -> DataFrame:
     """Tiles in which those outside their group's largest component meet every other member."""
     component = F.coalesce("component", "doc_id")
-    labelled = materialize(members.join(known, "doc_id", "left").withColumn("component", component))
-    largest = materialize(
+    with_known = members.join(broadcast_if_small(known), "doc_id", "left")
+    labelled = materialize(with_known.withColumn("component", component))
+    spark, amounts = members.sparkSession, ("members", "bytes")
+    largest = F.max(F.struct(*amounts, "component"))
+    counts = materialize(
         labelled.groupBy("group", "component")
-        .count()
+        .agg(F.count("*").alias("members"), F.sum("bytes").alias("bytes"))
         .groupBy("group")
-        .agg(F.max_by("component", "count").alias("largest"))
-    )
-    placed = lookup(labelled, largest, "group")
-    outside = F.col("component") != F.col("largest")
-    counts = materialize(
-        placed.groupBy("group").agg(
-            _blocks_needed(members.sparkSession, outside).alias("outer"),
-            _blocks_needed(members.sparkSession, ~outside).alias("inner"),
+        .agg(
+            largest.component.alias("largest"),
+            _blocks_for(spark, *(largest[name] for name in amounts)).alias("inner"),
+            _blocks_for(spark, *(F.sum(name) - largest[name] for name in amounts)).alias("outer"),
         )
     )
+    outside = F.col("component") != F.col("largest")
     # Outer blocks are numbered first. They meet all other blocks; inner blocks meet only them.
     outer, inner = F.col("outer"), F.col("inner")
     block = F.when(outside, _block(0, outer)).otherwise(outer + _block(0, inner))
     partners = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
     tile = F.xxhash64("group", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
-        lookup(placed, counts.where(outer > 0), "group", "inner")
+        lookup(labelled, counts.where(outer > 0), "group", "inner")
         .withColumn("block", block)
         .withColumn("partner", F.explode(partners))
         .where(F.col("partner") != F.col("block"))
@@ -115,7 +114,7 @@ def _meet(seats: DataFrame, payloads: DataFrame, relation: Relation) -> DataFram
         yield _link_batch(links)
 
     return (
-        payloads.join(broadcast_if_small(materialize(seats)), "doc_id")
+        payloads.join(broadcast_if_small(seats), "doc_id")
         .repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(link_tiles, "doc_id long, component long")

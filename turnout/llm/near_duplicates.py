@@ -36,6 +36,8 @@ from turnout.llm.words import Words, find
 from turnout.operators.joins import broadcast_if_small, lookup
 from turnout.session import materialize
 
+_SKETCH = "n_shingles long, registers binary"
+
 
 def near_duplicate_groups(
     documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5
@@ -53,28 +55,26 @@ def near_duplicate_groups(
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    bands, rows = banding(threshold)
     texts = id_and_text(documents)
-    sketches = materialize(_sketched(texts, shingle_words, with_sets=False))
+    sketches = materialize(_sketches(texts, shingle_words, *banding(threshold)))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     distinct = materialize(
         sketches.where(linkable)
-        .groupBy("digest", "n_shingles", "registers")
+        .groupBy("digest", "n_shingles", "registers", "buckets")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
 
     neighbourhoods = link_groups(
-        _bucket_members(distinct, bands, rows),
+        _bucket_members(distinct),
         distinct.select("doc_id", "n_shingles", "registers"),
         partial(_plausible, threshold),
     )
-    candidates = lookup(texts, neighbourhoods.select("doc_id"), "doc_id", "left_semi").distinct()
-    sets = materialize(_sketched(candidates, shingle_words, with_sets=True).drop("digest"))
+    candidates = lookup(texts, neighbourhoods.toDF("doc_id", "group"), "doc_id", "inner")
+    sets = materialize(_full_sets(candidates, shingle_words).distinct())
     size = SKETCH_BYTES + 8 * F.col("n_shingles")
-    members = sets.select("doc_id", size.alias("bytes")).join(neighbourhoods, "doc_id")
     components = link_groups(
-        materialize(members.withColumnRenamed("component", "group")),
-        sets,
+        sets.select("doc_id", "group", size.alias("bytes")),
+        sets.drop("group"),
         partial(_confirmed, threshold),
     )
 
@@ -115,39 +115,48 @@ def drop_near_duplicates(
     return kept.select("document.*")
 
 
-def _sketched(texts: DataFrame, width: int, with_sets: bool) -> DataFrame:
-    """The size, 128-bit digest and sketch of each text's shingle set, and on request the set."""
+def _sketches(texts: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
+    """The size, sketch, 128-bit digest and band keys of each text's shingle set."""
 
     def sketch_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            hashes, offsets = shingle_sets(Words.of(chunk["text"]), width)
-            columns = {
-                "doc_id": chunk["doc_id"],
-                "n_shingles": np.diff(offsets),
-                "digest": [xxhash.xxh3_128_digest(own) for own in np.split(hashes, offsets[1:-1])],
-                "registers": [own.tobytes() for own in sketch(hashes, offsets)],
-            }
-            if with_sets:
-                columns["shingles"] = binaries(hashes, offsets).cast(pa.binary())
-            yield pa.record_batch(columns)
-
-    schema = "doc_id long, n_shingles long, digest binary, registers binary"
-    return texts.mapInArrow(sketch_chunks, f"{schema}, shingles binary" if with_sets else schema)
+        for columns, hashes, offsets in _shingled(batches, width):
+            digests = [xxhash.xxh3_128_digest(own) for own in np.split(hashes, offsets[1:-1])]
+            keys = band_keys(_registers(columns["registers"]), bands, rows)
+            buckets = lists(keys.ravel(), np.arange(len(keys) + 1) * bands)
+            yield pa.record_batch({**columns, "digest": digests, "buckets": buckets})
+
+    schema = f"doc_id long, {_SKETCH}, digest binary, buckets array<long>"
+    return texts.mapInArrow(sketch_chunks, schema)
+
+
+def _full_sets(texts: DataFrame, width: int) -> DataFrame:
+    """Each text's ``group``, the size and sketch of its shingle set, and the set itself."""
+
+    def list_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns, hashes, offsets in _shingled(batches, width):
+            shingles = binaries(hashes, offsets).cast(pa.binary())
+            yield pa.record_batch({**columns, "shingles": shingles})
+
+    return texts.mapInArrow(list_chunks, f"doc_id long, group long, {_SKETCH}, shingles binary")
+
+
+def _shingled(
+    batches: Iterator[pa.RecordBatch], width: int
+) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
+    for chunk in chunks(batches):
+        hashes, offsets = shingle_sets(Words.of(chunk["text"]), width)
+        registers = pa.array(own.tobytes() for own in sketch(hashes, offsets))
+        carried = {name: chunk[name] for name in chunk.column_names if name != "text"}
+        yield {**carried, "n_shingles": np.diff(offsets), "registers": registers}, hashes, offsets
 
 
 def _registers(column: pa.Array) -> np.ndarray:
     return flattened(column, np.uint16)[0].reshape(-1, BUCKETS)
 
 
-def _bucket_members(sketches: DataFrame, bands: int, rows: int) -> DataFrame:
+def _bucket_members(sketches: DataFrame) -> DataFrame:
     """The members of all buckets that hold more than one document."""
-
-    def keys(column: pa.Array) -> pa.Array:
-        found = band_keys(_registers(column), bands, rows)
-        return lists(found.ravel(), np.arange(len(found) + 1) * bands)
-
-    buckets = F.explode_outer(F.arrow_udf(keys, "array<long>")("registers"))
-    banded = sketches.select("doc_id", buckets.alias("group"))
+    banded = sketches.select("doc_id", F.explode("buckets").alias("group"))
     # Close documents meet in most bands. Of buckets with the very same members, one is enough.
     shared = materialize(
         banded.groupBy("group")

@@ -14,12 +14,16 @@ from turnout.llm.positional_index import build_index
 from turnout.llm.sharding import shuffle_into_shards
 from turnout.llm.token_files import write_tokens
 from turnout.llm.tokenizing import read_tokenizer
-from turnout.session import output_folder, spread
+from turnout.session import output_folder
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recipe.for_python_tasks(tables.documents(spark, data_dir))
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's text without the lines that more than half the pages of its host have."""
-    pages = spread(tables.pages(spark, data_dir)).select(
+    pages = recipe.for_python_tasks(tables.pages(spark, data_dir)).select(
         "page_id", host_of(F.col("url")).alias("host"), visible_lines(F.col("html")).alias("text")
     )
     return drop_boilerplate(pages)
@@ -27,7 +31,7 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are linked by sharing 85% of their five-word shingles."""
-    return near_duplicate_groups(spread(tables.documents(spark, data_dir)), threshold=0.85)
+    return near_duplicate_groups(_documents(spark, data_dir), threshold=0.85)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +41,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a class bigram model of four fifths of the corpus."""
-    documents, held_out = spread(tables.documents(spark, data_dir)), recipe.held_out(5)
+    documents, held_out = _documents(spark, data_dir), recipe.held_out(5)
     scores = train_language_model(documents.where(~held_out)).score(documents)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
@@ -54,7 +58,7 @@ def token_files(
 
 def page_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store all pages in WARC archives, and list every record as read back and verified."""
-    pages = spread(tables.pages(spark, data_dir))
+    pages = recipe.for_python_tasks(tables.pages(spark, data_dir))
     records = warc.read_archives(warc.write_archives(pages, output_folder(spark, output)))
     return warc.inventory(records).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
@@ -75,7 +79,7 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Index the corpus, and tell how much of each document is benchmark text, exactly or nearly."""
-    index = build_index(spread(tables.documents(spark, data_dir)), output_folder(spark, output))
+    index = build_index(_documents(spark, data_dir), output_folder(spark, output))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return contamination(index, tables.benchmark(spark, data_dir), slop=2).select(
         "doc_id",
@@ -91,7 +95,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str, output: str | None = N
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, as learnt from two thirds of the labels."""
     model = recipe.toxicity_model(spark, data_dir)
-    scored = spread(tables.documents(spark, data_dir)).select(
+    scored = _documents(spark, data_dir).select(
         "doc_id",
         recipe.held_out(recipe.TOXICITY_FOLDS).alias("held_out"),
         model.score(F.col("text")).alias("score"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.llm import tables
+from turnout.llm.batches import CHUNK_BYTES
 from turnout.llm.mixing import Mix, cycled_weights, plan_mix
 from turnout.llm.toxicity import ToxicityModel, train_toxicity
 from turnout.session import spread
@@ -14,6 +15,18 @@ MIX_EPOCHS = 2
 SHARDS = 16
 TOXICITY_FOLDS = 3
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def for_python_tasks(texts: DataFrame) -> DataFrame:
+    """Texts spread over all cores, to be handed to Python a few megabytes at a time.
+
+    Spark's own batches of 10,000 rows suit narrow rows. A size that the session sets is respected.
+    """
+    if texts.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        texts.sparkSession.conf.set(_BATCH_BYTES, 4 * CHUNK_BYTES)
+    return spread(texts)
+
 
 def held_out(folds: int) -> Column:
     """Whether a row's ``doc_id`` falls into the one fold of so many that no model learns from."""
@@ -23,7 +36,7 @@ def held_out(folds: int) -> Column:
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """A model of a data folder's labels. One fold stays unseen, so that it can be measured."""
     labels = tables.labels(spark, data_dir).where(~held_out(TOXICITY_FOLDS))
-    return train_toxicity(spread(tables.documents(spark, data_dir)), labels)
+    return train_toxicity(for_python_tasks(tables.documents(spark, data_dir)), labels)
 
 
 def source_mix(documents: DataFrame) -> Mix:

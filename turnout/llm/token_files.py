@@ -32,6 +32,7 @@ _MAGIC = b"TOKDAC01"
 _HEADER = "<8sQ"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("end", "<u4"), ("is_null", "<u4")])
 
+_ENCODING_CHUNK_BYTES = 4 << 20
 _TOKENS_PER_BATCH = 1 << 20
 _TOKENS_PER_REGION = 1 << 24
 
@@ -168,7 +169,7 @@ def _encoded_files(
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """The document ids, document lengths and tokens of one file after another."""
     doc_ids, lengths, tokens = [], [], []
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, _ENCODING_CHUNK_BYTES):
         ids, offsets = encoder.encode(chunk["text"])
         ids = np.insert(ids, offsets[1:], end_id)
         doc_ids.append(chunk["doc_id"])

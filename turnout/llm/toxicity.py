@@ -17,7 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.llm.batches import CHUNK_BYTES, chunks, lists, run_starts, spans, text_weights
+from turnout.llm.batches import (
+    CHUNK_BYTES,
+    chunks,
+    lists,
+    release_memory,
+    run_starts,
+    spans,
+    text_weights,
+)
 from turnout.llm.columns import id_and_text
 from turnout.llm.factorization import FactorizationMachine, SparseRows, Training
 from turnout.llm.words import PUNCTUATION, Words, find, scramble
@@ -55,6 +63,7 @@ class ToxicityModel:
             scores = np.zeros(len(texts))
             for start, stop in spans(text_weights(texts), CHUNK_BYTES):
                 scores[start:stop] = self.machine.predict(_features(texts[start:stop], self.terms))
+            release_memory()
             return pa.array(scores)
 
         return F.arrow_udf(predict, "double")(text.cast("string"))
