@@ -100,6 +100,12 @@ def test_components_of_a_long_chain_and_a_star_around_the_greatest_id(spark):
     assert dict(found.collect()) == least_reachable(links)
 
 
+def test_size_estimates_do_not_compound_from_step_to_step(spark):
+    found = connected_components(spark.range(64).selectExpr("id", "id + 1"))
+    estimate = found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert int(str(estimate)) < 1 << 20
+
+
 def test_rare_links_in_a_group_of_many_blocks_are_all_found(crowded):
     def relation(tile):
         assert len(tile) < 60

@@ -1,22 +1,32 @@
 """Connected components by large-star and small-star steps (Kiveris and others, 2014)."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.joins import fits_broadcast, salted_join
 from turnout.session import materialize
+from turnout.sources.files import scratch_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component``, the least id that it reaches, for two columns of linked ids.
 
     Ids that are linked to no other get no row. The number of edges never grows, a chain of any
-    length takes a logarithmic number of steps, and each step is checkpointed.
+    length takes a logarithmic number of steps, and each step is stored in the shared folder.
     """
-    edges = materialize(_edges(links))
-    while not (nodes := materialize(_nodes(edges))).where(~F.col("settled")).isEmpty():
-        edges = materialize(_contracted(edges, nodes).distinct())
-    return nodes.select(F.col("node").alias("doc_id"), F.col("least").alias("component"))
+    spark, edges = links.sparkSession, _edges(links)
+    with scratch_folder(spark) as folder:
+        for step in count():
+            # A table has a true size. A checkpoint inherits an estimate that every join multiplies,
+            # so after a few steps the planner would be reckoning with millions of digits.
+            edges.write.parquet(f"{folder}/{step}")
+            edges = spark.read.schema(edges.schema).parquet(f"{folder}/{step}")
+            nodes = materialize(_nodes(edges))
+            if nodes.where(~F.col("settled")).isEmpty():
+                return nodes.selectExpr("node AS doc_id", "least AS component")
+            edges = _contracted(edges, nodes).distinct()
 
 
 def _edges(links: DataFrame) -> DataFrame:
