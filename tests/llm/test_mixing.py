@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import CLASHING, ODD, documents, in_order, stored, with_clashes, words_of
-from turnout.llm import queries
+from turnout import settings
+from turnout.llm import queries, recipe, tables
 from turnout.llm.columns import sums_before
 from turnout.llm.mixing import cycled_weights, plan_mix
 from turnout.operators.frames import literal_rows
+from turnout.operators.joins import fits_broadcast
 
 
 def sourced(spark, rows):
@@ -89,6 +91,31 @@ def test_odd_rows_are_reported_once_and_repeated_as_planned(spark):
     assert in_order(mix.apply(given)) == in_order(taken * 2)
 
 
+def test_each_document_is_taken_as_often_as_the_schedule_serves_it(crowded):
+    weights = {"hot": 1.0, "small": 9.0, None: 2.0, "never served": 1e-9}
+    sources = ["hot"] * 6 + [None] * 3 + ["small", "never served"]
+    rows = [
+        (number or None, "w " * (1 + number % 7), sources[number % 11]) for number in range(150)
+    ]
+    given = sourced(crowded, rows)
+    mix = plan_mix(given, weighted(crowded, weights), budget=1.2, epochs=3, seed=7)
+    turns = Counter(turn.doc_id for turn in mix.schedule().collect())
+    copies = dict(mix.report().select("doc_id", "copies").collect())
+    assert copies == {doc_id: turns[doc_id] for doc_id, _, _ in rows}
+    assert set(copies.values()) == {0, 1, 2, 3}
+    assert Counter(row.doc_id for row in mix.apply(given).collect()) == turns
+
+
+def test_texts_are_not_shuffled_even_if_their_ids_are_too_many_to_broadcast(spark, medium_dir):
+    session = spark.newSession()
+    session.conf.set(settings.BROADCAST_BYTES.key, 10_000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    given = tables.documents(session, medium_dir)
+    assert not fits_broadcast(given.select("doc_id"))
+    mixed = recipe.source_mix(given).apply(given)
+    assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_equal_finish_times_go_by_source(spark):
     rows = sourced(spark, [(1, "x", "b"), (2, "x", "a")])
     mix = plan_mix(rows, weighted(spark, {"a": 1, "b": 1}), budget=0.5)

@@ -4,6 +4,9 @@ Each source is a queue of its documents, shuffled anew for each epoch. A documen
 time is its source's words up to and including it, divided by the source's weight. All queues are
 served in order of finish time until the budget is spent. A source that runs out simply stops, so
 its share passes to the others by weight, and every prefix of the mix has the right proportions.
+
+A queue is served from its front, so a source's last turn tells how often each of its documents was
+taken. Applying a mix therefore needs one row per source, and no join by document.
 """
 
 from collections.abc import Sequence
@@ -17,6 +20,9 @@ from turnout.operators.joins import lookup
 from turnout.operators.ranking import number_rows
 from turnout.session import materialize
 
+# The order of the turns within a queue.
+_PLACE = ("epoch", "lot", "entry")
+
 
 def _queue() -> Column:
     """The source as a join key under which null equals null."""
@@ -28,6 +34,11 @@ def _entry() -> Column:
     return F.struct("doc_id", F.xxhash64("source", F.lit(0), "text").alias("hash")).alias("entry")
 
 
+def _lot(seed: int, epoch: Column) -> Column:
+    """The random number that places an ``entry`` within its queue for one epoch."""
+    return F.xxhash64(F.lit(seed), epoch, "entry").alias("lot")
+
+
 @dataclass(frozen=True)
 class Mix:
     """A planned mix. It holds ids and sizes only, and no texts."""
@@ -35,6 +46,7 @@ class Mix:
     _rows: DataFrame
     _sources: DataFrame
     _served: DataFrame
+    _seed: int
 
     def schedule(self) -> DataFrame:
         """Every turn that was served: ``doc_id``, ``source``, ``epoch``, ``words`` and ``start``.
@@ -45,8 +57,8 @@ class Mix:
 
     def report(self) -> DataFrame:
         """For every input row its ``size``, its source's size and target, and the words taken."""
-        copies = F.zeroifnull("copies")
-        return lookup(lookup(self._rows, self._copies(), "entry"), self._sources, "queue").select(
+        copies = F.when(F.col("size") > 0, self._turns_taken()).otherwise(0)
+        return lookup(self._rows, self._sources, "queue").select(
             "entry.doc_id",
             "size",
             "source_size",
@@ -57,14 +69,21 @@ class Mix:
         )
 
     def apply(self, documents: DataFrame) -> DataFrame:
-        """The planned documents with all their columns, each as often as the mix takes it."""
-        rows = documents.select(_entry(), F.struct("*").alias("document"))
-        each_copy = F.explode(F.sequence(F.lit(1), "copies"))
-        taken = lookup(rows, self._copies(), "entry", "inner")
+        """The planned documents with all their columns, each as often as the mix takes it.
+
+        A document that the plan has not seen is taken at the same rate as the rest of its source.
+        """
+        worded = documents.where(F.col("text").rlike(WORD))
+        rows = worded.select(_entry(), _queue(), F.struct("*").alias("document"))
+        each_copy = F.explode(F.array_repeat(F.lit(0), self._turns_taken().cast("int")))
+        taken = lookup(rows, self._sources.select("queue", "last"), "queue", "inner")
         return taken.withColumn("copy", each_copy).select("document.*")
 
-    def _copies(self) -> DataFrame:
-        return materialize(self._served.groupBy("entry").agg(F.count("*").alias("copies")))
+    def _turns_taken(self) -> Column:
+        """How many turns of an ``entry`` come no later than the ``last`` turn of its source."""
+        epoch = F.col("last.epoch")
+        reached = F.struct(epoch, _lot(self._seed, epoch), "entry") <= F.col("last")
+        return F.zeroifnull(epoch + reached.cast("long"))
 
 
 def cycled_weights(documents: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -108,7 +127,9 @@ def plan_mix(
     active = sources.where((F.col("weight") > 0) & (F.col("supply") > 0))
     target = F.least(F.col("supply").cast("double"), F.col("weight") * _closing_time(active, words))
     served = _serve(rows, active, words, epochs, seed)
-    return Mix(rows, sources.select("queue", "source_size", target.alias("target")), served)
+    last_turns = served.groupBy("queue").agg(F.max(F.struct(*_PLACE)).alias("last"))
+    targets = sources.select("queue", "source_size", target.alias("target"))
+    return Mix(rows, materialize(targets.join(last_turns, "queue", "left")), served, seed)
 
 
 def _closing_time(sources: DataFrame, words: float) -> float:
@@ -131,9 +152,9 @@ def _serve(rows: DataFrame, sources: DataFrame, words: float, epochs: int, seed:
         .groupBy("entry", "queue")
         .agg(F.sum("size").alias("words"))
         .withColumn("epoch", F.explode(F.lit(list(range(epochs)))))
-        .withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "entry"))
+        .withColumn("lot", _lot(seed, F.col("epoch")))
     )
-    lined_up = materialize(sums_before(turns, ["queue", "epoch", "lot", "entry"], ahead="words"))
+    lined_up = materialize(sums_before(turns, ["queue", *_PLACE], ahead="words"))
     heads = materialize(
         lined_up.groupBy("queue")
         .agg(F.min("ahead").alias("head"))
@@ -141,7 +162,7 @@ def _serve(rows: DataFrame, sources: DataFrame, words: float, epochs: int, seed:
     )
     finish = (F.col("ahead") - F.col("head") + F.col("words")) / F.col("weight")
     timed = lookup(lined_up, heads, "queue", "inner").select(
-        "entry", "queue", "epoch", "words", finish.alias("finish")
+        "queue", *_PLACE, "words", finish.alias("finish")
     )
     ordered = sums_before(timed, ["finish", "queue"], start="words")
     return materialize(ordered.where(F.col("start") + F.col("words") <= words))
