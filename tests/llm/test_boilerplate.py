@@ -1,12 +1,14 @@
 """Site-relative removal of repeated lines, against a plain count."""
 
 import random
+import re
 from collections import Counter
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.samples import CLASHING, in_order, with_clashes
+from tests.llm.samples import CLASHING, in_order, stored, with_clashes
 from turnout.llm import queries
 from turnout.llm.boilerplate import drop_boilerplate
 from turnout.llm.pages import host_of, visible_lines
@@ -106,3 +108,23 @@ def test_the_query_keeps_every_page_and_drops_menus(spark, medium_dir):
     assert len(rows) == spark.read.parquet(f"{medium_dir}/pages.parquet").count()
     assert 0 < sum(row.n_dropped for row in rows) < sum(row.n_lines for row in rows) / 2
     assert not any("<p>" in row.text or "track(" in row.text for row in rows)
+
+
+def test_the_query_drops_the_rotating_menus_of_the_largest_host(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    given = stored(data_dir, "pages", "page_id", "url", "html")
+    ((largest, _),) = Counter(urlsplit(url).hostname for _, url, _ in given).most_common(1)
+    result = queries.pages_without_boilerplate(spark, data_dir).where(F.col("host") == largest)
+    kept = {row.page_id: row.text.split("\n") for row in result.collect()}
+
+    def share_kept(pattern):
+        found = [
+            line.strip() in kept[page_id]
+            for page_id, _, html in given
+            if page_id in kept
+            for line in re.findall(pattern, html)
+        ]
+        return sum(found) / len(found)
+
+    assert share_kept(r"<li><a [^<>]*>([^<&]+)</a></li>") < 0.05
+    assert share_kept(r"<p>([^<&\n]+)</p>") > 0.8

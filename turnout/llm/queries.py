@@ -22,11 +22,15 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's text without the lines that more than half the pages of its host have."""
+    """Every page's text without the lines on over 0.5% of its host's pages, and on at least three.
+
+    A large site rotates many menus, advertisements and footers, so each is on few of its pages.
+    Two pages that share a line may just be copies of one article, and both keep it.
+    """
     pages = recipe.for_python_tasks(tables.pages(spark, data_dir)).select(
         "page_id", host_of(F.col("url")).alias("host"), visible_lines(F.col("html")).alias("text")
     )
-    return drop_boilerplate(pages)
+    return drop_boilerplate(pages, ratio=0.005, min_pages=3)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
