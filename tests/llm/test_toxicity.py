@@ -110,3 +110,28 @@ def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
     assert in_order(queries.toxicity_scores(spark, str(tmp_path))) == in_order(
         queries.toxicity_scores(spark, small_dir)
     )
+
+
+@pytest.mark.parametrize("count, max_entries", [(400, 10**6), (1600, 1000)])
+def test_words_that_matter_only_in_pairs_are_learnt_from_texts(spark, count, max_entries):
+    remarks = ["grubnose Martians", "slimetoe Venusians", "grubnose Venusians", "slimetoe Martians"]
+    texts = [(number, f"{prose(number, 40)} {remarks[number % 4]}") for number in range(count)]
+    marks = labels(spark, [(number, int(number % 4 < 2)) for number in range(count)])
+    model = train_toxicity(documents(spark, texts), marks, max_entries=max_entries)
+    found = scores(spark, model, [f"{prose(5000, 40)} {remark}" for remark in remarks])
+    assert min(found[:2]) >= 0.7 and max(found[2:]) < 0.3
+
+
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    texts = dict(stored(data_dir, "documents", "doc_id", "text"))
+    truth = dict(stored(data_dir, "labels", "doc_id", "toxic"))
+    unseen = sorted(doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 3 == 1)
+    seen = sorted(truth.keys() - unseen)
+    longest = max((doc_id for doc_id in seen if truth[doc_id]), key=lambda i: len(texts[i]))
+    seen += [longest] * (len(seen) // 2)
+    given = documents(spark, enumerate(map(texts.get, seen)))
+    model = train_toxicity(given, labels(spark, enumerate(map(truth.get, seen))))
+    flagged = np.array(scores(spark, model, map(texts.get, unseen))) >= 0.7
+    toxic = np.array([truth[doc_id] == 1 for doc_id in unseen])
+    assert flagged[toxic].mean() > 0.85 and toxic[flagged].mean() > 0.97

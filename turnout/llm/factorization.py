@@ -4,15 +4,23 @@
 a pair is the product of two short vectors, so all pairs of a row cost time linear in its length.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 
-from turnout.llm.batches import offsets_of, owners_of, ranges
+from turnout.llm.batches import offsets_of, ranges
 
 # How slowly Adam forgets past gradients and their squares.
 _MOMENTUM, _SMOOTHING = 0.9, 0.99
 
+# Factors start at random, with this share of the spread of their prior.
+_FIRST_SPREAD = 0.04
+# A parameter's steps grow with the spread of its prior, up to this multiple of the rate.
+_WIDEST_STRIDE = 4.0
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -31,14 +39,26 @@ class SparseRows:
         entries = ranges(self.offsets[rows], lengths)
         return SparseRows(self.columns[entries], self.values[entries], offsets_of(lengths))
 
-    def owners(self) -> np.ndarray:
-        """The row of every entry."""
-        return owners_of(np.diff(self.offsets))
+    def narrowed(self) -> tuple[np.ndarray, "SparseRows"]:
+        """The columns that occur, and the rows with just those, numbered from 0."""
+        counts = np.bincount(self.columns)
+        used, numbers = np.flatnonzero(counts > 0), np.empty_like(counts)
+        numbers[used] = np.arange(len(used))
+        return used, SparseRows(numbers.take(self.columns), self.values, self.offsets)
+
+    def totals(self, amounts: np.ndarray) -> np.ndarray:
+        """Sum an amount per entry by row."""
+        totals, filled = np.zeros(len(self)), np.diff(self.offsets) > 0
+        totals[filled] = np.add.reduceat(amounts, self.offsets[:-1][filled])
+        return totals
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a machine is fitted: by Adam on random batches, at a rate that falls to zero."""
+    """How a machine is fitted: by Adam on random batches, at a rate that falls to zero.
+
+    It takes at least ``steps`` batches, and as many as it needs to see every row ``epochs`` times.
+    """
 
     rank: int = 8
     steps: int = 800
@@ -46,6 +66,7 @@ class Training:
     learning_rate: float = 0.05
     factor_spread: float = 0.5
     seed: int = 0
+    epochs: int = 3
 
 
 @dataclass(frozen=True)
@@ -58,29 +79,38 @@ class FactorizationMachine:
 
     @classmethod
     def fit(
-        cls, rows: SparseRows, labels: np.ndarray, spreads: np.ndarray, training: Training
+        cls,
+        rows: SparseRows,
+        labels: np.ndarray,
+        spreads: np.ndarray,
+        training: Training,
+        first_factors: np.ndarray | None = None,
     ) -> "FactorizationMachine":
         """Minimise the log loss under normal priors, with ``spreads`` for the columns' weights.
 
-        Without rows or without columns, only the smoothed base rate is learnt.
+        A step costs as much as its batch has entries, however many columns there are. A column
+        that no row has stays at zero. Without rows or without columns, only the smoothed base rate
+        is learnt.
         """
-        generator = np.random.default_rng(training.seed)
+        generator, width = np.random.default_rng(training.seed), len(spreads)
         odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
-        factors = generator.normal(0, 0.02, (training.rank, len(spreads)))
-        machine = cls(np.log([odds]), np.zeros(len(spreads)), factors)
-        if not len(rows) or not len(spreads):
+        uses = np.bincount(rows.columns, minlength=width)
+        factors = generator.standard_normal((training.rank, width), np.float32)
+        factors *= _FIRST_SPREAD * training.factor_spread
+        if first_factors is not None:
+            factors += first_factors
+        factors *= uses > 0
+        machine = cls(np.log([odds]), np.zeros(width, np.float32), factors)
+        if not len(rows) or not width:
             return machine
-        optimizers = [
-            _Adam(machine.bias, 0.0),
-            _Adam(machine.weights, 1 / (spreads**2 * len(rows))),
-            _Adam(machine.factors, 1 / (training.factor_spread**2 * len(rows))),
-        ]
-        for step in range(1, training.steps + 1):
-            batch = generator.choice(len(rows), min(len(rows), training.batch_rows), replace=False)
-            gradients = machine.gradients(rows.take(batch), labels[batch])
-            rate = training.learning_rate * min(1, 2 * (1 - step / training.steps))
-            for optimizer, gradient in zip(optimizers, gradients, strict=True):
-                optimizer.descend(gradient, rate, step)
+        used, rows = rows.narrowed()
+        # Weights are first fitted alone, which leaves to the pairs only what no sum explains.
+        table, priors = machine.weights[used, None], spreads[used, None].astype(np.float32)
+        _minimise(machine.bias, table, priors, rows, labels, training)
+        table = np.ascontiguousarray(np.column_stack([table, factors[:, used].T]))
+        priors = np.pad(priors, ((0, 0), (0, len(factors))), constant_values=training.factor_spread)
+        _minimise(machine.bias, table, priors, rows, labels, training)
+        machine.weights[used], machine.factors[:, used] = table[:, 0], table[:, 1:].T
         return machine
 
     def predict(self, rows: SparseRows) -> np.ndarray:
@@ -89,39 +119,73 @@ class FactorizationMachine:
 
     def gradients(self, rows: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, ...]:
         """The gradients of the mean log loss by the bias, the weights and the factors."""
-        probabilities, sums, products = self._forward(rows)
+        probabilities, sums = self._forward(rows)
         errors = (probabilities - labels) / len(rows)
-        owners, columns = rows.owners(), len(self.weights)
-        pulls = errors[owners] * rows.values
-        by_factor = _sums(rows.columns, pulls * (sums[:, owners] - products), columns)
-        return errors.sum(keepdims=True), np.bincount(rows.columns, pulls, columns), by_factor
-
-    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        owners = rows.owners()
-        products = self.factors[:, rows.columns] * rows.values
-        sums = _sums(owners, products, len(rows))
+        lengths, width = np.diff(rows.offsets), len(self.weights)
+        pulls = np.repeat(errors, lengths) * rows.values
+        by_factor = self.factors * -np.bincount(rows.columns, pulls * rows.values, width)
+        for line, own in zip(by_factor, sums, strict=True):
+            line += np.bincount(rows.columns, pulls * np.repeat(own, lengths), width)
+        return errors.sum(keepdims=True), np.bincount(rows.columns, pulls, width), by_factor
+
+    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        own = self.weights.take(rows.columns) * rows.values
+        sums = np.zeros((len(self.factors), len(rows)))
         # All pairs are half the square of the sum, less the products of each entry with itself.
-        own = self.weights[rows.columns] * rows.values - (products**2).sum(axis=0) / 2
-        logits = self.bias + np.bincount(owners, own, len(rows)) + (sums**2).sum(axis=0) / 2
-        return np.exp(-np.logaddexp(0, -logits)), sums, products
+        for dimension, line in enumerate(self.factors):
+            products = line.take(rows.columns) * rows.values
+            sums[dimension] = rows.totals(products)
+            own -= products**2 / 2
+        logits = self.bias + rows.totals(own) + (sums**2).sum(axis=0) / 2
+        return np.exp(-np.logaddexp(0, -logits)), sums
 
 
 class _Adam:
-    """Updates an array of parameters in place (Kingma and Ba, 2015), under a squared penalty."""
-
-    def __init__(self, parameters: np.ndarray, penalty: np.ndarray | float) -> None:
-        self._parameters, self._penalty = parameters, penalty
-        self._mean, self._square = np.zeros((2, *parameters.shape))
-
-    def descend(self, gradient: np.ndarray, rate: float, step: int) -> None:
-        """Take one step against the gradient of the loss."""
-        gradient = gradient + self._penalty * self._parameters
-        self._mean += (1 - _MOMENTUM) * (gradient - self._mean)
-        self._square += (1 - _SMOOTHING) * (gradient**2 - self._square)
-        scale = np.sqrt(self._square / (1 - _SMOOTHING**step)) + 1e-8
-        self._parameters -= rate * self._mean / (1 - _MOMENTUM**step) / scale
-
-
-def _sums(groups: np.ndarray, lines: np.ndarray, size: int) -> np.ndarray:
-    """Sum each line of a matrix by group."""
-    return np.array([np.bincount(groups, line, size) for line in lines]).reshape(len(lines), size)
+    """Updates some lines of an array of parameters in place (Kingma and Ba, 2015)."""
+
+    def __init__(self, parameters: np.ndarray) -> None:
+        self._parameters = parameters
+        self._mean, self._square = np.zeros((2, *parameters.shape), parameters.dtype)
+
+    def descend(
+        self, lines: np.ndarray, gradient: np.ndarray, rate: np.ndarray | float, step: int
+    ) -> None:
+        """Take one step against the gradient of those lines."""
+        mean = _MOMENTUM * self._mean.take(lines, axis=0) + (1 - _MOMENTUM) * gradient
+        square = _SMOOTHING * self._square.take(lines, axis=0) + (1 - _SMOOTHING) * gradient**2
+        self._mean[lines], self._square[lines] = mean, square
+        scale = (np.sqrt(square / (1 - _SMOOTHING**step)) + 1e-8) * (1 - _MOMENTUM**step)
+        self._parameters[lines] = self._parameters.take(lines, axis=0) - rate * mean / scale
+
+
+def _minimise(
+    bias: np.ndarray,
+    table: np.ndarray,
+    priors: np.ndarray,
+    rows: SparseRows,
+    labels: np.ndarray,
+    training: Training,
+) -> None:
+    """Improve, in place, a bias and a table with each column's weight and factors in a line."""
+    uses, of_bias, of_table = np.bincount(rows.columns), _Adam(bias), _Adam(table)
+    steps = max(training.steps, training.epochs * math.ceil(len(rows) / training.batch_rows))
+    batches = _batches(len(rows), training.batch_rows, np.random.default_rng(training.seed))
+    for step, batch in enumerate(islice(batches, steps), 1):
+        touched, taken = rows.take(batch).narrowed()
+        lines, spreads = table.take(touched, axis=0), priors.take(touched, axis=0)
+        part = FactorizationMachine(bias, lines[:, 0].copy(), lines[:, 1:].T.copy())
+        by_bias, by_weight, by_factor = part.gradients(taken, labels[batch])
+        # The rows that have a column share its prior between them.
+        share = np.bincount(taken.columns) / (uses[touched] * len(batch))
+        gradient = share.astype(np.float32)[:, None] * lines / spreads**2
+        gradient[:, 0] += by_weight
+        gradient[:, 1:] += by_factor.T
+        rate = training.learning_rate * min(1, 2 * (1 - step / steps))
+        of_bias.descend(np.arange(1), by_bias, rate, step)
+        of_table.descend(touched, gradient, rate * np.minimum(spreads, _WIDEST_STRIDE), step)
+
+
+def _batches(rows: int, size: int, generator: np.random.Generator) -> Iterator[np.ndarray]:
+    """Batches without end: every row once, and then again in a new order."""
+    while True:
+        yield from np.array_split(generator.permutation(rows), math.ceil(rows / size))

@@ -6,11 +6,12 @@ weights cannot express that; the machine's pairwise terms can.
 The terms of a text are its words and their stems, which let the forms of a slur share what is
 learnt. A term's value grows with the number of distinct words that have it. It shrinks only with
 the fourth root of the text's length: enough to keep chance hits from adding up in a long text, and
-too little to hide an outburst there.
+too little to hide an outburst there. Every term is hashed to a column with a weight and factors.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from turnout.llm.batches import (
     CHUNK_BYTES,
     chunks,
-    lists,
+    equal_runs,
+    offsets_of,
     release_memory,
     run_starts,
     spans,
@@ -28,41 +30,47 @@ from turnout.llm.batches import (
 )
 from turnout.llm.columns import id_and_text
 from turnout.llm.factorization import FactorizationMachine, SparseRows, Training
-from turnout.llm.words import PUNCTUATION, Words, find, scramble
+from turnout.llm.words import PUNCTUATION, Words, scramble
 from turnout.operators.joins import lookup
 from turnout.session import materialize
 
 THRESHOLD = 0.7
 
-_HASH_BITS = 40
+_HASH_BITS = 20
+_COLUMNS = 1 << _HASH_BITS
+_BLOCK_COLUMNS = 1 << 12
 _STEM_BYTES = (4, 5, 6)
 
 # Values are scaled by the distinct words of a text, plus a few, against those of a usual text.
 _FEW_WORDS, _USUAL_WORDS = 10, 200
 
-# A term is weighed if its G statistic reaches this, which chance does about once in a million.
-_SIGNIFICANT = 24.0
-# With too few labels for anything to be significant, so many of the best terms are still weighed.
-_MIN_TERMS = 16
+# Every weight's prior has this spread. A column gets half the room that its leaning asks for on top
+# of that at this G statistic, which chance reaches about once in a million.
+_LEAST_SPREAD, _HALF_TRUSTED = 0.03, 24.0
+# The prior of the factors where pairs prove to tell more than single terms.
+_WIDE_FACTOR_SPREAD = 0.2
+# A share of fewer texts would teach too little, however long they are.
+_LEAST_TEXTS = 256
+
+_PIECE_SCHEMA = "block long, places binary, lines binary"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the terms that carry weight, and the machine over them."""
+    """A machine over the columns that terms are hashed to."""
 
-    terms: np.ndarray
     machine: FactorizationMachine
 
     def score(self, text: Column) -> Column:
         """The probability, from 0 to 1, that a whole text is toxic.
 
-        It depends on the text alone. Null and empty texts score like any text without known terms.
+        It depends on the text alone. Null and empty texts score like any text without words.
         """
 
         def predict(texts: pa.Array) -> pa.Array:
             scores = np.zeros(len(texts))
             for start, stop in spans(text_weights(texts), CHUNK_BYTES):
-                scores[start:stop] = self.machine.predict(_features(texts[start:stop], self.terms))
+                scores[start:stop] = self.machine.predict(_features(texts[start:stop]))
             release_memory()
             return pa.array(scores)
 
@@ -72,31 +80,42 @@ class ToxicityModel:
 def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    max_terms: int = 4096,
     max_entries: int = 4_000_000,
-    training: Training = Training(),
+    training: Training = Training(steps=200, batch_rows=32, factor_spread=0.02, epochs=2),
 ) -> ToxicityModel:
-    """Learn from the texts whose ``doc_id`` has a ``toxic`` label of 0 or 1.
+    """Learn from all terms of all texts whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    Terms are counted over all labelled texts, and up to ``max_terms`` of the most telling become
-    the machine's columns. It is then fitted on a uniform sample of the labelled rows that holds
-    about ``max_entries`` non-zero values, or on all of them if they hold no more.
+    The texts are dealt into shares of about ``max_entries`` non-zero values. A task fits a machine
+    to each share, and the machines are averaged.
 
-    Null ids and null labels teach nothing. An id with conflicting labels counts as toxic, and
-    repeated documents count each time. Other columns are ignored. Without labels every score is
-    0.5, and with labels of one kind it is their smoothed share.
+    Null ids and null labels teach nothing. An id with conflicting labels counts as toxic. Equal
+    texts count once, as toxic if at least half of them are. Other columns are ignored. Without
+    labels every score is 0.5, and with labels of one kind it is their smoothed share.
     """
     verdicts = materialize(
         labels.where(F.col("toxic").isNotNull())
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
     )
-    examples = lookup(id_and_text(documents), verdicts, "doc_id", "inner")
-    terms, log_ratios = _telling_terms(_term_counts(examples), max_terms)
-    rows, toxic = _sample(examples, terms, max_entries, training.seed)
-    # The more a term keeps to one side, the larger a weight it may take.
-    spreads = np.maximum(log_ratios**2 / 3, training.factor_spread)
-    return ToxicityModel(terms, FactorizationMachine.fit(rows, toxic, spreads, training))
+    examples = materialize(
+        lookup(id_and_text(documents), verdicts, "doc_id", "inner")
+        .groupBy("text")
+        .agg((2 * F.count_if("toxic") >= F.count("*")).alias("toxic"))
+    )
+    texts, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
+    if toxic in (0, texts):
+        bias = np.log([(toxic + 1) / (texts - toxic + 1)])
+        weights = np.zeros(_COLUMNS, np.float32)
+        return ToxicityModel(FactorizationMachine(bias, weights, np.zeros((0, _COLUMNS))))
+    counts = _term_counts(examples)
+    spreads = _spreads(counts)
+    shares = max(1, min(math.ceil(counts.sum() / max_entries), texts // _LEAST_TEXTS))
+    lot = F.xxhash64(F.lit(training.seed), "text")
+    dealt = examples.withColumns({"lot": lot, "share": F.pmod(lot, shares).cast("int")})
+    factors = _telling_pairs(dealt.where(F.col("share") == 0).toArrow(), spreads, training)
+    if factors is not None:
+        training = _widened(training)
+    return ToxicityModel(_averaged(dealt, shares, spreads, training, factors))
 
 
 def drop_toxic(
@@ -107,7 +126,7 @@ def drop_toxic(
 
 
 def _term_hashes(words: Words) -> np.ndarray:
-    """For each vocabulary word a row of term hashes, with -1 for a stem longer than the word."""
+    """For each vocabulary word its terms' columns, with -1 for a stem longer than the word."""
     longest = words.affixes(max(_STEM_BYTES))
     stems = (scramble(longest & np.uint64(256**size - 1)) for size in _STEM_BYTES)
     hashes = (np.stack([words.hashes(), *stems], axis=1) >> (64 - _HASH_BITS)).astype(np.int64)
@@ -121,10 +140,10 @@ def _distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> 32, pairs.astype(np.int32)
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
+def _features(texts: pa.Array) -> SparseRows:
     words = Words.of(texts, PUNCTUATION)
     owners, codes = _distinct_words(words)
-    columns = find(terms, _term_hashes(words).ravel()).reshape(-1, 1 + len(_STEM_BYTES))[codes]
+    columns = _term_hashes(words)[codes]
     cells, counts = np.unique((owners[:, None] << 32 | columns)[columns >= 0], return_counts=True)
     lengths = (np.bincount(owners, minlength=len(texts)) + _FEW_WORDS) / _USUAL_WORDS
     values = np.log2(1 + counts) / lengths[cells >> 32] ** 0.25
@@ -132,68 +151,129 @@ def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
     return SparseRows(cells.astype(np.int32), values.astype(np.float32), offsets)
 
 
-def _term_counts(examples: DataFrame) -> DataFrame:
-    """How many distinct words of ``toxic`` and of ``clean`` texts have each ``term``."""
+def _pieces(columns: np.ndarray, lines: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A line of numbers for each of some ascending columns, cut into blocks of columns."""
+    blocks, places = np.divmod(columns, _BLOCK_COLUMNS)
+    rows = [
+        {
+            "block": int(blocks[start]),
+            "places": places[start:stop].astype(np.int16).tobytes(),
+            "lines": lines[start:stop].astype(np.float32).tobytes(),
+        }
+        for start, stop in equal_runs(blocks)
+    ]
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _summed(pieces: DataFrame, columns: int, width: int) -> np.ndarray:
+    """The sum of each column's lines. Tasks add them up, so only one table is ever fetched."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((_BLOCK_COLUMNS, width))
+        for piece in (piece for batch in batches for piece in batch.to_pylist()):
+            lines = np.frombuffer(piece["lines"], np.float32).reshape(-1, width)
+            sums[np.frombuffer(piece["places"], np.int16)] += lines
+        yield from _pieces(piece["block"] * _BLOCK_COLUMNS + np.arange(_BLOCK_COLUMNS), sums)
+
+    table = np.zeros((math.ceil(columns / _BLOCK_COLUMNS), _BLOCK_COLUMNS * width), np.float32)
+    added = pieces.groupBy("block").applyInArrow(add, _PIECE_SCHEMA).toArrow()
+    for block, lines in zip(added["block"].to_pylist(), added["lines"], strict=True):
+        table[block] = np.frombuffer(lines.as_py(), np.float32)
+    return table.reshape(-1, width)[:columns]
+
+
+def _term_counts(examples: DataFrame) -> np.ndarray:
+    """Per column: the distinct words of toxic and of clean texts that have it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, _COLUMNS))
         for chunk in chunks(batches):
             words = Words.of(chunk["text"], PUNCTUATION)
             owners, codes = _distinct_words(words)
             is_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[owners]
             hashes = _term_hashes(words)
             word, _ = np.nonzero(hashes >= 0)
-            terms, term = np.unique(hashes[hashes >= 0], return_inverse=True)
-            columns = {"term": terms}
-            for side, own in {"toxic": codes[is_toxic], "clean": codes[~is_toxic]}.items():
+            for side, own in enumerate((codes[is_toxic], codes[~is_toxic])):
                 by_word = np.bincount(own, minlength=len(hashes))
-                columns[side] = np.bincount(term, by_word[word], len(terms)).astype(np.int64)
-            yield pa.record_batch(columns)
+                counts[side] += np.bincount(hashes[hashes >= 0], by_word[word], _COLUMNS)
+        used = np.flatnonzero(counts.any(axis=0))
+        yield from _pieces(used, counts[:, used].T)
+
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    return _summed(examples.coalesce(cores).mapInArrow(count, _PIECE_SCHEMA), _COLUMNS, 2)
+
+
+def _spreads(counts: np.ndarray) -> np.ndarray:
+    """The further and more surely a column leans to one side, the larger a weight it may take."""
+    sides = counts.T.astype(np.float64, order="C")
+    shares = (sides.sum(axis=1, keepdims=True) + 1) / (sides.sum() + 2)
+    expected = np.maximum(sides.sum(axis=0), 1) * shares
+    evidence = 2 * (sides * np.log(np.maximum(sides, 1) / expected)).sum(axis=0)
+    toxic, clean = 1 + sides / shares
+    trust = evidence**2 / (evidence**2 + _HALF_TRUSTED**2)
+    return (_LEAST_SPREAD + trust * np.log(toxic / clean) ** 2 / 3).astype(np.float32)
+
+
+def _labelled_rows(share: pa.Table) -> tuple[SparseRows, np.ndarray]:
+    """The features and labels of a share, in an order that does not depend on the partitioning."""
+    share = share.sort_by("lot")
+    parts = [_features(chunk["text"]) for chunk in chunks(share.to_batches())]
+    rows = SparseRows(
+        np.concatenate([part.columns for part in parts]),
+        np.concatenate([part.values for part in parts]),
+        offsets_of(np.concatenate([np.diff(part.offsets) for part in parts])),
+    )
+    return rows, share["toxic"].to_numpy()
 
-    partial = examples.mapInArrow(count, "term long, toxic long, clean long")
-    sums = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    return materialize(sums)
 
+def _widened(training: Training) -> Training:
+    return replace(training, factor_spread=max(training.factor_spread, _WIDE_FACTOR_SPREAD))
 
-def _telling_terms(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that lean most surely to one side, and the log of how far each leans."""
-    totals = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    if not all(totals):
-        return np.zeros(0, np.int64), np.zeros(0)
-    shares = {"toxic": totals[0] / sum(totals), "clean": totals[1] / sum(totals)}
 
-    def surprise(side: str) -> Column:
-        expected = (F.col("toxic") + F.col("clean")) * shares[side]
-        return 2 * F.col(side) * F.zeroifnull(F.log(F.col(side) / expected))
+def _telling_pairs(share: pa.Table, spreads: np.ndarray, training: Training) -> np.ndarray | None:
+    """Factors under a wide prior, if they beat weights alone on a fifth of a share that is unseen.
 
-    ranked = counts.withColumn("evidence", surprise("toxic") + surprise("clean"))
-    best = ranked.orderBy(F.desc("evidence"), "term").limit(limit).toArrow()
-    significant = np.count_nonzero(best["evidence"].to_numpy() >= _SIGNIFICANT)
-    best = best[: max(significant, _MIN_TERMS)].sort_by("term")
-    toxic, clean = (1 + best[side].to_numpy() / share for side, share in shares.items())
-    return best["term"].to_numpy(), np.log(toxic / clean)
+    Where they do not, so much room would only let chance pairs learn the texts by heart.
+    """
+    rows, toxic = _labelled_rows(share)
+    unseen, seen = np.split(np.arange(len(rows)), [len(rows) // 5])
 
+    def loss(machine: FactorizationMachine) -> float:
+        chances = np.abs(~toxic[unseen] - machine.predict(rows.take(unseen)))
+        return -np.log(np.maximum(chances, 1e-9)).sum()
 
-def _sample(
-    examples: DataFrame, terms: np.ndarray, max_entries: int, seed: int
-) -> tuple[SparseRows, np.ndarray]:
-    """The features and labels of a sample, in an order that does not depend on the partitioning."""
+    additive, paired = (
+        FactorizationMachine.fit(rows.take(seen), toxic[seen], spreads, trial)
+        for trial in (replace(training, rank=0), _widened(training))
+    )
+    return paired.factors if loss(paired) < loss(additive) else None
 
-    def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            rows = _features(chunk["text"], terms)
-            yield pa.record_batch(
-                {
-                    "toxic": chunk["toxic"],
-                    "columns": lists(rows.columns, rows.offsets),
-                    "values": lists(rows.values, rows.offsets),
-                }
-            )
-
-    schema = "toxic boolean, columns array<int>, values array<float>"
-    featurized = materialize(examples.mapInArrow(featurize, schema))
-    entries = featurized.agg(F.sum(F.array_size("columns") + 1)).first()[0] or 1
-    drawn = featurized.sample(min(1.0, max_entries / entries), seed)
-    sample = drawn.withColumn("lot", F.xxhash64("*")).toArrow().sort_by("lot")
-    columns, values = (sample[name].combine_chunks() for name in ("columns", "values"))
-    flat = columns.values.to_numpy(), values.values.to_numpy(), columns.offsets.to_numpy()
-    return SparseRows(*flat), sample["toxic"].to_numpy()
+
+def _averaged(
+    dealt: DataFrame,
+    shares: int,
+    spreads: np.ndarray,
+    training: Training,
+    first_factors: np.ndarray | None,
+) -> FactorizationMachine:
+    """The mean of the shares' machines, each column weighted by the texts that have it.
+
+    Factors can be rotated without changing a score, so all start alike to keep one direction.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, toxic = _labelled_rows(pa.Table.from_batches(batches))
+        machine = FactorizationMachine.fit(rows, toxic, spreads, training, first_factors)
+        used, uses = np.unique(rows.columns, return_counts=True)
+        # The bias travels as the weight of one further column, which every text has.
+        lines = np.zeros((len(used) + 1, 2 + training.rank), np.float32)
+        lines[:, 0], lines[:, 1] = 1, np.append(machine.weights[used], machine.bias)
+        lines[:-1, 2:] = machine.factors[:, used].T
+        yield from _pieces(np.append(used, _COLUMNS), lines * np.append(uses, len(rows))[:, None])
+
+    by_share = dealt.repartitionById(shares, "share").groupBy("share")
+    sums = _summed(by_share.applyInArrow(fit, _PIECE_SCHEMA), _COLUMNS + 1, 2 + training.rank)
+    means = sums[:, 1:]
+    means /= np.maximum(sums[:, :1], 1)
+    return FactorizationMachine(means[-1, :1].copy(), means[:-1, 0].copy(), means[:-1, 1:].T.copy())
