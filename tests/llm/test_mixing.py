@@ -139,3 +139,15 @@ def test_the_query_brings_every_source_near_its_target(spark, medium_dir):
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken
     assert all(abs(taken[source] - targets[source]) <= largest[source] for source in sizes)
+
+
+@pytest.mark.parametrize("session, doc_id", [("spark", 1), ("crowded", None)])
+def test_the_mix_can_end_among_the_repeats_of_one_row(request, session, doc_id):
+    spark = request.getfixturevalue(session)
+    rows = [(doc_id, "w w", "repeated")] * 60 + [(number, "w w", "varied") for number in range(60)]
+    given, weights = sourced(spark, rows), weighted(spark, {"repeated": 1, "varied": 1})
+    mix = plan_mix(given, weights, budget=1.5, epochs=2)
+    copies = Counter((row.source, row.copies) for row in mix.report().collect())
+    assert copies == {(source, times): 30 for source in ("repeated", "varied") for times in (1, 2)}
+    taken = Counter(row.source for row in mix.apply(given).collect())
+    assert taken == {"repeated": 90, "varied": 90}

@@ -21,7 +21,7 @@ from turnout.operators.ranking import number_rows
 from turnout.session import materialize
 
 # The order of the turns within a queue.
-_PLACE = ("epoch", "lot", "entry")
+_PLACE = ("epoch", "lot", "entry", "repeat")
 
 
 def _queue() -> Column:
@@ -39,6 +39,20 @@ def _lot(seed: int, epoch: Column) -> Column:
     return F.xxhash64(F.lit(seed), epoch, "entry").alias("lot")
 
 
+def _with_repeats(rows: DataFrame) -> DataFrame:
+    """Materialized rows with a ``repeat`` that numbers those of each ``entry`` from 0."""
+    if rows.groupBy("entry").count().where(F.col("count") > 1).isEmpty():
+        return rows.withColumn("repeat", F.lit(0).cast("long"))
+    numbered = number_rows(rows, ["entry"], "repeat")
+    firsts = materialize(
+        numbered.groupBy("entry")
+        .agg(F.min("repeat").alias("first"), F.count("*").alias("count"))
+        .where(F.col("count") > 1)
+    )
+    repeat = F.zeroifnull(F.col("repeat") - F.col("first")).alias("repeat")
+    return materialize(lookup(numbered, firsts, "entry").select(*rows.columns, repeat))
+
+
 @dataclass(frozen=True)
 class Mix:
     """A planned mix. It holds ids and sizes only, and no texts."""
@@ -76,13 +90,21 @@ class Mix:
         worded = documents.where(F.col("text").rlike(WORD))
         rows = worded.select(_entry(), _queue(), F.struct("*").alias("document"))
         each_copy = F.explode(F.array_repeat(F.lit(0), self._turns_taken().cast("int")))
-        taken = lookup(rows, self._sources.select("queue", "last"), "queue", "inner")
+        cut_offs = self._sources.select("queue", "last")
+        queued = lookup(rows, cut_offs, "queue", "inner")
+        taken = queued.withColumn("repeat", F.lit(0).cast("long"))
+        # Repeats stand together, so only those of a source's last entry can fare differently.
+        is_last = F.col("entry") == F.col("last.entry")
+        repeats = lookup(self._rows.where(F.col("repeat") > 0), cut_offs, "queue", "inner")
+        if not repeats.where(is_last).isEmpty():
+            divided = _with_repeats(materialize(queued.where(is_last)))
+            taken = taken.where(~is_last).unionByName(divided)
         return taken.withColumn("copy", each_copy).select("document.*")
 
     def _turns_taken(self) -> Column:
-        """How many turns of an ``entry`` come no later than the ``last`` turn of its source."""
+        """How many turns of a row come no later than the ``last`` turn of its source."""
         epoch = F.col("last.epoch")
-        reached = F.struct(epoch, _lot(self._seed, epoch), "entry") <= F.col("last")
+        reached = F.struct(epoch, _lot(self._seed, epoch), "entry", "repeat") <= F.col("last")
         return F.zeroifnull(epoch + reached.cast("long"))
 
 
@@ -106,13 +128,14 @@ def plan_mix(
 
     Null is a source, and an id, like any other. A source without a positive weight has a target of
     0. A null or wordless text has size 0 and is never taken. Equal finish times are served in the
-    order of the sources. Repeated rows all count, take their turn together, and are taken equally
-    often. No documents give an empty mix.
+    order of the sources. Rows with the same id, source and text each have their own turn, one
+    after another and in no set order, so the mix may end among them. No documents give an empty
+    mix.
     """
     if budget < 0 or epochs < 1:
         raise ValueError("the budget must not be negative, and there must be at least one epoch")
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
-    rows = materialize(documents.select(_entry(), _queue(), size.alias("size")))
+    rows = _with_repeats(materialize(documents.select(_entry(), _queue(), size.alias("size"))))
     sources = materialize(
         rows.select("queue", "size")
         .unionByName(weights.select(_queue(), F.col("weight").cast("double")), True)
@@ -149,8 +172,7 @@ def _serve(rows: DataFrame, sources: DataFrame, words: float, epochs: int, seed:
     """The turns that fit into the budget. Sums run over ranges, so no source needs one task."""
     turns = (
         rows.where(F.col("size") > 0)
-        .groupBy("entry", "queue")
-        .agg(F.sum("size").alias("words"))
+        .withColumnRenamed("size", "words")
         .withColumn("epoch", F.explode(F.lit(list(range(epochs)))))
         .withColumn("lot", _lot(seed, F.col("epoch")))
     )
