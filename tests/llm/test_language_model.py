@@ -138,3 +138,10 @@ def test_the_query_counts_exactly_and_beats_unigrams_on_held_out_texts(spark, me
         assert row.held_out == (row.doc_id in held_out)
         assert row[2:6] == pytest.approx(unigram_figures(counts, texts[row.doc_id]), rel=1e-10)
     assert sum(row.score > row.base_score for row in rows if row.held_out) > 0.9 * len(held_out)
+
+
+@pytest.mark.parametrize("max_sweeps, reported", [(1, True), (12, False)])
+def test_a_search_that_runs_out_of_sweeps_is_reported(spark, caplog, max_sweeps, reported):
+    texts = documents(spark, [(seed, sentences(seed, 5)) for seed in range(60)])
+    train_language_model(texts, classes=8, endings=16, max_sweeps=max_sweeps)
+    assert ("converge" in caplog.text) == reported

@@ -9,6 +9,7 @@ choose together, which also gives a class to words that were never seen. Words a
 64-bit hashes.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,6 +37,8 @@ _PARTIAL_SCORES = (
     "doc_id long, n_tokens long, known long, emitted double, stepped double, rare array<long>"
 )
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Lexicon:
@@ -142,6 +145,7 @@ def train_language_model(
     ``classes``, ``free_words`` (how many words may move alone) and ``endings`` (the groups of the
     others) set the size of the model; every token is counted whatever they are. Repeated rows count
     each time. Without documents the model knows no token and finds all classes equally likely.
+    A search that uses up ``max_sweeps`` gives a coarser model, and logs a warning.
     """
     if classes < 2 or endings < 1:
         raise ValueError("a model needs at least two classes and one group of endings")
@@ -158,6 +162,8 @@ def train_language_model(
 
     counts = layout.add_up(texts.mapInArrow(count_bigrams, SHARD_SCHEMA))
     clustering = cluster(counts, layout, classes, max_sweeps)
+    if not clustering.converged:
+        log.warning("word classes were not seen to converge within %d sweeps", max_sweeps)
     class_types = np.bincount(clustering.class_of, types, classes)
     return ClassBigramModel(vocabulary, clustering, class_types, lexicon)
 
