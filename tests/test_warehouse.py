@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import frame
-from tests.support import keyed, plan_of
+from tests.support import executed_plans, keyed, plan_of
 from turnout import settings
 from turnout.errors import StorageError
 from turnout.session import shared_folder
@@ -101,6 +101,22 @@ def test_a_table_is_rewritten_only_once_its_patches_have_added_up(strained, tmp_
     assert warehouse.table("table").count() == len(model) - 2
 
 
+def test_a_batch_too_large_for_the_buckets_is_not_hashed_in_them(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(settings.BUCKET_ROWS.key, 100)
+    warehouse, batch = Warehouse(session, str(tmp_path)), {key: -key for key in range(2, 500)}
+    merge(warehouse, {0: 0, 1: 1, 2: 2})
+    with executed_plans() as plans:
+        found = warehouse.current().table("table", keys=pairs(session, batch).select("key"))
+        assert found.collect() == [(2, 2)]
+        merge(warehouse, batch | {1: None})
+    assert not any("HashJoin" in plan or "Bucketed: true" in plan for plan in plans)
+    assert sorted(warehouse.table("table").collect()) == [(0, 0), *batch.items()]
+    assert warehouse.current().document()["tables"]["table"]["buckets"] >= 5
+    with pytest.raises(Exception, match="has a null key"):
+        merge(warehouse, dict.fromkeys([None, *range(2000)], 1))
+
+
 def test_a_new_session_finds_the_buckets_and_partitions_again(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's a folder"))
     with warehouse.release() as release:

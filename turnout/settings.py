@@ -29,7 +29,8 @@ HOT_KEY_ROWS = Limit("spark.turnout.hotKeyRows", 50_000)
 SMALL_FILE_BYTES = Limit("spark.turnout.smallFileBytes", 8 * MEBIBYTE)
 
 # A table that takes merges gets enough buckets for each to hold about this many rows at most.
-BUCKET_ROWS = Limit("spark.turnout.bucketRows", 10_000_000)
+# A task sorts a bucket's rows and hashes as many keys, so they have to fit its memory.
+BUCKET_ROWS = Limit("spark.turnout.bucketRows", 1_000_000)
 
 # Over how many buckets each patient's stored visits are spread. It is fixed when they are stored.
 PATIENT_LANES = Limit("spark.turnout.patientLanes", 16)

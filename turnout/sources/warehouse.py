@@ -7,6 +7,7 @@ table. Readers see the last release, whatever came after.
 A table with a key takes merges. Edits are scattered over all its files, so a merge stores only a
 patch. The table itself is one of Spark's bucketed tables, which lets Spark join it on the key where
 it lies: applying patches and looking up a batch shuffle the patches and the batch, never the table.
+Only a batch too large for the table's buckets is joined by shuffling both, and rewrites the table.
 """
 
 import math
@@ -94,6 +95,8 @@ class Release:
         table = self._entry(name)
         if table.key is None:
             return self._plain(table, table.parts)
+        if keys is not None and _buckets_for(keys) > table.buckets:
+            return self._join_large(name, keys, among=True)
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if keys is None else rows.join(keys.hint("shuffle_hash"), table.key, "semi")
@@ -152,9 +155,12 @@ class Release:
             return
         table = self._taking(name, rows, key)
         checked = F.coalesce(key, F.raise_error(f"a change to {name} has a null {key}"))
-        table.patches |= self._write_patch(
-            name, rows, changed.select(checked.alias(key)), len(table.patches) + 1
-        )
+        changed = changed.select(checked.alias(key))
+        if _buckets_for(changed) > table.buckets:
+            merged = self._join_large(name, changed, among=False).unionByName(rows)
+            self.replace(name, merged, table.partitions, key)
+            return
+        table.patches |= self._write_patch(name, rows, changed, len(table.patches) + 1)
         tolerated = max(
             MAX_PATCH_SHARE * sum(table.parts.values()), settings.SMALL_FILE_BYTES.of(self.spark)
         )
@@ -163,6 +169,17 @@ class Release:
         elif len(table.patches) >= MAX_PIECES:
             table.patches = self._write_patch(name, *self._patches(table), 1)
 
+    def _join_large(self, name: str, keys: DataFrame, among: bool) -> DataFrame:
+        """The rows that are, or are not, ``among`` more keys than the buckets could hash in memory.
+
+        A merge join can spill. It is an outer one, as Spark would move any other into the buckets.
+        """
+        key = self._entry(name).key
+        tasks = max(_buckets_for(keys), settings.shuffle_partitions(self.spark))
+        marks = keys.distinct().withColumn("_found", F.lit(True)).hint("merge")
+        marked = self.table(name).repartition(tasks, key).join(marks, key, "left")
+        return marked.where(F.isnotnull("_found") == among).selectExpr(*self.columns(name))
+
     def _entry(self, name: str) -> _Table:
         if name not in self:
             raise StorageError(f"{self._root.path} holds no table {name}")
