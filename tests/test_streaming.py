@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.samples import at, change, frame, message, payload, write_table
-from tests.support import assert_same_rows, keyed, plan_of, records
+from tests.support import assert_same_rows, executed_plans, keyed, plan_of, records
 from turnout import schemas, settings
 from turnout.dashboards.queries import named_measures
 from turnout.marts import names
@@ -173,3 +173,18 @@ def test_quarantine_keeps_the_last_good_version_in_the_marts(spark, warehouse):
     for name in names.TABLES:
         assert_same_rows(warehouse.table(name), rebuilt[name])
     assert [test.passed for test in warehouse.table(RESULTS).collect()] == [True] * 6
+
+
+def test_a_backlog_after_a_small_batch_is_gated_without_being_hashed(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(settings.BUCKET_ROWS.key, 20)
+    warehouse = Warehouse(session, str(tmp_path))
+    feed = [change(number, number, "2026-01-01", diabetes=number % 2 * 7) for number in range(80)]
+    changes.refresh_tested_marts(warehouse, frame(session, feed[:2], schemas.CHANGES))
+    with executed_plans() as plans:
+        changes.refresh_tested_marts(warehouse, frame(session, feed, schemas.CHANGES))
+    assert not any("HashJoin [change_id" in plan for plan in plans)
+    assert sorted(changes.quarantine_report(warehouse.current()).collect()) == [
+        (number, None, 0, 1, True, False) if number % 2 else (number, number, 0, 0, False, True)
+        for number in range(80)
+    ]

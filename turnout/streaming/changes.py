@@ -75,11 +75,10 @@ def _refresh(
 
 def _set_aside(release: Release, table: str, failing: DataFrame) -> None:
     """Store each failing change once, however often it is delivered."""
-    once = one_per_key(failing, "change_id")
+    once = materialize(one_per_key(failing, "change_id"))
     if table in release:
-        known = release.table(table, keys=failing.select("change_id"))
-        once = once.join(known, "change_id", "left_anti")
-    once = materialize(once)
+        known = release.table(table, keys=once.select("change_id"))
+        once = materialize(once.join(known.hint("merge"), "change_id", "left_anti"))
     if table not in release or not once.isEmpty():
         release.merge(table, once, once.select("change_id"))
 
