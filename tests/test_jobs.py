@@ -17,7 +17,7 @@ from tests.samples import (
     write_table,
 )
 from tests.support import assert_same_rows, defined_result, keyed
-from turnout import schemas
+from turnout import schemas, settings
 from turnout.errors import ReconciliationError, SourceSchemaError, StorageError
 from turnout.marts import layers, names
 from turnout.marts.calendar import Calendar
@@ -132,6 +132,24 @@ def test_maintained_tables_equal_a_rebuild_in_any_batch_order(
         assert_same_rows(published.table(name), rebuilt)
 
 
+def test_patients_who_become_hot_leave_their_bucket_and_stay_exact(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(settings.HOT_KEY_ROWS.key, 2)
+    warehouse, history = Warehouse(session, str(tmp_path)), [appointment(1), appointment(2)]
+    upkeep = Upkeep([names.PATIENT_SUMMARY])
+    maintenance.start_from_extract(warehouse, frame(session, history), upkeep)
+
+    def visits_after(*rows):
+        maintenance.apply_changes(warehouse, changes(session, *rows))
+        return keyed(warehouse.table(names.PATIENT_SUMMARY), "patient_id", "total_appointments")
+
+    crowd = [change(number, number, "2026-01-01", patient_id=7.0) for number in (4, 5, 6)]
+    assert visits_after(change(3, 3, "2026-01-01"), *crowd) == {100: 3, 7: 3}
+    assert visits_after(change(7, 1, "2026-01-02", patient_id=8.0)) == {100: 2, 7: 3, 8: 1}
+    visits = warehouse.table(maintenance.PATIENT_VISITS)
+    assert keyed(visits, "appointment_id", "patient_id") == {1: 8}
+
+
 def test_nights_publish_block_go_stale_and_recover(spark, warehouse, tmp_path, monkeypatch):
     feed = changes(
         spark,

@@ -68,6 +68,26 @@ def test_merges_and_reads_never_shuffle_or_sort_a_stored_table(spark, small_dir,
         assert not any(re.match("Exchange|Sort|Broadcast", step) for step in below_join)
 
 
+def plans_of_a_merge(spark, data_dir: str, folder, derived: list[str]) -> list[str]:
+    """The plans that apply the whole feed to ``derived`` tables of several buckets."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(settings.BUCKET_ROWS.key, 1000)
+    warehouse, raw = Warehouse(session, str(folder)), tables.appointments(session, data_dir)
+    maintenance.start_from_extract(warehouse, raw, maintenance.Upkeep(derived))
+    with executed_plans() as plans:
+        maintenance.apply_changes(warehouse, tables.changes(session, data_dir))
+    return plans
+
+
+def test_moves_are_applied_without_shuffling_stored_visits(spark, small_dir, tmp_path):
+    plans = plans_of_a_merge(spark, small_dir, tmp_path, [names.PATIENT_SUMMARY])
+    (plan,) = (plan for plan in plans if "step#" in plan)
+    paths = steps_above(plan, "turnout_part_")
+    assert paths
+    assert not any(step.startswith("Exchange") for path in paths for step in path)
+
+
 @pytest.mark.parametrize("job", ["build_marts", "incremental_mart_merge"])
 def test_a_filter_on_a_month_reads_only_that_month(spark, small_dir, warehouse, job):
     QUERIES[job](spark, small_dir, warehouse.root.path)

@@ -20,11 +20,14 @@ from turnout.errors import StorageError
 from turnout.marts import names, summaries
 from turnout.marts.calendar import DEFAULT_CALENDAR, Calendar
 from turnout.operators.frames import stack
+from turnout.operators.joins import hot_keys
+from turnout.operators.latest import latest_per_key
 from turnout.plans.versions import VERSIONS, Revision, extract_versions, live_mart
 from turnout.session import concurrently, materialize
-from turnout.sources.warehouse import Release, Warehouse
+from turnout.sources.warehouse import Release, Warehouse, buckets_for
 
 PATIENT_VISITS = "patient_visits"
+HOT_PATIENTS = "hot_patients"
 CLINIC_PATIENTS = "clinic_patients"
 CLINIC_TOTALS = "clinic_totals"
 LEAD_TIME_TOTALS = "lead_time_totals"
@@ -68,7 +71,8 @@ def start_from_extract(
             forget_history(release, upkeep.calendar or calendar_of(release))
             rebuilt = [name for name in names.TABLES if name in release]
             release.withdraw(*rebuilt)
-            release.replace(VERSIONS, extract_versions(raw), key="appointment_id")
+            first, count = extract_versions(raw), raw.count()
+            release.replace(VERSIONS, first, key="appointment_id", clustered=True, at_most=count)
             concurrently(release.spark, *_builds(release, [*rebuilt, *upkeep.tables], upkeep))
 
 
@@ -101,7 +105,7 @@ def apply_revision(release: Release, revision: Revision, upkeep: Upkeep = Upkeep
         _note_calendar(release, upkeep.calendar)
     refreshes = []
     if VERSIONS not in release or not revision.pairs.isEmpty():
-        release.merge(VERSIONS, revision.after(), revision.appointment_ids())
+        release.merge(VERSIONS, revision.after(), revision.appointment_ids(), clustered=True)
         steps = (_DERIVED[name].refresh for name in maintained(release))
         refreshes = [partial(refresh, release, revision) for refresh in steps if refresh]
     concurrently(release.spark, *refreshes, *_builds(release, upkeep.tables, upkeep))
@@ -125,7 +129,9 @@ def calendar_of(release: Release) -> Calendar:
 
 def forget_history(release: Release, calendar: Calendar) -> None:
     """Withdraw the versions and all that depends on them, ahead of a rebuild under a calendar."""
-    release.withdraw(VERSIONS, PATIENT_VISITS, CLINIC_PATIENTS, CLINIC_TOTALS, LEAD_TIME_TOTALS)
+    release.withdraw(
+        VERSIONS, PATIENT_VISITS, HOT_PATIENTS, CLINIC_PATIENTS, CLINIC_TOTALS, LEAD_TIME_TOTALS
+    )
     history_notes(release).clear()
     _note_calendar(release, calendar)
 
@@ -159,13 +165,21 @@ def _refresh_mart(release: Release, revision: Revision) -> None:
 
 def _build_patients(release: Release, mart: DataFrame, upkeep: Upkeep) -> None:
     """Store the patient summary, and each patient's visits where they can be looked up."""
-    history_notes(release)["lanes"] = settings.PATIENT_LANES.of(release.spark)
-    summary = upkeep.trim(summaries.patient_summary(mart).withColumn(REFRESHED, F.lit(False)))
-    concurrently(
-        release.spark,
-        lambda: release.replace(names.PATIENT_SUMMARY, summary, key="patient_id"),
-        lambda: release.replace(PATIENT_VISITS, _visits(release, mart), key="slot"),
-    )
+    count = _store_visits(release, mart)
+    summary = _summarize(release.table(PATIENT_VISITS), mart, release.table(HOT_PATIENTS))
+    rows = upkeep.trim(summary.withColumn(REFRESHED, F.lit(False)))
+    release.replace(names.PATIENT_SUMMARY, rows, key="patient_id", clustered=True, at_most=count)
+
+
+def _store_visits(release: Release, mart: DataFrame) -> int:
+    """Bucket the visits by patient, and return how many the mart has.
+
+    A hot patient, such as a placeholder, would fill a bucket alone, and is only listed instead.
+    """
+    release.replace(HOT_PATIENTS, hot_keys(mart, "patient_id").select("patient_id").dropna())
+    visits, count = _without_hot(release, mart.select(*_VISIT_COLUMNS)), mart.count()
+    release.replace(PATIENT_VISITS, visits, key="patient_id", at_most=count)
+    return count
 
 
 def _refresh_patients(release: Release, revision: Revision) -> None:
@@ -174,35 +188,56 @@ def _refresh_patients(release: Release, revision: Revision) -> None:
     Latest attributes and first and last visits cannot be retracted, so they are recomputed.
     """
     patients = revision.patients()
-    every_lane = F.explode(F.sequence(F.lit(0), F.lit(history_notes(release)["lanes"] - 1)))
-    slots = patients.withColumn("lane", every_lane).select(_slot(F.col("lane")))
-    visits = materialize(
-        release.table(PATIENT_VISITS, keys=slots)
-        .join(revision.appointment_ids(), "appointment_id", "left_anti")
-        .unionByName(_visits(release, live_mart(revision.after(), calendar_of(release))))
-    )
-    touched = revision.moves().select(_slot(_lane(release))).distinct()
-    rewritten = _as_stored(release, PATIENT_VISITS, visits.join(touched, "slot", "left_semi"))
-    recomputed = summaries.patient_summary(visits).withColumn(REFRESHED, F.lit(True))
-    summary = _as_stored(release, names.PATIENT_SUMMARY, recomputed)
-    concurrently(
-        release.spark,
-        lambda: release.merge(PATIENT_VISITS, rewritten, touched),
-        lambda: release.merge(names.PATIENT_SUMMARY, summary, patients),
-    )
-
-
-def _lane(release: Release) -> Column:
-    return F.pmod(F.hash("appointment_id"), F.lit(history_notes(release)["lanes"]))
-
-
-def _slot(lane: Column) -> Column:
-    """A patient's visits are spread over lanes, so that a placeholder fills no bucket alone."""
-    return F.struct("patient_id", lane.alias("lane")).alias("slot")
-
-
-def _visits(release: Release, mart: DataFrame) -> DataFrame:
-    return mart.select(_slot(_lane(release)), *_VISIT_COLUMNS)
+    mart = live_mart(release.table(VERSIONS), calendar_of(release))
+    if HOT_PATIENTS in release:
+        _list_hot_patients(release, revision)
+        _refresh_visits(release, revision)
+    else:
+        # Earlier versions stored the visits under another key.
+        _store_visits(release, mart)
+    hot = patients.join(F.broadcast(release.table(HOT_PATIENTS)), "patient_id", "left_semi")
+    recomputed = _summarize(release.table(PATIENT_VISITS, keys=patients), mart, hot)
+    rows = _as_stored(release, names.PATIENT_SUMMARY, recomputed.withColumn(REFRESHED, F.lit(True)))
+    release.merge(names.PATIENT_SUMMARY, rows, patients, clustered=True)
+
+
+def _list_hot_patients(release: Release, revision: Revision) -> None:
+    """Add the patients who are hot within this batch, or have become so over the earlier ones."""
+    limit, listed = settings.HOT_KEY_ROWS.of(release.spark), release.table(HOT_PATIENTS)
+    sudden = revision.moves_per_patient.where(F.col("count") > limit)
+    affected = release.table(names.PATIENT_SUMMARY, keys=revision.patients())
+    gradual = affected.where(F.col("total_appointments") > limit)
+    hot = stack(rows.select("patient_id") for rows in (listed, sudden, gradual))
+    release.replace(HOT_PATIENTS, hot.distinct())
+
+
+def _refresh_visits(release: Release, revision: Revision) -> None:
+    """Send the visits that leave or join a patient to that patient's bucket, and apply them."""
+    patients = revision.patients()
+    joining = live_mart(revision.after(), calendar_of(release)).select(*_VISIT_COLUMNS)
+    leaving = revision.moves(["before"])
+    steps = [leaving.withColumn("step", F.lit(1)), joining.withColumn("step", F.lit(2))]
+    moved = _without_hot(release, stack(steps))
+    bucketed = _without_hot(release, patients)
+    stored = release.table(PATIENT_VISITS, keys=bucketed).withColumn("step", F.lit(0))
+    tasks = max(release.buckets(PATIENT_VISITS), buckets_for(release.spark, joining.count()))
+    together = stack([moved.repartition(tasks, "patient_id"), stored])
+    visits = latest_per_key(together, ["patient_id", "appointment_id"], ["step"]).where("step != 1")
+    rows = _as_stored(release, PATIENT_VISITS, visits)
+    release.merge(PATIENT_VISITS, rows, patients, clustered=True)
+
+
+def _without_hot(release: Release, rows: DataFrame) -> DataFrame:
+    known = rows.where("patient_id IS NOT NULL")
+    return known.join(F.broadcast(release.table(HOT_PATIENTS)), "patient_id", "left_anti")
+
+
+def _summarize(visits: DataFrame, mart: DataFrame, hot: DataFrame) -> DataFrame:
+    """Summarize stored visits within their buckets, and the ``hot`` patients from the mart."""
+    parts = [visits]
+    if not hot.isEmpty():
+        parts.append(mart.join(F.broadcast(hot), "patient_id", "left_semi"))
+    return stack(map(summaries.patient_summary, parts))
 
 
 def _build_clinics(release: Release, mart: DataFrame, _: Upkeep) -> None:

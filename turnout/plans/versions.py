@@ -5,8 +5,9 @@ A version is the 14 source columns, uncleaned, with ``updated_at``, ``change_id`
 that arrives late from bringing an appointment back.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ class Revision:
     """What a batch of changes does to the stored versions.
 
     ``pairs`` has a row for each appointment that gets a new version: the struct ``after``, and the
-    struct ``before`` that it replaces, if any.
+    struct ``before`` that it replaces, if any. The rows lie as shuffled by ``appointment_id``.
     """
 
     pairs: DataFrame
@@ -67,14 +68,16 @@ class Revision:
         Of the stored source columns, only those in ``recall`` are read; the others are null in
         ``before``. With none to recall the extract's rows are skipped, since they always lose.
         """
-        newest = materialize(_packed(current_versions(changes), "after"))
+        newest = _packed(current_versions(changes), "after")
         if VERSIONS not in release:
             nothing = F.lit(None).cast(newest.schema["after"].dataType)
-            return cls(newest.withColumn("before", nothing))
-        stored = release.table(VERSIONS, keys=newest.select("appointment_id"))
+            return cls(materialize(newest).withColumn("before", nothing))
+        changed = materialize(changes.select("appointment_id").distinct())
+        stored = release.table(VERSIONS, keys=changed)
         if not recall:
             stored = stored.where("updated_at IS NOT NULL")
-        compared = newest.join(_packed(_only(stored, recall), "before"), "appointment_id", "left")
+        before = _packed(_only(stored, recall), "before")
+        compared = newest.join(before.hint("merge"), "appointment_id", "left")
         return cls(materialize(compared.where(_order("after") > _order("before"))))
 
     def after(self) -> DataFrame:
@@ -85,15 +88,20 @@ class Revision:
         """The appointments that get a new version."""
         return self.pairs.select("appointment_id")
 
-    def moves(self) -> DataFrame:
+    def moves(self, sides: Sequence[str] = ("before", "after")) -> DataFrame:
         """Each ``appointment_id`` with the repaired ``patient_id`` that it leaves or joins."""
-        both = F.explode(F.array("before.patient_id", "after.patient_id")).alias("number")
+        both = F.explode(F.array(*(f"{side}.patient_id" for side in sides))).alias("number")
         repaired = repaired_id(F.col("number")).alias("patient_id")
         return self.pairs.select("appointment_id", both).select("appointment_id", repaired).dropna()
 
+    @cached_property
+    def moves_per_patient(self) -> DataFrame:
+        """Each affected ``patient_id`` with the ``count`` of its moves."""
+        return materialize(self.moves().groupBy("patient_id").count())
+
     def patients(self) -> DataFrame:
         """The distinct patients whom an appointment leaves or joins."""
-        return self.moves().select("patient_id").distinct()
+        return self.moves_per_patient.select("patient_id")
 
     def signed_mart_rows(self, calendar: Calendar) -> DataFrame:
         """The mart rows that appear, with ``sign`` 1, and that disappear, with ``sign`` -1."""

@@ -32,9 +32,6 @@ SMALL_FILE_BYTES = Limit("spark.turnout.smallFileBytes", 8 * MEBIBYTE)
 # A task sorts a bucket's rows and hashes as many keys, so they have to fit its memory.
 BUCKET_ROWS = Limit("spark.turnout.bucketRows", 1_000_000)
 
-# Over how many buckets each patient's stored visits are spread. It is fixed when they are stored.
-PATIENT_LANES = Limit("spark.turnout.patientLanes", 16)
-
 # A streaming batch takes in files up to this many bytes, however many are waiting.
 BATCH_BYTES = Limit("spark.turnout.batchBytes", 4096 * MEBIBYTE)
 

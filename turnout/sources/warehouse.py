@@ -5,8 +5,8 @@ folder, and a job ends by publishing a release: one small document that names th
 table. Readers see the last release, whatever came after.
 
 A table with a key takes merges. Edits are scattered over all its files, so a merge stores only a
-patch. The table itself is one of Spark's bucketed tables, which lets Spark join it on the key where
-it lies: applying patches and looking up a batch shuffle the patches and the batch, never the table.
+patch. Table and patches are Spark's bucketed tables, which lets Spark join them on the key where
+they lie: looking up a batch shuffles the batch's keys, and applying patches shuffles nothing.
 Only a batch too large for the table's buckets is joined by shuffling both, and rewrites the table.
 """
 
@@ -39,6 +39,9 @@ MAX_PATCH_SHARE = 0.2
 _MAX_BUCKETS = 100_000
 _MIN_BUCKET_ROWS = 100_000
 
+# With fewer rows than this per task, a shuffle costs less than the small files that it saves.
+_MIN_TASK_ROWS = 20_000
+
 # Folders are named like partitions, so that Spark can read several of them as one table.
 _PART = "stored_part"
 
@@ -49,7 +52,10 @@ Sizes = dict[str, int]
 
 @dataclass
 class _Table:
-    """A table's layout, with its folders and those of its patches, each with its size in bytes."""
+    """A table's layout, with its folders and those of its patches, each with its size in bytes.
+
+    Tables stored by earlier versions may have patches that are not bucketed.
+    """
 
     schema: dict
     partitions: list[str]
@@ -57,6 +63,7 @@ class _Table:
     buckets: int = 0
     parts: Sizes = field(default_factory=dict)
     patches: Sizes = field(default_factory=dict)
+    bucketed_patches: bool = False
 
     def struct(self) -> StructType:
         return StructType.fromJson(self.schema).toNullable()
@@ -90,12 +97,16 @@ class Release:
         """The columns of a stored table."""
         return self._entry(name).struct().names
 
+    def buckets(self, name: str) -> int:
+        """The number of buckets of a stored table with a key."""
+        return self._entry(name).buckets
+
     def table(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """A stored table, or only those of its rows whose key is among ``keys``."""
         table = self._entry(name)
         if table.key is None:
             return self._plain(table, table.parts)
-        if keys is not None and _buckets_for(keys) > table.buckets:
+        if keys is not None and buckets_for(self.spark, keys.count()) > table.buckets:
             return self._join_large(name, keys, among=True)
 
         def wanted(rows: DataFrame) -> DataFrame:
@@ -109,15 +120,31 @@ class Release:
         return rows.selectExpr(*self.columns(name))
 
     def replace(
-        self, name: str, rows: DataFrame, partitions: Sequence[str] = (), key: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        partitions: Sequence[str] = (),
+        key: str | None = None,
+        clustered: bool = False,
+        at_most: int | None = None,
     ) -> None:
-        """Make ``rows`` the whole table. Only with a ``key`` can it take merges later."""
+        """Make ``rows`` the whole table. Only with a ``key`` can it take merges later.
+
+        Rows are ``clustered`` if they come from a shuffle or a stored table by that key, and then
+        need no further shuffle. Knowing that there are ``at_most`` so many saves counting them.
+        Both affect only the number of files.
+        """
         table = _Table(rows.schema.jsonValue(), list(partitions), key)
         if key is None:
             table.parts = self._write(name, rows, partitions)
         else:
-            table.buckets = _buckets_for(rows)
-            table.parts = self._write_bucketed(name, rows, table)
+            count = rows.count() if at_most is None else at_most
+            table.buckets, table.bucketed_patches = buckets_for(self.spark, count), True
+            tasks = settings.shuffle_partitions(self.spark)
+            small_files = table.buckets < tasks and count < tasks * _MIN_TASK_ROWS
+            if small_files or not clustered:
+                rows = rows.repartition(table.buckets, key)
+            table.parts = self._write_bucketed(name, rows, table, partitions)
         self._tables[name] = table
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -143,29 +170,36 @@ class Release:
             table.parts = large | self._write(name, combined, table.partitions)
 
     def merge(
-        self, name: str, rows: DataFrame, changed: DataFrame, partitions: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        changed: DataFrame,
+        partitions: Sequence[str] = (),
+        clustered: bool = False,
     ) -> None:
         """Replace all rows whose key is in the one column of ``changed`` by ``rows``.
 
         A key may have any number of rows, but must not be null. The table is created if need be.
+        If ``rows`` and ``changed`` are both ``clustered``, as for :meth:`replace`, neither moves.
         """
         (key,) = changed.columns
         if name not in self:
-            self.replace(name, rows, partitions, key)
+            self.replace(name, rows, partitions, key, clustered)
             return
         table = self._taking(name, rows, key)
         checked = F.coalesce(key, F.raise_error(f"a change to {name} has a null {key}"))
         changed = changed.select(checked.alias(key))
-        if _buckets_for(changed) > table.buckets:
+        if buckets_for(self.spark, changed.count()) > table.buckets:
             merged = self._join_large(name, changed, among=False).unionByName(rows)
             self.replace(name, merged, table.partitions, key)
             return
-        table.patches |= self._write_patch(name, rows, changed, len(table.patches) + 1)
+        table.patches |= self._write_patch(name, rows, changed, len(table.patches) + 1, clustered)
         tolerated = max(
             MAX_PATCH_SHARE * sum(table.parts.values()), settings.SMALL_FILE_BYTES.of(self.spark)
         )
         if sum(table.patches.values()) > tolerated:
-            self.replace(name, self.table(name), table.partitions, key)
+            in_place = _match_shuffles(self.spark, table.buckets)
+            self.replace(name, self.table(name), table.partitions, key, clustered=in_place)
         elif len(table.patches) >= MAX_PIECES:
             table.patches = self._write_patch(name, *self._patches(table), 1)
 
@@ -175,7 +209,7 @@ class Release:
         A merge join can spill. It is an outer one, as Spark would move any other into the buckets.
         """
         key = self._entry(name).key
-        tasks = max(_buckets_for(keys), settings.shuffle_partitions(self.spark))
+        tasks = max(buckets_for(self.spark, keys.count()), settings.shuffle_partitions(self.spark))
         marks = keys.distinct().withColumn("_found", F.lit(True)).hint("merge")
         marked = self.table(name).repartition(tasks, key).join(marks, key, "left")
         return marked.where(F.isnotnull("_found") == among).selectExpr(*self.columns(name))
@@ -203,16 +237,28 @@ class Release:
         balanced.write.partitionBy(*partitions).parquet(folder.path)
         return {part: folder.total_size()}
 
-    def _write_bucketed(self, name: str, rows: DataFrame, table: _Table) -> Sizes:
+    def _write_bucketed(
+        self, name: str, rows: DataFrame, table: _Table, partitions: Sequence[str] = ()
+    ) -> Sizes:
         folder = self._root / (part := _new_part(name))
-        writer = rows.repartition(table.buckets, table.key).write.partitionBy(*table.partitions)
-        writer = writer.bucketBy(table.buckets, table.key).sortBy(table.key)
-        writer.saveAsTable(_catalog_name(folder), "parquet", path=folder.qualified)
+        writer = rows.write.partitionBy(*partitions).bucketBy(table.buckets, table.key)
+        writer.sortBy(table.key).saveAsTable(
+            _catalog_name(folder), "parquet", path=folder.qualified, compression="zstd"
+        )
         return {part: folder.total_size()}
 
-    def _write_patch(self, name: str, rows: DataFrame, changed: DataFrame, number: int) -> Sizes:
+    def _write_patch(
+        self, name: str, rows: DataFrame, changed: DataFrame, number: int, clustered: bool = False
+    ) -> Sizes:
+        table = self._entry(name)
         added = rows.withColumn("_added", F.lit(number))
-        return self._write(name, stack([added, changed.withColumn("_changed", F.lit(number))]))
+        both = stack([added, changed.withColumn("_changed", F.lit(number))])
+        if not (clustered and _match_shuffles(self.spark, table.buckets)):
+            both = both.repartition(table.buckets, table.key)
+        (part,) = written = self._write_bucketed(name, both, table)
+        # The catalog entry was needed only to write buckets. It is external, so its files stay.
+        self.spark.sql(f"DROP TABLE {_catalog_name(self._root / part)}")
+        return written
 
     def _plain(self, table: _Table, parts: Iterable[str]) -> DataFrame:
         if not table.partitions:
@@ -223,30 +269,51 @@ class Release:
         return rows.selectExpr(*table.struct().names)
 
     def _bucketed(self, table: _Table) -> DataFrame:
-        """Spark learns of buckets from its catalog, so a new session has to declare them first."""
         (part,) = table.parts
         name = _catalog_name(folder := self._root / part)
-        partitioned = f"PARTITIONED BY ({', '.join(table.partitions)})" if table.partitions else ""
-        location = folder.qualified.replace("\\", "\\\\").replace("'", "\\'")
         with _catalog_lock:
             if not self.spark.catalog.tableExists(name):
-                self.spark.sql(
-                    f"CREATE TABLE {name} ({table.struct().toDDL()}) USING parquet {partitioned} "
-                    f"CLUSTERED BY ({table.key}) INTO {table.buckets} BUCKETS LOCATION '{location}'"
-                )
-                if partitioned:
+                self._declare(name, folder, table, table.struct(), table.partitions)
+                if table.partitions:
                     self.spark.catalog.recoverPartitions(name)
         return self.spark.table(name)
 
+    def _declare(
+        self, name: str, folder: Location, table: _Table, schema: StructType, partitions: list[str]
+    ) -> None:
+        """Spark learns of buckets from its catalog, so a new session has to declare them first."""
+        partitioned = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+        location = folder.qualified.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioned} "
+            f"CLUSTERED BY ({table.key}) INTO {table.buckets} BUCKETS LOCATION '{location}'"
+        )
+
+    def _patch_rows(self, table: _Table) -> DataFrame:
+        """All patches of a table, read as the partitions of one bucketed table."""
+        schema = table.struct().add("_added", "integer").add("_changed", "integer")
+        if not table.bucketed_patches:
+            return self.spark.read.schema(schema).parquet(*self._paths(table.patches))
+        (part,) = table.parts
+        name = f"{_catalog_name(self._root / part)}_patches"
+        labels = [patch.rpartition("=")[2] for patch in table.patches]
+        partitions = " ".join(f"PARTITION ({_PART} = '{label}')" for label in labels)
+        with _catalog_lock:
+            if not self.spark.catalog.tableExists(name):
+                folder = self._root / part.rpartition("/")[0]
+                self._declare(name, folder, table, schema.add(_PART, "string"), [_PART])
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+        return self.spark.table(name).where(F.col(_PART).isin(labels)).drop(_PART)
+
     def _patches(self, table: _Table) -> tuple[DataFrame, DataFrame]:
         """The rows that patches add and no later one replaces, and the keys that they change."""
-        schema = table.struct().add("_added", "integer").add("_changed", "integer")
-        both = self.spark.read.schema(schema).parquet(*self._paths(table.patches))
+        both = self._patch_rows(table)
         added = both.where("_added > 0").drop("_changed")
         changed = both.where("_changed > 0").select(table.key, "_changed")
         if len(table.patches) > 1:
             replaced = F.expr(f"{table.key} = _key AND _changed > _added")
-            added = added.join(changed.toDF("_key", "_changed"), replaced, "anti")
+            later = changed.toDF("_key", "_changed").hint("shuffle_hash")
+            added = added.join(later, replaced, "anti")
         return added.drop("_added"), changed.drop("_changed")
 
 
@@ -258,11 +325,20 @@ def _catalog_name(folder: Location) -> str:
     return f"turnout_part_{uuid.uuid5(uuid.NAMESPACE_URL, folder.uri).hex}"
 
 
-def _buckets_for(rows: DataFrame) -> int:
+def buckets_for(spark: SparkSession, count: int) -> int:
     """Enough buckets to keep each one small, and all cores busy if there are rows enough."""
-    spark, count = rows.sparkSession, rows.count()
     for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(count / _MIN_BUCKET_ROWS))
-    return min(max(1, for_cores, math.ceil(count / settings.BUCKET_ROWS.of(spark))), _MAX_BUCKETS)
+    needed = max(1, for_cores, math.ceil(count / settings.BUCKET_ROWS.of(spark)))
+    tasks = settings.shuffle_partitions(spark)
+    if needed > tasks:
+        return min(tasks * 2 ** math.ceil(math.log2(needed / tasks)), _MAX_BUCKETS)
+    return next(buckets for buckets in range(needed, tasks + 1) if _match_shuffles(spark, buckets))
+
+
+def _match_shuffles(spark: SparkSession, buckets: int) -> bool:
+    """Whether a shuffle by the key gives each task whole buckets, or a share of only one."""
+    tasks = settings.shuffle_partitions(spark)
+    return tasks % buckets == 0 or buckets % tasks == 0
 
 
 class Warehouse:
