@@ -88,6 +88,16 @@ def test_moves_are_applied_without_shuffling_stored_visits(spark, small_dir, tmp
     assert not any(step.startswith("Exchange") for path in paths for step in path)
 
 
+def test_mart_and_clinic_patches_reach_their_buckets_without_a_shuffle(spark, small_dir, tmp_path):
+    plans = plans_of_a_merge(spark, small_dir, tmp_path, [names.MART, names.CLINIC_SUMMARY])
+    patches = [plan for plan in plans if "has a null" in plan and "AS _added" in plan]
+    assert len(patches) == 3
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    stored = map(Warehouse(session, str(tmp_path)).table, [names.MART, maintenance.CLINIC_PATIENTS])
+    assert not any("Exchange" in plan for plan in [*patches, *map(plan_of, stored)])
+
+
 @pytest.mark.parametrize("job", ["build_marts", "incremental_mart_merge"])
 def test_a_filter_on_a_month_reads_only_that_month(spark, small_dir, warehouse, job):
     QUERIES[job](spark, small_dir, warehouse.root.path)

@@ -154,13 +154,14 @@ def _build_spine(release: Release, *_: object) -> None:
 
 
 def _build_mart(release: Release, mart: DataFrame, upkeep: Upkeep) -> None:
-    release.replace(names.MART, upkeep.trim(mart), names.MART_PARTITIONS, key="appointment_id")
+    rows = upkeep.trim(mart)
+    release.replace(names.MART, rows, names.MART_PARTITIONS, key="appointment_id", clustered=True)
 
 
 def _refresh_mart(release: Release, revision: Revision) -> None:
     """Insert, update and remove mart rows. A cancelled or invalid version removes its row."""
-    rows = live_mart(revision.after(), calendar_of(release))
-    release.merge(names.MART, _as_stored(release, names.MART, rows), revision.appointment_ids())
+    rows = _as_stored(release, names.MART, live_mart(revision.after(), calendar_of(release)))
+    release.merge(names.MART, rows, revision.appointment_ids(), clustered=True)
 
 
 def _build_patients(release: Release, mart: DataFrame, upkeep: Upkeep) -> None:
@@ -242,11 +243,12 @@ def _summarize(visits: DataFrame, mart: DataFrame, hot: DataFrame) -> DataFrame:
 
 def _build_clinics(release: Release, mart: DataFrame, _: Upkeep) -> None:
     """Store the clinic summary and the counts from which it is maintained."""
-    per_patient = materialize(mart.groupBy("clinic_name", "patient_id").agg(*summaries.totals()))
-    bookings = _bookings(per_patient, "appointments")
+    pairs = materialize(mart.groupBy(_pair()).agg(*summaries.totals()))
+    bookings = _bookings(pairs, "appointments")
+    per_patient = pairs.select("pair.*", *summaries.TOTALS)
     concurrently(
         release.spark,
-        lambda: release.replace(CLINIC_PATIENTS, bookings, key="pair"),
+        lambda: release.replace(CLINIC_PATIENTS, bookings, key="pair", clustered=True),
         lambda: _add_to_clinics(release, summaries.roll_up_clinics(per_patient)),
     )
 
@@ -257,18 +259,20 @@ def _refresh_clinics(release: Release, revision: Revision) -> None:
     Distinct patients do not add up, so each patient's bookings per clinic are stored. A clinic
     gains a patient when that count leaves zero, and loses one when it returns there.
     """
-    pair = ("clinic_name", "patient_id")
     signed = revision.signed_mart_rows(calendar_of(release))
-    deltas = signed.groupBy(*pair).agg(*summaries.totals("sign"))
-    stored = release.table(CLINIC_PATIENTS, keys=signed.select(_pair()))
-    pairs = materialize(_add_up([deltas, stored.select("pair.*", "bookings")], pair))
+    deltas = materialize(signed.groupBy(_pair()).agg(*summaries.totals("sign")))
+    # Most edits leave a booking with its patient and clinic, and so change no stored count.
+    moved = deltas.where("pair.patient_id IS NOT NULL AND appointments != 0")
+    stored = release.table(CLINIC_PATIENTS, keys=moved.select("pair"))
+    pairs = materialize(_add_up([moved.select("pair", "appointments"), stored], ["pair"]))
     before, after = F.col("bookings"), F.col("bookings") + F.col("appointments")
-    gained = F.when(F.isnotnull("patient_id"), (after > 0).cast("int") - (before > 0).cast("int"))
+    gained = (after > 0).cast("int") - (before > 0).cast("int")
     bookings = _bookings(pairs, "bookings + appointments")
-    clinic_deltas = pairs.select("clinic_name", gained.alias("patients"), *summaries.TOTALS)
+    patients = pairs.select("pair.clinic_name", gained.alias("patients"))
+    clinic_deltas = stack([patients, deltas.select("pair.clinic_name", *summaries.TOTALS)])
     concurrently(
         release.spark,
-        lambda: release.merge(CLINIC_PATIENTS, bookings, pairs.select(_pair())),
+        lambda: release.merge(CLINIC_PATIENTS, bookings, pairs.select("pair"), clustered=True),
         lambda: _add_to_clinics(release, clinic_deltas),
     )
 
@@ -303,7 +307,7 @@ def _pair() -> Column:
 
 
 def _bookings(pairs: DataFrame, count: str) -> DataFrame:
-    counted = pairs.select(_pair(), F.expr(count).alias("bookings"))
+    counted = pairs.select("pair", F.expr(count).alias("bookings"))
     return counted.where("pair.patient_id IS NOT NULL AND bookings > 0")
 
 
