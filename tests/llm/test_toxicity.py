@@ -1,5 +1,6 @@
 """The toxicity model, by its arithmetic and its held-out accuracy. The insults are made up."""
 
+import tracemalloc
 import zlib
 from itertools import combinations, product
 
@@ -135,3 +136,21 @@ def test_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults(spark, data_ro
     flagged = np.array(scores(spark, model, map(texts.get, unseen))) >= 0.7
     toxic = np.array([truth[doc_id] == 1 for doc_id in unseen])
     assert flagged[toxic].mean() > 0.85 and toxic[flagged].mean() > 0.97
+
+
+@pytest.mark.parametrize("toxic_remarks", [(0, 1), (0, 2)], ids=["pairs", "single words"])
+def test_the_calling_process_holds_the_model_only_once(spark, toxic_remarks):
+    # The remarks are made up for the test.
+    remarks = ["grubnose Martians", "slimetoe Venusians", "grubnose Venusians", "slimetoe Martians"]
+    texts = [(number, f"{prose(number, 40)} {remarks[number % 4]}") for number in range(400)]
+    given = documents(spark, texts)
+    marks = labels(spark, [(number, int(number % 4 in toxic_remarks)) for number in range(400)])
+    tracemalloc.start()
+    try:
+        model = train_toxicity(given, marks)
+        found = scores(spark, model, [f"{prose(5000, 40)} {remark}" for remark in remarks])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [score >= 0.7 for score in found] == [number in toxic_remarks for number in range(4)]
+    assert peak < 1.75 * (model.machine.weights.nbytes + model.machine.factors.nbytes)

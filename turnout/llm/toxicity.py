@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,7 @@ THRESHOLD = 0.7
 _HASH_BITS = 20
 _COLUMNS = 1 << _HASH_BITS
 _BLOCK_COLUMNS = 1 << 12
+_FETCHED_PARTS = 16
 _STEM_BYTES = (4, 5, 6)
 
 # Values are scaled by the distinct words of a text, plus a few, against those of a usual text.
@@ -66,11 +68,14 @@ class ToxicityModel:
 
         It depends on the text alone. Null and empty texts score like any text without words.
         """
+        # Broadcast arrays are written straight to a file. Inside the function they would be copied.
+        parameters = self.machine.bias, self.machine.weights, self.machine.factors
+        shared = SparkContext.getOrCreate().broadcast(parameters)
 
         def predict(texts: pa.Array) -> pa.Array:
-            scores = np.zeros(len(texts))
+            machine, scores = FactorizationMachine(*shared.value), np.zeros(len(texts))
             for start, stop in spans(text_weights(texts), CHUNK_BYTES):
-                scores[start:stop] = self.machine.predict(_features(texts[start:stop]))
+                scores[start:stop] = machine.predict(_features(texts[start:stop]))
             release_memory()
             return pa.array(scores)
 
@@ -112,7 +117,7 @@ def train_toxicity(
     shares = max(1, min(math.ceil(counts.sum() / max_entries), texts // _LEAST_TEXTS))
     lot = F.xxhash64(F.lit(training.seed), "text")
     dealt = examples.withColumns({"lot": lot, "share": F.pmod(lot, shares).cast("int")})
-    factors = _telling_pairs(dealt.where(F.col("share") == 0).toArrow(), spreads, training)
+    factors = _telling_pairs(dealt.where(F.col("share") == 0), spreads, training)
     if factors is not None:
         training = _widened(training)
     return ToxicityModel(_averaged(dealt, shares, spreads, training, factors))
@@ -166,21 +171,32 @@ def _pieces(columns: np.ndarray, lines: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows)
 
 
-def _summed(pieces: DataFrame, columns: int, width: int) -> np.ndarray:
-    """The sum of each column's lines. Tasks add them up, so only one table is ever fetched."""
+def _unpacked(block: int, places: bytes, lines: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of a piece and their lines."""
+    columns = block * _BLOCK_COLUMNS + np.frombuffer(places, np.int16).astype(np.int64)
+    return columns, np.frombuffer(lines, np.float32).reshape(len(columns), -1)
+
+
+def _summed(pieces: DataFrame, width: int) -> DataFrame:
+    """One piece per block, with the sum of each column's lines unless that is all zeros."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((_BLOCK_COLUMNS, width))
         for piece in (piece for batch in batches for piece in batch.to_pylist()):
             lines = np.frombuffer(piece["lines"], np.float32).reshape(-1, width)
             sums[np.frombuffer(piece["places"], np.int16)] += lines
-        yield from _pieces(piece["block"] * _BLOCK_COLUMNS + np.arange(_BLOCK_COLUMNS), sums)
+        used = np.flatnonzero(sums.any(axis=1))
+        yield from _pieces(piece["block"] * _BLOCK_COLUMNS + used, sums[used])
+
+    return pieces.groupBy("block").applyInArrow(add, _PIECE_SCHEMA)
 
-    table = np.zeros((math.ceil(columns / _BLOCK_COLUMNS), _BLOCK_COLUMNS * width), np.float32)
-    added = pieces.groupBy("block").applyInArrow(add, _PIECE_SCHEMA).toArrow()
-    for block, lines in zip(added["block"].to_pylist(), added["lines"], strict=True):
-        table[block] = np.frombuffer(lines.as_py(), np.float32)
-    return table.reshape(-1, width)[:columns]
+
+def _fetched(pieces: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The columns and lines of every piece, with only a small part of them in memory at a time.
+
+    The shuffle lets all pieces be computed side by side, though the parts are fetched in turn.
+    """
+    return (_unpacked(*piece) for piece in pieces.repartition(_FETCHED_PARTS).toLocalIterator())
 
 
 def _term_counts(examples: DataFrame) -> np.ndarray:
@@ -201,18 +217,27 @@ def _term_counts(examples: DataFrame) -> np.ndarray:
         yield from _pieces(used, counts[:, used].T)
 
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    return _summed(examples.coalesce(cores).mapInArrow(count, _PIECE_SCHEMA), _COLUMNS, 2)
+    pieces = examples.coalesce(cores).mapInArrow(count, _PIECE_SCHEMA)
+    totals = np.zeros((_COLUMNS, 2), np.float32)
+    for columns, sums in _fetched(_summed(pieces, 2)):
+        totals[columns] = sums
+    return totals
 
 
 def _spreads(counts: np.ndarray) -> np.ndarray:
     """The further and more surely a column leans to one side, the larger a weight it may take."""
-    sides = counts.T.astype(np.float64, order="C")
-    shares = (sides.sum(axis=1, keepdims=True) + 1) / (sides.sum() + 2)
-    expected = np.maximum(sides.sum(axis=0), 1) * shares
-    evidence = 2 * (sides * np.log(np.maximum(sides, 1) / expected)).sum(axis=0)
-    toxic, clean = 1 + sides / shares
-    trust = evidence**2 / (evidence**2 + _HALF_TRUSTED**2)
-    return (_LEAST_SPREAD + trust * np.log(toxic / clean) ** 2 / 3).astype(np.float32)
+    totals = counts.sum(axis=0, dtype=np.float64)[:, None]
+    shares = (totals + 1) / (totals.sum() + 2)
+
+    def of_block(block: np.ndarray) -> np.ndarray:
+        sides = block.T.astype(np.float64, order="C")
+        expected = np.maximum(sides.sum(axis=0), 1) * shares
+        evidence = 2 * (sides * np.log(np.maximum(sides, 1) / expected)).sum(axis=0)
+        toxic, clean = 1 + sides / shares
+        trust = evidence**2 / (evidence**2 + _HALF_TRUSTED**2)
+        return (_LEAST_SPREAD + trust * np.log(toxic / clean) ** 2 / 3).astype(np.float32)
+
+    return np.concatenate([*map(of_block, np.split(counts, _COLUMNS // _BLOCK_COLUMNS))])
 
 
 def _labelled_rows(share: pa.Table) -> tuple[SparseRows, np.ndarray]:
@@ -231,23 +256,32 @@ def _widened(training: Training) -> Training:
     return replace(training, factor_spread=max(training.factor_spread, _WIDE_FACTOR_SPREAD))
 
 
-def _telling_pairs(share: pa.Table, spreads: np.ndarray, training: Training) -> np.ndarray | None:
+def _telling_pairs(share: DataFrame, spreads: np.ndarray, training: Training) -> Broadcast | None:
     """Factors under a wide prior, if they beat weights alone on a fifth of a share that is unseen.
 
     Where they do not, so much room would only let chance pairs learn the texts by heart.
     """
-    rows, toxic = _labelled_rows(share)
-    unseen, seen = np.split(np.arange(len(rows)), [len(rows) // 5])
 
-    def loss(machine: FactorizationMachine) -> float:
-        chances = np.abs(~toxic[unseen] - machine.predict(rows.take(unseen)))
-        return -np.log(np.maximum(chances, 1e-9)).sum()
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, toxic = _labelled_rows(pa.Table.from_batches(batches))
+        unseen, seen = np.split(np.arange(len(rows)), [len(rows) // 5])
+
+        def loss(machine: FactorizationMachine) -> float:
+            chances = np.abs(~toxic[unseen] - machine.predict(rows.take(unseen)))
+            return -np.log(np.maximum(chances, 1e-9)).sum()
 
-    additive, paired = (
-        FactorizationMachine.fit(rows.take(seen), toxic[seen], spreads, trial)
-        for trial in (replace(training, rank=0), _widened(training))
-    )
-    return paired.factors if loss(paired) < loss(additive) else None
+        additive, paired = (
+            FactorizationMachine.fit(rows.take(seen), toxic[seen], spreads, trial)
+            for trial in (replace(training, rank=0), _widened(training))
+        )
+        if loss(paired) < loss(additive):
+            used = np.flatnonzero(paired.factors.any(axis=0))
+            yield from _pieces(used, paired.factors[:, used].T)
+
+    factors = np.zeros((training.rank, _COLUMNS), np.float32)
+    for columns, lines in _fetched(share.groupBy("share").applyInArrow(compare, _PIECE_SCHEMA)):
+        factors[:, columns] = lines.T
+    return share.sparkSession.sparkContext.broadcast(factors) if factors.any() else None
 
 
 def _averaged(
@@ -255,7 +289,7 @@ def _averaged(
     shares: int,
     spreads: np.ndarray,
     training: Training,
-    first_factors: np.ndarray | None,
+    first_factors: Broadcast | None,
 ) -> FactorizationMachine:
     """The mean of the shares' machines, each column weighted by the texts that have it.
 
@@ -264,7 +298,8 @@ def _averaged(
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, toxic = _labelled_rows(pa.Table.from_batches(batches))
-        machine = FactorizationMachine.fit(rows, toxic, spreads, training, first_factors)
+        start = None if first_factors is None else first_factors.value
+        machine = FactorizationMachine.fit(rows, toxic, spreads, training, start)
         used, uses = np.unique(rows.columns, return_counts=True)
         # The bias travels as the weight of one further column, which every text has.
         lines = np.zeros((len(used) + 1, 2 + training.rank), np.float32)
@@ -273,7 +308,12 @@ def _averaged(
         yield from _pieces(np.append(used, _COLUMNS), lines * np.append(uses, len(rows))[:, None])
 
     by_share = dealt.repartitionById(shares, "share").groupBy("share")
-    sums = _summed(by_share.applyInArrow(fit, _PIECE_SCHEMA), _COLUMNS + 1, 2 + training.rank)
-    means = sums[:, 1:]
-    means /= np.maximum(sums[:, :1], 1)
-    return FactorizationMachine(means[-1, :1].copy(), means[:-1, 0].copy(), means[:-1, 1:].T.copy())
+    pieces = _summed(by_share.applyInArrow(fit, _PIECE_SCHEMA), 2 + training.rank)
+    bias, table = np.zeros(1, np.float32), np.zeros((1 + training.rank, _COLUMNS), np.float32)
+    for columns, sums in _fetched(pieces):
+        means = sums[:, 1:] / sums[:, :1]
+        if columns[0] == _COLUMNS:
+            bias[0] = means[0, 0]
+        else:
+            table[:, columns] = means.T
+    return FactorizationMachine(bias, table[0], table[1:])
