@@ -44,8 +44,8 @@ def plan_of(rows: DataFrame) -> str:
 
 
 @contextmanager
-def executed_plans() -> Iterator[list[str]]:
-    """The physical plans of everything that is checkpointed, written or fetched meanwhile."""
+def executed_plans(only: str | None = None) -> Iterator[list[str]]:
+    """The physical plans of all that is checkpointed, written or fetched, or of one such action."""
     plans = []
 
     def noting(action):
@@ -62,7 +62,8 @@ def executed_plans() -> Iterator[list[str]]:
     with pytest.MonkeyPatch.context() as patch:
         for owner, names in actions.items():
             for name in names:
-                patch.setattr(owner, name, noting(getattr(owner, name)))
+                if only in (None, name):
+                    patch.setattr(owner, name, noting(getattr(owner, name)))
         yield plans
 
 

@@ -249,6 +249,33 @@ def test_a_gated_night_sets_a_bad_load_aside_and_merges_the_others(spark, wareho
     assert warehouse.table(names.DATE_SPINE).count() == 366
 
 
+def test_a_night_counts_odd_rows_and_an_emptied_mart(spark, warehouse, tmp_path):
+    unknown = appointment(1, patient_id=None, clinic=None, no_show=None)
+    history = [unknown, unknown, appointment(2), appointment(3, appointment_day=None)]
+    feed = changes(
+        spark,
+        *[change(1, 2, "2026-01-01 20:00", no_show="Yes")] * 2,
+        change(2, 1, "2026-01-02 20:00", is_deleted=True),
+        change(3, 2, "2026-01-02 20:00", age=None),
+    )
+    zone = RawZone(spark, f"{tmp_path}/zone")
+    maintenance.start_from_extract(warehouse, frame(spark, history), Upkeep(names.TABLES))
+    runs = [nightly.run_gated(date(2026, 1, day), feed, zone, warehouse) for day in (1, 2)]
+    assert [run[-4:] for run in runs] == [(2, 1, 1, 2), (0, 0, 0, 0)]
+
+
+def test_a_night_stops_if_the_stored_mart_has_lost_a_row(spark, warehouse, tmp_path):
+    history = frame(spark, [appointment(1), appointment(2)])
+    maintenance.start_from_extract(warehouse, history, Upkeep([names.MART]))
+    with warehouse.release() as release:
+        lost = release.table(names.MART).where("appointment_id = 1")
+        release.merge(names.MART, lost.limit(0), lost.select("appointment_id"))
+    feed = changes(spark, change(1, 3, "2026-01-01 20:00"))
+    zone = RawZone(spark, f"{tmp_path}/zone")
+    with pytest.raises(ReconciliationError, match="expected 3 mart rows, found 2"):
+        nightly.run_gated(date(2026, 1, 1), feed, zone, warehouse)
+
+
 def test_every_row_of_every_source_gets_one_fate(spark, warehouse, tmp_path):
     # The last line and the last payload are damaged for the test.
     lines = [HEADER, line(2), line(2, age="-1"), line(3), line(4, age="old")]

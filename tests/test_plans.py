@@ -1,19 +1,21 @@
 """Properties of the physical plans that decide whether a query survives large data."""
 
 import re
+from datetime import date
 from itertools import takewhile
 
 import pytest
 
-from tests.samples import change, frame
+from tests.samples import appointment, change, frame
 from tests.support import assert_native_and_without_cross_joins, executed_plans, plan_of
 from turnout import schemas, settings
 from turnout.catalog import QUERIES
 from turnout.definitions import has_sql
 from turnout.marts import names
-from turnout.plans import maintenance
+from turnout.plans import maintenance, nightly
 from turnout.session import materialize
 from turnout.sources import exports, messages, tables
+from turnout.sources.raw_zone import RawZone
 from turnout.sources.warehouse import Warehouse
 
 
@@ -31,6 +33,20 @@ def steps_above(plan: str, leaf: str) -> list[list[str]]:
     return paths
 
 
+def scans_of(table: str, plans: list[str]) -> list[str]:
+    """The scans of a table's files, leaving out those of its patches."""
+    scans = re.findall(rf"FileScan.*Location: [^\]]*/{table}\b.*", "\n".join(plans))
+    return [scan for scan in scans if "_patches[" not in scan]
+
+
+@pytest.fixture
+def verbose(spark):
+    """A session whose plans show paths and filters in full."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    return session
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_sql(name)])
 def test_no_model_or_estimate_pairs_all_rows_or_leaves_the_jvm(spark, small_dir, name):
     """The plans of all other queries are checked while they are compared with their SQL."""
@@ -48,6 +64,30 @@ def test_long_jobs_share_their_scans_of_the_raw_table(spark, small_dir, name, sc
     assert 0 < len(re.findall("FileScan.*appointments_raw", "\n".join(plans))) <= scans
 
 
+def test_a_night_checks_and_sizes_the_mart_in_one_scan(verbose, tmp_path):
+    warehouse, zone = Warehouse(verbose, f"{tmp_path}/marts"), RawZone(verbose, f"{tmp_path}/zone")
+    history = frame(verbose, [appointment(1, no_show="Yes")])
+    maintenance.start_from_extract(warehouse, history, maintenance.Upkeep(names.TABLES))
+    feed = frame(verbose, [change(1, 2, "2026-01-01 20:00")], schemas.CHANGES)
+    with executed_plans() as plans:
+        run = nightly.run_gated(date(2026, 1, 1), feed, zone, warehouse)
+    assert (run.mart_rows, run.no_shows) == (2, 1)
+    assert len(scans_of(names.MART, plans)) == 1
+
+
+def test_tables_are_built_and_rewritten_without_being_counted(verbose, tmp_path):
+    verbose.conf.set(settings.SMALL_FILE_BYTES.key, 0)
+    warehouse, history = Warehouse(verbose, str(tmp_path)), frame(verbose, [appointment(1)])
+    feed = frame(verbose, [change(1, 1, "2026-01-01", patient_id=7.0)], schemas.CHANGES)
+    with executed_plans(only="count") as counts:
+        maintenance.start_from_extract(warehouse, history, maintenance.Upkeep(names.TABLES))
+        maintenance.apply_changes(warehouse, feed)
+    assert not any(table["patches"] for table in warehouse.current().document()["tables"].values())
+    assert not any("FileScan" in plan for plan in counts)
+    # The extract, and the batch's appointments, new versions, patients and bookings.
+    assert len(counts) == 5
+
+
 def test_merges_and_reads_never_shuffle_or_sort_a_stored_table(spark, small_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -101,6 +101,25 @@ def test_a_table_is_rewritten_only_once_its_patches_have_added_up(strained, tmp_
     assert warehouse.table("table").count() == len(model) - 2
 
 
+@pytest.mark.parametrize("recorded", [True, False])
+def test_buckets_follow_the_rows_and_not_the_number_of_edits(spark, tmp_path, recorded):
+    session = spark.newSession()
+    session.conf.set(settings.BUCKET_ROWS.key, 10)
+    session.conf.set(settings.SMALL_FILE_BYTES.key, 0)
+    warehouse = Warehouse(session, str(tmp_path))
+    merge(warehouse, {})
+    assert warehouse.current().most_rows("table") == 0
+    if not recorded:
+        document = warehouse.current().document()
+        del document["tables"]["table"]["rows_written"]
+        Journal(warehouse.root / "_releases").write(2, document)
+    for value in range(3):
+        merge(warehouse, dict.fromkeys(range(5), value))
+    assert (warehouse.current().most_rows("table"), warehouse.current().buckets("table")) == (5, 1)
+    merge(warehouse, dict.fromkeys(range(5, 14), 0))
+    assert (warehouse.current().most_rows("table"), warehouse.current().buckets("table")) == (14, 2)
+
+
 def test_a_batch_too_large_for_the_buckets_is_not_hashed_in_them(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(settings.BUCKET_ROWS.key, 100)

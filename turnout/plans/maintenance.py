@@ -104,8 +104,8 @@ def apply_revision(release: Release, revision: Revision, upkeep: Upkeep = Upkeep
             raise StorageError(f"the tables cover {calendar_of(release)}; rebuild them first")
         _note_calendar(release, upkeep.calendar)
     refreshes = []
-    if VERSIONS not in release or not revision.pairs.isEmpty():
-        release.merge(VERSIONS, revision.after(), revision.appointment_ids(), clustered=True)
+    if VERSIONS not in release or revision.size:
+        _merge_appointments(release, VERSIONS, revision.after(), revision)
         steps = (_DERIVED[name].refresh for name in maintained(release))
         refreshes = [partial(refresh, release, revision) for refresh in steps if refresh]
     concurrently(release.spark, *refreshes, *_builds(release, upkeep.tables, upkeep))
@@ -149,38 +149,44 @@ def _builds(release: Release, tables: Sequence[str], upkeep: Upkeep) -> list[Cal
     return [partial(_DERIVED[name].build, release, mart, upkeep) for name in new]
 
 
+def _merge_appointments(release: Release, name: str, rows: DataFrame, revision: Revision) -> None:
+    release.merge(name, rows, revision.appointment_ids(), clustered=True, key_count=revision.size)
+
+
 def _build_spine(release: Release, *_: object) -> None:
     release.replace(names.DATE_SPINE, calendar_of(release).spine(release.spark))
 
 
 def _build_mart(release: Release, mart: DataFrame, upkeep: Upkeep) -> None:
-    rows = upkeep.trim(mart)
-    release.replace(names.MART, rows, names.MART_PARTITIONS, key="appointment_id", clustered=True)
+    rows, count = upkeep.trim(mart), release.most_rows(VERSIONS)
+    release.replace(
+        names.MART, rows, names.MART_PARTITIONS, key="appointment_id", clustered=True, at_most=count
+    )
 
 
 def _refresh_mart(release: Release, revision: Revision) -> None:
     """Insert, update and remove mart rows. A cancelled or invalid version removes its row."""
     rows = _as_stored(release, names.MART, live_mart(revision.after(), calendar_of(release)))
-    release.merge(names.MART, rows, revision.appointment_ids(), clustered=True)
+    _merge_appointments(release, names.MART, rows, revision)
 
 
 def _build_patients(release: Release, mart: DataFrame, upkeep: Upkeep) -> None:
     """Store the patient summary, and each patient's visits where they can be looked up."""
-    count = _store_visits(release, mart)
+    _store_visits(release, mart)
     summary = _summarize(release.table(PATIENT_VISITS), mart, release.table(HOT_PATIENTS))
     rows = upkeep.trim(summary.withColumn(REFRESHED, F.lit(False)))
+    count = release.most_rows(VERSIONS)
     release.replace(names.PATIENT_SUMMARY, rows, key="patient_id", clustered=True, at_most=count)
 
 
-def _store_visits(release: Release, mart: DataFrame) -> int:
-    """Bucket the visits by patient, and return how many the mart has.
+def _store_visits(release: Release, mart: DataFrame) -> None:
+    """Bucket the visits by patient.
 
     A hot patient, such as a placeholder, would fill a bucket alone, and is only listed instead.
     """
     release.replace(HOT_PATIENTS, hot_keys(mart, "patient_id").select("patient_id").dropna())
-    visits, count = _without_hot(release, mart.select(*_VISIT_COLUMNS)), mart.count()
-    release.replace(PATIENT_VISITS, visits, key="patient_id", at_most=count)
-    return count
+    visits = _without_hot(release, mart.select(*_VISIT_COLUMNS))
+    release.replace(PATIENT_VISITS, visits, key="patient_id", at_most=release.most_rows(VERSIONS))
 
 
 def _refresh_patients(release: Release, revision: Revision) -> None:
@@ -188,7 +194,7 @@ def _refresh_patients(release: Release, revision: Revision) -> None:
 
     Latest attributes and first and last visits cannot be retracted, so they are recomputed.
     """
-    patients = revision.patients()
+    patients, count = revision.patients(), revision.patient_count
     mart = live_mart(release.table(VERSIONS), calendar_of(release))
     if HOT_PATIENTS in release:
         _list_hot_patients(release, revision)
@@ -197,16 +203,16 @@ def _refresh_patients(release: Release, revision: Revision) -> None:
         # Earlier versions stored the visits under another key.
         _store_visits(release, mart)
     hot = patients.join(F.broadcast(release.table(HOT_PATIENTS)), "patient_id", "left_semi")
-    recomputed = _summarize(release.table(PATIENT_VISITS, keys=patients), mart, hot)
+    recomputed = _summarize(release.table(PATIENT_VISITS, patients, count), mart, hot)
     rows = _as_stored(release, names.PATIENT_SUMMARY, recomputed.withColumn(REFRESHED, F.lit(True)))
-    release.merge(names.PATIENT_SUMMARY, rows, patients, clustered=True)
+    release.merge(names.PATIENT_SUMMARY, rows, patients, clustered=True, key_count=count)
 
 
 def _list_hot_patients(release: Release, revision: Revision) -> None:
     """Add the patients who are hot within this batch, or have become so over the earlier ones."""
     limit, listed = settings.HOT_KEY_ROWS.of(release.spark), release.table(HOT_PATIENTS)
     sudden = revision.moves_per_patient.where(F.col("count") > limit)
-    affected = release.table(names.PATIENT_SUMMARY, keys=revision.patients())
+    affected = release.table(names.PATIENT_SUMMARY, revision.patients(), revision.patient_count)
     gradual = affected.where(F.col("total_appointments") > limit)
     hot = stack(rows.select("patient_id") for rows in (listed, sudden, gradual))
     release.replace(HOT_PATIENTS, hot.distinct())
@@ -214,18 +220,18 @@ def _list_hot_patients(release: Release, revision: Revision) -> None:
 
 def _refresh_visits(release: Release, revision: Revision) -> None:
     """Send the visits that leave or join a patient to that patient's bucket, and apply them."""
-    patients = revision.patients()
+    patients, count = revision.patients(), revision.patient_count
     joining = live_mart(revision.after(), calendar_of(release)).select(*_VISIT_COLUMNS)
     leaving = revision.moves(["before"])
     steps = [leaving.withColumn("step", F.lit(1)), joining.withColumn("step", F.lit(2))]
     moved = _without_hot(release, stack(steps))
     bucketed = _without_hot(release, patients)
-    stored = release.table(PATIENT_VISITS, keys=bucketed).withColumn("step", F.lit(0))
-    tasks = max(release.buckets(PATIENT_VISITS), buckets_for(release.spark, joining.count()))
+    stored = release.table(PATIENT_VISITS, bucketed, count).withColumn("step", F.lit(0))
+    tasks = max(release.buckets(PATIENT_VISITS), buckets_for(release.spark, revision.size))
     together = stack([moved.repartition(tasks, "patient_id"), stored])
     visits = latest_per_key(together, ["patient_id", "appointment_id"], ["step"]).where("step != 1")
     rows = _as_stored(release, PATIENT_VISITS, visits)
-    release.merge(PATIENT_VISITS, rows, patients, clustered=True)
+    release.merge(PATIENT_VISITS, rows, patients, clustered=True, key_count=count)
 
 
 def _without_hot(release: Release, rows: DataFrame) -> DataFrame:
@@ -244,11 +250,13 @@ def _summarize(visits: DataFrame, mart: DataFrame, hot: DataFrame) -> DataFrame:
 def _build_clinics(release: Release, mart: DataFrame, _: Upkeep) -> None:
     """Store the clinic summary and the counts from which it is maintained."""
     pairs = materialize(mart.groupBy(_pair()).agg(*summaries.totals()))
-    bookings = _bookings(pairs, "appointments")
+    bookings, count = _bookings(pairs, "appointments"), release.most_rows(VERSIONS)
     per_patient = pairs.select("pair.*", *summaries.TOTALS)
     concurrently(
         release.spark,
-        lambda: release.replace(CLINIC_PATIENTS, bookings, key="pair", clustered=True),
+        lambda: release.replace(
+            CLINIC_PATIENTS, bookings, key="pair", clustered=True, at_most=count
+        ),
         lambda: _add_to_clinics(release, summaries.roll_up_clinics(per_patient)),
     )
 
@@ -263,16 +271,17 @@ def _refresh_clinics(release: Release, revision: Revision) -> None:
     deltas = materialize(signed.groupBy(_pair()).agg(*summaries.totals("sign")))
     # Most edits leave a booking with its patient and clinic, and so change no stored count.
     moved = deltas.where("pair.patient_id IS NOT NULL AND appointments != 0")
-    stored = release.table(CLINIC_PATIENTS, keys=moved.select("pair"))
+    count = moved.count()
+    stored = release.table(CLINIC_PATIENTS, moved.select("pair"), count)
     pairs = materialize(_add_up([moved.select("pair", "appointments"), stored], ["pair"]))
     before, after = F.col("bookings"), F.col("bookings") + F.col("appointments")
     gained = (after > 0).cast("int") - (before > 0).cast("int")
-    bookings = _bookings(pairs, "bookings + appointments")
+    bookings, changed = _bookings(pairs, "bookings + appointments"), pairs.select("pair")
     patients = pairs.select("pair.clinic_name", gained.alias("patients"))
     clinic_deltas = stack([patients, deltas.select("pair.clinic_name", *summaries.TOTALS)])
     concurrently(
         release.spark,
-        lambda: release.merge(CLINIC_PATIENTS, bookings, pairs.select("pair"), clustered=True),
+        lambda: release.merge(CLINIC_PATIENTS, bookings, changed, clustered=True, key_count=count),
         lambda: _add_to_clinics(release, clinic_deltas),
     )
 

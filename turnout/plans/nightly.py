@@ -20,7 +20,7 @@ from turnout.functions.times import MICROS_PER_HOUR, epoch_micros
 from turnout.marts import layers, names, summaries
 from turnout.marts.calendar import Calendar
 from turnout.marts.relations import define_summaries
-from turnout.operators.frames import attach, literal_rows, named, stack
+from turnout.operators.frames import WEIGHT, attach, literal_rows, named, stack
 from turnout.plans import maintenance
 from turnout.plans.maintenance import Upkeep
 from turnout.plans.versions import VERSIONS, Revision, current_versions, live
@@ -150,7 +150,9 @@ def _run(
         if loads_seen.get(str(run_date)) != len(loads):
             night = _Night(run_date, release, zone, loads)
             outcome = attempt(night) if night.check_arrivals() else {"status": "stale"}
-            sizes, _ = concurrently(release.spark, lambda: _sizes(release), night.store_checks)
+            sizes, _ = concurrently(
+                release.spark, lambda: _sizes(release, night.mart_sizes), night.store_checks
+            )
             runs[str(run_date)], loads_seen[str(run_date)] = outcome | sizes, len(loads)
             log = (record(date.fromisoformat(day), **run) for day, run in runs.items())
             counts = ", ".join(f"{name} bigint" for name in record._fields[2:])
@@ -168,6 +170,7 @@ class _Night:
     zone: RawZone
     loads: dict[date, Load]
     checks: dict[str, Sequence[tuple]] = field(default_factory=dict)
+    mart_sizes: dict[str, int] = field(default_factory=dict)
 
     def check_arrivals(self) -> bool:
         """Check freshness and volume, from the zone's ledger; tells if the source is fresh."""
@@ -204,18 +207,25 @@ class _Night:
         """Merge a revision, rebuild any summary that is not maintained, and check the outcome."""
         release = self.release
         maintenance.apply_revision(release, revision, upkeep)
-        mart, calendar = release.table(names.MART), maintenance.calendar_of(release)
+        mart = release.table(names.MART)
         defined, maintained = define_summaries(mart), maintenance.maintained(release)
         rebuilt = {name: rows for name, rows in defined.items() if name not in maintained}
-        weeks = monitors.weekly_rate_drift(mart).select("week_start", "no_show_rate_pct", "drifted")
-        self.checks["drift"], *_ = concurrently(
-            release.spark,
-            weeks.collect,
-            lambda: reconcile(live(release.table(VERSIONS)), mart, calendar=calendar),
-            lambda: release.replace_all(rebuilt),
+        concurrently(
+            release.spark, lambda: self.check_mart(mart), lambda: release.replace_all(rebuilt)
         )
         maintenance.history_notes(release).setdefault("settled_loads", []).extend(map(str, days))
 
+    def check_mart(self, mart: DataFrame) -> None:
+        """Check drift and row counts in one scan of the stored mart, whose weeks add up to it."""
+        release, weeks = self.release, monitors.weekly_rate_drift(mart).collect()
+        self.checks["drift"] = [
+            (week.week_start, week.no_show_rate_pct, week.drifted) for week in weeks
+        ]
+        rows = sum(week.appointments for week in weeks)
+        self.mart_sizes = {"mart_rows": rows, "no_shows": sum(week.no_shows for week in weeks)}
+        counted = literal_rows(release.spark, [(rows,)], f"{WEIGHT} bigint")
+        reconcile(live(release.table(VERSIONS)), counted, calendar=maintenance.calendar_of(release))
+
     def store_checks(self) -> None:
         """Add this run's results to the table of checks."""
         rows = ((self.run_date, check, *row) for check in self.checks for row in self.checks[check])
@@ -223,15 +233,18 @@ class _Night:
         self.release.append(CHECKS, literal_rows(self.release.spark, rows, schema).coalesce(1))
 
 
-def _sizes(release: Release) -> dict[str, int]:
+def _sizes(release: Release, mart_sizes: dict[str, int]) -> dict[str, int]:
+    """Count the stored tables, and the mart only if this run has not found its sizes yet."""
     count = F.count("*")
     figures = {
         names.MART: named(mart_rows=count, no_shows=F.count_if("no_show")),
         names.PATIENT_SUMMARY: named(patients=count),
         names.CLINIC_SUMMARY: named(clinics=count),
     }
+    if mart_sizes:
+        del figures[names.MART]
     sizes = [release.table(name).agg(*own) for name, own in figures.items() if name in release]
-    return attach(*sizes).first().asDict() if sizes else {}
+    return mart_sizes | (attach(*sizes).first().asDict() if sizes else {})
 
 
 def rebuild_from_zone(

@@ -80,6 +80,11 @@ class Revision:
         compared = newest.join(before.hint("merge"), "appointment_id", "left")
         return cls(materialize(compared.where(_order("after") > _order("before"))))
 
+    @cached_property
+    def size(self) -> int:
+        """How many appointments get a new version."""
+        return self.pairs.count()
+
     def after(self) -> DataFrame:
         """The new versions."""
         return self.pairs.select("after.*")
@@ -103,6 +108,11 @@ class Revision:
         """The distinct patients whom an appointment leaves or joins."""
         return self.moves_per_patient.select("patient_id")
 
+    @cached_property
+    def patient_count(self) -> int:
+        """How many patients are affected."""
+        return self.patients().count()
+
     def signed_mart_rows(self, calendar: Calendar) -> DataFrame:
         """The mart rows that appear, with ``sign`` 1, and that disappear, with ``sign`` -1."""
         signed = self.pairs.selectExpr("stack(2, 1, after, -1, before) AS (sign, version)")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from turnout.errors import ReconciliationError
 from turnout.functions import extract
 from turnout.marts.calendar import DEFAULT_CALENDAR, Calendar
-from turnout.operators.frames import aggregate_rows, attach
+from turnout.operators.frames import aggregate_rows, attach, counter
 from turnout.session import materialize
 
 
@@ -35,9 +35,12 @@ def reconcile(
     flagged: DataFrame | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
-    """The fates of the raw rows, after checking that the later layers agree with them."""
+    """The fates of the raw rows, after checking that the later layers agree with them.
+
+    A layer that has been counted already may be given as groups, each with its ``WEIGHT``.
+    """
     layers = {"mart": mart} if flagged is None else {"flagged": flagged, "mart": mart}
-    sizes = (rows.agg(F.count("*").alias(name)) for name, rows in layers.items())
+    sizes = (rows.agg(counter(rows)().alias(name)) for name, rows in layers.items())
     report = materialize(attach(fates(raw, calendar), *sizes))
     by_fate = {row.fate: row for row in report.collect()}
     kept = by_fate["kept"]

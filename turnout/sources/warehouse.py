@@ -19,7 +19,7 @@ from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,7 +54,8 @@ Sizes = dict[str, int]
 class _Table:
     """A table's layout, with its folders and those of its patches, each with its size in bytes.
 
-    Tables stored by earlier versions may have patches that are not bucketed.
+    ``rows_written`` counts the rows of a table with a key, including those that patches replace.
+    Tables stored by earlier versions lack it, and may have patches that are not bucketed.
     """
 
     schema: dict
@@ -64,6 +65,7 @@ class _Table:
     parts: Sizes = field(default_factory=dict)
     patches: Sizes = field(default_factory=dict)
     bucketed_patches: bool = False
+    rows_written: int | None = None
 
     def struct(self) -> StructType:
         return StructType.fromJson(self.schema).toNullable()
@@ -101,13 +103,24 @@ class Release:
         """The number of buckets of a stored table with a key."""
         return self._entry(name).buckets
 
-    def table(self, name: str, keys: DataFrame | None = None) -> DataFrame:
-        """A stored table, or only those of its rows whose key is among ``keys``."""
+    def most_rows(self, name: str) -> int | None:
+        """An upper bound on the rows of a table with a key, if one is known without reading it."""
+        return self._entry(name).rows_written
+
+    def table(
+        self, name: str, keys: DataFrame | None = None, key_count: int | None = None
+    ) -> DataFrame:
+        """A stored table, or only those of its rows whose key is among ``keys``.
+
+        Knowing that there are at most ``key_count`` keys saves counting them.
+        """
         table = self._entry(name)
         if table.key is None:
             return self._plain(table, table.parts)
-        if keys is not None and buckets_for(self.spark, keys.count()) > table.buckets:
-            return self._join_large(name, keys, among=True)
+        if keys is not None:
+            key_count = keys.count() if key_count is None else key_count
+            if buckets_for(self.spark, key_count) > table.buckets:
+                return self._join_large(name, keys, key_count, among=True)
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if keys is None else rows.join(keys.hint("shuffle_hash"), table.key, "semi")
@@ -144,7 +157,7 @@ class Release:
             small_files = table.buckets < tasks and count < tasks * _MIN_TASK_ROWS
             if small_files or not clustered:
                 rows = rows.repartition(table.buckets, key)
-            table.parts = self._write_bucketed(name, rows, table, partitions)
+            table.parts, table.rows_written = self._write_bucketed(name, rows, table, partitions)
         self._tables[name] = table
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -176,11 +189,13 @@ class Release:
         changed: DataFrame,
         partitions: Sequence[str] = (),
         clustered: bool = False,
+        key_count: int | None = None,
     ) -> None:
         """Replace all rows whose key is in the one column of ``changed`` by ``rows``.
 
         A key may have any number of rows, but must not be null. The table is created if need be.
         If ``rows`` and ``changed`` are both ``clustered``, as for :meth:`replace`, neither moves.
+        Knowing that at most ``key_count`` keys change saves counting them.
         """
         (key,) = changed.columns
         if name not in self:
@@ -189,27 +204,32 @@ class Release:
         table = self._taking(name, rows, key)
         checked = F.coalesce(key, F.raise_error(f"a change to {name} has a null {key}"))
         changed = changed.select(checked.alias(key))
-        if buckets_for(self.spark, changed.count()) > table.buckets:
-            merged = self._join_large(name, changed, among=False).unionByName(rows)
+        key_count = changed.count() if key_count is None else key_count
+        if buckets_for(self.spark, key_count) > table.buckets:
+            merged = self._join_large(name, changed, key_count, among=False).unionByName(rows)
             self.replace(name, merged, table.partitions, key)
             return
-        table.patches |= self._write_patch(name, rows, changed, len(table.patches) + 1, clustered)
+        patch, added = self._write_patch(name, rows, changed, len(table.patches) + 1, clustered)
+        table.patches |= patch
+        if table.rows_written is not None:
+            table.rows_written += added
         tolerated = max(
             MAX_PATCH_SHARE * sum(table.parts.values()), settings.SMALL_FILE_BYTES.of(self.spark)
         )
         if sum(table.patches.values()) > tolerated:
             in_place = _match_shuffles(self.spark, table.buckets)
-            self.replace(name, self.table(name), table.partitions, key, clustered=in_place)
+            merged = self.table(name)
+            self.replace(name, merged, table.partitions, key, in_place, table.rows_written)
         elif len(table.patches) >= MAX_PIECES:
-            table.patches = self._write_patch(name, *self._patches(table), 1)
+            table.patches, _ = self._write_patch(name, *self._patches(table), 1)
 
-    def _join_large(self, name: str, keys: DataFrame, among: bool) -> DataFrame:
+    def _join_large(self, name: str, keys: DataFrame, key_count: int, among: bool) -> DataFrame:
         """The rows that are, or are not, ``among`` more keys than the buckets could hash in memory.
 
         A merge join can spill. It is an outer one, as Spark would move any other into the buckets.
         """
         key = self._entry(name).key
-        tasks = max(buckets_for(self.spark, keys.count()), settings.shuffle_partitions(self.spark))
+        tasks = max(buckets_for(self.spark, key_count), settings.shuffle_partitions(self.spark))
         marks = keys.distinct().withColumn("_found", F.lit(True)).hint("merge")
         marked = self.table(name).repartition(tasks, key).join(marks, key, "left")
         return marked.where(F.isnotnull("_found") == among).selectExpr(*self.columns(name))
@@ -239,23 +259,26 @@ class Release:
 
     def _write_bucketed(
         self, name: str, rows: DataFrame, table: _Table, partitions: Sequence[str] = ()
-    ) -> Sizes:
-        folder = self._root / (part := _new_part(name))
+    ) -> tuple[Sizes, int]:
+        """Write a folder, and count its rows on the way; of a patch, only those that it adds."""
+        folder, written = self._root / (part := _new_part(name)), Observation()
+        count = F.count("_added" if "_added" in rows.columns else "*")
+        rows = rows.observe(written, count.alias("rows"))
         writer = rows.write.partitionBy(*partitions).bucketBy(table.buckets, table.key)
         writer.sortBy(table.key).saveAsTable(
             _catalog_name(folder), "parquet", path=folder.qualified, compression="zstd"
         )
-        return {part: folder.total_size()}
+        return {part: folder.total_size()}, written.get["rows"]
 
     def _write_patch(
         self, name: str, rows: DataFrame, changed: DataFrame, number: int, clustered: bool = False
-    ) -> Sizes:
+    ) -> tuple[Sizes, int]:
         table = self._entry(name)
         added = rows.withColumn("_added", F.lit(number))
         both = stack([added, changed.withColumn("_changed", F.lit(number))])
         if not (clustered and _match_shuffles(self.spark, table.buckets)):
             both = both.repartition(table.buckets, table.key)
-        (part,) = written = self._write_bucketed(name, both, table)
+        (part,), _ = written = self._write_bucketed(name, both, table)
         # The catalog entry was needed only to write buckets. It is external, so its files stay.
         self.spark.sql(f"DROP TABLE {_catalog_name(self._root / part)}")
         return written
