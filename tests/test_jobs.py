@@ -18,6 +18,7 @@ from tests.samples import (
 )
 from tests.support import assert_same_rows, defined_result, keyed
 from turnout import schemas, settings
+from turnout.dashboards.panels import PANELS, refresh_dashboard
 from turnout.errors import ReconciliationError, SourceSchemaError, StorageError
 from turnout.marts import layers, names
 from turnout.marts.calendar import Calendar
@@ -337,6 +338,15 @@ def test_the_dashboard_follows_a_merge_and_a_rerun_replaces_it(spark, warehouse,
     assert warehouse.table("merged_clinic_risk_profile").first().clinic_name == "South"
 
 
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_each_stored_panel_equals_its_report_over_the_marts_rows(request, spark, warehouse, folder):
+    raw = tables.appointments(spark, request.getfixturevalue(folder))
+    mart = warehouse.replace(names.MART, layers.to_mart(raw))
+    refresh_dashboard(warehouse)
+    for name, panel in PANELS.items():
+        assert_same_rows(warehouse.table(f"current_{name}"), panel.report(mart))
+
+
 def test_the_live_view_hides_cancellations(spark, tmp_path):
     data = write_folder(
         tmp_path,

@@ -10,6 +10,7 @@ from tests.samples import appointment, change, frame
 from tests.support import assert_native_and_without_cross_joins, executed_plans, plan_of
 from turnout import schemas, settings
 from turnout.catalog import QUERIES
+from turnout.dashboards.panels import refresh_dashboard
 from turnout.definitions import has_sql
 from turnout.marts import names
 from turnout.plans import maintenance, nightly
@@ -88,6 +89,14 @@ def test_tables_are_built_and_rewritten_without_being_counted(verbose, tmp_path)
     assert len(counts) == 5
 
 
+def test_the_panels_share_two_scans_of_the_mart(verbose, tmp_path):
+    warehouse, history = Warehouse(verbose, str(tmp_path)), frame(verbose, [appointment(1)])
+    maintenance.start_from_extract(warehouse, history, maintenance.Upkeep([names.MART]))
+    with executed_plans() as plans:
+        refresh_dashboard(warehouse)
+    assert len(scans_of(names.MART, plans)) == 2
+
+
 def test_merges_and_reads_never_shuffle_or_sort_a_stored_table(spark, small_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

dashboard_refresh: make five panels from one scan of the mart

Symptom: Every refresh read the whole published mart six times, once for each panel.
Evidence: At ten times sf0.1 the panels read 27.2M of the job's rows, although five of them only count appointments by a few columns.
Fix: One scan counts the mart by clinic and month and by way of booking, and the same five reports run over those weighted counts; the risk profile needs patients and keeps its own scan.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1676 -> 1521 s, shuffle 2.71 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 3.69 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5230 -> 4804 s, shuffle 16.34 -> 16.32 GB, spill 5.50 -> 5.50 GB, read 26.58 -> 16.76 GB, longest task 39 -> 37 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 1470 -> 1540 s, shuffle 2.69 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 6.48 -> 3.68 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -1,6 +1,7 @@
 """Named measures: each definition of a rate is written once and served at any grain.
 
 Finance counts every appointment. Operations leaves out walk-ins, who are already in the building.
+A mart row with a ``WEIGHT`` counts as so many appointments.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +11,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.operators.frames import named, subtotals
+from turnout.operators.frames import counter, named, subtotals
 
 
 @dataclass(frozen=True)
@@ -57,14 +58,14 @@ def serve(
     """The chosen measures at the chosen grains. Rates always come from counts, never averages."""
     if unknown := [name for name in measures if name not in MEASURES]:
         raise ValueError(f"unknown measures {unknown}; choose from {list(MEASURES)}")
-    counts, results = {}, {}
+    count, counts, results = counter(mart), {}, {}
     for name in measures:
         measure = MEASURES[name]
         member = F.expr(measure.population)
-        counts[f"{name}_rows"] = F.count_if(member)
+        counts[f"{name}_rows"] = count(member)
         results[name] = F.sum(f"{name}_rows")
         if measure.outcome:
-            counts[f"{name}_hits"] = F.count_if(member & F.expr(measure.outcome))
+            counts[f"{name}_hits"] = count(member & F.expr(measure.outcome))
             results[name] = F.try_divide(F.sum(f"{name}_hits"), results[name])
     finest = dict.fromkeys(chain.from_iterable(grains.values()))
     cells = mart.groupBy(*map(dimension, finest)).agg(*named(**counts))
@@ -73,7 +74,8 @@ def serve(
 
 def no_show_rates(mart: DataFrame, *keys: Column | str) -> DataFrame:
     """``appointments``, ``no_shows`` and the unrounded ``no_show_rate`` of every group."""
-    appointments, no_shows = F.count("*"), F.count_if("no_show")
+    count = counter(mart)
+    appointments, no_shows = count(), count(F.col("no_show"))
     rate = F.try_divide(no_shows, appointments)
     return mart.groupBy(*keys).agg(
         *named(appointments=appointments, no_shows=no_shows, no_show_rate=rate)

@@ -9,33 +9,53 @@ from pyspark.sql import functions as F
 
 from turnout.dashboards import bookings, clinics, measures
 from turnout.marts import names
-from turnout.operators.frames import named, stack
-from turnout.session import concurrently
+from turnout.marts.summaries import LEAD_BUCKETS
+from turnout.operators.frames import WEIGHT, named, stack, subtotals
+from turnout.session import concurrently, materialize
 from turnout.sources.warehouse import Warehouse
 
+# The columns by which panels tell appointments apart. Keeping the two apart leaves a few counts
+# per clinic and month, rather than one for every way of booking there.
+_GRAINS = {
+    "clinic_month": (
+        *("clinic_name", "year", "quarter", "month"),
+        *("same_day_appointment", "no_show", "is_utilized"),
+    ),
+    "booking": (
+        *("lead_bucket", "sms_sent", "low_income", "hypertension"),
+        *("same_day_appointment", "no_show"),
+    ),
+}
+
 
 class Panel(NamedTuple):
-    """A report, its keys besides the clinic, its main figure and the count behind that."""
+    """A report, its keys besides the clinic, its main figure and the count behind that.
+
+    A report with a ``grain`` is made from the mart's counts at that grain, any other from its rows.
+    """
 
     report: Callable[[DataFrame], DataFrame]
+    grain: str | None
     keys: Sequence[str] = ()
     value: str = "no_show_rate"
     support: str = "appointments"
 
 
 PANELS = {
-    "clinic_ranking": Panel(clinics.clinic_ranking),
-    "clinic_quarterly_trend": Panel(clinics.quarterly_trend, ("year", "quarter")),
-    "dashboard_lead_buckets": Panel(bookings.lead_bucket_rates, ("lead_time_bucket",)),
+    "clinic_ranking": Panel(clinics.clinic_ranking, "clinic_month"),
+    "clinic_quarterly_trend": Panel(clinics.quarterly_trend, "clinic_month", ("year", "quarter")),
+    "dashboard_lead_buckets": Panel(bookings.lead_bucket_rates, "booking", ("lead_time_bucket",)),
     "stratified_sms_effect": Panel(
         bookings.stratified_sms_effect,
+        "booking",
         ("stratifier", "stratum"),
         "rate_difference",
         "sms_appointments",
     ),
-    "clinic_risk_profile": Panel(clinics.risk_profile, (), "avg_risk_score", "patients"),
+    "clinic_risk_profile": Panel(clinics.risk_profile, None, (), "avg_risk_score", "patients"),
     "named_measures": Panel(
         measures.serve,
+        "clinic_month",
         ("grain", "month_start"),
         "operations_no_show_rate",
         "operations_appointments",
@@ -50,14 +70,24 @@ def refresh_dashboard(warehouse: Warehouse, snapshot: str = "current") -> DataFr
     """
     with warehouse.release() as release:
         mart = release.table(names.MART)
+        counts = materialize(_counts(mart))
 
         def store(name: str) -> DataFrame:
-            release.replace(f"{snapshot}_{name}", PANELS[name].report(mart))
+            panel = PANELS[name]
+            rows = counts.where(F.col("grain") == panel.grain) if panel.grain else mart
+            release.replace(f"{snapshot}_{name}", panel.report(rows))
             return _main_figures(release.table(f"{snapshot}_{name}"), snapshot, name)
 
         return stack(concurrently(warehouse.spark, *(partial(store, name) for name in PANELS)))
 
 
+def _counts(mart: DataFrame) -> DataFrame:
+    """The mart as weighted rows at each grain, in one scan. A bucket keeps its longest lead."""
+    bucketed = mart.withColumn("lead_bucket", LEAD_BUCKETS.position(F.col("lead_time_days")))
+    figures = {WEIGHT: F.count("*"), "lead_time_days": F.max("lead_time_days")}
+    return subtotals(bucketed, _GRAINS, **figures)
+
+
 def _main_figures(rows: DataFrame, snapshot: str, name: str) -> DataFrame:
     panel = PANELS[name]
     clinic = F.col("clinic_name") if "clinic_name" in rows.columns else F.lit(None).cast("string")
