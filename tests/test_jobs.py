@@ -151,6 +151,26 @@ def test_patients_who_become_hot_leave_their_bucket_and_stay_exact(spark, tmp_pa
     assert keyed(visits, "appointment_id", "patient_id") == {1: 8}
 
 
+def test_only_patients_that_odd_changes_touch_are_refreshed(spark, warehouse, tmp_path):
+    data = write_folder(
+        tmp_path,
+        appointments_raw=[
+            *[appointment(1)] * 2,
+            appointment(2, patient_id=None),
+            appointment(3, patient_id=7.0),
+            appointment(4, patient_id=8.0),
+        ],
+        appointment_changes=[
+            *[change(1, 2, "2026-01-01", clinic=None, no_show=None)] * 2,
+            change(2, 3, "2026-01-01", patient_id=None),
+        ],
+    )
+    for _ in range(2):
+        summary = queries.refresh_affected_patients(spark, data, warehouse.root.path)
+        shown = summary.select("patient_id", "total_appointments", "clinics_visited", "refreshed")
+        assert sorted(shown.collect()) == [(8, 1, 1, False), (100, 2, 1, True)]
+
+
 def test_nights_publish_block_go_stale_and_recover(spark, warehouse, tmp_path, monkeypatch):
     feed = changes(
         spark,

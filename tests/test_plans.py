@@ -137,6 +137,14 @@ def test_moves_are_applied_without_shuffling_stored_visits(spark, small_dir, tmp
     assert not any(step.startswith("Exchange") for path in paths for step in path)
 
 
+def test_patients_are_recomputed_from_the_new_patch_alone_and_in_place(spark, small_dir, tmp_path):
+    plans = plans_of_a_merge(spark, small_dir, tmp_path, [names.PATIENT_SUMMARY])
+    (plan,) = (plan for plan in plans if "AS clinics_visited" in plan)
+    (path,) = steps_above(plan, "turnout_part_")
+    assert "_patches[" in plan
+    assert not any(step.startswith("Exchange") or "Join" in step for step in path)
+
+
 def test_mart_and_clinic_patches_reach_their_buckets_without_a_shuffle(spark, small_dir, tmp_path):
     plans = plans_of_a_merge(spark, small_dir, tmp_path, [names.MART, names.CLINIC_SUMMARY])
     patches = [plan for plan in plans if "has a null" in plan and "AS _added" in plan]

@@ -25,7 +25,7 @@ def merge(warehouse, changes: dict):
     """Set keys to values; a value of None removes its key."""
     rows = pairs(warehouse.spark, changes)
     with warehouse.release() as release:
-        release.merge("table", rows.dropna(subset="value"), rows.select("key"))
+        return release.merge("table", rows.dropna(subset="value"), rows.select("key"))
 
 
 def test_a_failed_release_leaves_every_table_as_it_was(spark, warehouse):
@@ -77,6 +77,17 @@ def test_merges_behave_like_a_dictionary(request, session, tmp_path):
         assert keyed(warehouse.table("table"), "key", "value") == model
 
 
+@pytest.mark.parametrize("small_file_bytes", [0, settings.SMALL_FILE_BYTES.default])
+def test_a_merge_returns_just_its_own_rows(spark, tmp_path, small_file_bytes):
+    session = spark.newSession()
+    session.conf.set(settings.BUCKET_ROWS.key, 10)
+    session.conf.set(settings.SMALL_FILE_BYTES.key, small_file_bytes)
+    warehouse = Warehouse(session, str(tmp_path))
+    for changes in ({1: 1, 2: 2, 3: 3}, {1: -1, 2: None}, {}, dict.fromkeys(range(3, 30), 0)):
+        kept = [(key, value) for key, value in changes.items() if value is not None]
+        assert sorted(merge(warehouse, changes).collect()) == kept
+
+
 def test_a_null_key_is_refused(warehouse):
     merge(warehouse, {1: 1})
     with pytest.raises(Exception, match="has a null key"):

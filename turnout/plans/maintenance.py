@@ -198,12 +198,13 @@ def _refresh_patients(release: Release, revision: Revision) -> None:
     mart = live_mart(release.table(VERSIONS), calendar_of(release))
     if HOT_PATIENTS in release:
         _list_hot_patients(release, revision)
-        _refresh_visits(release, revision)
+        visits = _refresh_visits(release, revision)
     else:
         # Earlier versions stored the visits under another key.
         _store_visits(release, mart)
+        visits = release.table(PATIENT_VISITS, patients, count)
     hot = patients.join(F.broadcast(release.table(HOT_PATIENTS)), "patient_id", "left_semi")
-    recomputed = _summarize(release.table(PATIENT_VISITS, patients, count), mart, hot)
+    recomputed = _summarize(visits, mart, hot)
     rows = _as_stored(release, names.PATIENT_SUMMARY, recomputed.withColumn(REFRESHED, F.lit(True)))
     release.merge(names.PATIENT_SUMMARY, rows, patients, clustered=True, key_count=count)
 
@@ -218,8 +219,11 @@ def _list_hot_patients(release: Release, revision: Revision) -> None:
     release.replace(HOT_PATIENTS, hot.distinct())
 
 
-def _refresh_visits(release: Release, revision: Revision) -> None:
-    """Send the visits that leave or join a patient to that patient's bucket, and apply them."""
+def _refresh_visits(release: Release, revision: Revision) -> DataFrame:
+    """Send the visits that leave or join a patient to that patient's bucket, and apply them.
+
+    Returns all stored visits of the affected patients.
+    """
     patients, count = revision.patients(), revision.patient_count
     joining = live_mart(revision.after(), calendar_of(release)).select(*_VISIT_COLUMNS)
     leaving = revision.moves(["before"])
@@ -231,7 +235,7 @@ def _refresh_visits(release: Release, revision: Revision) -> None:
     together = stack([moved.repartition(tasks, "patient_id"), stored])
     visits = latest_per_key(together, ["patient_id", "appointment_id"], ["step"]).where("step != 1")
     rows = _as_stored(release, PATIENT_VISITS, visits)
-    release.merge(PATIENT_VISITS, rows, patients, clustered=True, key_count=count)
+    return release.merge(PATIENT_VISITS, rows, patients, clustered=True, key_count=count)
 
 
 def _without_hot(release: Release, rows: DataFrame) -> DataFrame:

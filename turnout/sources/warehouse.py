@@ -127,7 +127,7 @@ class Release:
 
         rows = wanted(self._bucketed(table))
         if table.patches:
-            added, changed = self._patches(table)
+            added, changed = self._patches(table, table.patches)
             untouched = rows.join(changed.hint("shuffle_hash"), table.key, "anti")
             rows = untouched.unionByName(wanted(added))
         return rows.selectExpr(*self.columns(name))
@@ -190,26 +190,29 @@ class Release:
         partitions: Sequence[str] = (),
         clustered: bool = False,
         key_count: int | None = None,
-    ) -> None:
+    ) -> DataFrame:
         """Replace all rows whose key is in the one column of ``changed`` by ``rows``.
 
         A key may have any number of rows, but must not be null. The table is created if need be.
         If ``rows`` and ``changed`` are both ``clustered``, as for :meth:`replace`, neither moves.
         Knowing that at most ``key_count`` keys change saves counting them.
+
+        Returns ``rows`` as stored. If they went into a patch, reading them reads only that.
         """
         (key,) = changed.columns
         if name not in self:
             self.replace(name, rows, partitions, key, clustered)
-            return
+            return self.table(name)
         table = self._taking(name, rows, key)
         checked = F.coalesce(key, F.raise_error(f"a change to {name} has a null {key}"))
-        changed = changed.select(checked.alias(key))
+        keys, changed = changed, changed.select(checked.alias(key))
         key_count = changed.count() if key_count is None else key_count
         if buckets_for(self.spark, key_count) > table.buckets:
             merged = self._join_large(name, changed, key_count, among=False).unionByName(rows)
             self.replace(name, merged, table.partitions, key)
-            return
+            return self.table(name, keys, key_count)
         patch, added = self._write_patch(name, rows, changed, len(table.patches) + 1, clustered)
+        stored, _ = self._patches(table, patch)
         table.patches |= patch
         if table.rows_written is not None:
             table.rows_written += added
@@ -221,7 +224,8 @@ class Release:
             merged = self.table(name)
             self.replace(name, merged, table.partitions, key, in_place, table.rows_written)
         elif len(table.patches) >= MAX_PIECES:
-            table.patches, _ = self._write_patch(name, *self._patches(table), 1)
+            table.patches, _ = self._write_patch(name, *self._patches(table, table.patches), 1)
+        return stored
 
     def _join_large(self, name: str, keys: DataFrame, key_count: int, among: bool) -> DataFrame:
         """The rows that are, or are not, ``among`` more keys than the buckets could hash in memory.
@@ -312,14 +316,14 @@ class Release:
             f"CLUSTERED BY ({table.key}) INTO {table.buckets} BUCKETS LOCATION '{location}'"
         )
 
-    def _patch_rows(self, table: _Table) -> DataFrame:
-        """All patches of a table, read as the partitions of one bucketed table."""
+    def _patch_rows(self, table: _Table, patches: Sizes) -> DataFrame:
+        """Patches of a table, read as the partitions of one bucketed table."""
         schema = table.struct().add("_added", "integer").add("_changed", "integer")
         if not table.bucketed_patches:
-            return self.spark.read.schema(schema).parquet(*self._paths(table.patches))
+            return self.spark.read.schema(schema).parquet(*self._paths(patches))
         (part,) = table.parts
         name = f"{_catalog_name(self._root / part)}_patches"
-        labels = [patch.rpartition("=")[2] for patch in table.patches]
+        labels = [patch.rpartition("=")[2] for patch in patches]
         partitions = " ".join(f"PARTITION ({_PART} = '{label}')" for label in labels)
         with _catalog_lock:
             if not self.spark.catalog.tableExists(name):
@@ -328,12 +332,12 @@ class Release:
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
         return self.spark.table(name).where(F.col(_PART).isin(labels)).drop(_PART)
 
-    def _patches(self, table: _Table) -> tuple[DataFrame, DataFrame]:
+    def _patches(self, table: _Table, patches: Sizes) -> tuple[DataFrame, DataFrame]:
         """The rows that patches add and no later one replaces, and the keys that they change."""
-        both = self._patch_rows(table)
+        both = self._patch_rows(table, patches)
         added = both.where("_added > 0").drop("_changed")
         changed = both.where("_changed > 0").select(table.key, "_changed")
-        if len(table.patches) > 1:
+        if len(patches) > 1:
             replaced = F.expr(f"{table.key} = _key AND _changed > _added")
             later = changed.toDF("_key", "_changed").hint("shuffle_hash")
             added = added.join(later, replaced, "anti")
