@@ -112,6 +112,26 @@ def test_a_table_is_rewritten_only_once_its_patches_have_added_up(strained, tmp_
     assert warehouse.table("table").count() == len(model) - 2
 
 
+def test_a_batch_known_to_cause_a_rewrite_is_written_once(strained, tmp_path):
+    warehouse, model = Warehouse(strained, str(tmp_path)), {key: key for key in range(10)}
+    merge(warehouse, model)
+
+    def merge_counted(changes: dict):
+        rows = pairs(strained, changes)
+        kept, changed = rows.dropna(subset="value"), rows.select("key")
+        with warehouse.release() as release:
+            return release.merge("table", kept, changed, clustered=True, at_most=len(changes))
+
+    with executed_plans(only="saveAsTable") as writes:
+        stored = merge_counted({1: -1, 2: None, 10: 10})
+    assert len(writes) == 1
+    assert sorted(stored.collect()) == [(1, -1), (10, 10)]
+    del model[2]
+    assert sorted(warehouse.table("table").collect()) == [*(model | {1: -1, 10: 10}).items()]
+    with pytest.raises(Exception, match="has a null key"):
+        merge_counted({None: 1, 3: 1, 4: 1})
+
+
 @pytest.mark.parametrize("recorded", [True, False])
 def test_buckets_follow_the_rows_and_not_the_number_of_edits(spark, tmp_path, recorded):
     session = spark.newSession()

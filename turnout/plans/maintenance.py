@@ -150,7 +150,8 @@ def _builds(release: Release, tables: Sequence[str], upkeep: Upkeep) -> list[Cal
 
 
 def _merge_appointments(release: Release, name: str, rows: DataFrame, revision: Revision) -> None:
-    release.merge(name, rows, revision.appointment_ids(), clustered=True, key_count=revision.size)
+    changed, count = revision.appointment_ids(), revision.size
+    release.merge(name, rows, changed, clustered=True, key_count=count, at_most=count)
 
 
 def _build_spine(release: Release, *_: object) -> None:

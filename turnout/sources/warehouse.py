@@ -70,6 +70,9 @@ class _Table:
     def struct(self) -> StructType:
         return StructType.fromJson(self.schema).toNullable()
 
+    def bytes_per_row(self) -> float:
+        return sum(self.parts.values()) / self.rows_written if self.rows_written else 0
+
 
 class Release:
     """The tables of a warehouse at one moment, plus ``notes`` such as a high-water mark.
@@ -190,12 +193,14 @@ class Release:
         partitions: Sequence[str] = (),
         clustered: bool = False,
         key_count: int | None = None,
+        at_most: int | None = None,
     ) -> DataFrame:
         """Replace all rows whose key is in the one column of ``changed`` by ``rows``.
 
         A key may have any number of rows, but must not be null. The table is created if need be.
         If ``rows`` and ``changed`` are both ``clustered``, as for :meth:`replace`, neither moves.
-        Knowing that at most ``key_count`` keys change saves counting them.
+        Knowing that at most ``key_count`` keys change saves counting them. Knowing that there are
+        ``at_most`` so many ``rows`` saves writing a first patch that would at once be rewritten.
 
         Returns ``rows`` as stored. If they went into a patch, reading them reads only that.
         """
@@ -211,16 +216,23 @@ class Release:
             merged = self._join_large(name, changed, key_count, among=False).unionByName(rows)
             self.replace(name, merged, table.partitions, key)
             return self.table(name, keys, key_count)
+        in_place = _match_shuffles(self.spark, table.buckets)
+        tolerated = max(
+            MAX_PATCH_SHARE * sum(table.parts.values()), settings.SMALL_FILE_BYTES.of(self.spark)
+        )
+        oversized = at_most is not None and at_most * table.bytes_per_row() > tolerated
+        if oversized and clustered and in_place and not table.patches:
+            untouched = self.table(name).join(changed.hint("shuffle_hash"), key, "anti")
+            merged = untouched.selectExpr(*self.columns(name)).unionByName(rows)
+            count = table.rows_written + at_most
+            self.replace(name, merged, table.partitions, key, clustered=True, at_most=count)
+            return self.table(name, keys, key_count)
         patch, added = self._write_patch(name, rows, changed, len(table.patches) + 1, clustered)
         stored, _ = self._patches(table, patch)
         table.patches |= patch
         if table.rows_written is not None:
             table.rows_written += added
-        tolerated = max(
-            MAX_PATCH_SHARE * sum(table.parts.values()), settings.SMALL_FILE_BYTES.of(self.spark)
-        )
         if sum(table.patches.values()) > tolerated:
-            in_place = _match_shuffles(self.spark, table.buckets)
             merged = self.table(name)
             self.replace(name, merged, table.partitions, key, in_place, table.rows_written)
         elif len(table.patches) >= MAX_PIECES:
