@@ -113,6 +113,20 @@ def test_only_a_newer_change_revives_a_cancellation(spark, warehouse):
     assert deleted_after(change(6, 1, "2026-01-05")) == {1: False}
 
 
+def test_a_first_change_needs_a_time_or_a_number_to_replace_the_extract(spark, warehouse):
+    maintenance.start_from_extract(warehouse, frame(spark, map(appointment, (1, 2, 3))))
+    feed = changes(
+        spark,
+        change(None, 1, "2026-01-01", age=41),
+        *[change(2, 2, "2026-01-01", age=42, updated_at=None)] * 2,
+        change(None, 3, "2026-01-01", age=43, updated_at=None),
+    )
+    for batch in (feed.limit(0), feed):
+        maintenance.apply_changes(warehouse, batch)
+    stored = warehouse.table(versions.VERSIONS)
+    assert keyed(stored, "appointment_id", "age") == {1: 41, 2: 42, 3: 40}
+
+
 @pytest.mark.parametrize("session", ["spark", "strained"])
 def test_maintained_tables_equal_a_rebuild_in_any_batch_order(
     request, session, awkward_dir, tmp_path

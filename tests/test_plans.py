@@ -14,6 +14,7 @@ from turnout.dashboards.panels import refresh_dashboard
 from turnout.definitions import has_sql
 from turnout.marts import names
 from turnout.plans import maintenance, nightly
+from turnout.plans.versions import VERSIONS
 from turnout.session import materialize
 from turnout.sources import exports, messages, tables
 from turnout.sources.raw_zone import RawZone
@@ -97,6 +98,15 @@ def test_the_panels_share_two_scans_of_the_mart(verbose, tmp_path):
     assert len(scans_of(names.MART, plans)) == 2
 
 
+def test_a_first_merge_into_the_mart_reads_only_the_feed_and_once(verbose, small_dir, tmp_path):
+    warehouse, raw = Warehouse(verbose, str(tmp_path)), tables.appointments(verbose, small_dir)
+    maintenance.start_from_extract(warehouse, raw, maintenance.Upkeep([names.MART]))
+    with executed_plans() as plans:
+        maintenance.apply_changes(warehouse, tables.changes(verbose, small_dir))
+    assert len(scans_of(tables.CHANGES, plans)) == 1
+    assert not scans_of(VERSIONS, plans)
+
+
 def test_merges_and_reads_never_shuffle_or_sort_a_stored_table(spark, small_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

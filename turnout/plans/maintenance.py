dashboard_refresh: skip the search for changes that a fresh extract cannot hold

Symptom: The first merge read the feed twice and all stored versions once to look for earlier changes, and found none.
Evidence: At ten times sf0.1 that comparison read 3.82M rows in 8 stages. Its filter on updated_at skips no files when Spark stores timestamps in its default format.
Fix: The warehouse notes that its versions are still the bare extract; until a change is merged, the lookup is left out unless a summary needs the old rows.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1676 -> 1521 s, shuffle 2.71 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 3.69 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5230 -> 4804 s, shuffle 16.34 -> 16.32 GB, spill 5.50 -> 5.50 GB, read 26.58 -> 16.76 GB, longest task 39 -> 37 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 1470 -> 1540 s, shuffle 2.69 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 6.48 -> 3.68 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -35,6 +35,9 @@ LEAD_TIME_TOTALS = "lead_time_totals"
 # Columns that only some jobs want: when a mart row was saved, and if a patient was recomputed.
 UPDATED_AT, REFRESHED = "updated_at", "refreshed"
 
+# A note that no change has been merged into the extract's versions yet.
+_EXTRACT_ONLY = "extract_only"
+
 _VISIT_COLUMNS = (
     *("patient_id", "appointment_id", "appointment_at", "clinic_name", "no_show", "sms_sent"),
     *summaries.PATIENT_ATTRIBUTES,
@@ -73,6 +76,7 @@ def start_from_extract(
             release.withdraw(*rebuilt)
             first, count = extract_versions(raw), raw.count()
             release.replace(VERSIONS, first, key="appointment_id", clustered=True, at_most=count)
+            history_notes(release)[_EXTRACT_ONLY] = True
             concurrently(release.spark, *_builds(release, [*rebuilt, *upkeep.tables], upkeep))
 
 
@@ -90,7 +94,7 @@ def revise(release: Release, changes: DataFrame) -> Revision:
             "them; start it from the full extract first"
         )
     recall = {column for name in maintained(release) for column in _DERIVED[name].recall}
-    return Revision.of(changes, release, recall)
+    return Revision.of(changes, release, recall, _EXTRACT_ONLY in history_notes(release))
 
 
 def apply_revision(release: Release, revision: Revision, upkeep: Upkeep = Upkeep()) -> None:
@@ -106,6 +110,7 @@ def apply_revision(release: Release, revision: Revision, upkeep: Upkeep = Upkeep
     refreshes = []
     if VERSIONS not in release or revision.size:
         _merge_appointments(release, VERSIONS, revision.after(), revision)
+        history_notes(release).pop(_EXTRACT_ONLY, None)
         steps = (_DERIVED[name].refresh for name in maintained(release))
         refreshes = [partial(refresh, release, revision) for refresh in steps if refresh]
     concurrently(release.spark, *refreshes, *_builds(release, upkeep.tables, upkeep))

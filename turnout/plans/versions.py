@@ -62,22 +62,32 @@ class Revision:
     pairs: DataFrame
 
     @classmethod
-    def of(cls, changes: DataFrame, release: Release, recall: Collection[str]) -> "Revision":
+    def of(
+        cls,
+        changes: DataFrame,
+        release: Release,
+        recall: Collection[str],
+        extract_only: bool = False,
+    ) -> "Revision":
         """Compare changes with the stored versions. A replayed batch gives no pairs.
 
         Of the stored source columns, only those in ``recall`` are read; the others are null in
-        ``before``. With none to recall the extract's rows are skipped, since they always lose.
+        ``before``. With none to recall the extract's rows are skipped, since they always lose,
+        so versions that are the ``extract_only`` are not searched at all.
         """
         newest = _packed(current_versions(changes), "after")
+        nothing = F.lit(None).cast(newest.schema["after"].dataType)
         if VERSIONS not in release:
-            nothing = F.lit(None).cast(newest.schema["after"].dataType)
             return cls(materialize(newest).withColumn("before", nothing))
-        changed = materialize(changes.select("appointment_id").distinct())
-        stored = release.table(VERSIONS, keys=changed)
-        if not recall:
-            stored = stored.where("updated_at IS NOT NULL")
-        before = _packed(_only(stored, recall), "before")
-        compared = newest.join(before.hint("merge"), "appointment_id", "left")
+        if extract_only and not recall:
+            compared = newest.withColumn("before", nothing)
+        else:
+            changed = materialize(changes.select("appointment_id").distinct())
+            stored = release.table(VERSIONS, keys=changed)
+            if not recall:
+                stored = stored.where("updated_at IS NOT NULL")
+            before = _packed(_only(stored, recall), "before")
+            compared = newest.join(before.hint("merge"), "appointment_id", "left")
         return cls(materialize(compared.where(_order("after") > _order("before"))))
 
     @cached_property
