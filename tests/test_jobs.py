@@ -185,6 +185,15 @@ def test_only_patients_that_odd_changes_touch_are_refreshed(spark, warehouse, tm
         assert sorted(shown.collect()) == [(8, 1, 1, False), (100, 2, 1, True)]
 
 
+def test_loads_land_before_between_and_after_the_landed_ones(spark, tmp_path):
+    zone, sent = RawZone(spark, str(tmp_path)), []
+    for batch in ((2, 3, 5), (1, 4, 6), (30,), (20,), ()):
+        sent += [change(day, day, f"2026-01-{day:02}") for day in batch] * 2
+        assert zone.land(changes(spark, *sent)) == [date(2026, 1, day) for day in batch]
+        sent.append(change(99, 99, "2026-01-01", load_date=None))
+    assert zone.read().count() == 16
+
+
 def test_nights_publish_block_go_stale_and_recover(spark, warehouse, tmp_path, monkeypatch):
     feed = changes(
         spark,

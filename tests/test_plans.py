@@ -77,6 +77,15 @@ def test_a_night_checks_and_sizes_the_mart_in_one_scan(verbose, tmp_path):
     assert len(scans_of(names.MART, plans)) == 1
 
 
+def test_landed_loads_are_skipped_by_a_range_that_parquet_can_use(verbose, small_dir, tmp_path):
+    zone, feed = RawZone(verbose, str(tmp_path)), tables.changes(verbose, small_dir)
+    last = max(zone.land(feed.where("load_date < '2026-01-15'")))
+    with executed_plans(only="parquet") as writes:
+        zone.land(feed)
+    (scan,) = scans_of(tables.CHANGES, writes)
+    assert f"GreaterThan(load_date,{last})" in scan
+
+
 def test_tables_are_built_and_rewritten_without_being_counted(verbose, tmp_path):
     verbose.conf.set(settings.SMALL_FILE_BYTES.key, 0)
     warehouse, history = Warehouse(verbose, str(tmp_path)), frame(verbose, [appointment(1)])

@@ -6,11 +6,11 @@ Like Spark's streaming checkpoints, this needs a file system whose renames are a
 """
 
 import uuid
-from collections.abc import Iterable
-from datetime import date
+from collections.abc import Collection, Iterable
+from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout import schemas
@@ -46,7 +46,7 @@ class RawZone:
         rows = schemas.conform(delivery, schemas.CHANGES, "the change feed")
         landed = _dates_in(self.root)
         incoming = self.root / f"_incoming/{uuid.uuid4().hex}"
-        new_rows = rows.where(~F.col("load_date").isin(landed))
+        new_rows = rows.where(_not_loaded_on(landed))
         # Runs of sequence numbers give a small load one file, and a large one many tasks.
         run = F.floor(F.col("change_id") / _CHANGES_PER_RUN)
         balanced = new_rows.withColumn("run", run).hint("rebalance", "load_date", "run").drop("run")
@@ -87,6 +87,19 @@ class RawZone:
         self._ledger.write(number + 1, {**ledger, **entries})
 
 
+def _not_loaded_on(days: Collection[date]) -> Column:
+    """Whether a row belongs to none of these loads, in a form that Parquet can filter on.
+
+    ``NOT IN`` skips no files, so this names the loads' range and its gaps, unless gaps prevail.
+    """
+    load_date = F.col("load_date")
+    if not days or (max(days) - min(days)).days >= 2 * len(days):
+        return ~load_date.isin(sorted(days))
+    first, last = min(days), max(days)
+    gaps = {first + timedelta(days=offset) for offset in range((last - first).days)} - set(days)
+    return ~load_date.between(first, last) | load_date.isin(sorted(gaps))
+
+
 def _dates_in(folder: Location) -> list[date]:
     return [
         date.fromisoformat(name.removeprefix(_PARTITION_PREFIX))
