@@ -202,7 +202,7 @@ class Release:
         Knowing that at most ``key_count`` keys change saves counting them. Knowing that there are
         ``at_most`` so many ``rows`` saves writing a first patch that would at once be rewritten.
 
-        Returns ``rows`` as stored. If they went into a patch, reading them reads only that.
+        Returns the stored rows of the changed keys. If they went into a patch, only that is read.
         """
         (key,) = changed.columns
         if name not in self:
@@ -237,7 +237,7 @@ class Release:
             self.replace(name, merged, table.partitions, key, in_place, table.rows_written)
         elif len(table.patches) >= MAX_PIECES:
             table.patches, _ = self._write_patch(name, *self._patches(table, table.patches), 1)
-        return stored
+        return stored.join(keys.hint("shuffle_hash"), key, "semi").selectExpr(*self.columns(name))
 
     def _join_large(self, name: str, keys: DataFrame, key_count: int, among: bool) -> DataFrame:
         """The rows that are, or are not, ``among`` more keys than the buckets could hash in memory.
